@@ -1,0 +1,82 @@
+"""Clusters of records tied together by chains of shared traits (connected components).
+
+Records that share a trait are linked to one anchor among them rather than to each other, so the graph grows with
+the number of records and never with the number of pairs.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.operators.keyed import GROUP_SIZE, join_back, lookup, summarize
+from tieout.sources.scratch import materialize
+
+# Contraction goes on until this few links are left; one task then finishes faster than further passes would.
+FINISH_AT_LINKS = 20_000
+
+
+def cluster_members(memberships: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
+    """Each ``member`` with its cluster's lowest member as ``cluster_id``, and ``cluster_size``.
+
+    ``memberships`` has a row for each group that a ``member`` belongs to, naming that group's lowest member as
+    ``anchor``. A member has few groups; a group may have any number of members.
+    """
+    members = materialize(memberships.groupBy("member").agg(F.collect_set("anchor").alias("anchors")))
+    home = F.array_min("anchors").alias("node")
+    links = members.select(home, F.explode("anchors").alias("other"))
+    placed = lookup(members.select("member", home), components(links, finish_at), ["node"], "left")
+    placed = materialize(placed.select("member", F.coalesce("component", "node").alias("component")))
+    clusters = summarize(placed, ["component"], F.min("member").alias("cluster_id"))
+    return join_back(placed, clusters, ["component"]).select("member", "cluster_id", F.col(GROUP_SIZE).alias("cluster_size"))
+
+
+def components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
+    """Label each ``node`` that is linked to an ``other`` with a ``component``: one node of the same component.
+
+    In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first. That shrinks
+    any graph, long chains included, by a constant factor on average (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
+    """
+    links = _distinct_links(links)
+    passes = []
+    while links.count() > finish_at:
+        leaders = materialize(_leaders(links, seed=len(passes)))
+        passes.append(leaders)
+        half_merged = lookup(links, leaders, ["node"]).select(F.col("other").alias("node"), F.col("leader").alias("other"))
+        merged = lookup(materialize(half_merged.distinct()), leaders, ["node"])
+        links = _distinct_links(merged.select(F.col("leader").alias("node"), "other"))
+
+    labels = links.coalesce(1).mapInArrow(_label_remainder, links.toDF("node", "component").schema)
+    for leaders in reversed(passes):
+        followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+    return labels
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+    return materialize(ordered.where("node != other").distinct())
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]
+    ends = links.select(F.least(*ranked).alias("best"), F.explode(F.array("node", "other")).alias("node"))
+    return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label a graph of checked size by hooking roots onto lower roots and jumping pointers."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in batches]).dictionary_encode()
+    left, right = ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(ends.dictionary))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

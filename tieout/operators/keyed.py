@@ -1,0 +1,99 @@
+"""Joins and picks by key that hold up when one key has a large share of all rows.
+
+Ledgers are full of such keys: a placeholder transaction ID, a standing fee, the largest vendor. A window or a
+plain join would send all their rows to one task. Here the rows per key are counted first, which Spark combines
+before shuffling, and the rows of each large key are then salted over as many tasks as their number calls for.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.schema import ROW_IDENTIFIERS, named
+
+GROUP_SIZE = "_group_size"
+
+ROWS_PER_SLICE = 10_000
+MAX_SLICES = 100_000
+# Only this many of the largest keys are salted, which bounds the broadcast that names them. Any other key is
+# joined as usual and, being no larger than they are, holds at most a hundred-thousandth of the rows.
+MAX_SALTED_KEYS = 100_000
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all frames, aligned by column name; columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys in which null equals null, keeping the left side's key columns."""
+    renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
+    matches = [named(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with its ``GROUP_SIZE`` and any further aggregates, ready for ``join_back``."""
+    return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(GROUP_SIZE), *aggregates)
+
+
+def repeated(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """As ``summarize``, for the keys that occur more than once."""
+    return summarize(rows, keys, *aggregates).where(F.col(GROUP_SIZE) > 1)
+
+
+def join_back(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to the summary of their own group, spreading large groups over many tasks. Null keys match.
+
+    ``groups`` has at most one row per key and a ``GROUP_SIZE``. If large groups were filtered out of it, pass
+    the unfiltered summary as ``sizes`` so that their rows are spread as well.
+    """
+    slices = F.least(F.ceil(F.col(GROUP_SIZE) / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
+    sizes = groups if sizes is None else sizes
+    # Ordering by every column makes both uses of the summary identical, so that Spark computes it once.
+    largest = sizes.where(slices > 1).orderBy(F.desc(GROUP_SIZE), *map(named, sizes.columns)).limit(MAX_SALTED_KEYS)
+    salted_keys = F.broadcast(largest.select(*map(named, keys), slices.alias("_slices")))
+
+    # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
+    identity = [column for column in ROW_IDENTIFIERS if column in rows.columns] or rows.columns
+    salt = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(F.hash(*map(named, identity)), F.col("_slices")))
+    salted = null_safe_join(rows, salted_keys, keys, "left").withColumn("_salt", salt)
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_slices", "_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, whatever the size of either. Null keys match.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    sizes = summarize(rows, keys)
+    if how in ("left_semi", "left_anti"):
+        return join_back(rows, null_safe_join(sizes, table, keys, how), keys, "left_semi", sizes)
+    return join_back(rows, null_safe_join(sizes, table, keys), keys, how, sizes).drop(GROUP_SIZE)
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, null included, the row that comes first by ``order``."""
+    return _keep_one(rows, keys, F.min_by, order)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, null included, the row that comes last by ``order``."""
+    return _keep_one(rows, keys, F.max_by, order)
+
+
+def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``changes`` replacing those of the same key and adding the rest; keys are unique in each."""
+    return union_by_name([null_safe_join(rows, changes.select(*keys), keys, "left_anti"), changes])
+
+
+def _keep_one(rows: DataFrame, keys: Sequence[str], pick, order: Sequence[str]) -> DataFrame:
+    """An aggregate rather than a ranking window, so each task forwards one candidate per key."""
+    others = [column for column in rows.columns if column not in keys]
+    kept = rows.groupBy(*keys).agg(pick(F.struct(*map(named, others)), F.struct(*order)).alias("_kept"))
+    return kept.select(*keys, "_kept.*").select(*map(named, rows.columns))

@@ -1,0 +1,43 @@
+"""Running totals and ranks over sequences too long for one task.
+
+A window sorts each of its partitions in a single task. Here the whole table is range-partitioned into blocks
+instead; each block adds up its own rows, starting from what the blocks before it carry forward.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tieout.operators.keyed import null_safe_join
+from tieout.sources.scratch import materialize
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of a non-null ``value`` up to and including each row, starting again for each ``per`` key.
+
+    ``order`` must leave no ties within a key. The blocks are written out, because their boundaries come from
+    a sample and must be the same for both passes over them.
+    """
+    ranged = rows.repartitionByRange(*per, *order)
+    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    stretch = [*per, "_block"]
+
+    # Only the first key of a block can have begun earlier, so there is at most one carry per block.
+    earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.groupBy(*stretch)
+        .agg(F.sum(value).alias("_subtotal"))
+        .select(*stretch, F.sum("_subtotal").over(earlier_blocks).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0))
+    return null_safe_join(blocks, F.broadcast(carried), stretch, "left").withColumn(name, running).drop("_block", "_carried")
+
+
+def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 by ``order``, starting again for each ``per`` key."""
+    return with_running_total(rows, name, F.lit(1), order, per)

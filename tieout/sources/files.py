@@ -1,0 +1,62 @@
+"""File-system access for any storage that Spark can reach."""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+
+class FileInfo(NamedTuple):
+    """A file's full path, with its scheme, and its size in bytes."""
+
+    path: str
+    size: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it."""
+    system, location = _hadoop(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
+    """The files directly in a folder whose names start with ``prefix``, in name order; none if there is no folder."""
+    system, pattern = _hadoop(spark, without_wildcards(f"{folder}/{prefix}") + "*")
+    entries = system.globStatus(pattern) or []
+    return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile())
+
+
+def scan_files(reader: DataFrameReader, files: Sequence[FileInfo]) -> DataFrame:
+    """Load exactly these files, tagging each row with its file's name in ``source_file``."""
+    rows = reader.load([without_wildcards(file.path) for file in files])
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return rows.withColumn("source_file", F.url_decode(encoded_name))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it already exists."""
+    system, location = _hadoop(spark, path)
+    system.create(location, False).close()
+
+
+def without_wildcards(path: str) -> str:
+    """The path escaped so that Spark's readers don't take brackets or stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """For use inside Python tasks: the Arrow file system of a qualified path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,38 @@
+"""Working storage that every executor can reach and that outlives the loss of any of them."""
+
+import re
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.sources.files import without_wildcards
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path under the cluster's checkpoint folder, grouped by application so it can be expired as one."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = _single_machine_root()
+    return f"{root.rstrip('/')}/tieout-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy.
+
+    This cuts lineage, and later steps get column pruning and true sizes to plan their joins with.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(folder))
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tieout-")).as_uri()

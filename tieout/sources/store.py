@@ -1,0 +1,139 @@
+"""Published tables and reports that change all at once or not at all.
+
+Every write goes to a new folder and takes effect when an empty marker of the same name appears in ``_commits``.
+A job that stops midway therefore leaves the previous contents in force, a table can be rebuilt from itself, and
+running readers are never disturbed. Nothing is deleted: superseded folders stay as the audit trail until the
+owner's retention policy removes them. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tieout.operators.keyed import keep_last, upsert
+from tieout.schema import InputError
+from tieout.sources.files import create_marker, list_files, without_wildcards
+
+# A keyed table is written out whole once this many folders would have to be merged on every read.
+MAX_FOLDERS_TO_MERGE = 24
+
+
+class FileFormat(NamedTuple):
+    """A Spark data source and the options with which it round-trips."""
+
+    name: str
+    write_options: Mapping[str, object]
+    read_options: Mapping[str, object]
+
+
+_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+
+PARQUET = FileFormat("parquet", {}, {"mergeSchema": True})
+CSV = FileFormat(
+    "csv",
+    {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    # Naming a null value that never occurs keeps quoted empty text apart from an absent value.
+    {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0absent\0"},
+)
+
+
+class _Commit(NamedTuple):
+    """One finished write, as spelled in its folder name."""
+
+    version: str
+    kind: str
+    batch: str
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        return "-".join(self)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table kept in ``folder``.
+
+    With a ``key``, added rows supersede earlier rows with the same key. With a ``schema``, a table that was
+    never written reads as empty; CSV needs one to read back typed.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType | str | None = None
+    key: Sequence[str] = ()
+    file_format: FileFormat = PARQUET
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._commits())
+
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now. All others in it are superseded or unfinished."""
+        return [f"{self.folder}/{commit.name}" for commit in _in_force(self._commits())]
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes don't affect the returned frame."""
+        folders = self.current_folders()
+        if not folders:
+            if self.schema is None:
+                raise InputError(f"Nothing has been published in {self.folder}")
+            return self.spark.createDataFrame([], self.schema)
+        if len(folders) == 1 or not self.key:
+            return self._scan(folders)
+        # Folder names begin with the version, so path order is the order of writing.
+        changes = self._scan(folders[1:]).withColumn("_written_to", F.col("_metadata.file_path"))
+        latest = keep_last(changes, self.key, ["_written_to"]).drop("_written_to")
+        return upsert(self._scan(folders[:1]), latest, self.key)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, self._commits(), "whole")
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, or for a keyed table upsert them. A stream's ``batch_id`` is applied at most once."""
+        commits = self._commits()
+        batch = "run" if batch_id is None else f"batch{batch_id}"
+        if batch_id is not None and any(commit.batch == batch for commit in commits):
+            return
+        if self.key and len(_in_force(commits)) >= MAX_FOLDERS_TO_MERGE:
+            self._write(upsert(self.read(), rows, self.key), commits, "whole", batch)
+        else:
+            self._write(rows, commits, "added", batch)
+
+    def expose(self, name: str) -> DataFrame:
+        """Make the current contents queryable by SQL under ``name`` in this session, and return them."""
+        rows = self.read()
+        rows.createOrReplaceTempView(name)
+        return rows
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*marker.name.split("-")) for marker in list_files(self.spark, f"{self.folder}/_commits")]
+
+    def _write(self, rows: DataFrame, commits: list[_Commit], kind: str, batch: str = "run") -> None:
+        version = int(commits[-1].version) + 1 if commits else 1
+        name = _Commit(f"{version:08d}", kind, batch, uuid.uuid4().hex[:12]).name
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer.save(f"{self.folder}/{name}")
+        create_marker(self.spark, f"{self.folder}/_commits/{name}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
+        return reader.load([without_wildcards(folder) for folder in folders], schema=self.schema)
+
+
+def _in_force(commits: list[_Commit]) -> list[_Commit]:
+    """The last write of the whole table and everything added since."""
+    return commits[max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
+
+
+def publish(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> StoredTable:
+    """Replace the table in ``folder`` with ``rows``."""
+    table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)
+    table.replace(rows)
+    return table
