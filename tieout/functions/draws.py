@@ -30,4 +30,9 @@ class Draws:
 
     def one_of(self, purpose: str, options: Sequence[Column]) -> Column:
         """One of the options, each equally likely."""
-        return F.get(F.array(*options), self.below(purpose, len(options)).cast("int"))
+        return choose(self.below(purpose, len(options)) + 1, options)
+
+
+def choose(number: Column, options: Sequence[Column]) -> Column:
+    """The option with that number, counting from 1. The others aren't evaluated."""
+    return F.coalesce(*(F.when(number == place, option) for place, option in enumerate(options, 1)))

@@ -71,6 +71,18 @@ def alphanumeric_core(text: Column) -> Column:
     return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """A SHA-256 digest of several values that tells null from empty text; a compact stand-in for a wide key."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def words(text: Column) -> Column:
+    """The distinct lower-cased words of a text in any script; none for null."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0))
+
+
+def nominal_code(account: Column) -> Column:
+    """The part of an account before its first hyphen, which is the same in every business unit."""
+    return F.substring_index(account, "-", 1)
+
+
+def fingerprint(*values: Column) -> Column:
+    """A 128-bit digest of several values, nulls included; a compact stand-in for a wide key."""
+    # The hash function skips nulls, so their places are hashed as well.
+    parts = [*(value.isNull() for value in values), *values]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))

@@ -28,14 +28,19 @@ def expected_share(digits: int) -> float:
     return math.log10(1 + 1 / digits)
 
 
-def digit_counts(rows: DataFrame, by: Sequence[Column | str] = (), *aggregates: Column, amount: str = "amount") -> DataFrame:
+def with_digit(rows: DataFrame) -> DataFrame:
+    """Add the first ``digit`` of each amount, whatever its sign; null for zero."""
+    return rows.withColumn("digit", leading_digit(F.col("amount")))
+
+
+def digit_counts(rows: DataFrame, by: Sequence[Column | str] = (), *aggregates: Column) -> DataFrame:
     """Per group, the number ``n`` of non-zero amounts and their nine ``counts`` by first digit.
 
     Everything else in this module is arithmetic on these few numbers. Works on streams too.
     """
-    digit = F.col("_digit")
+    digit = F.col("digit")
     counts = F.array(*(F.count_if(digit == value) for value in DIGITS))
-    digits = rows.where(F.col(amount) != 0).withColumn("_digit", leading_digit(F.col(amount)))
+    digits = with_digit(rows.where("amount != 0"))
     return digits.groupBy(*by).agg(F.count(digit).alias("n"), counts.alias("counts"), *aggregates)
 
 
@@ -73,7 +78,7 @@ def conformity(counts: DataFrame) -> DataFrame:
 def drilldown(ledger: DataFrame) -> DataFrame:
     """The entries whose amounts begin with the most over-represented ``digit``."""
     chosen = digit_counts(ledger).select(_top_digit()).scalar()
-    return ledger.withColumn("digit", leading_digit(F.col("amount"))).where(F.col("digit") == chosen)
+    return with_digit(ledger).where(F.col("digit") == chosen)
 
 
 def by_group(ledger: DataFrame, group: str = "vendor_id") -> DataFrame:

@@ -14,7 +14,9 @@ from tieout.functions.text import null_if_missing, strip
 from tieout.operators.keyed import union_by_name
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, column_names, named, require_columns
 
-COPIES = "_copies"
+COPIES = "copies"
+# Only these are stripped. Invoice numbers and accounts are evidence, and are compared as written.
+IDENTIFIERS = ("transaction_id", "vendor_id")
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def normalize_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({column: null_if_missing(named(column)) for column in columns})
 
 
-def trim_identifiers(rows: DataFrame, columns: Sequence[str] = ("transaction_id", "vendor_id")) -> DataFrame:
+def trim_identifiers(rows: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """Strip identifiers, keeping their case. One of only white space becomes empty rather than null."""
     return rows.withColumns({column: strip(named(column).cast("string")) for column in columns})
 
@@ -56,6 +58,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return postings.groupBy(*map(named, postings.columns)).agg(F.count("*").alias(COPIES))
 
 
+def trace_to_lines(rows: DataFrame) -> DataFrame:
+    """As ``drop_exact_duplicates``, noting the first and the last line of its file on which each row stood."""
+    postings = rows.groupBy(*map(named, rows.drop(*ARRIVAL_COLUMNS).columns))
+    return postings.agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+
+
 def clean_transactions(lines: DataFrame, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:
     """Standardise export lines, then drop those that have become exact duplicates."""
     return drop_exact_duplicates(standardize(lines, date_forms))

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.keyed import GROUP_SIZE, join_back, lookup, summarize
+from tieout.operators.keyed import Lookup, lookup
 from tieout.sources.scratch import materialize
 
 # Contraction goes on until this few links are left; one task then finishes faster than further passes would.
-FINISH_AT_LINKS = 20_000
+FINISH_AT_LINKS = 100_000
 
 
 def cluster_members(memberships: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
@@ -28,9 +28,9 @@ def cluster_members(memberships: DataFrame, finish_at: int = FINISH_AT_LINKS) ->
     home = F.array_min("anchors").alias("node")
     links = members.select(home, F.explode("anchors").alias("other"))
     placed = lookup(members.select("member", home), components(links, finish_at), ["node"], "left")
-    placed = materialize(placed.select("member", F.coalesce("component", "node").alias("component")))
-    clusters = summarize(placed, ["component"], F.min("member").alias("cluster_id"))
-    return join_back(placed, clusters, ["component"]).select("member", "cluster_id", F.col(GROUP_SIZE).alias("cluster_size"))
+    placed = placed.select("member", F.coalesce("component", "node").alias("component"))
+    clusters = placed.groupBy("component").agg(F.min("member").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return lookup(placed, clusters, ["component"]).drop("component")
 
 
 def components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
@@ -43,16 +43,15 @@ def components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
     links = _distinct_links(links)
     passes = []
     while links.count() > finish_at:
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
-        half_merged = lookup(links, leaders, ["node"]).select(F.col("other").alias("node"), F.col("leader").alias("other"))
-        merged = lookup(materialize(half_merged.distinct()), leaders, ["node"])
-        links = _distinct_links(merged.select(F.col("leader").alias("node"), "other"))
+        leaders = Lookup(_leaders(links, seed=len(passes)), ["node"])
+        half_merged = materialize(leaders.join(links).selectExpr("other as node", "leader as other").distinct())
+        links = _distinct_links(leaders.join(half_merged).selectExpr("leader as node", "other"))
+        passes.append(leaders.table)
 
     labels = links.coalesce(1).mapInArrow(_label_remainder, links.toDF("node", "component").schema)
     for leaders in reversed(passes):
         followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 

@@ -3,21 +3,24 @@
 A check flags rows and counts them; it never removes any, and failing one doesn't stop a job.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.money import PENNY
-from tieout.functions.nulls import all_present
-from tieout.operators.keyed import GROUP_SIZE, join_back, repeated, summarize
-from tieout.operators.reconciliation import ACCOUNT, reconcile
+from tieout.functions.nulls import all_present, nan_as_null
+from tieout.operators.keyed import GROUP_SIZE, Lookup, repeated, summarize
+from tieout.operators.reconciliation import ACCOUNT, tie_out
 from tieout.operators.vendors import known_ids
 from tieout.schema import CRITICAL_COLUMNS, PAYMENT_KEY, named, require_columns
 
+log = logging.getLogger(__name__)
+
 COMPLETENESS = "completeness"
 UNIQUENESS = "uniqueness"
 REFERENTIAL_INTEGRITY = "referential_integrity"
@@ -42,12 +45,13 @@ COMPLETENESS_THRESHOLD_PCT = 95
 class CheckResult:
     """The outcome of one check. Nothing is computed until it is asked for.
 
-    ``tally`` is one row holding ``n_issues``. It comes straight from the grouped counts, so a verdict doesn't
+    ``tally`` gives one row holding ``n_issues``. It comes straight from the grouped counts, so a verdict doesn't
     pay for fetching the flagged ``rows``.
     """
 
+    spark: SparkSession
     name: str
-    tally: DataFrame
+    tally: Callable[[], DataFrame]
     find_rows: Callable[[], DataFrame]
 
     @cached_property
@@ -58,19 +62,35 @@ class CheckResult:
     @property
     def summary(self) -> DataFrame:
         """One row: ``check_name``, ``passed`` and ``n_issues``."""
-        name = F.lit(self.name)
-        return self.tally.select(name.alias("check_name"), verdict(name, F.col("n_issues")).alias("passed"), "n_issues")
+        name, n_issues = F.lit(self.name), F.col("n_issues")
+        return self.tally().select(name.alias("check_name"), verdict(name, n_issues).alias("passed"), n_issues)
 
     @cached_property
     def n_flagged(self) -> int:
         """The number of flagged rows; runs a job."""
-        return self.tally.first().n_issues
+        return self.tally().first().n_issues
 
     @property
     def passed(self) -> bool | None:
         """Whether nothing was flagged; None for a screen."""
         return self.n_flagged == 0 if self.name in CONTROLS else None
 
+    def run(self) -> DataFrame:
+        """Work out now which groups are flagged, so that rows and counts share that work; returns the rows."""
+        return self.rows
+
+    def report(self) -> DataFrame:
+        """As ``run``, and log the verdict with the number of flagged rows."""
+        rows = self.run()
+        log.info(verdict_line(self.name, self.passed, self.n_flagged))
+        return rows
+
+
+def verdict_line(check_name: str, passed: bool | None, n_issues: int) -> str:
+    """A check's outcome as one line of a log."""
+    outcome = {True: "PASS", False: "FAIL", None: "INFO"}[passed]
+    return f"{outcome} {check_name}: {n_issues:,} flagged"
+
 
 def verdict(check_name: Column, n_issues: Column) -> Column:
     """A control passes only without issues; a screen has no verdict."""
@@ -80,8 +100,7 @@ def verdict(check_name: Column, n_issues: Column) -> Column:
 def check_completeness(ledger: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS) -> CheckResult:
     """Flag each row in which a critical column is missing."""
     require_columns(ledger.columns, critical, "the ledger")
-    flagged = nan_as_null(ledger).where(~all_present(critical))
-    return CheckResult(COMPLETENESS, _count_rows(flagged), lambda: flagged)
+    return _flag_rows(COMPLETENESS, nan_as_null(ledger).where(~all_present(critical)))
 
 
 def check_uniqueness(ledger: DataFrame, key: str = "transaction_id") -> CheckResult:
@@ -102,26 +121,27 @@ def check_referential_integrity(ledger: DataFrame, master: DataFrame) -> CheckRe
     key = ["vendor_id"]
     require_columns(ledger.columns, key, "the ledger")
     rows = ledger.where(all_present(key))
-    vendors = summarize(rows, key)
-    orphans = vendors.join(known_ids(master), key, "left_anti")
-    return CheckResult(
-        REFERENTIAL_INTEGRITY, _count_members(orphans), lambda: join_back(rows, orphans, key, "left_semi", vendors)
-    )
+    orphans = Lookup(summarize(rows, key).join(known_ids(master), key, "left_anti"), key)
+    return _flag_groups(REFERENTIAL_INTEGRITY, orphans, lambda: orphans.join(rows, "left_semi"))
 
 
 def check_reconciliation(
     ledger: DataFrame, control_totals: DataFrame, tolerance: Decimal | float = PENNY, keys: Sequence[str] = ACCOUNT
 ) -> CheckResult:
     """Flag each account whose total is further than the tolerance from its control total."""
-    flagged = reconcile(nan_as_null(ledger), nan_as_null(control_totals), keys, tolerance).where("not reconciled")
-    return CheckResult(RECONCILIATION, _count_rows(flagged), lambda: flagged)
+    return check_tie_out(tie_out(ledger, control_totals, keys, tolerance))
+
+
+def check_tie_out(accounts: DataFrame) -> CheckResult:
+    """As ``check_reconciliation``, from accounts that have been tied out already."""
+    return _flag_rows(RECONCILIATION, accounts.where("not reconciled").drop("null_amount_rows"))
 
 
 def completeness_profile(
     ledger: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS, threshold_pct: float = COMPLETENESS_THRESHOLD_PCT
 ) -> DataFrame:
     """How fully each critical column is filled, and whether that is above the threshold."""
-    filled = [F.struct(F.lit(column).alias("column_name"), F.count(named(column)).alias("n_filled")) for column in critical]
+    filled = [F.struct(F.lit(name).alias("column_name"), F.count(named(name)).alias("n_filled")) for name in critical]
     counts = nan_as_null(ledger).agg(F.count("*").alias("n_rows"), F.array(*filled).alias("columns"))
     n_rows, n_filled = F.col("n_rows"), F.col("n_filled")
     return counts.select(n_rows, F.inline("columns")).select(
@@ -166,26 +186,17 @@ def complete_enough(n_filled: Column, n_rows: Column, threshold_pct: float = COM
     return (n_rows == 0) | (n_filled * 100 > n_rows * F.lit(Decimal(str(threshold_pct))))
 
 
-def nan_as_null(rows: DataFrame) -> DataFrame:
-    """Treat NaN in floating-point columns as missing, as it is in frames that come from pandas."""
-    floating = [column for column, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({column: F.nanvl(named(column), F.lit(None)) for column in floating}) if floating else rows
-
-
 def _check_repeats(name: str, ledger: DataFrame, key: Sequence[str], needed: Sequence[str]) -> CheckResult:
     require_columns(ledger.columns, [*key, *needed], "the ledger")
     rows = nan_as_null(ledger).where(all_present(needed))
-    groups = repeated(rows, key)
-    return CheckResult(
-        name,
-        _count_members(groups),
-        lambda: join_back(rows, groups, key).withColumn("occurrences", F.col(GROUP_SIZE)).drop(GROUP_SIZE),
-    )
+    groups = Lookup(repeated(rows, key), key)
+    return _flag_groups(name, groups, lambda: groups.join(rows).withColumnRenamed(GROUP_SIZE, "occurrences"))
 
 
-def _count_rows(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count("*").alias("n_issues"))
+def _flag_rows(name: str, rows: DataFrame) -> CheckResult:
+    return CheckResult(rows.sparkSession, name, lambda: rows.agg(F.count("*").alias("n_issues")), lambda: rows)
 
 
-def _count_members(groups: DataFrame) -> DataFrame:
-    return groups.agg(F.coalesce(F.sum(GROUP_SIZE), F.lit(0)).alias("n_issues"))
+def _flag_groups(name: str, groups: Lookup, find_rows: Callable[[], DataFrame]) -> CheckResult:
+    members = F.coalesce(F.sum(GROUP_SIZE), F.lit(0)).alias("n_issues")
+    return CheckResult(groups.table.sparkSession, name, lambda: groups.table.agg(members), find_rows)

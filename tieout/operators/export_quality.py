@@ -1,6 +1,6 @@
 """Evidence on the exports themselves: was everything read, and read as the sender meant it?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tieout.functions.money import parse_amount
 from tieout.functions.text import is_missing, strip
 from tieout.schema import BUSINESS_COLUMNS, CRITICAL_COLUMNS
 
+Parser = Callable[[Column], Column]
+
 
 def ingest_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Records read from each of ``files``, empty ones included, and a ``TOTAL`` row."""
@@ -37,7 +39,26 @@ def header_drift(
     )
 
 
-def spellings(lines: DataFrame, column: str, raw_name: str, parse) -> DataFrame:
+def field_mapping(headers: DataFrame, expected: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
+    """Each field of each file: its ``position``, its name ``as_written`` and the column that it is read as."""
+    fields = headers.select("source_file", F.posexplode(F.arrays_zip("header", "names")).alias("index", "field"))
+    name = F.col("field")["names"]
+    return fields.select(
+        "source_file",
+        (F.col("index") + 1).alias("position"),
+        F.col("field")["header"].alias("as_written"),
+        name.alias("column_name"),
+        name.isin(*expected).alias("expected"),
+    )
+
+
+def changed_cells(lines: DataFrame, columns: Sequence[str], clean: Parser) -> DataFrame:
+    """Each cell that ``clean`` changes, by file and line, with its ``raw_value`` and its ``clean_value``."""
+    cells = lines.unpivot(["source_file", "line_no"], list(columns), "column_name", "raw_value")
+    return cells.withColumn("clean_value", clean(F.col("raw_value"))).where("not raw_value <=> clean_value").distinct()
+
+
+def spellings(lines: DataFrame, column: str, raw_name: str, parse: Parser) -> DataFrame:
     """Each distinct text in a column, what ``parse`` makes of it and how many rows hold it.
 
     Texts are counted first, so each is parsed once.
@@ -61,7 +82,7 @@ def null_token_profile(lines: DataFrame, columns: Sequence[str] = BUSINESS_COLUM
 def parse_rejects(lines: DataFrame) -> DataFrame:
     """Amounts and dates that were filled in but can't be read, once per line and field."""
 
-    def rejected(column: str, parse) -> Column:
+    def rejected(column: str, parse: Parser) -> Column:
         text = F.col(column)
         return F.when(~is_missing(text) & (strip(text) != "") & parse(text).isNull(), text)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tieout.operators import controls
 from tieout.operators.controls import (
     COMPLETENESS,
     DUPLICATE_PAYMENTS,
+    ISSUES,
     RECONCILIATION,
     REFERENTIAL_INTEGRITY,
     UNIQUENESS,
@@ -20,7 +22,8 @@ from tieout.operators.controls import (
 from tieout.operators.keyed import union_by_name
 from tieout.operators.running import with_rank
 from tieout.operators.vendors import known_ids
-from tieout.schema import FINDING_COLUMNS, named
+from tieout.schema import DETAIL_COLUMNS, FINDING_COLUMNS, named
+from tieout.session import concurrently
 
 # The KPI under which each check's count is reported, in report order.
 KPI_OF_CHECK = {
@@ -54,8 +57,8 @@ def exception_register(checks: Sequence[CheckResult]) -> DataFrame:
 
     The columns depend only on which checks ran, never on what they found.
     """
-    register = union_by_name([check.rows.withColumn("check_name", F.lit(check.name)) for check in checks])
-    own = [column for column in register.columns if column not in (*FINDING_COLUMNS, "occurrences")]
+    register = union_by_name(_flagged_rows(checks))
+    own = [column for column in register.columns if column not in (*FINDING_COLUMNS, *DETAIL_COLUMNS)]
     return register.select(*map(named, own), *(column for column in FINDING_COLUMNS if column in register.columns))
 
 
@@ -97,25 +100,31 @@ def scorecard(counts: DataFrame, conformity: DataFrame) -> DataFrame:
 def exception_counts(counts: DataFrame) -> DataFrame:
     """Exceptions per ``check`` and per ``issue``, from ``issue_counts``. Breaks have a null issue."""
     check = F.col("check_name")
-    issue = F.coalesce(*(F.when(check == name, label) for name, label in controls.ISSUES.items()))
+    issue = F.coalesce(*(F.when(check == name, label) for name, label in ISSUES.items()))
     labels = F.create_map(F.lit("check"), check, F.lit("issue"), issue)
     return counts.where("n_issues > 0").select(
         F.explode(labels).alias("dimension", "label"), F.col("n_issues").alias("n_exceptions")
     )
 
 
-def slice_register(
-    register: DataFrame,
-    checks: Collection[str] | None = None,
+def sliced_register(
+    checks: Sequence[CheckResult],
+    check_names: Collection[str] | None = None,
     issues: Collection[str] | None = None,
     accounts: Collection[str] | None = None,
     files: Collection[str] | None = None,
 ) -> DataFrame:
     """The exceptions that pass every slicer; one left unset allows everything, nulls too.
 
-    Check and issue are constants in each branch of the register, so Spark skips the checks they rule out.
+    Checks that the slicers rule out aren't run.
     """
-    slicers = {"check_name": checks, "issue": issues, "gl_account": accounts, "source_file": files}
+
+    def could_pass(name: str) -> bool:
+        return (check_names is None or name in check_names) and (issues is None or ISSUES.get(name) in issues)
+
+    # Completeness costs nothing once it is filtered out, and gives the register its transaction columns.
+    register = exception_register([check for check in checks if check.name == COMPLETENESS or could_pass(check.name)])
+    slicers = {"check_name": check_names, "issue": issues, "gl_account": accounts, "source_file": files}
     for column, allowed in slicers.items():
         if allowed is not None:
             register = register.where(F.col(column).isin(list(allowed)))
@@ -165,7 +174,11 @@ def vendor_risk_profile(ledger: DataFrame, master: DataFrame) -> DataFrame:
         register.groupBy("entry_id", "vendor_id", "amount")
         .agg(*(F.count_if(F.col("check_name") == check).alias(name) for check, name in count_names.items()))
         .groupBy("vendor_id")
-        .agg(*(F.sum(name).alias(name) for name in count_names.values()), F.count("*").alias("n"), total(size).alias("value"))
+        .agg(
+            *(F.sum(name).alias(name) for name in count_names.values()),
+            F.count("*").alias("n"),
+            total(size).alias("value"),
+        )
     )
     in_master = F.isnotnull("listed")
     profile = (
@@ -190,15 +203,14 @@ def exception_changes(before: Sequence[CheckResult], after: Sequence[CheckResult
 
     Entries are the same in both runs if their ``entry_id`` is; a row without one is new.
     """
-    runs = union_by_name(
-        [
-            exception_register(checks).select("check_name", "entry_id", F.lit(run).alias("run"))
-            for run, checks in (("before", before), ("after", after))
-        ]
-    )
-    names = F.explode(F.lit([check.name for check in before])).alias("check_name")
+    flagged = _flagged_rows([*before, *after])
+    runs = [
+        union_by_name(rows).select("check_name", "entry_id", F.lit(run).alias("run"))
+        for run, rows in (("before", flagged[: len(before)]), ("after", flagged[len(before) :]))
+    ]
+    every_check = before[0].spark.tvf.explode(F.lit([check.name for check in before])).toDF("check_name")
     entries = (
-        union_by_name([runs, runs.sparkSession.range(1, numPartitions=1).select(names)])
+        union_by_name([*runs, every_check])
         .groupBy("check_name", "entry_id")
         .agg(*(F.count_if(F.col("run") == run).alias(run) for run in ("before", "after")))
     )
@@ -212,6 +224,15 @@ def exception_changes(before: Sequence[CheckResult], after: Sequence[CheckResult
     )
 
 
+def _flagged_rows(checks: Sequence[CheckResult]) -> list[DataFrame]:
+    """The rows of each check, tagged with its name. The checks are independent, so they run side by side."""
+
+    def tagged(check: CheckResult) -> DataFrame:
+        return check.rows.withColumn("check_name", F.lit(check.name))
+
+    return concurrently(checks[0].spark, *(partial(tagged, check) for check in checks))
+
+
 def _issues_of(check: str) -> Column:
     return _count(F.when(F.col("check_name") == check, F.col("n_issues")))
 

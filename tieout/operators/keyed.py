@@ -1,41 +1,107 @@
 """Joins and picks by key that hold up when one key has a large share of all rows.
 
 Ledgers are full of such keys: a placeholder transaction ID, a standing fee, the largest vendor. A window or a
-plain join would send all their rows to one task. Here the rows per key are counted first, which Spark combines
-before shuffling, and the rows of each large key are then salted over as many tasks as their number calls for.
+plain join would send all their rows to one task. So figures per key are aggregated, which Spark does within each
+task before it shuffles, and a ``Lookup`` then brings those figures back to the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.schema import ROW_IDENTIFIERS, named
+from tieout.schema import named
+from tieout.session import shuffle_partitions
+from tieout.sources.scratch import materialize, materialize_measured
 
 GROUP_SIZE = "_group_size"
 
-ROWS_PER_SLICE = 10_000
+# Session settings: the largest table to broadcast, and how many rows of one key a task should get.
+BROADCAST_BYTES = "spark.tieout.broadcastBytes"
+ROWS_PER_SLICE = "spark.tieout.rowsPerSlice"
+DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_SLICE: 50_000}
+
+SAMPLED_ROWS_PER_SLICE = 50
 MAX_SLICES = 100_000
 # Only this many of the largest keys are salted, which bounds the broadcast that names them. Any other key is
-# joined as usual and, being no larger than they are, holds at most a hundred-thousandth of the rows.
+# joined as usual and, being no larger than they are, holds about a hundred-thousandth of the rows at most.
 MAX_SALTED_KEYS = 100_000
 
 
+class Lookup:
+    """A table with one row per key, to be joined to any number of rows. Null keys match.
+
+    The first join computes the table once and measures it. A small table is then broadcast, so the rows stay
+    where they are. A large one is shuffled, with the rows of each frequent key spread over many tasks.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+        self._bytes: int | None = None
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self._bytes is None:
+            self.table, self._bytes = materialize_measured(self.table)
+        limit = self._setting(BROADCAST_BYTES)
+        if self._bytes <= limit:
+            return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
+
+        frequent = F.broadcast(self._frequent_keys(rows))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", self._key_hash()).join(frequent, "_key_hash", "left")
+            return marked.select(*map(named, side.columns), salt.alias("_salt"))
+
+        # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
+        identity = F.hash(*map(named, ["entry_id"] if "entry_id" in rows.columns else rows.columns))
+        slices = F.coalesce("_slices", F.lit(1))
+        copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
+            # Each task's share of the table fits in memory, so the rows need no sorting.
+            copies = copies.hint("shuffle_hash")
+        salted = with_salt(rows, F.pmod(identity, slices))
+        return null_safe_join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _frequent_keys(self, rows: DataFrame) -> DataFrame:
+        """The slices that each frequent key needs. Estimates will do: they only decide where rows are joined."""
+        rows_per_slice = self._setting(ROWS_PER_SLICE)
+        share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+        counts = rows.select(self._key_hash().alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
+        slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
+        frequent = counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
+        return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*map(named, self.keys))
+
+    def _setting(self, name: str) -> int:
+        return int(self.table.sparkSession.conf.get(name, str(DEFAULTS[name])))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``Lookup`` that is used once."""
+    return Lookup(table, keys).join(rows, how)
+
+
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys in which null equals null, keeping the left side's key columns."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
+) -> DataFrame:
+    """Join on keys in which null equals null, and on any further conditions, keeping the left side's keys."""
     renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
     matches = [named(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how).drop(*renamed.values())
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with its ``GROUP_SIZE`` and any further aggregates, ready for ``join_back``."""
+    """One row per key with its ``GROUP_SIZE`` and any further aggregates."""
     return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(GROUP_SIZE), *aggregates)
 
 
@@ -44,37 +110,9 @@ def repeated(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return summarize(rows, keys, *aggregates).where(F.col(GROUP_SIZE) > 1)
 
 
-def join_back(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
-) -> DataFrame:
-    """Join rows to the summary of their own group, spreading large groups over many tasks. Null keys match.
-
-    ``groups`` has at most one row per key and a ``GROUP_SIZE``. If large groups were filtered out of it, pass
-    the unfiltered summary as ``sizes`` so that their rows are spread as well.
-    """
-    slices = F.least(F.ceil(F.col(GROUP_SIZE) / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
-    sizes = groups if sizes is None else sizes
-    # Ordering by every column makes both uses of the summary identical, so that Spark computes it once.
-    largest = sizes.where(slices > 1).orderBy(F.desc(GROUP_SIZE), *map(named, sizes.columns)).limit(MAX_SALTED_KEYS)
-    salted_keys = F.broadcast(largest.select(*map(named, keys), slices.alias("_slices")))
-
-    # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
-    identity = [column for column in ROW_IDENTIFIERS if column in rows.columns] or rows.columns
-    salt = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(F.hash(*map(named, identity)), F.col("_slices")))
-    salted = null_safe_join(rows, salted_keys, keys, "left").withColumn("_salt", salt)
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_slices", "_salt")
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, whatever the size of either. Null keys match.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    sizes = summarize(rows, keys)
-    if how in ("left_semi", "left_anti"):
-        return join_back(rows, null_safe_join(sizes, table, keys, how), keys, "left_semi", sizes)
-    return join_back(rows, null_safe_join(sizes, table, keys), keys, how, sizes).drop(GROUP_SIZE)
+def sharing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is also on another row."""
+    return lookup(rows, repeated(rows, keys).drop(GROUP_SIZE), keys, "left_semi")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -87,12 +125,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _keep_one(rows, keys, F.max_by, order)
 
 
-def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with ``changes`` replacing those of the same key and adding the rest; keys are unique in each."""
-    return union_by_name([null_safe_join(rows, changes.select(*keys), keys, "left_anti"), changes])
+def keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], top: int, rank: str) -> DataFrame:
+    """For each key, the first few rows by ``order``, numbered from 1 in ``rank``.
+
+    Spark applies such a limit within each task before it shuffles, so a large key sends only a few rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= top)
 
 
-def _keep_one(rows: DataFrame, keys: Sequence[str], pick, order: Sequence[str]) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Sequence[str]) -> DataFrame:
     """An aggregate rather than a ranking window, so each task forwards one candidate per key."""
     others = [column for column in rows.columns if column not in keys]
     kept = rows.groupBy(*keys).agg(pick(F.struct(*map(named, others)), F.struct(*order)).alias("_kept"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label, month_number, month_start
 from tieout.functions.money import PENNY, or_zero, total, within
-from tieout.functions.nulls import all_present
-from tieout.operators.keyed import GROUP_SIZE, join_back, summarize, union_by_name
+from tieout.functions.nulls import all_present, nan_as_null
+from tieout.operators.keyed import lookup, union_by_name
 from tieout.schema import MONEY, TOTAL, require_columns
 
 ACCOUNT = ("gl_account",)
@@ -30,7 +30,6 @@ def tie_out(
     """
     require_columns(ledger.columns, [*keys, "amount"], "the ledger")
     require_columns(controls.columns, [*keys, "control_total"], "the control totals")
-    control_type = TOTAL if controls.schema["control_total"].dataType == TOTAL else MONEY
     posted = F.col("posted")
     sides = union_by_name(
         [
@@ -38,29 +37,29 @@ def tie_out(
             controls.select(*keys, "control_total", F.lit(False).alias("posted")),
         ]
     )
+    entries, listings = F.count_if(posted), F.count_if(~posted)
     totals = (
-        sides.where(all_present(keys))
+        nan_as_null(sides)
+        .where(all_present(keys))
         .groupBy(*keys)
         .agg(
-            or_zero(F.max("control_total"), control_type).alias("control_total"),
+            F.max("control_total").alias("control_total"),
             total("amount").alias("actual_total"),
-            F.count_if(posted).alias("entries"),
-            F.count_if(~posted).alias("listings"),
+            F.when(listings == 0, "ledger_only").when(entries == 0, "control_only").otherwise("both").alias("found_in"),
             F.count_if(posted & F.isnull("amount")).alias("null_amount_rows"),
+            listings.alias("listings"),
         )
     )
     listed_twice = F.format_string("Control account %s is listed more than once", F.concat_ws(" ", *keys))
-    variance = (F.col("actual_total") - F.col("control_total")).cast(TOTAL)
-    side = F.when(F.col("listings") == 0, "ledger_only").when(F.col("entries") == 0, "control_only").otherwise("both")
-    return totals.where(F.when(F.col("listings") > 1, F.raise_error(listed_twice)).otherwise(True)).select(
-        *keys,
-        "control_total",
-        "actual_total",
-        variance.alias("variance"),
-        within(variance, tolerance).alias("reconciled"),
-        side.alias("found_in"),
-        "null_amount_rows",
-    )
+    checked = totals.where(F.when(F.col("listings") > 1, F.raise_error(listed_twice)).otherwise(True))
+    return with_variance(checked.drop("listings"), tolerance)
+
+
+def with_variance(totals: DataFrame, tolerance: Decimal | float = PENNY) -> DataFrame:
+    """Compare ``actual_total`` with ``control_total``, null counting as zero; adds ``variance`` and ``reconciled``."""
+    control = or_zero("control_total", TOTAL if totals.schema["control_total"].dataType == TOTAL else MONEY)
+    variance = (F.col("actual_total") - control).cast(TOTAL)
+    return totals.withColumns({"control_total": control, "variance": variance, "reconciled": within(variance, tolerance)})
 
 
 def reconcile(
@@ -93,33 +92,31 @@ def reconcile_periods(ledger: DataFrame, period_controls: DataFrame, tolerance:
 
 def reconcile_record_counts(ledger: DataFrame, manifest: DataFrame, tolerance: Decimal | float = PENNY) -> DataFrame:
     """Agree each export's rows and total to what its sender declared. A figure left undeclared causes no break."""
-    received = ledger.groupBy("source_file").agg(F.count("*").alias("actual_rows"), total("amount").alias("actual_total"))
-    both = received.join(manifest.withColumn("listed", F.lit(True)), "source_file", "full").withColumns(
-        {"actual_rows": F.coalesce("actual_rows", F.lit(0)), "actual_total": or_zero("actual_total")}
-    )
-    declared_rows, actual_rows = F.col("declared_rows"), F.col("actual_rows")
+    received = ledger.groupBy("source_file").agg(F.count("*").alias("n"), total("amount").alias("amount"))
+    both = received.join(manifest.withColumn("listed", F.lit(True)), "source_file", "full")
+    declared_rows, actual_rows, actual_total = F.col("declared_rows"), F.coalesce("n", F.lit(0)), or_zero("amount")
     status = (
         F.when(F.isnull("listed"), "unlisted")
         .when((actual_rows == 0) & ~declared_rows.eqNullSafe(0), "not_received")
         .when(actual_rows != declared_rows, "count_break")
-        .when(~within(F.col("actual_total") - F.col("declared_total"), tolerance), "total_break")
+        .when(~within(actual_total - F.col("declared_total"), tolerance), "total_break")
         .otherwise("agreed")
     )
-    return both.select("source_file", declared_rows, actual_rows, "declared_total", "actual_total", status.alias("status"))
+    return both.select(
+        "source_file",
+        declared_rows,
+        actual_rows.alias("actual_rows"),
+        "declared_total",
+        actual_total.alias("actual_total"),
+        status.alias("status"),
+    )
 
 
 def cutoff_exceptions(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Entries dated outside the month that their export covers, with ``months_late`` and an ``issue``.
-
-    The test is made once per file and month, and only the failing combinations are joined back to the entries.
-    """
-    keys = ["source_file", "_month"]
-    dated = ledger.where(all_present(["txn_date"])).withColumn("_month", month_number(F.col("txn_date")))
-    months = summarize(dated, keys)
-    misdated = (
-        months.join(manifest.select("source_file", "posting_month"), "source_file")
-        .withColumn("months_late", month_number(month_start(F.col("posting_month"))) - F.col("_month"))
-        .where("months_late != 0")
-    )
-    issue = F.when(F.col("months_late") > 0, "late_posting").otherwise("future_dated")
-    return join_back(dated, misdated, keys, sizes=months).withColumn("issue", issue).drop("_month", GROUP_SIZE)
+    """Entries dated outside the month that their export covers, with ``months_late`` and an ``issue``."""
+    covered = month_number(month_start(F.col("posting_month")))
+    exports = manifest.select("source_file", "posting_month", covered.alias("_covered"))
+    months_late = F.col("_covered") - month_number(F.col("txn_date"))
+    issue = F.when(months_late > 0, "late_posting").otherwise("future_dated")
+    misdated = lookup(ledger.where(all_present(["txn_date"])), exports, ["source_file"]).where(months_late != 0)
+    return misdated.withColumns({"months_late": months_late, "issue": issue}).drop("_covered")

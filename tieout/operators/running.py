@@ -1,7 +1,8 @@
 """Running totals and ranks over sequences too long for one task.
 
 A window sorts each of its partitions in a single task. Here the whole table is range-partitioned into blocks
-instead; each block adds up its own rows, starting from what the blocks before it carry forward.
+instead; each block works through its own rows, starting from what the blocks before it carry forward. The blocks
+are written out, because their boundaries come from a sample and must be the same for both passes over them.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,33 @@ from pyspark.sql import functions as F
 from tieout.operators.keyed import null_safe_join
 from tieout.sources.scratch import materialize
 
+# ``monotonically_increasing_id`` counts a partition's rows in its low bits.
+_ROW_NUMBERS_PER_BLOCK = 1 << 33
+
 
 def with_running_total(
     rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], per: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to and including each row, starting again for each ``per`` key.
 
-    ``order`` must leave no ties within a key. The blocks are written out, because their boundaries come from
-    a sample and must be the same for both passes over them.
+    ``order`` must leave no ties within a key.
     """
-    ranged = rows.repartitionByRange(*per, *order)
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    stretch = [*per, "_block"]
+    blocks = materialize(rows.repartitionByRange(*per, *order).withColumn("_block", F.spark_partition_id()))
+    so_far = Window.partitionBy(*per, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return _add_carried(blocks, name, F.sum(value).over(so_far), value, per)
+
+
+def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 by ``order``, which must leave no ties."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _ROW_NUMBERS_PER_BLOCK + 1
+    blocks = materialize(in_order.withColumns({name: place, "_block": F.spark_partition_id()}))
+    return _add_carried(blocks, name, F.col(name), F.lit(1), per=())
 
-    # Only the first key of a block can have begun earlier, so there is at most one carry per block.
+
+def _add_carried(blocks: DataFrame, name: str, within_block: Column, value: Column, per: Sequence[str]) -> DataFrame:
+    """Only the first key of a block can have begun earlier, so the broadcast has at most one row per block."""
+    stretch = [*per, "_block"]
     earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*stretch)
@@ -33,11 +47,5 @@ def with_running_total(
         .select(*stretch, F.sum("_subtotal").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0))
-    return null_safe_join(blocks, F.broadcast(carried), stretch, "left").withColumn(name, running).drop("_block", "_carried")
-
-
-def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1 by ``order``, starting again for each ``per`` key."""
-    return with_running_total(rows, name, F.lit(1), order, per)
+    joined = null_safe_join(blocks, F.broadcast(carried), stretch, "left")
+    return joined.withColumn(name, within_block + F.coalesce("_carried", F.lit(0))).drop("_block", "_carried")

@@ -1,13 +1,13 @@
 """Where the money went. Totals are exact, net of credits, and include repeated postings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
 from tieout.functions.money import total
 from tieout.functions.nulls import all_present
 from tieout.functions.text import strip
-from tieout.operators.keyed import GROUP_SIZE, join_back, summarize, union_by_name
+from tieout.operators.keyed import union_by_name
 from tieout.operators.running import with_running_total
 from tieout.schema import TOTAL
 
@@ -18,7 +18,8 @@ def top_vendor_spend(ledger: DataFrame, vendors: DataFrame, top: int = 20) -> Da
     """The names with the highest spend in a cleaned master. IDs that share a name merge; orphans drop out."""
     by_id = _spend(ledger.where(all_present(["vendor_id", "amount"])), "vendor_id")
     by_name = by_id.join(vendors, "vendor_id").groupBy("vendor_name").agg(*_summed_again())
-    return by_name.select("vendor_name", "total_spend", "n_txns").orderBy(F.desc("total_spend"), "vendor_name").limit(top)
+    highest = by_name.orderBy(F.desc("total_spend"), "vendor_name").limit(top)
+    return highest.select("vendor_name", "total_spend", "n_txns")
 
 
 def monthly_spend(ledger: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def spend_by_category_month(ledger: DataFrame, vendors: DataFrame) -> DataFrame:
         "total_spend",
     )
     # Unlike a rollup, this reports a total of zero for an empty ledger.
-    no_spend = ledger.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"), F.lit(0).alias("n_txns"))
+    no_spend = ledger.sparkSession.sql("select 'total' as level, 0 as n_txns")
     return union_by_name([levels, no_spend]).groupBy("level", "category", "month").agg(*_summed_again())
 
 
@@ -58,7 +59,7 @@ def account_running_total(ledger: DataFrame) -> DataFrame:
 
 def account_running_balance(ledger: DataFrame) -> DataFrame:
     """Each account's ``balance`` after every entry, in date order with undated entries last."""
-    entries = ledger.where(all_present(["gl_account", "amount"])).select("entry_id", "gl_account", "txn_date", "amount")
+    entries = ledger.select("entry_id", "gl_account", "txn_date", "amount").where(all_present(["gl_account", "amount"]))
     order = [F.asc_nulls_last("txn_date"), "entry_id"]
     running = with_running_total(entries, "balance", F.col("amount"), order, per=["gl_account"])
     return running.withColumn("balance", F.col("balance").cast(TOTAL))
@@ -69,13 +70,13 @@ def currency_mix(ledger: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
     currency = F.coalesce(F.nullif(F.upper(strip(F.col("currency"))), F.lit("")), F.lit("UNKNOWN"))
     entries = ledger.where(all_present(["gl_account", "amount"]))
     held = _spend(entries, "gl_account", currency.alias("currency")).withColumnRenamed("total_spend", "total_amount")
-    mixed = summarize(held, ["gl_account"], F.bool_or(F.col("currency") != home).alias("mixed")).where("mixed")
-    return join_back(held, mixed, ["gl_account"]).drop("mixed", GROUP_SIZE)
+    mixed = F.bool_or(F.col("currency") != home).over(Window.partitionBy("gl_account"))
+    return held.withColumn("mixed", mixed).where("mixed").drop("mixed")
 
 
-def _spend(entries: DataFrame, *keys) -> DataFrame:
+def _spend(entries: DataFrame, *keys: Column | str) -> DataFrame:
     return entries.groupBy(*keys).agg(F.count("*").alias("n_txns"), total("amount").alias("total_spend"))
 
 
-def _summed_again():
+def _summed_again() -> tuple[Column, Column]:
     return F.sum("n_txns").alias("n_txns"), total("total_spend").alias("total_spend")

@@ -9,8 +9,11 @@ from tieout.functions.money import total
 from tieout.functions.text import alphanumeric_core, collapse_space, normalize_name
 from tieout.operators.cleaning import normalize_headers, trim_identifiers
 from tieout.operators.clusters import cluster_members
-from tieout.operators.keyed import GROUP_SIZE, join_back, keep_first, lookup, repeated, summarize
+from tieout.operators.edits import with_gapped_spellings
+from tieout.operators.keyed import keep_first, lookup, repeated
 from tieout.schema import require_columns
+from tieout.session import concurrently
+from tieout.sources.scratch import materialize
 
 FILE_ORDER = ("line_no",)
 
@@ -39,7 +42,7 @@ def master_conflicts(master: DataFrame) -> DataFrame:
     """The records that cleaning discards although their name or category differs from the record it keeps."""
     records = standardize_vendors(master).dropna(subset="vendor_id")
     record = F.struct("line_no", "vendor_name", "category")
-    compared = join_back(records, repeated(records, ["vendor_id"], F.min(record).alias("kept")), ["vendor_id"])
+    compared = lookup(records, repeated(records, ["vendor_id"], F.min(record).alias("kept")), ["vendor_id"])
     kept = F.col("kept")
     agrees = F.col("vendor_name").eqNullSafe(kept["vendor_name"]) & F.col("category").eqNullSafe(kept["category"])
     return compared.where(~agrees).select(
@@ -94,33 +97,20 @@ def orphan_remediation(ledger: DataFrame, master: DataFrame, updates: DataFrame)
 
 
 def name_clusters(master: DataFrame) -> DataFrame:
-    """Vendors whose names are equal, or joined by a chain of one-character edits, apart from case and spacing.
-
-    No two names are compared. Each distinct name is spelled with a gap in place of each character and between
-    each two; names are one edit apart exactly when they share such a spelling.
-    """
-    vendors = (
-        first_records(master.select("line_no", "vendor_id", "vendor_name"))
-        .select(F.col("vendor_id").alias("member"), F.lower(collapse_space(F.col("vendor_name"))).alias("name"))
-        .where("member is not null and name != ''")
+    """Vendors whose names are equal, or joined by a chain of one-character edits, apart from case and spacing."""
+    name = F.lower(collapse_space(F.col("vendor_name"))).alias("name")
+    vendors = first_records(master.select(*FILE_ORDER, "vendor_id", "vendor_name"))
+    vendors = materialize(vendors.select(F.col("vendor_id").alias("member"), name).dropna()).where("name != ''")
+    spellings = with_gapped_spellings(vendors.groupBy("name").agg(F.min("member").alias("member")), "name")
+
+    def memberships(rows: DataFrame, trait: str) -> DataFrame:
+        groups = repeated(rows, [trait], F.min("member").alias("anchor"))
+        return lookup(rows, groups, [trait]).select("member", "anchor")
+
+    same_name, similar_name = concurrently(
+        master.sparkSession, lambda: memberships(vendors, "name"), lambda: memberships(spellings, "spelling")
     )
-    names = summarize(vendors, ["name"], F.min("member").alias("anchor"))
-    same_name = join_back(vendors, names.where(F.col(GROUP_SIZE) > 1), ["name"])
-
-    gapped = _gapped_spellings(names.select(F.col("anchor").alias("member"), "name"))
-    spelling = ["gap_at", "remainder"]
-    similar_name = join_back(gapped, repeated(gapped, spelling, F.min("member").alias("anchor")), spelling)
-    memberships = same_name.select("member", "anchor").union(similar_name.select("member", "anchor"))
-    return cluster_members(memberships).withColumnRenamed("member", "vendor_id")
-
-
-def _gapped_spellings(names: DataFrame) -> DataFrame:
-    """Where the gap is, and a 128-bit digest of the text around it so that long names shuffle no wider."""
-    name, variant = F.col("name"), F.col("variant")
-    gap_at, replaced = F.shiftright(variant, 1), variant % 2
-    remainder = F.concat(F.left(name, gap_at), F.substr(name, gap_at + replaced + 1))
-    variants = names.withColumn("variant", F.explode(F.sequence(F.lit(0), F.length(name) * 2)))
-    return variants.select("member", gap_at.alias("gap_at"), F.unhex(F.md5(remainder)).alias("remainder"))
+    return cluster_members(same_name.union(similar_name)).withColumnRenamed("member", "vendor_id")
 
 
 def _with_stripped_ids(records: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ CRITICAL_COLUMNS = ("transaction_id", "vendor_id", "txn_date", "amount")
 VENDOR_COLUMNS = ("vendor_id", "vendor_name", "category")
 PAYMENT_KEY = ("vendor_id", "invoice_number", "amount")
 
-# What tells rows apart: posted entries have an entry_id, merged export lines a line_id.
-ROW_IDENTIFIERS = ("entry_id", "line_id")
 # Where and when a line arrived, which plays no part in whether two lines are the same.
 ARRIVAL_COLUMNS = ("line_no", "received_at")
 # What the checks add to a flagged row or account.
 FINDING_COLUMNS = ("issue", "check_name", "control_total", "actual_total", "variance", "reconciled")
+# What single checks add beyond that, and the exception register leaves out.
+DETAIL_COLUMNS = ("occurrences", "found_in")
+# Names that loading gives to columns of its own, and that a file's extra columns therefore can't keep.
+RESERVED_COLUMNS = ("entry_id", "source_file", "copies", *ARRIVAL_COLUMNS)
 
 
 class InputError(ValueError):
@@ -48,7 +50,7 @@ def normalize_header(name: str) -> str:
     return name.strip().lower()
 
 
-def column_names(header: Iterable[str], reserved: Iterable[str] = ("source_file", *ARRIVAL_COLUMNS)) -> list[str]:
+def column_names(header: Iterable[str], reserved: Iterable[str] = RESERVED_COLUMNS) -> list[str]:
     """Distinct column names for a header. A repeated or reserved name gets a number, as in ``amount_2``."""
     names, taken = [], set(reserved)
     for written in header:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.schema import InputError
-from tieout.sources.files import qualified, task_file_system
+from tieout.sources.files import arrow_file_system, qualified
 
 
 def restore_folder(archive: DataFrame, folder: str) -> str:
@@ -15,7 +15,7 @@ def restore_folder(archive: DataFrame, folder: str) -> str:
     folder = qualified(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = task_file_system(folder)
+        system, root = arrow_file_system(folder)
         system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):

@@ -27,8 +27,8 @@ def scan_by_file(spark: SparkSession, files: Sequence[FileInfo], columns: Sequen
     """Read files whose first line is a header for ``columns``, one task per file and without a shuffle."""
     reader = spark.read.format("csv").schema(text_schema([*_field_names(columns), "irregular"]))
     # With a fixed line separator the reader leaves line breaks in quoted text as they are.
-    reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="irregular")
-    records = scan_files(reader, files).withColumn("line_no", F.monotonically_increasing_id())
+    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="irregular")
+    records = scan_files(spark, reader, files).withColumn("line_no", F.monotonically_increasing_id())
     fields = [F.col(name) for name in _field_names(columns)]
     return _as_columns(records, _without_carriage_return(fields), F.col("irregular"), columns)
 
@@ -72,7 +72,7 @@ def _without_carriage_return(fields: list[Column]) -> list[Column]:
 
 def _lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     """Each line with whether it ends inside quotes, both if its block began outside them and if inside."""
-    lines = scan_files(spark.read.format("text").option("lineSep", "\n"), files).select(
+    lines = scan_files(spark, spark.read.format("text").option("lineSep", "\n"), files).select(
         "source_file",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -132,8 +132,6 @@ def _records(lines: DataFrame) -> DataFrame:
         (F.col("earlier_records") + F.sum(ends_record).over(in_block) - ends_record).alias("line_no"),
         (stays_open | F.coalesce(F.lag(stays_open).over(in_block), began_inside)).alias("is_piece"),
     )
-    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
-    rejoined = (
-        numbered.where("is_piece").groupBy("source_file", "line_no").agg(F.array_join(pieces["text"], "\n").alias("text"))
-    )
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"], "\n")
+    rejoined = numbered.where("is_piece").groupBy("source_file", "line_no").agg(whole.alias("text"))
     return numbered.where("not is_piece").select(*rejoined.columns).unionByName(rejoined).where("line_no > 0")

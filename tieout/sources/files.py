@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.session import temporary_settings
+
 
 class FileInfo(NamedTuple):
     """A file's full path, with its scheme, and its size in bytes."""
@@ -27,16 +29,33 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
-    """The files directly in a folder whose names start with ``prefix``, in name order; none if there is no folder."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names in a folder that start with ``prefix``, in order; none if there is no such folder."""
     system, pattern = _hadoop(spark, without_wildcards(f"{folder}/{prefix}") + "*")
-    entries = system.globStatus(pattern) or []
-    return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile())
+    return sorted(entry.getPath().getName() for entry in system.globStatus(pattern) or [])
+
+
+def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
+    """As ``list_names``, for files only and with their sizes; suits folders with very many of them."""
+    folder = qualified(spark, folder)
+    system, path = arrow_file_system(folder)
+    entries = system.get_file_info(FileSelector(path, allow_not_found=True))
+    matching = (entry for entry in entries if entry.is_file and entry.base_name.startswith(prefix))
+    return sorted(FileInfo(f"{folder}/{entry.base_name}", entry.size) for entry in matching)
 
 
-def scan_files(reader: DataFrameReader, files: Sequence[FileInfo]) -> DataFrame:
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    system, location = _hadoop(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def scan_files(spark: SparkSession, reader: DataFrameReader, files: Sequence[FileInfo]) -> DataFrame:
     """Load exactly these files, tagging each row with its file's name in ``source_file``."""
-    rows = reader.load([without_wildcards(file.path) for file in files])
+    # Left alone, Spark would start one task per path just to look it up.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, lookups):
+        rows = reader.load([without_wildcards(file.path) for file in files])
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return rows.withColumn("source_file", F.url_decode(encoded_name))
 
@@ -47,16 +66,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, failing if that is taken."""
+    (system, old), (_, new) = _hadoop(spark, source), _hadoop(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
 def without_wildcards(path: str) -> str:
     """The path escaped so that Spark's readers don't take brackets or stars in it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def task_file_system(path: str) -> tuple[FileSystem, str]:
-    """For use inside Python tasks: the Arrow file system of a qualified path, and the path within it."""
+def arrow_file_system(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a qualified path, and the path within it; usable inside Python tasks."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -29,10 +29,12 @@ from tieout.schema import (
     text_schema,
 )
 from tieout.sources.delimited import scan_by_block, scan_by_file
-from tieout.sources.files import FileInfo, list_files, task_file_system
+from tieout.sources.files import FileInfo, arrow_file_system, list_files
 from tieout.sources.workbooks import header_of, scan_workbooks, sheet_rows
 
 EXPORT_PREFIX = "transactions_"
+VENDOR_PREFIX = "vendors_"
+CONTROL_PREFIX = "control_totals_"
 
 # CSV files above this size are shared among tasks, at the price of a shuffle.
 SPLIT_ABOVE_BYTES = 1 << 30
@@ -90,11 +92,6 @@ class FileSet:
         require_columns(self.present_columns(), columns, "every file")
         return self
 
-    def only(self, *, workbooks: bool) -> "FileSet":
-        """Just the Excel files, or just the CSV files."""
-        files = [file for file in self.files if is_workbook(file) == workbooks]
-        return FileSet(self.spark, files, self.expected, self.split_above_bytes)
-
     def listing(self) -> DataFrame:
         """One row per file: ``source_file``, ``path`` and ``size``."""
         listing = {
@@ -116,8 +113,8 @@ class FileSet:
         """
         columns = list(dict.fromkeys([*self.expected, *self.present_columns()]))
         rows = union_by_name(self._scans(columns))
-        values = [named(column) if column in rows.columns else F.lit(None).cast("string").alias(column) for column in columns]
-        return normalize_nulls(rows.select(*values, "source_file", "line_no"), columns)
+        absent = {column: F.lit(None).cast("string") for column in columns if column not in rows.columns}
+        return normalize_nulls(rows.withColumns(absent), columns).select(*map(named, columns), "source_file", "line_no")
 
     def _scans(self, columns: list[str]) -> list[DataFrame]:
         alike = defaultdict(list)
@@ -126,7 +123,7 @@ class FileSet:
                 by_block = layout.starts_blank or layout.file.size > self.split_above_bytes
                 alike[scan_by_block if by_block else scan_by_file, layout.columns].append(layout.file)
         scans = [scan(self.spark, files, names) for (scan, names), files in alike.items()]
-        if workbooks := self.only(workbooks=True).files:
+        if workbooks := list(filter(is_workbook, self.files)):
             scans.append(scan_workbooks(self.spark, workbooks, columns))
         return scans or [self.spark.createDataFrame([], text_schema(["source_file"]).add("line_no", "long"))]
 
@@ -136,13 +133,26 @@ def find_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX)
     return FileSet(spark, _find(spark, folder, prefix))
 
 
-def read_vendor_master(spark: SparkSession, folder: str, prefix: str = "vendors_") -> DataFrame:
+def find_csv_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX) -> FileSet:
+    """Just the CSV exports in a folder; it is an error if there are none."""
+    files = [file for file in _find(spark, folder, prefix) if not is_workbook(file)]
+    if not files:
+        raise InputError(f"No CSV file in {folder} has a name starting with {prefix}")
+    return FileSet(spark, files)
+
+
+def find_workbook_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX) -> FileSet:
+    """Just the Excel exports in a folder, of which there need not be any."""
+    return FileSet(spark, list(filter(is_workbook, list_files(spark, folder, prefix))))
+
+
+def read_vendor_master(spark: SparkSession, folder: str, prefix: str = VENDOR_PREFIX) -> DataFrame:
     """The master's records as text, in the order of ``source_file`` and then ``line_no``."""
     files = FileSet(spark, _find(spark, folder, prefix, "vendors.csv"), VENDOR_COLUMNS)
     return files.requiring(["vendor_id", "vendor_name"]).rows()
 
 
-def read_control_totals(spark: SparkSession, folder: str, prefix: str = "control_totals_") -> DataFrame:
+def read_control_totals(spark: SparkSession, folder: str, prefix: str = CONTROL_PREFIX) -> DataFrame:
     """One control total per account, with the account exactly as written.
 
     These figures are evidence, so nothing is repaired: a repeated account, or a total that is neither blank nor
@@ -153,10 +163,9 @@ def read_control_totals(spark: SparkSession, folder: str, prefix: str = "control
     accounts = records.groupBy("gl_account").agg(F.count("*").alias("listings"), F.max("control_total").alias("text"))
     account, text = F.col("gl_account"), F.col("text")
     value = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
-    problem = F.when(F.col("listings") > 1, F.format_string("Control account %s is listed more than once", account)).when(
-        value.isNull() & text.rlike(r"\S"),
-        F.format_string("The control total of account %s is not a plain number: %s", account, text),
-    )
+    listed_twice = F.format_string("Control account %s is listed more than once", account)
+    not_a_number = F.format_string("The control total of account %s is not a plain number: %s", account, text)
+    problem = F.when(F.col("listings") > 1, listed_twice).when(value.isNull() & text.rlike(r"\S"), not_a_number)
     checked = accounts.where(F.when(problem.isNull(), True).otherwise(F.raise_error(problem)))
     return checked.select(account, value.alias("control_total"))
 
@@ -188,7 +197,7 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_layout(file: FileInfo) -> Layout:
-    system, path = task_file_system(file.path)
+    system, path = arrow_file_system(file.path)
     with system.open_input_file(path) as stream:
         if is_workbook(file):
             return Layout(file, tuple(header_of(sheet_rows(file.name, stream))), starts_blank=False)

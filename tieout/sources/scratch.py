@@ -3,15 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.files import without_wildcards
+from tieout.sources.files import folder_bytes, without_wildcards
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's checkpoint folder, grouped by application so it can be expired as one."""
@@ -28,8 +31,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, and later steps get column pruning and true sizes to plan their joins with.
     """
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), {})
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As ``materialize``, with the copy's size in bytes. It isn't compressed, so its size is that of its values."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    return _copy(rows, folder, _UNPACKED), folder_bytes(rows.sparkSession, folder)
+
+
+def _copy(rows: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(folder))
 
 

@@ -7,7 +7,7 @@ owner's retention policy removes them. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.operators.keyed import keep_last, upsert
+from tieout.operators.keyed import null_safe_join, union_by_name
 from tieout.schema import InputError
-from tieout.sources.files import create_marker, list_files, without_wildcards
+from tieout.sources.files import create_marker, list_names, without_wildcards
 
 # A keyed table is written out whole once this many folders would have to be merged on every read.
 MAX_FOLDERS_TO_MERGE = 24
@@ -43,11 +43,10 @@ CSV = FileFormat(
 
 
 class _Commit(NamedTuple):
-    """One finished write, as spelled in its folder name."""
+    """One finished write, as spelled in its folder name. Its ``kind`` is ``whole``, ``changes`` or ``batch<id>``."""
 
     version: str
     kind: str
-    batch: str
     attempt: str
 
     @property
@@ -59,8 +58,8 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table kept in ``folder``.
 
-    With a ``key``, added rows supersede earlier rows with the same key. With a ``schema``, a table that was
-    never written reads as empty; CSV needs one to read back typed.
+    With a ``key``, later rows supersede earlier ones with the same key, unless that key is entirely null. With a
+    ``schema``, a table that was never written reads as empty; CSV needs one to read back typed.
     """
 
     spark: SparkSession
@@ -75,36 +74,42 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now. All others in it are superseded or unfinished."""
-        return [f"{self.folder}/{commit.name}" for commit in _in_force(self._commits())]
+        commits = self._commits()
+        last_whole = max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0)
+        return [f"{self.folder}/{commit.name}" for commit in commits[last_whole:]]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
         folders = self.current_folders()
-        if not folders:
-            if self.schema is None:
-                raise InputError(f"Nothing has been published in {self.folder}")
-            return self.spark.createDataFrame([], self.schema)
-        if len(folders) == 1 or not self.key:
+        if len(folders) < 2 or not self.key:
             return self._scan(folders)
-        # Folder names begin with the version, so path order is the order of writing.
-        changes = self._scan(folders[1:]).withColumn("_written_to", F.col("_metadata.file_path"))
-        latest = keep_last(changes, self.key, ["_written_to"]).drop("_written_to")
-        return upsert(self._scan(folders[:1]), latest, self.key)
+        writes = [self._scan([folder]).withColumn("_written", F.lit(at)) for at, folder in enumerate(folders)]
+        changed = union_by_name(writes[1:]).dropna("all", subset=list(self.key))
+        later = changed.select(*self.key, F.col("_written").alias("_changed"))
+        superseded = F.col("_written") < F.col("_changed")
+        standing = null_safe_join(union_by_name(writes[:-1]), later, self.key, "left_anti", superseded)
+        return union_by_name([standing, writes[-1]]).drop("_written")
+
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """Only the rows that were appended under these batch IDs."""
+        kinds = {f"batch{batch_id}" for batch_id in batch_ids}
+        return self._scan([f"{self.folder}/{commit.name}" for commit in self._commits() if commit.kind in kinds])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._commits(), "whole")
+        self._write(rows, "whole")
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, or for a keyed table upsert them. A stream's ``batch_id`` is applied at most once."""
-        commits = self._commits()
-        batch = "run" if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and any(commit.batch == batch for commit in commits):
-            return
-        if self.key and len(_in_force(commits)) >= MAX_FOLDERS_TO_MERGE:
-            self._write(upsert(self.read(), rows, self.key), commits, "whole", batch)
-        else:
-            self._write(rows, commits, "added", batch)
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, one per key, in place of any with the same key. Only they are written."""
+        self._write(rows, "changes")
+        if len(self.current_folders()) > MAX_FOLDERS_TO_MERGE:
+            self.replace(self.read())
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch of rows, unless an earlier attempt at that batch already did."""
+        kind = f"batch{batch_id}"
+        if all(commit.kind != kind for commit in self._commits()):
+            self._write(rows, kind)
 
     def expose(self, name: str) -> DataFrame:
         """Make the current contents queryable by SQL under ``name`` in this session, and return them."""
@@ -113,25 +118,24 @@ class StoredTable:
         return rows
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.name.split("-")) for marker in list_files(self.spark, f"{self.folder}/_commits")]
+        return [_Commit(*name.split("-")) for name in list_names(self.spark, f"{self.folder}/_commits")]
 
-    def _write(self, rows: DataFrame, commits: list[_Commit], kind: str, batch: str = "run") -> None:
-        version = int(commits[-1].version) + 1 if commits else 1
-        name = _Commit(f"{version:08d}", kind, batch, uuid.uuid4().hex[:12]).name
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        version = max((int(commit.version) for commit in self._commits()), default=0) + 1
+        name = _Commit(f"{version:08d}", kind, uuid.uuid4().hex[:12]).name
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            if self.schema is None:
+                raise InputError(f"Nothing has been published in {self.folder}")
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         return reader.load([without_wildcards(folder) for folder in folders], schema=self.schema)
 
 
-def _in_force(commits: list[_Commit]) -> list[_Commit]:
-    """The last write of the whole table and everything added since."""
-    return commits[max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
-
-
 def publish(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> StoredTable:
     """Replace the table in ``folder`` with ``rows``."""
     table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)

@@ -2,45 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.schema import BUSINESS_COLUMNS, MONEY, VENDOR_COLUMNS, require_columns
+from tieout.schema import POSTING_COLUMNS, VENDOR_COLUMNS, require_columns
 from tieout.sources.files import without_wildcards
 
-_MONEY = MONEY.simpleString()
-_TEXT_POSTING = dict.fromkeys(BUSINESS_COLUMNS, "string")
-_TYPED_POSTING = {**_TEXT_POSTING, "txn_date": "date", "amount": _MONEY}
-_VENDOR = dict.fromkeys(VENDOR_COLUMNS, "string")
-
+# The columns that each table must have.
 TABLES = {
-    "ledger_entries": {"entry_id": "bigint", **_TYPED_POSTING, "source_file": "string", "received_at": "timestamp_ntz"},
-    "export_rows": {**_TEXT_POSTING, "source_file": "string", "line_no": "bigint", "received_at": "timestamp_ntz"},
-    "raw_files": {"file_name": "string", "content": "binary"},
-    "vendor_master": {"line_no": "bigint", **_VENDOR},
-    "vendor_updates": {"update_id": "bigint", **_VENDOR, "changed_at": "timestamp_ntz"},
-    "control_totals": {"gl_account": "string", "control_total": _MONEY},
-    "period_controls": {"gl_account": "string", "posting_month": "string", "control_total": _MONEY},
-    "export_manifest": {
-        "source_file": "string",
-        "posting_month": "string",
-        "declared_rows": "bigint",
-        "declared_total": _MONEY,
-    },
-    "duplicate_reviews": {"entry_id": "bigint", "confirmed": "boolean"},
+    "ledger_entries": ("entry_id", *POSTING_COLUMNS, "received_at"),
+    "export_rows": (*POSTING_COLUMNS, "line_no", "received_at"),
+    "raw_files": ("file_name", "content"),
+    "vendor_master": ("line_no", *VENDOR_COLUMNS),
+    "vendor_updates": ("update_id", *VENDOR_COLUMNS, "changed_at"),
+    "control_totals": ("gl_account", "control_total"),
+    "period_controls": ("gl_account", "posting_month", "control_total"),
+    "export_manifest": ("source_file", "posting_month", "declared_rows", "declared_total"),
+    "duplicate_reviews": ("entry_id", "confirmed"),
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def declared_schema(name: str) -> str:
-    """A table's columns and types as DDL, for readers that can't infer them."""
-    return ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, checking that it has its declared columns."""
-    rows = spark.read.parquet(without_wildcards(table_path(data_dir, name)))
+    rows = spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet"))
     require_columns(rows.columns, TABLES[name], f"table {name}")
     return rows.select(*TABLES[name])
 

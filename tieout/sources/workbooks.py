@@ -40,7 +40,7 @@ def scan_workbooks(spark: SparkSession, files: Sequence[FileInfo], columns: Sequ
             for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
                 yield from _aligned_batches(name, io.BytesIO(content.as_py()), columns)
 
-    contents = scan_files(spark.read.format("binaryFile"), files).select("source_file", "content")
+    contents = scan_files(spark, spark.read.format("binaryFile"), files).select("source_file", "content")
     return contents.mapInArrow(decode, text_schema([*columns, "source_file"]).add("line_no", "long"))
 
 
