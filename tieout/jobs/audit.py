@@ -15,7 +15,7 @@ from tieout.operators import cleaning
 from tieout.operators.controls import verdict_line
 from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS
 from tieout.session import concurrently
-from tieout.sources.landing import find_exports, read_control_totals
+from tieout.sources.landing import find_exports, read_control_totals, read_vendor_master
 from tieout.sources.scratch import materialize
 from tieout.sources.store import publish
 
@@ -49,13 +49,15 @@ def run_audit(
     the run; a failed control doesn't.
     """
     tables = f"{output_folder}/tables"
-    exports = find_exports(spark, input_folder)
-    transactions, vendors, control_totals = concurrently(
+    exports, master, control_totals = concurrently(
         spark,
-        lambda: publish_transactions(exports.requiring(AUDITED_COLUMNS), tables, date_forms),
-        lambda: publish_vendors(spark, input_folder, tables),
+        lambda: find_exports(spark, input_folder).requiring(AUDITED_COLUMNS),
+        lambda: read_vendor_master(spark, input_folder),
         lambda: materialize(read_control_totals(spark, input_folder)),
     )
+    transactions, vendors = concurrently(
+        spark, lambda: publish_transactions(exports, tables, date_forms), lambda: publish_vendors(master, tables)
+    )
     # An export's extra columns go into the exceptions report, where some names mean something else.
     clashes = {name: f"export_{name}" for name in (*FINDING_COLUMNS, *DETAIL_COLUMNS)}
     ledger = transactions.drop(cleaning.COPIES).withColumnsRenamed(clashes)

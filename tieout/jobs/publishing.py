@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tieout.functions.dates import DATE_FORMS, DateForm
 from tieout.operators import merging
 from tieout.operators.cleaning import count_copies, standardize
 from tieout.operators.vendors import clean_vendors
 from tieout.schema import CRITICAL_COLUMNS
-from tieout.sources.landing import FileSet, read_vendor_master
+from tieout.sources.landing import FileSet
 from tieout.sources.store import StoredTable, publish
 
 
@@ -24,9 +24,9 @@ def publish_transactions(exports: FileSet, folder: str, date_forms: Sequence[Dat
     return publish(rows, f"{folder}/transactions").expose("transactions")
 
 
-def publish_vendors(spark: SparkSession, landing_folder: str, folder: str) -> DataFrame:
-    """Replace the table ``vendors`` under ``folder`` with the cleaned master files, and open it to SQL."""
-    vendors = clean_vendors(read_vendor_master(spark, landing_folder), order=["source_file", "line_no"])
+def publish_vendors(records: DataFrame, folder: str) -> DataFrame:
+    """Replace the table ``vendors`` under ``folder`` with the cleaned master files' records, and open it to SQL."""
+    vendors = clean_vendors(records, order=["source_file", "line_no"])
     return publish(vendors, f"{folder}/vendors").expose("vendors")
 
 

@@ -28,6 +28,8 @@ CLUE_BUCKETS = 2**13
 # The model proposes only the most used codes. With the buckets, this bounds it at 64 MB.
 MAX_CODES = 1000
 
+_PROPOSALS = "entry_id bigint, nominal_code string, held_out boolean, predicted_code string, confidence double"
+
 
 @dataclass(frozen=True)
 class CodingModel:
@@ -90,6 +92,8 @@ def propose_codes(ledger: DataFrame, model_folder: str, seed: int = DEFAULT_SEED
 
     A confident prediction that differs from the entry's own ``nominal_code`` points to a mapping error.
     """
+    if ledger.isEmpty():
+        return ledger.sparkSession.createDataFrame([], _PROPOSALS)
     entries = ledger.withColumn("nominal_code", nominal_code(F.col("gl_account")))
     entries = entries.withColumn("held_out", held_out(entries, "nominal_code", HELD_OUT_SHARE, seed))
     CodingModel.train(entries.where("nominal_code is not null and not held_out")).save(model_folder)

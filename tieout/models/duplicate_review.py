@@ -23,6 +23,15 @@ log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.25
 UNINFORMED_SCORE = 0.5
+# Every tree sees all verdicts, which may be few. Trees differ in the evidence that they may split on.
+FOREST = {
+    "numTrees": 20,
+    "maxDepth": 6,
+    "maxBins": 64,
+    "minInstancesPerNode": 5,
+    "bootstrap": False,
+    "featureSubsetStrategy": "0.5",
+}
 
 
 def score_candidates(ledger: DataFrame, reviews: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -70,8 +79,7 @@ def describe_candidates(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
 def train(examples: DataFrame, seed: int = DEFAULT_SEED) -> RandomForestRegressionModel:
     """A forest whose prediction is the share of confirmed duplicates among similar candidates."""
     rows = examples.select(array_to_vector("evidence").alias("features"), F.col("confirmed").cast("double"))
-    forest = RandomForestRegressor(numTrees=20, maxDepth=6, maxBins=64, minInstancesPerNode=3, seed=seed)
-    return forest.setFeatureSubsetStrategy("0.7").setLabelCol("confirmed").setPredictionCol("score").fit(rows)
+    return RandomForestRegressor(labelCol="confirmed", predictionCol="score", seed=seed, **FOREST).fit(rows)
 
 
 def score(candidates: DataFrame, model_folder: str) -> DataFrame:

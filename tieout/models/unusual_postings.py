@@ -68,7 +68,8 @@ def _timing() -> Column:
 
 def _timing_surprises(entries: DataFrame) -> DataFrame:
     timings = materialize(entries.groupBy("timing").count())
-    return timings.select("timing", F.log(timings.agg(F.sum("count")).scalar() / F.col("count")).alias("timing_surprise"))
+    n_entries = timings.agg(F.sum("count")).scalar()
+    return timings.select("timing", F.log(n_entries / F.col("count")).alias("timing_surprise"))
 
 
 def _vendor_habits(entries: DataFrame, master: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def _wording_surprises(entries: DataFrame) -> DataFrame:
     """Per description and code, how much the code surprises given the word that is most at home under it."""
     found = words(F.col("description"))
     word = F.explode(F.when(F.size(found) > 0, found).otherwise(F.lit([""])))
-    texts = entries.groupBy("wording", "code", "description").count()
-    uses = materialize(texts.withColumn("word", word).select("wording", "code", "count", F.xxhash64("word").alias("word")))
+    texts = entries.groupBy("wording", "code", "description").count().withColumn("word", word)
+    uses = materialize(texts.select("wording", "code", "count", F.xxhash64("word").alias("word")))
     in_code = uses.groupBy("word", "code").agg(F.sum("count").alias("in_code"))
     overall = uses.groupBy("word").agg((F.sum("count") + FAMILIAR_USES).alias("overall"))
     surprises = lookup(in_code, overall, ["word"]).selectExpr("word", "code", "ln(overall / in_code) as surprise")

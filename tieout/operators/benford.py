@@ -101,7 +101,8 @@ def first_two_digits(ledger: DataFrame) -> DataFrame:
     size, digits = F.abs("amount"), F.col("digits")
     leading = F.left(F.replace(size.cast("string"), F.lit(".")), F.lit(2)).try_cast("int")
     seen = ledger.where(size >= 10).groupBy(leading.alias("digits")).count().where(digits.isNotNull())
-    counts = seen.agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct(digits, "count"))).alias("counts"))
+    by_digits = F.map_from_entries(F.collect_list(F.struct(digits, "count")))
+    counts = seen.agg(F.sum("count").alias("n"), by_digits.alias("counts"))
     observed = F.coalesce(F.try_element_at("counts", digits), F.lit(0))
     return counts.withColumn("digits", F.explode(F.sequence(F.lit(10), F.lit(99)))).select(
         digits,

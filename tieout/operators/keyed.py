@@ -49,10 +49,12 @@ class Lookup:
         if self._bytes <= limit:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
 
-        frequent = F.broadcast(self._frequent_keys(rows))
+        # Equal numbers of different types hash differently, so both sides are hashed in the rows' types.
+        key_hash = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys)).alias("_key_hash")
+        frequent = F.broadcast(self._frequent_keys(rows.select(key_hash)))
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key_hash", self._key_hash()).join(frequent, "_key_hash", "left")
+            marked = side.select("*", key_hash).join(frequent, "_key_hash", "left")
             return marked.select(*map(named, side.columns), salt.alias("_salt"))
 
         # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
@@ -65,18 +67,15 @@ class Lookup:
         salted = with_salt(rows, F.pmod(identity, slices))
         return null_safe_join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _frequent_keys(self, rows: DataFrame) -> DataFrame:
+    def _frequent_keys(self, key_hashes: DataFrame) -> DataFrame:
         """The slices that each frequent key needs. Estimates will do: they only decide where rows are joined."""
         rows_per_slice = self._setting(ROWS_PER_SLICE)
         share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-        counts = rows.select(self._key_hash().alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
+        counts = key_hashes.sample(share, seed=0).groupBy("_key_hash").count()
         slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
         frequent = counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
         return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*map(named, self.keys))
-
     def _setting(self, name: str) -> int:
         return int(self.table.sparkSession.conf.get(name, str(DEFAULTS[name])))
 

@@ -59,7 +59,8 @@ def with_variance(totals: DataFrame, tolerance: Decimal | float = PENNY) -> Data
     """Compare ``actual_total`` with ``control_total``, null counting as zero; adds ``variance`` and ``reconciled``."""
     control = or_zero("control_total", TOTAL if totals.schema["control_total"].dataType == TOTAL else MONEY)
     variance = (F.col("actual_total") - control).cast(TOTAL)
-    return totals.withColumns({"control_total": control, "variance": variance, "reconciled": within(variance, tolerance)})
+    reconciled = within(variance, tolerance)
+    return totals.withColumns({"control_total": control, "variance": variance, "reconciled": reconciled})
 
 
 def reconcile(

@@ -1,15 +1,6 @@
 """The results of the merging queries, stated in DuckDB SQL."""
 
-from tieout.plans.common_sql import (
-    ENTRY,
-    KNOWN_IDS,
-    POSTING,
-    TYPED_LINES,
-    VENDORS,
-    flagged_entries,
-    standard_name,
-    stripped,
-)
+from tieout.plans.common_sql import ENTRY, KNOWN_IDS, TYPED_LINES, VENDORS, flagged_entries, standard_name, stripped
 
 MERGE_EXPORTS = f"""
 WITH correctable AS (

@@ -2,7 +2,10 @@
 
 Quoted fields may hold line breaks, so Spark's CSV reader must give each file to a single task. That suits a
 folder of many moderate files (``scan_by_file``). A very large file is instead read as lines by many tasks, which
-work out together where its records begin (``scan_by_block``). Both return the same rows.
+work out together where its records begin (``scan_by_block``).
+
+Both return the same rows, with one exception. Spark's reader doesn't tell whether a field was quoted, so
+``scan_by_file`` takes a carriage return at the very end of a record for part of the line ending even if it was.
 """
 
 from collections.abc import Sequence
