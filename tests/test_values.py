@@ -134,4 +134,4 @@ def test_leading_digits_of_floats(spark):
 
 def test_fingerprints_tell_where_nulls_and_boundaries_are(spark):
     pairs = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b")], ["x", "y"])
-    assert pairs.select(fingerprint(F.col("x"), F.col("y"))).distinct().count() == 6
+    assert pairs.select(*fingerprint(F.col("x"), F.col("y")).values()).distinct().count() == 6

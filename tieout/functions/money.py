@@ -43,6 +43,11 @@ def or_zero(amount: Column | str, money: DecimalType = TOTAL) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(money)
 
 
+def pence(amount: Column) -> Column:
+    """The amount as a whole number, null if that overflows. Division is far faster on this than on a decimal."""
+    return (amount * 100).try_cast("long")
+
+
 def within(difference: Column, tolerance: Decimal | float) -> Column:
     """Whether a difference is at most the tolerance either way, compared as decimals."""
     return F.abs(difference) <= F.lit(Decimal(str(tolerance)))

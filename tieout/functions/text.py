@@ -31,18 +31,21 @@ NULL_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
+_MISSING_SPELLINGS = f"array{('', *NULL_TOKENS)}"
+
+FINGERPRINT = ("_high", "_low")
 
 _CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def is_missing(text: Column) -> Column:
     """Whether a cell is null, empty or exactly a null token."""
-    return text.isNull() | text.isin("", *NULL_TOKENS)
+    return F.isnull(null_if_missing(text))
 
 
 def null_if_missing(text: Column) -> Column:
     """The cell, or null if it only spells a missing value."""
-    return F.when(~is_missing(text), text)
+    return F.when(~F.array_contains(F.expr(_MISSING_SPELLINGS), text), text)
 
 
 def strip(text: Column) -> Column:
@@ -81,8 +84,11 @@ def nominal_code(account: Column) -> Column:
     return F.substring_index(account, "-", 1)
 
 
-def fingerprint(*values: Column) -> Column:
-    """A 128-bit digest of several values, nulls included; a compact stand-in for a wide key."""
+def fingerprint(*values: Column) -> dict[str, Column]:
+    """A 128-bit digest of several values, nulls included, as the two columns named in ``FINGERPRINT``.
+
+    It is a compact stand-in for a wide key: among ten trillion keys, the odds of a collision are below 1 in 10**12.
+    """
     # The hash function skips nulls, so their places are hashed as well.
     parts = [*(value.isNull() for value in values), *values]
-    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
+    return {half: F.xxhash64(F.lit(seed), *parts) for seed, half in enumerate(FINGERPRINT)}

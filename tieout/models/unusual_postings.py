@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number
-from tieout.functions.text import fingerprint, nominal_code, words
+from tieout.functions.text import nominal_code, words
 from tieout.operators.keyed import lookup
 from tieout.operators.running import with_rank
 from tieout.operators.vendors import known_ids
@@ -31,7 +31,7 @@ def score_postings(ledger: DataFrame, master: DataFrame) -> DataFrame:
     are at home under the code.
     """
     entries = ledger.withColumns({"code": nominal_code(F.col("gl_account")), "timing": _timing()})
-    entries = entries.withColumn("wording", fingerprint(F.col("code"), F.col("description")))
+    entries = entries.withColumn("wording", F.xxhash64("code", F.lit(0), "description"))
     vendors, timings, wordings = concurrently(
         ledger.sparkSession,
         lambda: _vendor_habits(entries, master),
@@ -44,15 +44,17 @@ def score_postings(ledger: DataFrame, master: DataFrame) -> DataFrame:
     # Student's t with four degrees of freedom: its long tails keep one huge amount from drowning the other aspects.
     deviations = (_log_size() - F.col("usual_size")) / F.col("spread")
     entries = entries.withColumn("amount_surprise", F.coalesce(2.5 * F.log1p(deviations**2 / 4), F.lit(0.0)))
-    surprises = {aspect: F.round(f"{aspect}_surprise", 3) for aspect in ASPECTS}
+    surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
+    rounded = entries.select("entry_id", *(_rounded(F.col(name)).alias(name) for name in surprises.values()))
     greatest = F.greatest(*surprises.values())
-    scored = entries.select(
-        "entry_id",
-        *(surprise.alias(f"{aspect}_surprise") for aspect, surprise in surprises.items()),
-        F.round(sum(surprises.values()), 3).alias("score"),
-        F.coalesce(*(F.when(value == greatest, aspect) for aspect, value in surprises.items())).alias("main_reason"),
-    )
-    return with_rank(scored, "unusual_rank", [F.desc("score"), "entry_id"])
+    main_reason = F.coalesce(*(F.when(F.col(name) == greatest, aspect) for aspect, name in surprises.items()))
+    scored = rounded.withColumns({"score": _rounded(sum(map(F.col, surprises.values()))), "main_reason": main_reason})
+    return with_rank(materialize(scored), "unusual_rank", [F.desc("score"), "entry_id"])
+
+
+def _rounded(surprise: Column) -> Column:
+    """To three places, so that the order in which floats were summed doesn't show in the ranks."""
+    return F.rint(surprise * 1000) / 1000
 
 
 def _log_size() -> Column:

@@ -1,5 +1,7 @@
 """Finding texts that are one typo apart without comparing any two of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,27 @@ from tieout.functions.text import fingerprint
 from tieout.session import shuffle_partitions
 
 
-def with_gapped_spellings(rows: DataFrame, column: str) -> DataFrame:
+def with_gapped_spellings(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """One row for each way to write a text with one gap, either in place of a character or beside one.
 
     Two different texts are one inserted, deleted or replaced character apart exactly when they share such a
-    ``spelling``: ``cat`` and ``cart`` share ``ca_t``. ``hidden`` is the character that the gap stands for, or
-    empty. ``starts_run`` is false where that character repeats the one before it, since ``1_00`` and ``10_0``
-    both lead from ``1000`` to ``100``.
+    spelling: ``cat`` and ``cart`` share ``ca_t``. The ``FINGERPRINT`` columns stand for the spelling together with
+    the ``within`` columns. ``hidden`` is the character that the gap replaces, or empty. ``starts_run`` is false
+    where that character repeats the one before it, since ``1_00`` and ``10_0`` both lead from ``1000`` to ``100``.
     """
     text, variant = F.col(column), F.col("_variant")
     gap_at, width = F.shiftright(variant, 1), variant % 2
-    before, after = F.left(text, gap_at), F.substr(text, gap_at + width + 1)
-    hidden = F.substr(text, gap_at + 1, width)
+    parts = {
+        "_before": F.left(text, gap_at),
+        "hidden": F.substr(text, gap_at + 1, width),
+        "_after": F.substr(text, gap_at + width + 1),
+    }
     # The rows are about to multiply, so even a few are worth spreading over all tasks.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    return spread.withColumn("_variant", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).select(
-        *rows.columns,
-        fingerprint(before, after).alias("spelling"),
-        hidden.alias("hidden"),
-        (~before.endswith(hidden)).alias("starts_run"),
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        .withColumn("_variant", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
+        .withColumns(parts)
+        .withColumns(fingerprint(*map(F.col, [*within, "_before", "_after"])))
+        .withColumn("starts_run", ~F.col("_before").endswith(F.col("hidden")))
+        .drop("_variant", "_before", "_after")
     )

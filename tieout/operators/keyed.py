@@ -45,35 +45,46 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._bytes is None:
             self.table, self._bytes = materialize_measured(self.table)
-        limit = self._setting(BROADCAST_BYTES)
-        if self._bytes <= limit:
-            return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-
         # Equal numbers of different types hash differently, so both sides are hashed in the rows' types.
-        key_hash = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys)).alias("_key_hash")
-        frequent = F.broadcast(self._frequent_keys(rows.select(key_hash)))
+        slot = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys))
+        rows, table = rows.withColumn("_slot", slot), self.table.withColumn("_slot", slot)
 
-        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.select("*", key_hash).join(frequent, "_key_hash", "left")
-            return marked.select(*map(named, side.columns), salt.alias("_salt"))
+        limit = self._setting(BROADCAST_BYTES)
+        if self._bytes <= limit:
+            table = F.broadcast(table)
+        else:
+            rows, table = self._salted(rows, table)
+            if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
+                # Each task's share of the table fits in memory, so the rows need no sorting.
+                table = table.hint("shuffle_hash")
+
+        # Spark joins on one number much faster than on text. The keys are still compared, inside ``least`` so that
+        # they don't become join keys again.
+        theirs = {column: f"_their_{at}" for at, column in enumerate(["_slot", *self.keys])}
+        same_keys = F.least(F.lit(True), *(named(key).eqNullSafe(F.col(theirs[key])) for key in self.keys))
+        same_slot = F.col("_slot") == F.col(theirs["_slot"])
+        return rows.join(table.withColumnsRenamed(theirs), same_slot & same_keys, how).drop("_slot", *theirs.values())
+
+    def _salted(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each frequent key a range of slots: its rows are dealt over them, and its table row is in all."""
+        frequent = F.broadcast(self._frequent_slots(rows))
+
+        def moved(side: DataFrame, salt: Column) -> DataFrame:
+            salted = side.join(frequent, "_slot", "left").withColumn("_salt", salt)
+            return salted.withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_salt"))).drop("_slices", "_salt")
 
         # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
         identity = F.hash(*map(named, ["entry_id"] if "entry_id" in rows.columns else rows.columns))
         slices = F.coalesce("_slices", F.lit(1))
-        copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
-        if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
-            # Each task's share of the table fits in memory, so the rows need no sorting.
-            copies = copies.hint("shuffle_hash")
-        salted = with_salt(rows, F.pmod(identity, slices))
-        return null_safe_join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _frequent_keys(self, key_hashes: DataFrame) -> DataFrame:
+        return moved(rows, F.pmod(identity, slices)), moved(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    def _frequent_slots(self, rows: DataFrame) -> DataFrame:
         """The slices that each frequent key needs. Estimates will do: they only decide where rows are joined."""
         rows_per_slice = self._setting(ROWS_PER_SLICE)
         share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-        counts = key_hashes.sample(share, seed=0).groupBy("_key_hash").count()
+        counts = rows.sample(share, seed=0).groupBy("_slot").count()
         slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
-        frequent = counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
+        frequent = counts.select("_slot", slices.alias("_slices")).where("_slices > 1")
         return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
 
     def _setting(self, name: str) -> int:

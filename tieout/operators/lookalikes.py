@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import total
 from tieout.functions.nulls import all_present
-from tieout.functions.text import alphanumeric_core, fingerprint
+from tieout.functions.text import FINGERPRINT, alphanumeric_core, fingerprint
 from tieout.operators.clusters import cluster_members
 from tieout.operators.duplicates import merge_tallies, tally_entries
 from tieout.operators.edits import with_gapped_spellings
-from tieout.operators.keyed import lookup, sharing
+from tieout.operators.keyed import lookup, sharing, union_by_name
 from tieout.schema import BUSINESS_COLUMNS, PAYMENT_KEY
 from tieout.sources.scratch import materialize
 
@@ -26,7 +26,6 @@ PLACEHOLDER_IDS = ("", "PENDING")
 FILES_PER_SLICE = 200
 
 _CELL = ("vendor_id", "amount", "day", "core")
-_HALVES = ("high", "low")
 
 
 def near_duplicates(ledger: DataFrame, days: int = REPOSTING_DAYS) -> DataFrame:
@@ -44,10 +43,11 @@ def near_duplicates(ledger: DataFrame, days: int = REPOSTING_DAYS) -> DataFrame:
     texts = tally_entries(suspects, as_written)
     own = texts.select(
         *as_written,
-        F.sum("n").over(_nearby("invoice_number", days)).alias("own_n"),
-        F.collect_list("first").over(_nearby("invoice_number", days)).alias("own_ids"),
+        F.sum("n").over(_nearby(PAYMENT_KEY, days)).alias("own_n"),
+        F.collect_list("first").over(_nearby(PAYMENT_KEY, days)).alias("own_ids"),
     )
-    matches = lookup(own, _within_one_edit(merge_tallies(texts, _CELL), days), _CELL).select(
+    cells = materialize(merge_tallies(texts, _CELL))
+    matches = lookup(own, _within_one_edit(cells, days), _CELL).select(
         *as_written,
         (F.col("n") - F.col("own_n")).alias("n_matches"),
         F.array_min(F.array_except("ids", "own_ids")).alias("first_match_id"),
@@ -64,19 +64,23 @@ def duplicate_cases(
     amount together with either the vendor or the invoice.
     """
     day, any_day = F.unix_date("txn_date"), F.lit(0)
-    signals = [
-        (["transaction_id"], ~F.col("transaction_id").isin(*placeholders), any_day),
-        (PAYMENT_KEY, all_present(["vendor_id", "amount"]), any_day),
-        (["vendor_id", "amount"], all_present(["vendor_id", "amount"]), day),
-        (["invoice_number", "amount"], all_present(["invoice_number", "amount"]), day),
-    ]
-    shown = [
-        fingerprint(F.lit(number), *map(F.col, columns)).withField("day", F.when(applies, on_day))
-        for number, (columns, applies, on_day) in enumerate(signals)
-    ]
-    traits = ledger.select("entry_id", F.inline(F.array(*shown))).where(all_present(["day"]))
-    shared = materialize(sharing(traits, _HALVES))
-    memberships = lookup(shared, _anchors_of_runs(shared, days), [*_HALVES, "day"])
+    # For each signal, the day on which an entry shows it; null if the entry lacks a value that it needs.
+    signals = {
+        ("transaction_id",): F.when(~F.col("transaction_id").isin(*placeholders), any_day),
+        PAYMENT_KEY: F.when(all_present(["vendor_id", "amount"]), any_day),
+        ("vendor_id", "amount"): F.when(all_present(["vendor_id", "amount"]), day),
+        ("invoice_number", "amount"): F.when(all_present(["invoice_number", "amount"]), day),
+    }
+    traits = union_by_name(
+        [
+            ledger.withColumns({**fingerprint(F.lit(number), *map(F.col, columns)), "day": shown_on})
+            for number, (columns, shown_on) in enumerate(signals.items())
+        ]
+    )
+    # Half a fingerprint is enough to set aside the many traits that no other entry has.
+    traits = traits.where(all_present(["day"])).select("entry_id", *FINGERPRINT, "day")
+    shared = materialize(sharing(traits, FINGERPRINT[:1]))
+    memberships = lookup(shared, _anchors_of_runs(shared, days), [*FINGERPRINT, "day"])
     cases = cluster_members(memberships.select(F.col("entry_id").alias("member"), "anchor"))
     return cases.withColumnsRenamed({"member": "entry_id", "cluster_id": "case_id", "cluster_size": "case_size"})
 
@@ -86,26 +90,23 @@ def file_overlap(ledger: DataFrame) -> DataFrame:
 
     Postings that lie in the same set of files are added up first, so each set is expanded into pairs only once.
     """
-    posting = fingerprint(*map(F.col, BUSINESS_COLUMNS)).alias("posting")
-    sightings = ledger.select("entry_id", posting, "amount", "source_file")
-    sightings = materialize(sharing(sightings, ["posting"]).drop("entry_id").distinct())
+    sightings = ledger.withColumns(fingerprint(*map(F.col, BUSINESS_COLUMNS)))
+    sightings = sharing(sightings.select("entry_id", *FINGERPRINT, "amount", "source_file"), FINGERPRINT)
+    posting = F.struct(*FINGERPRINT).alias("posting")
+    sightings = materialize(sightings.select(posting, "amount", "source_file").distinct())
 
-    file = fingerprint(F.col("source_file"))
+    which_files = [F.bit_xor(half).alias(name) for name, half in fingerprint(F.col("source_file")).items()]
     file_sets = (
         sightings.groupBy("posting", "amount")
-        .agg(F.count("*").alias("n_files"), *(F.bit_xor(file[half]).alias(half) for half in _HALVES))
+        .agg(F.count("*").alias("n_files"), *which_files)
         .where("n_files > 1")
-        .groupBy("n_files", *_HALVES)
+        .groupBy("n_files", *FINGERPRINT)
         .agg(F.min("posting").alias("posting"), F.count("*").alias("n"), total("amount").alias("value"))
     )
     members = lookup(sightings, file_sets, ["posting"])
-    slices = F.ceil(F.col("n_files") / FILES_PER_SLICE)
-    earlier = members.select(
-        "posting", "n", "value", F.col("source_file").alias("file_a"), F.pmod(file["low"], slices).alias("slice")
-    )
-    later = members.select(
-        "posting", F.col("source_file").alias("file_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
-    )
+    file, slices = F.col("source_file"), F.ceil(F.col("n_files") / FILES_PER_SLICE)
+    earlier = members.select("posting", "n", "value", file.alias("file_a"), F.pmod(F.hash(file), slices).alias("slice"))
+    later = members.select("posting", file.alias("file_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
     pairs = earlier.join(later, ["posting", "slice"]).where("file_a < file_b").groupBy("file_a", "file_b")
     return pairs.agg(F.sum("n").alias("shared_postings"), total("value").alias("shared_amount"))
 
@@ -126,17 +127,19 @@ def _beside_other_invoices(entries: DataFrame, days: int) -> DataFrame:
     return lookup(entries.withColumn("period", period(0)), mixed, ["period"], "left_semi").drop("period")
 
 
-def _nearby(alike: str, days: int) -> WindowSpec:
+def _nearby(alike: Sequence[str], days: int) -> WindowSpec:
     """Rows here are daily tallies, so the calendar and the alphabet bound the size of a partition."""
-    return Window.partitionBy("vendor_id", "amount", alike).orderBy("day").rangeBetween(-days, days)
+    return Window.partitionBy(*alike).orderBy("day").rangeBetween(-days, days)
 
 
 def _within_one_edit(cells: DataFrame, days: int) -> DataFrame:
     """Per cell, the ``n`` nearby entries whose core is the same or one edit away, and the lowest of their ``ids``."""
-    same_core = cells.select(
-        *_CELL,
-        F.sum("n").over(_nearby("core", days)).alias("n"),
-        F.flatten(F.collect_list(F.array("first", "runner_up")).over(_nearby("core", days))).alias("ids"),
+    with_core = _nearby(["vendor_id", "amount", "core"], days)
+    same_core = cells.withColumns(
+        {
+            "n": F.sum("n").over(with_core),
+            "ids": F.flatten(F.collect_list(F.array("first", "runner_up")).over(with_core)),
+        }
     )
 
     def counts_here(other: Column) -> Column:
@@ -144,21 +147,19 @@ def _within_one_edit(cells: DataFrame, days: int) -> DataFrame:
         mine, theirs = F.col("hidden"), other["hidden"]
         return F.when(mine == "", other["starts_run"]).when(theirs == "", F.col("starts_run")).otherwise(mine != theirs)
 
-    alike = F.collect_list(F.struct("hidden", "starts_run", "n", "first")).over(_nearby("spelling", days))
+    alike = F.collect_list(F.struct("hidden", "starts_run", "n", "first")).over(_nearby(FINGERPRINT, days))
     others = F.col("others")
+    n_others = F.reduce(others["n"], F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    # No two cells have the same first entry, so that stands for the cell.
     other_cores = (
-        with_gapped_spellings(cells.drop("runner_up"), "core")
-        .select(*_CELL, F.filter(alike, counts_here).alias("others"))
-        .where(F.size(others) > 0)
-        .select(
-            *_CELL,
-            F.reduce(others["n"], F.lit(0).cast("long"), lambda so_far, n: so_far + n).alias("n"),
-            F.array_min(others["first"]).alias("first"),
-        )
-        .groupBy(*_CELL)
-        .agg(F.sum("n").alias("other_n"), F.min("first").alias("other_first"))
+        with_gapped_spellings(cells, "core", within=["vendor_id", "amount"])
+        .withColumn("alike", alike)
+        .where(F.size("alike") > 1)
+        .withColumn("others", F.filter("alike", counts_here))
+        .groupBy("first")
+        .agg(F.sum(n_others).alias("other_n"), F.min(F.array_min(others["first"])).alias("other_first"))
     )
-    return same_core.join(other_cores, list(_CELL), "left").select(
+    return same_core.join(other_cores, "first", "left").select(
         *_CELL,
         (F.col("n") + F.coalesce("other_n", F.lit(0))).alias("n"),
         F.array_append("ids", F.col("other_first")).alias("ids"),
@@ -167,13 +168,13 @@ def _within_one_edit(cells: DataFrame, days: int) -> DataFrame:
 
 def _anchors_of_runs(traits: DataFrame, days: int) -> DataFrame:
     """For each trait and day, the lowest entry of its run: the days that follow each other within ``days``."""
-    in_order = Window.partitionBy(*_HALVES).orderBy("day")
-    run = Window.partitionBy(*_HALVES, "run")
+    in_order = Window.partitionBy(*FINGERPRINT).orderBy("day")
+    run = Window.partitionBy(*FINGERPRINT, "run")
     return (
-        tally_entries(traits, [*_HALVES, "day"])
+        tally_entries(traits, [*FINGERPRINT, "day"])
         .withColumn("gap", F.col("day") - F.lag("day").over(in_order))
         .withColumn("run", F.count_if(F.col("gap") > days).over(in_order))
-        .select(*_HALVES, "day", F.min("first").over(run).alias("anchor"), F.sum("n").over(run).alias("n"))
+        .select(*FINGERPRINT, "day", F.min("first").over(run).alias("anchor"), F.sum("n").over(run).alias("n"))
         .where("n > 1")
         .drop("n")
     )

@@ -11,7 +11,8 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ BINS_PER_UNIT = 2**14
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _SLACK = 1e-13
 
-_CUTS = "vendor_id string, step int, low double, high double, unfinished boolean"
+_CUTS = "vendor_id string, step bigint, low double, high double, unfinished boolean"
 
 
 def amount_outliers(
@@ -46,8 +47,8 @@ def amount_outliers(
     passes = []
     remaining = entries.withColumn("copies", F.lit(1))
     while True:
-        bins = _histogram(remaining, bins_per_unit).repartition("vendor_id").sortWithinPartitions("vendor_id")
-        cuts = materialize(bins.mapInPandas(clip, _CUTS))
+        bins = _histogram(remaining, bins_per_unit).repartition("vendor_id")
+        cuts = materialize(bins.sortWithinPartitions(F.xxhash64("vendor_id"), "vendor_id").mapInArrow(clip, _CUTS))
         passes.append(cuts.withColumn("pass", F.lit(len(passes))))
         if cuts.where("unfinished").isEmpty():
             break
@@ -79,22 +80,25 @@ def _histogram(values: DataFrame, bins_per_unit: int) -> DataFrame:
     ).drop("edge")
 
 
-def _clip_vendors(batches: Iterator[pd.DataFrame], max_deviations: float, min_amounts: int) -> Iterator[pd.DataFrame]:
-    """Clip histograms that arrive in vendor order, holding back each batch's last vendor until it is complete."""
-    held = None
+def _clip_vendors(
+    batches: Iterator[pa.RecordBatch], max_deviations: float, min_amounts: int
+) -> Iterator[pa.RecordBatch]:
+    """Clip histograms that arrive vendor by vendor, holding back each batch's last vendor until it is complete."""
+    held = []
     for batch in batches:
-        bins = pd.concat([held, batch], ignore_index=True)
-        is_last = bins["vendor_id"] == bins["vendor_id"].iloc[-1]
-        held = bins[is_last]
-        yield from _cuts(bins[~is_last], max_deviations, min_amounts)
-    if held is not None:
-        yield from _cuts(held, max_deviations, min_amounts)
+        bins = pa.Table.from_batches([*held, batch])
+        last_vendor_at = pc.index(bins["vendor_id"], bins["vendor_id"][-1]).as_py()
+        yield from _cuts(bins[:last_vendor_at], max_deviations, min_amounts)
+        held = bins[last_vendor_at:].to_batches()
+    if held:
+        yield from _cuts(pa.Table.from_batches(held), max_deviations, min_amounts)
 
 
-def _cuts(bins: pd.DataFrame, max_deviations: float, min_amounts: int) -> Iterator[pd.DataFrame]:
+def _cuts(bins: pa.Table, max_deviations: float, min_amounts: int) -> Iterator[pa.RecordBatch]:
     """Step by step, the limits of every vendor that still has values beyond them."""
-    vendor, vendor_ids = pd.factorize(bins["vendor_id"])
-    figures = bins[["n", "lowest", "highest", "mean", "squares"]].to_numpy(float).T
+    numbered = bins["vendor_id"].combine_chunks().dictionary_encode()
+    vendor, vendor_ids = numbered.indices.to_numpy(), numbered.dictionary
+    figures = np.array([bins[name].to_numpy() for name in ("n", "lowest", "highest", "mean", "squares")], float)
 
     for step in count(1):
         n, lowest, highest, mean, squares = figures
@@ -110,8 +114,9 @@ def _cuts(bins: pd.DataFrame, max_deviations: float, min_amounts: int) -> Iterat
             return
         clipped = per_vendor(beyond) > 0
         unfinished = per_vendor(beyond & (highest >= low[vendor]) & (lowest <= high[vendor])) > 0
-        cuts = {"vendor_id": vendor_ids, "step": step, "low": low, "high": high, "unfinished": unfinished}
-        yield pd.DataFrame(cuts)[clipped]
+        steps = np.full(len(vendor_ids), step)
+        cuts = {"vendor_id": vendor_ids, "step": steps, "low": low, "high": high, "unfinished": unfinished}
+        yield pa.record_batch(cuts).filter(clipped)
 
         stays = ~beyond & (clipped & ~unfinished)[vendor]
         vendor, figures = vendor[stays], figures[:, stays]

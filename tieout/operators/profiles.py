@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
-from tieout.functions.money import leading_digit, total
+from tieout.functions.money import leading_digit, pence, total
 from tieout.functions.nulls import all_present
 from tieout.operators.keyed import union_by_name
 from tieout.schema import MONEY
@@ -50,11 +50,11 @@ def amount_quantiles(ledger: DataFrame, group: str = "gl_account") -> DataFrame:
 
     The sketch holds whole pence, so even the largest amounts come back exactly.
     """
-    pence = (F.col("amount") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint(pence(F.col("amount")), QUANTILE_SKETCH_SIZE)
     groups = (
         ledger.where(all_present([group, "amount"]))
         .groupBy(group)
-        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(pence, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .withColumn("pence", F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values()))))
     )
     amounts = (F.col("pence")[at].cast("decimal(18,0)") / 100 for at in range(len(QUANTILES)))
@@ -72,7 +72,7 @@ def frequent_amounts(ledger: DataFrame, share: Decimal = FREQUENT_SHARE) -> Data
 def round_amount_screen(ledger: DataFrame, unit: int = ROUND_UNIT) -> DataFrame:
     """Per vendor, the share of amounts that are multiples of ``unit``, and its ``lift`` over all vendors' share."""
     entries = ledger.where("vendor_id is not null and amount != 0")
-    is_round = F.col("amount") % unit == 0
+    is_round = pence(F.col("amount")) % (unit * 100) == 0
     vendors = entries.groupBy("vendor_id").agg(
         F.count("*").alias("n_amounts"),
         F.count_if(is_round).alias("n_round"),

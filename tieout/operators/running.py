@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.keyed import null_safe_join
+from tieout.session import shuffle_partitions
 from tieout.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low bits.
@@ -26,7 +27,9 @@ def with_running_total(
     """
     blocks = materialize(rows.repartitionByRange(*per, *order).withColumn("_block", F.spark_partition_id()))
     so_far = Window.partitionBy(*per, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return _add_carried(blocks, name, F.sum(value).over(so_far), value, per)
+    # Hashing would deal the blocks unevenly; this gives every task exactly one.
+    dealt = _with_carried(blocks, value, per).repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    return dealt.withColumn(name, F.sum(value).over(so_far) + F.col("_carried")).drop("_block", "_carried")
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -34,10 +37,11 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Data
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id() % _ROW_NUMBERS_PER_BLOCK + 1
     blocks = materialize(in_order.withColumns({name: place, "_block": F.spark_partition_id()}))
-    return _add_carried(blocks, name, F.col(name), F.lit(1), per=())
+    ranked = _with_carried(blocks, F.lit(1)).withColumn(name, F.col(name) + F.col("_carried"))
+    return ranked.drop("_block", "_carried")
 
 
-def _add_carried(blocks: DataFrame, name: str, within_block: Column, value: Column, per: Sequence[str]) -> DataFrame:
+def _with_carried(blocks: DataFrame, value: Column, per: Sequence[str] = ()) -> DataFrame:
     """Only the first key of a block can have begun earlier, so the broadcast has at most one row per block."""
     stretch = [*per, "_block"]
     earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,4 +52,4 @@ def _add_carried(blocks: DataFrame, name: str, within_block: Column, value: Colu
         .where(F.col("_carried").isNotNull())
     )
     joined = null_safe_join(blocks, F.broadcast(carried), stretch, "left")
-    return joined.withColumn(name, within_block + F.coalesce("_carried", F.lit(0))).drop("_block", "_carried")
+    return joined.withColumn("_carried", F.coalesce("_carried", F.lit(0)))

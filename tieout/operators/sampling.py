@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.money import PENNY, pence
 from tieout.operators.duplicates import extra_copies
 from tieout.operators.keyed import keep_top
 from tieout.operators.running import with_running_total
@@ -21,11 +22,14 @@ def monetary_unit_sample(
 
     Adds the ``cumulative_amount`` and the number of ``hits``. A payment as large as the interval is always taken.
     """
-    if start <= 0 or interval <= 0:
-        raise ValueError("The start and the interval of a sample must be positive")
+    if any(value <= 0 or value % PENNY for value in (start, interval)):
+        raise ValueError("The start and the interval of a sample must be positive, in whole pence")
 
     def points_up_to(position: Column) -> Column:
-        whole_intervals = F.call_function("div", position - start, F.lit(interval))
+        whole_intervals = F.coalesce(
+            F.call_function("div", pence(position - start), pence(F.lit(Decimal(interval)))),
+            F.call_function("div", position - start, F.lit(interval)),
+        )
         return F.when(position >= start, whole_intervals + 1).otherwise(0)
 
     amount, reached = F.col("amount"), F.col("cumulative_amount")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import total
-from tieout.functions.text import alphanumeric_core, collapse_space, normalize_name
+from tieout.functions.text import FINGERPRINT, alphanumeric_core, collapse_space, normalize_name
 from tieout.operators.cleaning import normalize_headers, trim_identifiers
 from tieout.operators.clusters import cluster_members
 from tieout.operators.edits import with_gapped_spellings
-from tieout.operators.keyed import keep_first, lookup, repeated
+from tieout.operators.keyed import keep_first, lookup, repeated, sharing
 from tieout.schema import require_columns
 from tieout.session import concurrently
 from tieout.sources.scratch import materialize
@@ -103,12 +103,13 @@ def name_clusters(master: DataFrame) -> DataFrame:
     vendors = materialize(vendors.select(F.col("vendor_id").alias("member"), name).dropna()).where("name != ''")
     spellings = with_gapped_spellings(vendors.groupBy("name").agg(F.min("member").alias("member")), "name")
 
-    def memberships(rows: DataFrame, trait: str) -> DataFrame:
-        groups = repeated(rows, [trait], F.min("member").alias("anchor"))
-        return lookup(rows, groups, [trait]).select("member", "anchor")
+    def memberships(rows: DataFrame, trait: Sequence[str]) -> DataFrame:
+        groups = repeated(rows, trait, F.min("member").alias("anchor"))
+        return lookup(rows, groups, trait).select("member", "anchor")
 
+    shared = materialize(sharing(spellings.select("member", *FINGERPRINT), FINGERPRINT))
     same_name, similar_name = concurrently(
-        master.sparkSession, lambda: memberships(vendors, "name"), lambda: memberships(spellings, "spelling")
+        master.sparkSession, lambda: memberships(vendors, ["name"]), lambda: memberships(shared, FINGERPRINT)
     )
     return cluster_members(same_name.union(similar_name)).withColumnRenamed("member", "vendor_id")
 

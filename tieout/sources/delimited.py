@@ -10,7 +10,7 @@ Both return the same rows, with one exception. Spark's reader doesn't tell wheth
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.schema import text_schema
@@ -25,52 +25,50 @@ _OPEN_IF_BEGUN_OUTSIDE = f"^{_UP_TO_OPEN_QUOTE}"
 _OPEN_IF_BEGUN_INSIDE = rf'^{_QUOTED_TEXT}(?:\z|"[^,]*+,{_UP_TO_OPEN_QUOTE})'
 _BLANK = r"^[ \t\r\n]*\z"
 
+_LINEAGE = ("source_file", "line_no")
+
 
 def scan_by_file(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
     """Read files whose first line is a header for ``columns``, one task per file and without a shuffle."""
-    reader = spark.read.format("csv").schema(text_schema([*_field_names(columns), "irregular"]))
+    fields = _field_names(columns)
+    reader = spark.read.format("csv").schema(text_schema([*fields, "text"]))
     # With a fixed line separator the reader leaves line breaks in quoted text as they are.
-    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="irregular")
-    records = scan_files(spark, reader, files).withColumn("line_no", F.monotonically_increasing_id())
-    fields = [F.col(name) for name in _field_names(columns)]
-    return _as_columns(records, _without_carriage_return(fields), F.col("irregular"), columns)
+    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="text")
+    records = _checked(scan_files(spark, reader, files), len(columns))
+
+    # A CRLF line ending then leaves its CR on the record's last field, which in a short record comes earlier.
+    is_last = [*(f"text is not null and {following} is null" for following in fields[1:]), "true"]
+    values = [
+        f"if({last} and endswith({field}, '\\r'), left({field}, length({field}) - 1), {field})"
+        for field, last in zip(fields, is_last)
+    ]
+    return records.selectExpr(*values, "source_file", "monotonically_increasing_id()").toDF(*columns, *_LINEAGE)
 
 
 def scan_by_block(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
     """Read files whose first record is a header for ``columns``, one task per block of each file."""
-    records = _records(_lines(spark, files)).where(~F.col("text").rlike(_BLANK))
-    names = _field_names(columns)
-    parsed = F.from_csv("text", text_schema(names).simpleString(), {"escape": '"'})
-    fields = [F.col("fields")[name] for name in names]
-    return _as_columns(records.withColumn("fields", parsed), fields, F.col("text"), columns)
+    fields = F.from_csv("text", text_schema(_field_names(columns)).simpleString(), {"escape": '"'})
+    records = _records(_lines(spark, files)).withColumn("fields", fields).select("fields.*", *_LINEAGE, "text")
+    return _checked(records, len(columns)).drop("text").toDF(*columns, *_LINEAGE)
 
 
 def _field_names(columns: Sequence[str]) -> list[str]:
     return [f"field_{position}" for position in range(len(columns))]
 
 
-def _as_columns(records: DataFrame, fields: list[Column], text: Column, columns: Sequence[str]) -> DataFrame:
-    """Name the fields, skipping blank lines and failing on any record that is longer than its header.
+def _checked(records: DataFrame, width: int) -> DataFrame:
+    """Skip blank lines, and fail on any record that has more fields than its header.
 
     ``text`` is the record as written; it may be null where the number of fields is known to be right.
     """
-    message = F.concat(F.col("source_file"), F.lit(" has a record with more fields than its header, starting with "))
-    wanted = (
+    text = F.col("text")
+    # Naming a field also keeps a bare count possible: Spark refuses to read a record's raw text alone.
+    too_long = F.format_string("%s has a record with more fields than its header, at %s", "source_file", "field_0")
+    return records.where(
         F.when(text.isNull(), True)
-        .when(text.rlike(f"^(?:{_FIELD},){{{len(columns)}}}"), F.raise_error(F.concat_ws("", message, fields[0])))
+        .when(text.rlike(f"^(?:{_FIELD},){{{width}}}"), F.raise_error(too_long))
         .otherwise(~text.rlike(_BLANK))
     )
-    values = [field.alias(column) for field, column in zip(fields, columns)]
-    return records.where(wanted).select(*values, "source_file", "line_no")
-
-
-def _without_carriage_return(fields: list[Column]) -> list[Column]:
-    """Drop what a CRLF line ending leaves on a record's last field, which in a short record comes earlier."""
-    is_last = [F.col("irregular").isNotNull() & following.isNull() for following in fields[1:]] + [F.lit(True)]
-    return [
-        F.when(last & field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
-        for field, last in zip(fields, is_last)
-    ]
 
 
 def _lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
