@@ -14,6 +14,7 @@ ACCOUNTS = ["0410-1", "410-1", " 0410-1", "5010-1", "5010-2", "7000", "", "\U000
 CURRENCIES = ["GBP"] * 20 + ["gbp", " GBP ", "EUR", "", None]
 DESCRIPTIONS = ["Fee", 'a "b", c\\', " padded ", "two\nlines", "cr\rlf\r\n", "#紙", "", "NA", "x" * 5000, None]
 FILES = ["a.csv", "b.csv", "B.csv", "c d.xlsx", "é.csv"]
+SPECIAL_DAYS = [date(2025, 12, 31)] * 10 + [date(1970, 1, 1), date(2099, 12, 31), None]
 MONTHS = ["2025-11", "2025-12", "2026-01", "2026-02"]
 NAMES = ["acme ltd", "ACME  LTD", "acme lt", "acne lt", "ácne lt", "o'neil-SMITH 3m", "a", "b", "aa", " ", None]
 
@@ -62,7 +63,7 @@ def _entries(chance):
             "transaction_id": chance.choice([f"T{chance.randrange(3000)}"] * 12 + ["PENDING", "", None]),
             "vendor_id": chance.choice(VENDOR_IDS),
             "invoice_number": chance.choice(INVOICES),
-            "txn_date": chance.choice([day] * 20 + [date(1970, 1, 1), date(2099, 12, 31), None]),
+            "txn_date": chance.choice([day] * 14 + SPECIAL_DAYS),
             "amount": (amount := chance.choice(AMOUNTS)) and Decimal(amount),
             "currency": chance.choice(CURRENCIES),
             "gl_account": chance.choice(ACCOUNTS),

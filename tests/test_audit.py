@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.frames import assert_same_rows, column
+from tests.support.frames import assert_same_rows
 from tests.support.workbooks import BUILT_IN_DATE, number, text, workbook
 from tieout.cli import main, named_queries
 from tieout.jobs.audit import run_audit
@@ -59,13 +59,15 @@ def test_audit_reports_every_finding(spark, landing, tmp_path, caplog):
     assert_same_rows(spend, [("Acme Ltd", 2000), ("Birch", 30)])
 
 
-def test_rerun_replaces_every_output(spark, landing, tmp_path):
+def test_rerun_replaces_every_output(spark, landing, tmp_path, capsys):
     output = str(tmp_path / "out")
     assert main(["audit", str(landing), output]) == 0
     (landing / "transactions_1.csv").write_text("".join(EXPORT.splitlines(keepends=True)[:2]), encoding="utf-8")
     assert main(["audit", str(landing), output, "--tolerance", "25"]) == 0
 
-    assert column(StoredTable(spark, f"{output}/tables/transactions").read(), "transaction_id") == ["T1", "T3"]
+    spark.catalog.dropTempView("transactions")
+    assert main(["sql", output, "select sort_array(collect_list(transaction_id)) from transactions"]) == 0
+    assert "[T1, T3]" in capsys.readouterr().out
     sizes = report_totals(spark, f"{output}/reports").select("report", "n_rows", "n_columns")
     expected = [("exceptions_report", 0, 16), ("kpis", 1, 10), ("benford", 9, 4), ("reconciliation", 2, 5)]
     assert_same_rows(sizes, expected)

@@ -5,6 +5,7 @@ import io
 import random
 from dataclasses import replace
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from tests.support import plain
 from tests.support.frames import assert_same_rows
 from tieout.operators.export_quality import header_drift, ingest_counts
 from tieout.schema import InputError
-from tieout.session import temporary_settings
+from tieout.sources import landing
 from tieout.sources.landing import find_csv_exports, find_exports, read_control_totals, read_vendor_master
 
 
@@ -30,15 +31,15 @@ def folder(tmp_path):
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, folder):
-    """Reads files as exports, either one task per file or in blocks of a few lines."""
+def read(request, spark, folder, monkeypatch):
+    """Reads files as exports, either one task per file or in about a dozen blocks that cut through records."""
 
     def rows(files):
         exports = find_exports(spark, folder(files))
         if request.param == "whole":
             return exports.rows()
-        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
-            return replace(exports, split_above_bytes=0).rows()
+        monkeypatch.setattr(landing, "MAX_BLOCKS_UNSPLIT", 0)
+        return replace(exports, block_bytes=sum(file.size for file in exports.files) // 12 + 1).rows()
 
     return rows
 
@@ -90,6 +91,21 @@ def test_quoted_carriage_return_at_the_very_end_of_a_record(read):
     assert_same_rows(read({"transactions_1.csv": 'amount\n"1\r"\n'}).select("amount"), [("1\r",)])
 
 
+def test_block_may_begin_at_any_byte(spark, folder):
+    content = 'a,b\n1,"\n"",\n,"\n"\n",5"\n \n2\n"x\n","\n"'
+    rows = replace(find_exports(spark, folder({"transactions_1.csv": content})), block_bytes=1).rows()
+    in_order = [(row.a, row.b) for row in sorted(rows.collect(), key=lambda row: row.line_no)]
+    assert in_order == [("1", '\n",\n,'), ("\n", '5"'), ("2", None), ("x\n", "\n")]
+
+
+def test_plan_does_not_grow_with_the_number_of_layouts(spark, folder, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_LAYOUT_SCANS", 2)
+    files = {f"transactions_{at}.csv": f"{','.join(names)}\n" * 2 for at, names in enumerate(permutations("abcde"))}
+    rows = find_exports(spark, folder({**files, "transactions_empty.csv": "z"})).rows()
+    assert len(rows.inputFiles()) == 2
+    assert_same_rows(rows.select("source_file", *"abcde"), [(name, *"abcde") for name in files])
+
+
 def test_header_may_follow_blank_lines(read):
     assert_same_rows(read({"transactions_1.csv": "\r\n\r\namount\r\n1\r\n"}).select("amount"), [("1",)])
 

@@ -1,6 +1,6 @@
 """The queries on the archived landing folder agree with a plain-Python reading of the same files."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -97,6 +97,16 @@ def test_normalize_headers(spark, sample_dir, headers):
     assert_same_rows(ingest.normalize_headers(spark, sample_dir), expected)
 
 
+def test_approver_profile(spark, sample_dir, lines):
+    by_approver = defaultdict(list)
+    for row in plain.cleaned(lines):
+        amount = row["amount"] or 0
+        patterns = None in map(row.get, CRITICAL_COLUMNS), amount != 0 and amount % 100 == 0, 4500 <= amount < 5000
+        by_approver[row.get("approver") and row["approver"].strip()].append((1, amount, *patterns))
+    expected = [(approver, *map(sum, zip(*rows))) for approver, rows in by_approver.items()]
+    assert_same_rows(ingest.approver_profile(spark, sample_dir), expected)
+
+
 def test_publish_ledger(spark, sample_dir, lines):
     assert_same_rows(ingest.publish_ledger(spark, sample_dir), values(plain.cleaned(lines), POSTING_COLUMNS))
     assert set(spark.table("transactions").columns) >= set().union(*lines)

@@ -100,9 +100,11 @@ def test_running_job_revises_its_table_as_entries_come(spark, awkward_dir, tmp_p
         job.query.stop()
 
 
-def test_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
-    settings = spark.conf.getAll
-    job = monitors.watch_daily_completeness(replay(load_table(spark, awkward_dir, "ledger_entries")), str(tmp_path))
-    job.result()
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path, n_files):
+    entries, settings = load_table(spark, awkward_dir, "ledger_entries"), spark.conf.getAll
+    entries.repartition(n_files).write.parquet(str(tmp_path / "ledger_entries.parquet"))
+    job = monitors.watch_daily_completeness(replay(spark, str(tmp_path), "ledger_entries"), str(tmp_path / "job"))
+    assert sum(column(job.result(), "n_rows")) == entries.count()
     assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) >= 3
     assert spark.conf.getAll == settings

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout import plans
 from tieout.functions.draws import DEFAULT_SEED
 from tieout.functions.money import PENNY
-from tieout.jobs.audit import run_audit
+from tieout.jobs.audit import open_to_sql, run_audit
 from tieout.jobs.drills import write_practice_folder
 from tieout.schema import InputError
 from tieout.session import build_session
@@ -69,9 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
     practice = add("practice", _practice, "data_dir", "output_folder")
     practice.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    query = add("query", _query, "name", "data_dir")
-    query.add_argument("--output", help="a new folder for the whole result; otherwise its first rows are shown")
-    query.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
+    for query in (add("sql", _sql, "output_folder", "statement"), add("query", _query, "name", "data_dir")):
+        query.add_argument("--output", help="a new folder for the whole result; otherwise its first rows are shown")
+        query.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
     add("list", _list)
     return parser
 
@@ -93,19 +93,29 @@ def _practice(options: argparse.Namespace) -> None:
     write_practice_folder(ledger, master, options.output_folder, options.seed)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL on the tables that an audit has published."""
+    spark = build_session()
+    open_to_sql(spark, options.output_folder)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     queries = named_queries()
     if options.name not in queries:
         raise InputError(f"There is no query {options.name}; 'tieout list' shows them all")
-    result, file_format = queries[options.name](build_session(), options.data_dir), _FORMATS[options.format]
-    if options.output:
-        result.write.format(file_format.name).options(**file_format.write_options).save(options.output)
-    else:
-        result.show(truncate=40)
+    _deliver(queries[options.name](build_session(), options.data_dir), options)
 
 
 def _list(_options: argparse.Namespace) -> None:
     """Show the named queries."""
     for name, query in sorted(named_queries().items()):
         print(f"{name}: {query.__doc__}")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.format(options.format).options(**_FORMATS[options.format].write_options).save(options.output)
+    else:
+        result.show(truncate=40)

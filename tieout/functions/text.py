@@ -45,7 +45,8 @@ def is_missing(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """The cell, or null if it only spells a missing value."""
-    return F.when(~F.array_contains(F.expr(_MISSING_SPELLINGS), text), text)
+    too_long = F.octet_length(text) > max(map(len, NULL_TOKENS))
+    return F.when(too_long | ~F.array_contains(F.expr(_MISSING_SPELLINGS), text), text)
 
 
 def strip(text: Column) -> Column:

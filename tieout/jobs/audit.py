@@ -13,11 +13,12 @@ from tieout.jobs.publishing import publish_transactions, publish_vendors
 from tieout.jobs.reports import Reports, write_reports
 from tieout.operators import cleaning
 from tieout.operators.controls import verdict_line
-from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS
+from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, InputError
 from tieout.session import concurrently
+from tieout.sources.files import list_names
 from tieout.sources.landing import find_exports, read_control_totals, read_vendor_master
 from tieout.sources.scratch import materialize
-from tieout.sources.store import publish
+from tieout.sources.store import StoredTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +28,13 @@ AUDITED_COLUMNS = (*CRITICAL_COLUMNS, "invoice_number", "gl_account")
 
 @dataclass(frozen=True)
 class Audit:
-    """What an audit published, as read back. ``load_log`` has the rows read and kept for each export."""
+    """What an audit published, as read back. Each table is also open to SQL under its name here."""
 
     transactions: DataFrame
     vendors: DataFrame
     load_log: DataFrame
     cleaning_summary: DataFrame
+    scorecard: DataFrame
     reports: Reports
 
 
@@ -45,8 +47,9 @@ def run_audit(
 ) -> Audit:
     """Ingest, clean, publish, check and report, replacing the outputs of any earlier run.
 
-    Tables go to ``tables`` and CSV reports to ``reports`` under the output folder. Input that can't be read stops
-    the run; a failed control doesn't.
+    The CSV reports go to ``reports`` under the output folder. The cleaned data goes to ``tables``, with the
+    evidence of the run: the rows read from each file, what cleaning did, and each control's verdict. Input that
+    can't be read stops the run; a failed control doesn't.
     """
     tables = f"{output_folder}/tables"
     exports, master, control_totals = concurrently(
@@ -61,22 +64,28 @@ def run_audit(
     # An export's extra columns go into the exceptions report, where some names mean something else.
     clashes = {name: f"export_{name}" for name in (*FINDING_COLUMNS, *DETAIL_COLUMNS)}
     ledger = transactions.drop(cleaning.COPIES).withColumnsRenamed(clashes)
-    load_log, reports = concurrently(
+
+    def keep(name: str, evidence: DataFrame) -> DataFrame:
+        return publish(evidence, f"{tables}/{name}").expose(name)
+
+    load_log, summary, reports = concurrently(
         spark,
-        lambda: publish(cleaning.load_log(transactions, exports.listing()), f"{tables}/load_log").expose("load_log"),
+        lambda: keep("load_log", cleaning.load_log(transactions, exports.listing())),
+        lambda: keep("cleaning_summary", cleaning.cleaning_summary(transactions)),
         lambda: write_reports(ledger, vendors, control_totals, f"{output_folder}/reports", tolerance),
     )
-    audit = Audit(transactions, vendors, load_log, cleaning.cleaning_summary(transactions), reports)
-    log.info("Read %d exports; the rows of each are in %s/load_log", len(exports.files), tables)
-    if log.isEnabledFor(logging.INFO):
-        _log_outcome(audit)
-    return audit
-
-
-def _log_outcome(audit: Audit) -> None:
-    log.info("Cleaning: %s", audit.cleaning_summary.first().asDict())
-    for line in audit.reports.scorecard.collect():
-        if line.n_issues is None:
-            log.info("INFO %s: %s", line.check_name, line.conformity)
-        else:
-            log.info(verdict_line(line.check_name, line.passed, line.n_issues))
+    scorecard = keep("scorecard", reports.scorecard)
+
+    log.info("Cleaned %d exports: %s", len(exports.files), summary.first().asDict())
+    for name, passed, n_issues, conformity in scorecard.collect():
+        log.info(f"INFO {name}: {conformity}" if n_issues is None else verdict_line(name, passed, n_issues))
+    return Audit(transactions, vendors, load_log, summary, scorecard, reports)
+
+
+def open_to_sql(spark: SparkSession, output_folder: str) -> None:
+    """Make the tables of an earlier audit queryable in this session, each under its own name."""
+    names = list_names(spark, f"{output_folder}/tables")
+    if not names:
+        raise InputError(f"No audit has been published in {output_folder}")
+    for name in names:
+        StoredTable(spark, f"{output_folder}/tables/{name}").expose(name)

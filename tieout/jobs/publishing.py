@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.dates import DATE_FORMS, DateForm
 from tieout.operators import merging
-from tieout.operators.cleaning import count_copies, standardize
+from tieout.operators.cleaning import count_copies, parse_values
 from tieout.operators.vendors import clean_vendors
 from tieout.schema import CRITICAL_COLUMNS
 from tieout.sources.landing import FileSet
@@ -15,7 +15,7 @@ from tieout.sources.store import StoredTable, publish
 
 def clean_exports(exports: FileSet, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:
     """The distinct typed rows of each export, extra columns included, with the number of ``copies`` it held."""
-    return count_copies(standardize(exports.rows(), date_forms))
+    return count_copies(parse_values(exports.rows(), date_forms))
 
 
 def publish_transactions(exports: FileSet, folder: str, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:

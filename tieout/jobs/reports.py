@@ -1,5 +1,6 @@
 """The four CSV reports that feed the audit dashboard."""
 
+import logging
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -17,6 +18,8 @@ from tieout.session import concurrently
 from tieout.sources.scratch import materialize
 from tieout.sources.store import CSV, StoredTable, publish
 
+log = logging.getLogger(__name__)
+
 # Each report, and the column whose sum lets a reader check that all of it arrived.
 CHECK_COLUMNS = {
     "exceptions_report": "amount",
@@ -59,7 +62,9 @@ def write_reports(
     }
 
     def write(name: str) -> DataFrame:
-        return publish(reports[name], f"{folder}/{name}", CSV).read()
+        report = publish(reports[name], f"{folder}/{name}", CSV)
+        log.info("Wrote %s", *report.current_folders())
+        return report.read()
 
     written = concurrently(spark, *(partial(write, name) for name in reports))
     return Reports(**dict(zip(reports, written)), scorecard=findings.scorecard(counts, conformity))

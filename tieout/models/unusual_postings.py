@@ -22,6 +22,8 @@ PRIOR_ENTRIES = 5
 # A word counts as familiar in an account only after being seen there about this often.
 FAMILIAR_USES = 20
 
+_SHOWN = ("entry_id", "vendor_id", "gl_account", "txn_date", "amount")
+
 
 def score_postings(ledger: DataFrame, master: DataFrame) -> DataFrame:
     """Every entry with its surprise per aspect, their sum as ``score``, its ``main_reason`` and its ``unusual_rank``.
@@ -45,7 +47,7 @@ def score_postings(ledger: DataFrame, master: DataFrame) -> DataFrame:
     deviations = (_log_size() - F.col("usual_size")) / F.col("spread")
     entries = entries.withColumn("amount_surprise", F.coalesce(2.5 * F.log1p(deviations**2 / 4), F.lit(0.0)))
     surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
-    rounded = entries.select("entry_id", *(_rounded(F.col(name)).alias(name) for name in surprises.values()))
+    rounded = entries.select(*_SHOWN, *(_rounded(F.col(name)).alias(name) for name in surprises.values()))
     greatest = F.greatest(*surprises.values())
     main_reason = F.coalesce(*(F.when(F.col(name) == greatest, aspect) for aspect, name in surprises.items()))
     scored = rounded.withColumns({"score": _rounded(sum(map(F.col, surprises.values()))), "main_reason": main_reason})

@@ -39,7 +39,12 @@ def standardize(lines: DataFrame, date_forms: Sequence[DateForm] = DATE_FORMS) -
     lines = normalize_headers(lines)
     require_columns(lines.columns, CRITICAL_COLUMNS, "the exports")
     text_columns = [column for column, kind in lines.dtypes if kind == "string" and column != "source_file"]
-    return trim_identifiers(normalize_nulls(lines, text_columns)).withColumns(
+    return parse_values(normalize_nulls(lines, text_columns), date_forms)
+
+
+def parse_values(lines: DataFrame, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:
+    """As ``standardize``, for lines whose column names and nulls are in standard form already."""
+    return trim_identifiers(lines).withColumns(
         {
             "amount": parse_amount(F.col("amount").cast("string")),
             "txn_date": parse_date(F.col("txn_date").cast("string"), date_forms),

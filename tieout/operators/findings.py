@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import month_label
 from tieout.functions.money import PENNY, or_zero, total
 from tieout.functions.nulls import all_present
 from tieout.operators import controls
@@ -156,6 +157,16 @@ def exception_slices(register: DataFrame) -> DataFrame:
     ).select("slice", *words, "n_exceptions", "n_entries", "entry_amount")
 
 
+def exception_trend(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """Per posting month and check, the entries, how many are flagged and their share. Undated entries have no month."""
+    checks, month = entry_checks(ledger, master), month_label("txn_date").alias("month")
+    flagged = exception_register(checks).groupBy(month, "check_name").agg(F.count("*").alias("flagged"))
+    posted = ledger.groupBy(month).count().withColumn("check_name", F.explode(F.lit([check.name for check in checks])))
+    n_rows, n_flagged = F.sum("count"), _count(F.col("flagged"))
+    figures = n_rows.alias("n_rows"), n_flagged.alias("n_flagged"), (n_flagged / n_rows).alias("flagged_share")
+    return union_by_name([posted, flagged]).groupBy("month", "check_name").agg(*figures)
+
+
 def vendor_risk_profile(ledger: DataFrame, master: DataFrame) -> DataFrame:
     """Vendors ranked by the absolute value of their flagged entries. All entries of an orphan count as flagged."""
     size = F.abs("amount")

@@ -1,15 +1,16 @@
-"""Quick profiles of a ledger, for deciding where to look before running the exact controls."""
+"""Profiles of a ledger and patterns in its amounts, for deciding where to look more closely."""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
 from tieout.functions.money import leading_digit, pence, total
 from tieout.functions.nulls import all_present
+from tieout.functions.text import strip
 from tieout.operators.keyed import union_by_name
-from tieout.schema import MONEY
+from tieout.schema import CRITICAL_COLUMNS, MONEY
 from tieout.sources.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -20,6 +21,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 FREQUENT_SHARE = Decimal("0.001")
 ROUND_UNIT = 100
+# Payments of this size or more need a second signature; those within a tenth of it count as near it.
+APPROVAL_LIMIT = 5000
+NEAR_LIMIT_SHARE = Decimal("0.9")
 
 
 def distinct_profile(ledger: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def frequent_amounts(ledger: DataFrame, share: Decimal = FREQUENT_SHARE) -> Data
 def round_amount_screen(ledger: DataFrame, unit: int = ROUND_UNIT) -> DataFrame:
     """Per vendor, the share of amounts that are multiples of ``unit``, and its ``lift`` over all vendors' share."""
     entries = ledger.where("vendor_id is not null and amount != 0")
-    is_round = pence(F.col("amount")) % (unit * 100) == 0
+    is_round = _is_multiple(unit)
     vendors = entries.groupBy("vendor_id").agg(
         F.count("*").alias("n_amounts"),
         F.count_if(is_round).alias("n_round"),
@@ -82,3 +86,34 @@ def round_amount_screen(ledger: DataFrame, unit: int = ROUND_UNIT) -> DataFrame:
     overall = vendors.agg(F.try_divide(F.sum("n_round"), F.sum("n_amounts"))).scalar()
     share = F.col("n_round") / F.col("n_amounts")
     return vendors.where("n_round > 0").withColumns({"round_share": share, "lift": F.try_divide(share, overall)})
+
+
+def split_payments(ledger: DataFrame, approval_limit: Decimal | int = APPROVAL_LIMIT) -> DataFrame:
+    """Days on which an account paid a vendor several invoices below the approval limit that together reach it.
+
+    An invoice that was posted more than once for the same amount counts once: that is a duplicate, not a split.
+    """
+    occasion = ["vendor_id", "gl_account", "txn_date"]
+    small = ledger.where(all_present(occasion) & (F.col("amount") > 0) & (F.col("amount") < approval_limit))
+    invoices = small.select(*occasion, "invoice_number", "amount").distinct().groupBy(*occasion)
+    days = invoices.agg(
+        F.count("*").alias("n_invoices"), F.max("amount").alias("largest_amount"), total("amount").alias("total_amount")
+    )
+    return days.where(F.col("total_amount") >= approval_limit)
+
+
+def approver_profile(transactions: DataFrame, approval_limit: Decimal | int = APPROVAL_LIMIT) -> DataFrame:
+    """Per ``approver``, null included, what they passed and how much of it is incomplete, round or near the limit."""
+    amount = F.col("amount")
+    approver = strip(F.col("approver")) if "approver" in transactions.columns else F.lit(None).cast("string")
+    return transactions.groupBy(approver.alias("approver")).agg(
+        F.count("*").alias("n_txns"),
+        total(amount).alias("total_spend"),
+        F.count_if(~all_present(CRITICAL_COLUMNS)).alias("n_incomplete"),
+        F.count_if((amount != 0) & _is_multiple(ROUND_UNIT)).alias("n_round"),
+        F.count_if((amount >= approval_limit * NEAR_LIMIT_SHARE) & (amount < approval_limit)).alias("n_near_limit"),
+    )
+
+
+def _is_multiple(unit: int) -> Column:
+    return pence(F.col("amount")) % (unit * 100) == 0

@@ -51,6 +51,11 @@ def exception_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.exception_slices(exception_register(spark, data_dir))
 
 
+def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's entries that each check flags, which shows when a control began to fail."""
+    return findings.exception_trend(load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master"))
+
+
 def audit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the ledger and the outcome of every check, in one row."""
     ledger, master, control_totals = _audited_tables(spark, data_dir)

@@ -34,6 +34,15 @@ GROUP BY CUBE (check_name, gl_account, source_file)
 HAVING count(*) > 0
 """
 
+EXCEPTION_TREND = f"""
+SELECT strftime(entry.txn_date, '%Y-%m') AS month, name AS check_name, count(*) AS n_rows, count(issue) AS n_flagged,
+    n_flagged / n_rows AS flagged_share
+FROM ledger_entries entry
+CROSS JOIN unnest(['completeness', 'uniqueness', 'referential_integrity', 'duplicate_payments']) checks (name)
+LEFT JOIN ({EXCEPTION_REGISTER}) register ON register.entry_id = entry.entry_id AND register.check_name = name
+GROUP BY 1, 2
+"""
+
 AUDIT_KPIS = f"""
 WITH size AS (
     SELECT count(*) AS total_transactions, {total("amount")} AS total_spend,

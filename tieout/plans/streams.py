@@ -21,41 +21,37 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines cleaned as they come, with copies dropped across batches."""
-    lines = replay(load_table(spark, data_dir, "export_rows").select(*POSTING_COLUMNS))
+    lines = replay(spark, data_dir, "export_rows", POSTING_COLUMNS)
     return feeds.clean_lines(lines, scratch_folder(spark, "stream")).result()
 
 
 def stream_row_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and orphan exceptions raised as entries come, while the others are passed on."""
-    entries, master = (load_table(spark, data_dir, name) for name in ("ledger_entries", "vendor_master"))
-    exceptions = feeds.raise_exceptions(replay(entries), master, scratch_folder(spark, "stream")).result()
+    entries, master = replay(spark, data_dir, "ledger_entries"), load_table(spark, data_dir, "vendor_master")
+    exceptions = feeds.raise_exceptions(entries, master, scratch_folder(spark, "stream")).result()
     return exceptions.select("entry_id", "check_name", "issue", *CRITICAL_COLUMNS, "source_file")
 
 
 def stream_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of repeated payments, whose copies may come any time apart."""
-    entries = _replayed_ledger(spark, data_dir, "entry_id", *PAYMENT_KEY)
+    entries = replay(spark, data_dir, "ledger_entries", ["entry_id", *PAYMENT_KEY])
     return monitors.watch_duplicate_payments(entries, scratch_folder(spark, "stream")).result()
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tie-out, kept current as entries come."""
-    entries = _replayed_ledger(spark, data_dir, "gl_account", "amount")
+    entries = replay(spark, data_dir, "ledger_entries", ["gl_account", "amount"])
     control_totals = load_table(spark, data_dir, "control_totals")
     return monitors.watch_reconciliation(entries, control_totals, scratch_folder(spark, "stream")).result()
 
 
 def stream_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the feed: each day's arrivals tested against the completeness threshold."""
-    entries = _replayed_ledger(spark, data_dir, "received_at", *CRITICAL_COLUMNS)
+    entries = replay(spark, data_dir, "ledger_entries", ["received_at", *CRITICAL_COLUMNS])
     return monitors.watch_daily_completeness(entries, scratch_folder(spark, "stream")).result()
 
 
 def stream_benford_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting month's Benford conformity, revised whenever entries for it come."""
-    entries = _replayed_ledger(spark, data_dir, "txn_date", "amount")
+    entries = replay(spark, data_dir, "ledger_entries", ["txn_date", "amount"])
     return monitors.watch_benford_by_month(entries, scratch_folder(spark, "stream")).result()
-
-
-def _replayed_ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return replay(load_table(spark, data_dir, "ledger_entries").select(*columns))

@@ -1,67 +1,43 @@
-"""CSV files as text rows.
-
-Quoted fields may hold line breaks, so Spark's CSV reader must give each file to a single task. That suits a
-folder of many moderate files (``scan_by_file``). A very large file is instead read as lines by many tasks, which
-work out together where its records begin (``scan_by_block``).
-
-Both return the same rows, with one exception. Spark's reader doesn't tell whether a field was quoted, so
-``scan_by_file`` takes a carriage return at the very end of a record for part of the line ending even if it was.
-"""
+"""CSV files of one layout as text rows, through Spark's own reader."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.schema import text_schema
 from tieout.sources.files import FileInfo, scan_files
-from tieout.sources.scratch import materialize
 
 # A quote opens a field only at its start; inside the field, quotes are doubled.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?>"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
-_UP_TO_OPEN_QUOTE = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_OPEN_IF_BEGUN_OUTSIDE = f"^{_UP_TO_OPEN_QUOTE}"
-_OPEN_IF_BEGUN_INSIDE = rf'^{_QUOTED_TEXT}(?:\z|"[^,]*+,{_UP_TO_OPEN_QUOTE})'
+_FIELD = '(?>"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
 _BLANK = r"^[ \t\r\n]*\z"
 
-_LINEAGE = ("source_file", "line_no")
 
+def scan_csv(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
+    """The records of files whose first line is a header for ``columns``, plus ``source_file`` and ``line_no``.
 
-def scan_by_file(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
-    """Read files whose first line is a header for ``columns``, one task per file and without a shuffle."""
-    fields = _field_names(columns)
-    reader = spark.read.format("csv").schema(text_schema([*fields, "text"]))
+    Quoted fields may hold line breaks, so each file goes to a single task. The reader doesn't tell whether a field
+    was quoted, so a carriage return at the very end of a record is always taken for part of the line ending.
+    """
+    fields = [f"field_{position}" for position in range(len(columns))]
+    reader = spark.read.format("csv").schema(text_schema([*fields, "irregular"]))
     # With a fixed line separator the reader leaves line breaks in quoted text as they are.
-    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="text")
+    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="irregular")
     records = _checked(scan_files(spark, reader, files), len(columns))
 
     # A CRLF line ending then leaves its CR on the record's last field, which in a short record comes earlier.
-    is_last = [*(f"text is not null and {following} is null" for following in fields[1:]), "true"]
+    is_last = [*(f"irregular is not null and {following} is null" for following in fields[1:]), "true"]
     values = [
-        f"if({last} and endswith({field}, '\\r'), left({field}, length({field}) - 1), {field})"
+        rf"if({last} and endswith({field}, '\r'), left({field}, length({field}) - 1), {field})"
         for field, last in zip(fields, is_last)
     ]
-    return records.selectExpr(*values, "source_file", "monotonically_increasing_id()").toDF(*columns, *_LINEAGE)
-
-
-def scan_by_block(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
-    """Read files whose first record is a header for ``columns``, one task per block of each file."""
-    fields = F.from_csv("text", text_schema(_field_names(columns)).simpleString(), {"escape": '"'})
-    records = _records(_lines(spark, files)).withColumn("fields", fields).select("fields.*", *_LINEAGE, "text")
-    return _checked(records, len(columns)).drop("text").toDF(*columns, *_LINEAGE)
-
-
-def _field_names(columns: Sequence[str]) -> list[str]:
-    return [f"field_{position}" for position in range(len(columns))]
+    rows = records.selectExpr(*values, "source_file", "monotonically_increasing_id()")
+    return rows.toDF(*columns, "source_file", "line_no")
 
 
 def _checked(records: DataFrame, width: int) -> DataFrame:
-    """Skip blank lines, and fail on any record that has more fields than its header.
-
-    ``text`` is the record as written; it may be null where the number of fields is known to be right.
-    """
-    text = F.col("text")
+    """Skip blank lines and fail on long records. ``irregular`` has the text of any record of another width."""
+    text = F.col("irregular")
     # Naming a field also keeps a bare count possible: Spark refuses to read a record's raw text alone.
     too_long = F.format_string("%s has a record with more fields than its header, at %s", "source_file", "field_0")
     return records.where(
@@ -69,70 +45,3 @@ def _checked(records: DataFrame, width: int) -> DataFrame:
         .when(text.rlike(f"^(?:{_FIELD},){{{width}}}"), F.raise_error(too_long))
         .otherwise(~text.rlike(_BLANK))
     )
-
-
-def _lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Each line with whether it ends inside quotes, both if its block began outside them and if inside."""
-    lines = scan_files(spark, spark.read.format("text").option("lineSep", "\n"), files).select(
-        "source_file",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-    )
-    text = F.col("text")
-    lines = lines.withColumns(
-        {"if_outside": text.rlike(_OPEN_IF_BEGUN_OUTSIDE), "if_inside": text.rlike(_OPEN_IF_BEGUN_INSIDE)}
-    )
-    return materialize(_chain_quote_states(lines, Window.partitionBy("source_file", "block").orderBy("place")))
-
-
-def _chain_quote_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn each step's own ``if_outside`` and ``if_inside`` into the outcome of all steps up to it.
-
-    A step keeps the state, flips it or forces it. The state is thus the last one forced, flipped as often as
-    there have been flips since.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if_outside, if_inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    steps = steps.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
-    forced = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True).over(so_far)
-    return steps.withColumns(
-        {
-            "if_outside": F.coalesce(forced, F.lit(False)) != flipped,
-            "if_inside": F.coalesce(forced, F.lit(True)) != flipped,
-        }
-    ).drop("flipped")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Join lines into records numbered from 1 after the header, which is dropped."""
-    block = ["source_file", "block"]
-    filled = ~F.col("text").rlike(_BLANK)
-    blocks = lines.groupBy(*block).agg(
-        F.max_by("if_outside", "place").alias("if_outside"),
-        F.max_by("if_inside", "place").alias("if_inside"),
-        F.count_if(filled & ~F.col("if_outside")).alias("ends_if_outside"),
-        F.count_if(filled & ~F.col("if_inside")).alias("ends_if_inside"),
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    began_inside = F.col("began_inside")
-    block_ends = F.when(began_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    starts = (
-        _chain_quote_states(blocks, in_file)
-        .withColumn("began_inside", F.lag("if_outside", default=False).over(in_file))
-        .select(*block, began_inside, (F.sum(block_ends).over(in_file) - block_ends).alias("earlier_records"))
-    )
-
-    in_block = Window.partitionBy(*block).orderBy("place")
-    stays_open = F.when(began_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    ends_record = (filled & ~stays_open).cast("int")
-    numbered = lines.join(starts, block).select(
-        *block,
-        "place",
-        F.when(stays_open, F.col("text")).otherwise(F.regexp_replace("text", r"\r\z", "")).alias("text"),
-        (F.col("earlier_records") + F.sum(ends_record).over(in_block) - ends_record).alias("line_no"),
-        (stays_open | F.coalesce(F.lag(stays_open).over(in_block), began_inside)).alias("is_piece"),
-    )
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"], "\n")
-    rejoined = numbered.where("is_piece").groupBy("source_file", "line_no").agg(whole.alias("text"))
-    return numbered.where("not is_piece").select(*rejoined.columns).unionByName(rejoined).where("line_no > 0")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} can't be moved to {target}")
 
 
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has just written removed when the application ends."""
+    system, location = _hadoop(spark, folder)
+    system.deleteOnExit(location)
+
+
 def without_wildcards(path: str) -> str:
     """The path escaped so that Spark's readers don't take brackets or stars in it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -83,6 +90,12 @@ def arrow_file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def open_file(path: str) -> NativeFile:
+    """Open a qualified path for reading at any position; usable inside Python tasks."""
+    system, location = arrow_file_system(path)
+    return system.open_input_file(location)
+
+
 def _hadoop(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

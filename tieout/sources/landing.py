@@ -4,10 +4,8 @@ Senders reorder, re-case, add and drop columns, while one Spark scan over many f
 the executors first look at each file's header, and files are then scanned together per distinct layout.
 """
 
-import csv
-import io
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,49 +15,25 @@ from pyspark.sql import functions as F
 
 from tieout.operators.cleaning import normalize_nulls
 from tieout.operators.keyed import union_by_name
-from tieout.schema import (
-    BUSINESS_COLUMNS,
-    MONEY,
-    VENDOR_COLUMNS,
-    InputError,
-    column_names,
-    named,
-    normalize_header,
-    require_columns,
-    text_schema,
-)
-from tieout.sources.delimited import scan_by_block, scan_by_file
-from tieout.sources.files import FileInfo, arrow_file_system, list_files
-from tieout.sources.workbooks import header_of, scan_workbooks, sheet_rows
+from tieout.schema import BUSINESS_COLUMNS, MONEY, VENDOR_COLUMNS, InputError, named, require_columns, text_schema
+from tieout.sources.csv_blocks import BLOCK_BYTES, scan_csv_blocks
+from tieout.sources.delimited import scan_csv
+from tieout.sources.files import FileInfo, list_files
+from tieout.sources.layouts import Layout, read_headers
+from tieout.sources.workbooks import is_workbook, scan_workbooks
 
 EXPORT_PREFIX = "transactions_"
 VENDOR_PREFIX = "vendors_"
 CONTROL_PREFIX = "control_totals_"
 
-# CSV files above this size are shared among tasks, at the price of a shuffle.
-SPLIT_ABOVE_BYTES = 1 << 30
+# Spark's reader gets the CSV files of a few blocks at most that have one of the commonest layouts. The others
+# are read block by block in one scan, so that neither a task nor the plan grows with the folder.
+MAX_BLOCKS_UNSPLIT = 2
+MAX_LAYOUT_SCANS = 16
 
 _PLAIN_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
 
 
-def is_workbook(file: FileInfo) -> bool:
-    """Excel files are known by their suffix; any other file is taken for CSV."""
-    return file.name.endswith(".xlsx")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A file, and its header as written."""
-
-    file: FileInfo
-    header: tuple[str, ...]
-    starts_blank: bool
-
-    @cached_property
-    def columns(self) -> tuple[str, ...]:
-        return tuple(column_names(self.header))
-
-
 @dataclass(frozen=True)
 class FileSet:
     """CSV and Excel files that together hold one table.
@@ -71,17 +45,17 @@ class FileSet:
     spark: SparkSession
     files: Sequence[FileInfo]
     expected: Sequence[str] = BUSINESS_COLUMNS
-    split_above_bytes: int = SPLIT_ABOVE_BYTES
+    block_bytes: int = BLOCK_BYTES
 
     @cached_property
     def layouts(self) -> list[Layout]:
-        """The header of each file, in name order. A file without one is an error."""
-        found = {row.path: row for row in self.headers().select("path", "header", "starts_blank").collect()}
-        layouts = [Layout(file, tuple(found[file.path].header), found[file.path].starts_blank) for file in self.files]
-        for layout in layouts:
-            if not layout.header:
-                raise InputError(f"{layout.file.name} has no header")
-        return layouts
+        """The layout of each file, in name order. A file without a header is an error."""
+        files = {file.name: file for file in self.files}
+        found = sorted(self.headers().select("source_file", "columns", "header_at", "records_at").collect())
+        for name, columns, *_ in found:
+            if not columns:
+                raise InputError(f"{name} has no header")
+        return [Layout(files[name], tuple(columns), *offsets) for name, columns, *offsets in found]
 
     def present_columns(self) -> list[str]:
         """Every column that at least one file has."""
@@ -103,8 +77,7 @@ class FileSet:
 
     def headers(self) -> DataFrame:
         """One row per file with its ``header`` as written and its ``names`` as compared; reads only the top."""
-        schema = "source_file string, path string, header array<string>, names array<string>, starts_blank boolean"
-        return self.listing().mapInArrow(_read_headers, schema)
+        return read_headers(self.listing())
 
     def rows(self) -> DataFrame:
         """All records as text, aligned by column name, with null tokens turned into nulls.
@@ -117,12 +90,19 @@ class FileSet:
         return normalize_nulls(rows.withColumns(absent), columns).select(*map(named, columns), "source_file", "line_no")
 
     def _scans(self, columns: list[str]) -> list[DataFrame]:
-        alike = defaultdict(list)
-        for layout in self.layouts:
-            if not is_workbook(layout.file):
-                by_block = layout.starts_blank or layout.file.size > self.split_above_bytes
-                alike[scan_by_block if by_block else scan_by_file, layout.columns].append(layout.file)
-        scans = [scan(self.spark, files, names) for (scan, names), files in alike.items()]
+        delimited = [layout for layout in self.layouts if not is_workbook(layout.file)]
+        commonest = dict(Counter(layout.columns for layout in delimited).most_common(MAX_LAYOUT_SCANS))
+        alike, others = defaultdict(list), []
+        for layout in delimited:
+            is_small = layout.file.size <= MAX_BLOCKS_UNSPLIT * self.block_bytes
+            if is_small and layout.columns in commonest and layout.header_at == 0:
+                alike[layout.columns].append(layout.file)
+            else:
+                others.append(layout)
+
+        scans = [scan_csv(self.spark, files, names) for names, files in alike.items()]
+        if others:
+            scans.append(scan_csv_blocks(self.spark, others, columns, self.block_bytes))
         if workbooks := list(filter(is_workbook, self.files)):
             scans.append(scan_workbooks(self.spark, workbooks, columns))
         return scans or [self.spark.createDataFrame([], text_schema(["source_file"]).add("line_no", "long"))]
@@ -178,34 +158,3 @@ def _find(spark: SparkSession, folder: str, prefix: str, single_file: str | None
     if not files:
         raise InputError(f"No file in {folder} has a name starting with {prefix}")
     return files
-
-
-def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = pa.list_(pa.string())
-    for batch in batches:
-        files = map(FileInfo, batch["path"].to_pylist(), batch["size"].to_pylist())
-        layouts = [_read_layout(file) for file in files]
-        yield pa.record_batch(
-            {
-                "source_file": batch["source_file"],
-                "path": batch["path"],
-                "header": pa.array([layout.header for layout in layouts], names),
-                "names": pa.array([list(map(normalize_header, layout.header)) for layout in layouts], names),
-                "starts_blank": pa.array([layout.starts_blank for layout in layouts], pa.bool_()),
-            }
-        )
-
-
-def _read_layout(file: FileInfo) -> Layout:
-    system, path = arrow_file_system(file.path)
-    with system.open_input_file(path) as stream:
-        if is_workbook(file):
-            return Layout(file, tuple(header_of(sheet_rows(file.name, stream))), starts_blank=False)
-        records = csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline=""))
-        try:
-            for index, record in enumerate(records):
-                if ",".join(record).strip(" \t"):
-                    return Layout(file, tuple(record), starts_blank=index > 0)
-        except csv.Error as error:
-            raise InputError(f"The header of {file.name} can't be read: {error}") from error
-        return Layout(file, (), starts_blank=True)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.files import folder_bytes, without_wildcards
+from tieout.sources.files import folder_bytes, remove_on_exit, without_wildcards
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,22 +26,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/tieout-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_copy(rows: DataFrame, options: Mapping[str, object] | None = None) -> str:
+    """Write the rows as Parquet to a new folder that lasts as long as the application, and return the folder."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.options(**options or {}).parquet(folder)
+    remove_on_exit(rows.sparkSession, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy.
+    """Compute the rows once and continue from a working copy.
 
     This cuts lineage, and later steps get column pruning and true sizes to plan their joins with.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), {})
+    return _read_like(rows, working_copy(rows))
 
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """As ``materialize``, with the copy's size in bytes. It isn't compressed, so its size is that of its values."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    return _copy(rows, folder, _UNPACKED), folder_bytes(rows.sparkSession, folder)
+    folder = working_copy(rows, _UNPACKED)
+    return _read_like(rows, folder), folder_bytes(rows.sparkSession, folder)
 
 
-def _copy(rows: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
-    rows.write.options(**options).parquet(folder)
+def _read_like(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(folder))
 
 

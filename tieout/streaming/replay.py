@@ -1,13 +1,15 @@
 """Streams over stored tables: one that follows a growing table, and one that backfills a job from history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tieout.sources.files import list_names, without_wildcards
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.files import without_wildcards
+from tieout.sources.scratch import working_copy
+from tieout.sources.tables import load_table, table_path
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -25,16 +27,19 @@ def follow(
     return file_stream(spark, max_files).schema(schema).parquet(without_wildcards(folder))
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The rows as a stream of at least that many batches, provided there are as many rows.
+def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A table of a data folder as a stream of several batches.
 
-    A stream takes whole files, so the rows are first copied into enough of them.
+    A stream takes whole files. A table is read where it lies if it has enough of them, and is otherwise first
+    copied into more.
     """
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    return follow(spark, folder, rows.schema, files_per_batch(len(list_names(spark, folder, "part-")), batches))
+    rows, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        folder = working_copy(rows.select(*columns), {"maxRecordsPerFile": math.ceil(rows.count() / REPLAY_BATCHES)})
+        rows = spark.read.schema(rows.schema).parquet(without_wildcards(folder))
+    return follow(spark, folder, rows.schema, files_per_batch(len(rows.inputFiles()))).select(*columns)
 
 
-def files_per_batch(n_files: int, batches: int = REPLAY_BATCHES) -> int:
-    """How many files to take at a time to get through a backlog in at least that many batches."""
-    return min(max(1, n_files // batches), MAX_FILES_PER_BATCH)
+def files_per_batch(n_files: int) -> int:
+    """How many files to take at a time to get through a backlog in several batches of bounded size."""
+    return min(max(1, round(n_files / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
