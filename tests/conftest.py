@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.frames import SCHEMAS, write_tables
-from tieout.operators.keyed import BROADCAST_BYTES, ROWS_PER_SLICE
+from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE
 from tieout.session import build_session, temporary_settings
 
 

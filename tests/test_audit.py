@@ -11,7 +11,7 @@ from tieout.cli import main, named_queries
 from tieout.jobs.audit import run_audit
 from tieout.jobs.reports import report_totals
 from tieout.schema import InputError
-from tieout.sources.store import CSV, StoredTable
+from tieout.storage.store import CSV, StoredTable
 
 EXPORT = """Transaction_ID,vendor_id,invoice_number,txn_date,amount,gl_account,issue
 T1,V1,I1,05/03/2026,"£1,000.00",6000,first

@@ -7,8 +7,8 @@ from tieout.operators.cleaning import clean_transactions
 from tieout.operators.vendors import clean_vendors
 from tieout.plans.cleaning import parse_rejects
 from tieout.schema import InputError
-from tieout.sources.store import StoredTable
 from tieout.sources.tables import load_table
+from tieout.storage.store import StoredTable
 
 
 def test_duplicates_are_judged_after_parsing_and_within_a_file(spark):

@@ -5,7 +5,7 @@ import pytest
 from tests.support.frames import assert_same_rows, ledger, line, master, table
 from tieout.jobs import publishing
 from tieout.plans import merging
-from tieout.sources import store
+from tieout.storage import store
 
 EARLIER, LATER = datetime(2026, 5, 1), datetime(2026, 6, 1)
 

@@ -13,8 +13,8 @@ from tieout.operators.vendors import clean_vendors
 from tieout.plans import seeding as queries
 from tieout.schema import InputError
 from tieout.sources.landing import find_exports, read_vendor_master
-from tieout.sources.store import StoredTable
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.store import StoredTable
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import assert_same_rows, column
-from tieout.operators.clusters import cluster_members
-from tieout.operators.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup, null_safe_join
-from tieout.operators.running import with_rank, with_running_total
+from tieout.functions.frames import null_safe_join
+from tieout.primitives.clusters import cluster_members
+from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup
+from tieout.primitives.running import with_rank, with_running_total
 from tieout.session import temporary_settings
 
 

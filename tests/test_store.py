@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import assert_same_rows, column
 from tieout.schema import InputError
-from tieout.sources import store
-from tieout.sources.scratch import materialize
-from tieout.sources.store import CSV, StoredTable, publish
+from tieout.storage import store
+from tieout.storage.scratch import materialize
+from tieout.storage.store import CSV, StoredTable, publish
 
 TEXTS = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r", "\r\n", " pad ", "\t", "#é紙", "NA", "", None]
 

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support.frames import assert_matches_sql, assert_same_rows, column, entry, read_rows, write_rows
 from tests.support.workbooks import number, text, workbook
 from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
-from tieout.sources import store
-from tieout.sources.store import StoredTable
 from tieout.sources.tables import load_table
+from tieout.storage import store
+from tieout.storage.store import StoredTable
 from tieout.streaming import feeds, monitors
 from tieout.streaming.replay import follow, replay
 

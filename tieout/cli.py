@@ -17,8 +17,8 @@ from tieout.jobs.audit import open_to_sql, run_audit
 from tieout.jobs.drills import write_practice_folder
 from tieout.schema import InputError
 from tieout.session import build_session
-from tieout.sources.store import CSV, PARQUET
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.store import CSV, PARQUET
 from tieout.streaming.feeds import ingest_files
 
 log = logging.getLogger("tieout")

@@ -15,10 +15,10 @@ from tieout.operators import cleaning
 from tieout.operators.controls import verdict_line
 from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, InputError
 from tieout.session import concurrently
-from tieout.sources.files import list_names
 from tieout.sources.landing import find_exports, read_control_totals, read_vendor_master
-from tieout.sources.scratch import materialize
-from tieout.sources.store import StoredTable, publish
+from tieout.storage.files import list_names
+from tieout.storage.scratch import materialize
+from tieout.storage.store import StoredTable, publish
 
 log = logging.getLogger(__name__)
 

@@ -10,10 +10,10 @@ from tieout.operators import seeding
 from tieout.operators.reconciliation import control_snapshot
 from tieout.schema import BUSINESS_COLUMNS, VENDOR_COLUMNS, InputError
 from tieout.session import concurrently
-from tieout.sources.files import list_names, move_file
 from tieout.sources.landing import CONTROL_PREFIX, EXPORT_PREFIX, VENDOR_PREFIX
-from tieout.sources.scratch import materialize
-from tieout.sources.store import CSV, publish
+from tieout.storage.files import list_names, move_file
+from tieout.storage.scratch import materialize
+from tieout.storage.store import CSV, publish
 
 
 def plant_defects(ledger: DataFrame, master: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

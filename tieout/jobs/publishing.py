@@ -10,7 +10,7 @@ from tieout.operators.cleaning import count_copies, parse_values
 from tieout.operators.vendors import clean_vendors
 from tieout.schema import CRITICAL_COLUMNS
 from tieout.sources.landing import FileSet
-from tieout.sources.store import StoredTable, publish
+from tieout.storage.store import StoredTable, publish
 
 
 def clean_exports(exports: FileSet, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:

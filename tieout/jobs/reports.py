@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, total
 from tieout.operators import benford, findings
 from tieout.operators.controls import check_tie_out
-from tieout.operators.keyed import union_by_name
 from tieout.operators.reconciliation import tie_out
 from tieout.schema import TOTAL
 from tieout.session import concurrently
-from tieout.sources.scratch import materialize
-from tieout.sources.store import CSV, StoredTable, publish
+from tieout.storage.scratch import materialize
+from tieout.storage.store import CSV, StoredTable, publish
 
 log = logging.getLogger(__name__)
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tieout.functions.draws import DEFAULT_SEED
 from tieout.functions.text import nominal_code, words
 from tieout.models.holdout import held_out
-from tieout.operators.keyed import Lookup, lookup
+from tieout.primitives.keyed import Lookup, lookup
 from tieout.schema import InputError
 from tieout.session import concurrently
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

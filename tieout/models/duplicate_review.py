@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tieout.functions.draws import DEFAULT_SEED
 from tieout.models.holdout import held_out
 from tieout.operators.duplicates import payments
-from tieout.operators.keyed import GROUP_SIZE, lookup, repeated
+from tieout.primitives.keyed import GROUP_SIZE, lookup, repeated
 from tieout.schema import PAYMENT_KEY
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number
 from tieout.functions.text import nominal_code, words
-from tieout.operators.keyed import lookup
-from tieout.operators.running import with_rank
 from tieout.operators.vendors import known_ids
+from tieout.primitives.keyed import lookup
+from tieout.primitives.running import with_rank
 from tieout.session import concurrently
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 ASPECTS = ("vendor", "account", "amount", "timing", "wording")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import DATE_FORMS, DateForm, parse_date
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import parse_amount, total
 from tieout.functions.text import null_if_missing, strip
-from tieout.operators.keyed import union_by_name
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, column_names, named, require_columns
 
 COPIES = "copies"

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import PENNY
 from tieout.functions.nulls import all_present, nan_as_null
-from tieout.operators.keyed import GROUP_SIZE, Lookup, repeated, summarize
 from tieout.operators.reconciliation import ACCOUNT, tie_out
 from tieout.operators.vendors import known_ids
+from tieout.primitives.keyed import GROUP_SIZE, Lookup, repeated, summarize
 from tieout.schema import CRITICAL_COLUMNS, PAYMENT_KEY, named, require_columns
 
 log = logging.getLogger(__name__)

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import total
 from tieout.functions.nulls import all_present
-from tieout.operators.keyed import GROUP_SIZE, keep_top, lookup, repeated, sharing, union_by_name
-from tieout.operators.running import with_running_total
+from tieout.primitives.keyed import GROUP_SIZE, keep_top, lookup, repeated, sharing
+from tieout.primitives.running import with_running_total
 from tieout.schema import PAYMENT_KEY
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 # A payment and the credit notes that reverse it differ only in sign.
 _EITHER_SIGN = ("vendor_id", "invoice_number", "magnitude")

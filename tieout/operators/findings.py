@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, or_zero, total
 from tieout.functions.nulls import all_present
 from tieout.operators import controls
@@ -20,9 +21,8 @@ from tieout.operators.controls import (
     UNIQUENESS,
     CheckResult,
 )
-from tieout.operators.keyed import union_by_name
-from tieout.operators.running import with_rank
 from tieout.operators.vendors import known_ids
+from tieout.primitives.running import with_rank
 from tieout.schema import DETAIL_COLUMNS, FINDING_COLUMNS, named
 from tieout.session import concurrently
 

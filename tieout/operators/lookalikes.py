@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import total
 from tieout.functions.nulls import all_present
 from tieout.functions.text import FINGERPRINT, alphanumeric_core, fingerprint
-from tieout.operators.clusters import cluster_members
 from tieout.operators.duplicates import merge_tallies, tally_entries
-from tieout.operators.edits import with_gapped_spellings
-from tieout.operators.keyed import lookup, sharing, union_by_name
+from tieout.primitives.clusters import cluster_members
+from tieout.primitives.edits import with_gapped_spellings
+from tieout.primitives.keyed import lookup, sharing
 from tieout.schema import BUSINESS_COLUMNS, PAYMENT_KEY
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 # How many days apart a payment and its re-posting may be.
 REPOSTING_DAYS = 3

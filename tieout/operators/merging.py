@@ -7,12 +7,13 @@ A delivery that is repeated, or that comes after a newer one, therefore yields n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import null_safe_join, union_by_name
 from tieout.functions.nulls import all_present
 from tieout.operators.cleaning import standardize
-from tieout.operators.keyed import GROUP_SIZE, keep_last, lookup, null_safe_join, summarize, union_by_name
 from tieout.operators.vendors import clean_vendors, standardize_vendors
+from tieout.primitives.keyed import GROUP_SIZE, keep_last, lookup, summarize
 from tieout.schema import ARRIVAL_COLUMNS, POSTING_COLUMNS, VENDOR_COLUMNS
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 
 def opening_ledger(ledger: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.keyed import lookup, union_by_name
-from tieout.sources.scratch import materialize
+from tieout.functions.frames import union_by_name
+from tieout.primitives.keyed import lookup
+from tieout.storage.scratch import materialize
 
 MAX_DEVIATIONS = 3
 MIN_AMOUNTS = 20

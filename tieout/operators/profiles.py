@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import leading_digit, pence, total
 from tieout.functions.nulls import all_present
 from tieout.functions.text import strip
-from tieout.operators.keyed import union_by_name
 from tieout.schema import CRITICAL_COLUMNS, MONEY
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14

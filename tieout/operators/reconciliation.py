@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label, month_number, month_start
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, or_zero, total, within
 from tieout.functions.nulls import all_present, nan_as_null
-from tieout.operators.keyed import lookup, union_by_name
+from tieout.primitives.keyed import lookup
 from tieout.schema import MONEY, TOTAL, require_columns
 
 ACCOUNT = ("gl_account",)

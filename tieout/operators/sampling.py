@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import PENNY, pence
 from tieout.operators.duplicates import extra_copies
-from tieout.operators.keyed import keep_top
-from tieout.operators.running import with_running_total
+from tieout.primitives.keyed import keep_top
+from tieout.primitives.running import with_running_total
 from tieout.schema import TOTAL
 
 SAMPLE_START = Decimal("50000.00")

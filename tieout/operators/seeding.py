@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.draws import DEFAULT_SEED, Draws, choose
+from tieout.functions.frames import union_by_name
 from tieout.operators import findings
 from tieout.operators.controls import COMPLETENESS, DUPLICATE_PAYMENTS, REFERENTIAL_INTEGRITY
-from tieout.operators.keyed import union_by_name
 from tieout.operators.vendors import known_ids
 from tieout.schema import MONEY
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import total
 from tieout.functions.nulls import all_present
 from tieout.functions.text import strip
-from tieout.operators.keyed import union_by_name
-from tieout.operators.running import with_running_total
+from tieout.primitives.running import with_running_total
 from tieout.schema import TOTAL
 
 HOME_CURRENCY = "GBP"

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number, month_start
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, or_zero, total, within
 from tieout.functions.nulls import all_present
 from tieout.operators.duplicates import extra_copies
-from tieout.operators.keyed import Lookup, keep_top, lookup, union_by_name
 from tieout.operators.reconciliation import ACCOUNT_MONTH, breaks, with_posting_month
+from tieout.primitives.keyed import Lookup, keep_top, lookup
 from tieout.schema import TOTAL
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 _BREAK = (*ACCOUNT_MONTH, "variance")
 

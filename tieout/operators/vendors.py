@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tieout.functions.money import total
 from tieout.functions.text import FINGERPRINT, alphanumeric_core, collapse_space, normalize_name
 from tieout.operators.cleaning import normalize_headers, trim_identifiers
-from tieout.operators.clusters import cluster_members
-from tieout.operators.edits import with_gapped_spellings
-from tieout.operators.keyed import keep_first, lookup, repeated, sharing
+from tieout.primitives.clusters import cluster_members
+from tieout.primitives.edits import with_gapped_spellings
+from tieout.primitives.keyed import keep_first, lookup, repeated, sharing
 from tieout.schema import require_columns
 from tieout.session import concurrently
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 FILE_ORDER = ("line_no",)
 

@@ -7,9 +7,9 @@ from tieout.functions.money import parse_amount
 from tieout.functions.text import null_if_missing, strip
 from tieout.operators import cleaning, export_quality
 from tieout.schema import BUSINESS_COLUMNS
-from tieout.sources.scratch import scratch_folder
-from tieout.sources.store import publish
 from tieout.sources.tables import load_table
+from tieout.storage.scratch import scratch_folder
+from tieout.storage.store import publish
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

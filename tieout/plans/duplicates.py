@@ -7,8 +7,8 @@ from tieout.operators import controls, duplicates, lookalikes, sampling
 from tieout.operators.cleaning import standardize
 from tieout.operators.vendors import clean_vendors
 from tieout.schema import PAYMENT_KEY
-from tieout.sources.scratch import materialize
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import materialize
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import account_coding, duplicate_review, unusual_postings
-from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import scratch_folder
 
 
 def duplicate_review_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs import publishing
 from tieout.operators import findings, merging
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS
-from tieout.sources.scratch import materialize, scratch_folder
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import materialize, scratch_folder
 
 
 def merge_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

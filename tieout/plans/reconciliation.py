@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.money import PENNY
 from tieout.operators import controls, reconciliation, variances
-from tieout.sources.scratch import scratch_folder
-from tieout.sources.store import CSV, publish
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import scratch_folder
+from tieout.storage.store import CSV, publish
 
 
 def control_totals_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from tieout.operators.controls import (
     REFERENTIAL_INTEGRITY,
     UNIQUENESS,
 )
-from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import scratch_folder
 
 # How the slicers of the dashboard's exception table are set when it opens.
 PRESET_CHECKS = (COMPLETENESS, REFERENTIAL_INTEGRITY, RECONCILIATION, DUPLICATE_PAYMENTS)

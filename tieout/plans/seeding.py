@@ -8,8 +8,8 @@ from tieout.functions.draws import DEFAULT_SEED
 from tieout.jobs import drills
 from tieout.operators import seeding
 from tieout.schema import POSTING_COLUMNS
-from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.scratch import scratch_folder
 
 
 def seed_duplicates(

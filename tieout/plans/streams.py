@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.ingest import landing_folder
 from tieout.schema import CRITICAL_COLUMNS, PAYMENT_KEY, POSTING_COLUMNS
-from tieout.sources.files import list_files
 from tieout.sources.landing import EXPORT_PREFIX
-from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import load_table
+from tieout.storage.files import list_files
+from tieout.storage.scratch import scratch_folder
 from tieout.streaming import feeds, monitors
 from tieout.streaming.replay import files_per_batch, replay
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.keyed import Lookup, lookup
-from tieout.sources.scratch import materialize
+from tieout.primitives.keyed import Lookup, lookup
+from tieout.storage.scratch import materialize
 
 # Contraction goes on until this few links are left; one task then finishes faster than further passes would.
 FINISH_AT_LINKS = 100_000

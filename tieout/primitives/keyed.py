@@ -6,14 +6,13 @@ task before it shuffles, and a ``Lookup`` then brings those figures back to the
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.schema import named
 from tieout.session import shuffle_partitions
-from tieout.sources.scratch import materialize, materialize_measured
+from tieout.storage.scratch import materialize, materialize_measured
 
 GROUP_SIZE = "_group_size"
 
@@ -96,20 +95,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(table, keys).join(rows, how)
 
 
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames, aligned by column name; columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
-) -> DataFrame:
-    """Join on keys in which null equals null, and on any further conditions, keeping the left side's keys."""
-    renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
-    matches = [named(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how).drop(*renamed.values())
-
-
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key with its ``GROUP_SIZE`` and any further aggregates."""
     return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(GROUP_SIZE), *aggregates)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.keyed import null_safe_join
+from tieout.functions.frames import null_safe_join
 from tieout.session import shuffle_partitions
-from tieout.sources.scratch import materialize
+from tieout.storage.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low bits.
 _ROW_NUMBERS_PER_BLOCK = 1 << 33

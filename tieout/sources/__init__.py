@@ -1 +1 @@
-"""Where data comes from and goes to: landing folders, Parquet tables, published tables and reports."""
+"""Where data comes from: landing folders of CSV and Excel files, and data folders of Parquet tables."""

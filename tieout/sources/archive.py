@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.schema import InputError
-from tieout.sources.files import arrow_file_system, qualified
+from tieout.storage.files import arrow_file_system, qualified
 
 
 def restore_folder(archive: DataFrame, folder: str) -> str:

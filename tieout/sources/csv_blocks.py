@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from tieout.schema import InputError, text_schema
-from tieout.sources.files import open_file
 from tieout.sources.layouts import Layout
+from tieout.storage.files import open_file
 
 BLOCK_BYTES = 32 << 20
 FILES_PER_TASK = 32

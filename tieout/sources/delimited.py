@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.schema import text_schema
-from tieout.sources.files import FileInfo, scan_files
+from tieout.storage.files import FileInfo, scan_files
 
 # A quote opens a field only at its start; inside the field, quotes are doubled.
 _FIELD = '(?>"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.operators.cleaning import normalize_nulls
-from tieout.operators.keyed import union_by_name
 from tieout.schema import BUSINESS_COLUMNS, MONEY, VENDOR_COLUMNS, InputError, named, require_columns, text_schema
 from tieout.sources.csv_blocks import BLOCK_BYTES, scan_csv_blocks
 from tieout.sources.delimited import scan_csv
-from tieout.sources.files import FileInfo, list_files
 from tieout.sources.layouts import Layout, read_headers
 from tieout.sources.workbooks import is_workbook, scan_workbooks
+from tieout.storage.files import FileInfo, list_files
 
 EXPORT_PREFIX = "transactions_"
 VENDOR_PREFIX = "vendors_"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.schema import InputError, column_names, normalize_header
-from tieout.sources.files import FileInfo, open_file
 from tieout.sources.workbooks import header_of, is_workbook, sheet_rows
+from tieout.storage.files import FileInfo, open_file
 
 _NAMES = pa.list_(pa.string())
 _HEADERS = pa.schema(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.schema import POSTING_COLUMNS, VENDOR_COLUMNS, require_columns
-from tieout.sources.files import without_wildcards
+from tieout.storage.files import without_wildcards
 
 # The columns that each table must have.
 TABLES = {

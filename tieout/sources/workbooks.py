@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.schema import InputError, column_names, text_schema
-from tieout.sources.files import FileInfo, scan_files
+from tieout.storage.files import FileInfo, scan_files
 
 ROWS_PER_BATCH = 10_000
 

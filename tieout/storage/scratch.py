@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.files import folder_bytes, remove_on_exit, without_wildcards
+from tieout.storage.files import folder_bytes, remove_on_exit, without_wildcards
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
@@ -29,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def working_copy(rows: DataFrame, options: Mapping[str, object] | None = None) -> str:
     """Write the rows as Parquet to a new folder that lasts as long as the application, and return the folder."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.options(**options or {}).parquet(folder)
+    rows.write.options(**_NO_SUCCESS_MARKER, **options or {}).parquet(folder)
     remove_on_exit(rows.sparkSession, folder)
     return folder
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.operators.keyed import null_safe_join, union_by_name
+from tieout.functions.frames import null_safe_join, union_by_name
 from tieout.schema import InputError
-from tieout.sources.files import create_marker, list_names, without_wildcards
+from tieout.storage.files import create_marker, list_names, without_wildcards
 
 # A keyed table is written out whole once this many folders would have to be merged on every read.
 MAX_FOLDERS_TO_MERGE = 24

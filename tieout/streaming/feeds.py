@@ -5,16 +5,17 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import null_safe_join
 from tieout.functions.nulls import all_present
 from tieout.jobs.publishing import clean_exports
 from tieout.operators.cleaning import drop_exact_duplicates, load_log, standardize
 from tieout.operators.controls import COMPLETENESS, ISSUES, REFERENTIAL_INTEGRITY
-from tieout.operators.keyed import Lookup, null_safe_join
 from tieout.operators.vendors import known_ids
+from tieout.primitives.keyed import Lookup
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL
-from tieout.sources.files import FileInfo, without_wildcards
 from tieout.sources.landing import EXPORT_PREFIX, FileSet
-from tieout.sources.store import StoredTable
+from tieout.storage.files import FileInfo, without_wildcards
+from tieout.storage.store import StoredTable
 from tieout.streaming.replay import MAX_FILES_PER_BATCH, file_stream
 from tieout.streaming.runner import RunningJob, start
 

@@ -18,7 +18,7 @@ from tieout.operators.controls import COMPLETENESS_THRESHOLD_PCT, complete_enoug
 from tieout.operators.duplicates import payments
 from tieout.operators.reconciliation import ACCOUNT, reconcile, with_variance
 from tieout.schema import PAYMENT_KEY
-from tieout.sources.store import StoredTable
+from tieout.storage.store import StoredTable
 from tieout.streaming.runner import RunningJob, start
 
 # State with a row per payment outgrows the executors' memory, so it is kept on their disks.

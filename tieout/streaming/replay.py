@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tieout.sources.files import without_wildcards
-from tieout.sources.scratch import working_copy
 from tieout.sources.tables import load_table, table_path
+from tieout.storage.files import without_wildcards
+from tieout.storage.scratch import working_copy
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.session import temporary_settings
-from tieout.sources.store import StoredTable
+from tieout.storage.store import StoredTable
 
 
 class RunningJob(NamedTuple):
