@@ -8,6 +8,7 @@ import pytest
 from tests.support.frames import assert_matches_sql, run_sql
 from tieout.cli import named_queries
 from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
+from tieout.session import concurrently
 
 QUERIES = named_queries()
 STREAMS = {
@@ -49,11 +50,12 @@ def statement(name):
 STATED = [name for name in QUERIES if statement(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+
+    concurrently(spark, lambda: check(sample_dir), lambda: check(awkward_dir), lambda: check(empty_dir))
 
 
 @pytest.mark.usefixtures("as_if_large")

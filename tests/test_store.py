@@ -31,9 +31,8 @@ def test_failed_write_leaves_the_old_contents(spark, tmp_path):
 def test_batch_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "odd [name] *"))
     for batch_id in (0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert column(table.read(), "id") == [0, 1]
-    assert column(table.read_batches([1]), "id") == [1]
+        stored = table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert (column(table.read(), "id"), column(stored, "id")) == ([0, 1], [1])
 
 
 def test_upserts_supersede_by_key_also_across_a_compaction(spark, tmp_path, monkeypatch):

@@ -11,7 +11,7 @@ from tieout.functions.dates import DATE_FORMS, DateForm
 from tieout.functions.money import PENNY
 from tieout.jobs.publishing import publish_transactions, publish_vendors
 from tieout.jobs.reports import Reports, write_reports
-from tieout.operators import cleaning
+from tieout.operators import cleaning, findings
 from tieout.operators.controls import verdict_line
 from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, InputError
 from tieout.session import concurrently
@@ -74,7 +74,7 @@ def run_audit(
         lambda: keep("cleaning_summary", cleaning.cleaning_summary(transactions)),
         lambda: write_reports(ledger, vendors, control_totals, f"{output_folder}/reports", tolerance),
     )
-    scorecard = keep("scorecard", reports.scorecard)
+    scorecard = keep("scorecard", findings.scorecard(reports.kpis))
 
     log.info("Cleaned %d exports: %s", len(exports.files), summary.first().asDict())
     for name, passed, n_issues, conformity in scorecard.collect():

@@ -31,13 +31,12 @@ CHECK_COLUMNS = {
 
 @dataclass(frozen=True)
 class Reports:
-    """The reports as read back from their files, and the ``scorecard`` of the checks behind them."""
+    """The reports as read back from their files."""
 
     exceptions_report: DataFrame
     kpis: DataFrame
     benford: DataFrame
     reconciliation: DataFrame
-    scorecard: DataFrame
 
 
 def write_reports(
@@ -46,18 +45,16 @@ def write_reports(
     """Run every control and screen once, whatever they find, and replace the reports under ``folder``."""
     spark = ledger.sparkSession
     checks = findings.entry_checks(ledger, master)
-    accounts, digits, *_ = concurrently(
+    accounts, *_ = concurrently(
         spark,
         lambda: materialize(tie_out(ledger, control_totals, tolerance=tolerance)),
-        lambda: materialize(benford.digit_counts(ledger)),
         *(check.run for check in checks),
     )
     checks.append(check_tie_out(accounts))
-    counts, conformity = findings.issue_counts(checks), benford.conformity(digits)
     reports = {
         "exceptions_report": findings.exception_register(checks),
-        "kpis": findings.kpis(ledger, counts, conformity),
-        "benford": benford.distribution(digits),
+        "kpis": findings.kpis(ledger, master, checks),
+        "benford": benford.distribution(benford.digit_counts(ledger)),
         "reconciliation": accounts.drop("found_in", "null_amount_rows"),
     }
 
@@ -67,7 +64,7 @@ def write_reports(
         return report.read()
 
     written = concurrently(spark, *(partial(write, name) for name in reports))
-    return Reports(**dict(zip(reports, written)), scorecard=findings.scorecard(counts, conformity))
+    return Reports(**dict(zip(reports, written)))
 
 
 def report_totals(spark: SparkSession, folder: str) -> DataFrame:

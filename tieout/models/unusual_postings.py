@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number
 from tieout.functions.text import nominal_code, words
-from tieout.operators.vendors import known_ids
+from tieout.operators.vendors import with_in_master
 from tieout.primitives.keyed import lookup
 from tieout.primitives.running import with_rank
 from tieout.session import concurrently
@@ -89,9 +89,9 @@ def _vendor_habits(entries: DataFrame, master: DataFrame) -> DataFrame:
         usual_size.alias("usual_size"),
         F.sqrt((squared_deviations + PRIOR_ENTRIES) / (F.sum("n_sizes") + PRIOR_ENTRIES)).alias("spread"),
     )
-    vendors = materialize(vendors.join(known_ids(master).withColumn("listed", F.lit(True)), "vendor_id", "left"))
-    listed = F.isnotnull("listed")
-    listed_share = vendors.agg(F.try_divide(F.sum(listed.cast("int") * F.col("vendor_n")), F.sum("vendor_n"))).scalar()
+    vendors, listed = materialize(with_in_master(vendors, master)), F.col("in_master")
+    listed_n = F.sum(F.when(listed, F.col("vendor_n")).otherwise(0))
+    listed_share = vendors.agg(F.try_divide(listed_n, F.sum("vendor_n"))).scalar()
     return lookup(uses, vendors, ["vendor_id"]).select(
         "vendor_id",
         "code",

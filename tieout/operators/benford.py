@@ -34,14 +34,19 @@ def with_digit(rows: DataFrame) -> DataFrame:
 
 
 def digit_counts(rows: DataFrame, by: Sequence[Column | str] = (), *aggregates: Column) -> DataFrame:
-    """Per group, the number ``n`` of non-zero amounts and their nine ``counts`` by first digit.
+    """Per group, the number ``n`` of non-zero amounts, their nine ``counts`` by first digit, and any aggregates.
 
     Everything else in this module is arithmetic on these few numbers. Works on streams too.
     """
     digit = F.col("digit")
     counts = F.array(*(F.count_if(digit == value) for value in DIGITS))
-    digits = with_digit(rows.where("amount != 0"))
-    return digits.groupBy(*by).agg(F.count(digit).alias("n"), counts.alias("counts"), *aggregates)
+    return with_digit(rows).groupBy(*by).agg(F.count(digit).alias("n"), counts.alias("counts"), *aggregates)
+
+
+def pool(groups: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add the ``digit_counts`` of all groups up into one row."""
+    counts = F.array(*(F.sum(F.col("counts")[digit - 1]) for digit in DIGITS))
+    return groups.agg(F.sum("n").alias("n"), counts.alias("counts"), *aggregates)
 
 
 def with_statistics(counts: DataFrame) -> DataFrame:
@@ -70,9 +75,8 @@ def distribution(counts: DataFrame) -> DataFrame:
 
 def conformity(counts: DataFrame) -> DataFrame:
     """The statistics as reported, from one row of ``digit_counts``. The band is decided before rounding."""
-    return with_statistics(counts).select(
-        "n", F.bround("chi_square", 2).alias("chi_square"), F.bround("mad", 5).alias("mad"), "conformity"
-    )
+    rounded = {"chi_square": F.bround("chi_square", 2), "mad": F.bround("mad", 5)}
+    return with_statistics(counts).withColumns(rounded).drop("counts")
 
 
 def drilldown(ledger: DataFrame) -> DataFrame:
@@ -85,7 +89,8 @@ def by_group(ledger: DataFrame, group: str = "vendor_id") -> DataFrame:
     """The first-digit test for each non-null group, its ``top_digit`` and whether it is ``suitable`` for it."""
     size = F.abs("amount")
     wide_enough = (F.max(size) >= F.min(size) * MIN_SUITABLE_SPAN).alias("wide_enough")
-    return with_statistics(digit_counts(ledger.where(all_present([group])), [group], wide_enough)).select(
+    amounts = ledger.where(all_present([group])).where("amount != 0")
+    return with_statistics(digit_counts(amounts, [group], wide_enough)).select(
         group,
         "n",
         "chi_square",

@@ -59,12 +59,6 @@ class CheckResult:
         """The flagged rows with their ``issue``, which is null for accounts."""
         return self.find_rows().withColumn("issue", F.lit(ISSUES.get(self.name)).cast("string"))
 
-    @property
-    def summary(self) -> DataFrame:
-        """One row: ``check_name``, ``passed`` and ``n_issues``."""
-        name, n_issues = F.lit(self.name), F.col("n_issues")
-        return self.tally().select(name.alias("check_name"), verdict(name, n_issues).alias("passed"), n_issues)
-
     @cached_property
     def n_flagged(self) -> int:
         """The number of flagged rows; runs a job."""
@@ -92,11 +86,6 @@ def verdict_line(check_name: str, passed: bool | None, n_issues: int) -> str:
     return f"{outcome} {check_name}: {n_issues:,} flagged"
 
 
-def verdict(check_name: Column, n_issues: Column) -> Column:
-    """A control passes only without issues; a screen has no verdict."""
-    return F.when(check_name.isin(*CONTROLS), n_issues == 0)
-
-
 def check_completeness(ledger: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS) -> CheckResult:
     """Flag each row in which a critical column is missing."""
     require_columns(ledger.columns, critical, "the ledger")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import month_label
 from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, or_zero, total
-from tieout.functions.nulls import all_present
-from tieout.operators import controls
+from tieout.functions.nulls import all_present, nan_as_null
+from tieout.operators import benford, controls
 from tieout.operators.controls import (
     COMPLETENESS,
     DUPLICATE_PAYMENTS,
@@ -21,9 +21,9 @@ from tieout.operators.controls import (
     UNIQUENESS,
     CheckResult,
 )
-from tieout.operators.vendors import known_ids
+from tieout.operators.vendors import with_in_master
 from tieout.primitives.running import with_rank
-from tieout.schema import DETAIL_COLUMNS, FINDING_COLUMNS, named
+from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, named
 from tieout.session import concurrently
 
 # The KPI under which each check's count is reported, in report order.
@@ -34,6 +34,14 @@ KPI_OF_CHECK = {
     RECONCILIATION: "reconciliation_breaks",
     DUPLICATE_PAYMENTS: "duplicate_payment_candidates",
 }
+KPIS = (
+    "total_transactions",
+    "total_spend",
+    "distinct_vendors",
+    *KPI_OF_CHECK.values(),
+    "benford_mad",
+    "benford_conformity",
+)
 
 
 def entry_checks(ledger: DataFrame, master: DataFrame) -> list[CheckResult]:
@@ -63,49 +71,50 @@ def exception_register(checks: Sequence[CheckResult]) -> DataFrame:
     return register.select(*map(named, own), *(column for column in FINDING_COLUMNS if column in register.columns))
 
 
-def issue_counts(checks: Sequence[CheckResult]) -> DataFrame:
-    """``check_name`` and ``n_issues`` for each check, without building the register."""
-    return union_by_name([check.summary.drop("passed") for check in checks])
-
+def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[CheckResult]) -> DataFrame:
+    """The dashboard's one row, from the ledger and ``all_checks`` on it, without building the register.
 
-def kpis(ledger: DataFrame, counts: DataFrame, conformity: DataFrame) -> DataFrame:
-    """The dashboard's one row, from the ledger, its ``issue_counts`` and its Benford conformity."""
-    by_vendor = ledger.groupBy("vendor_id").agg(F.count("*").alias("n"), total("amount").alias("spend"))
-    parts = [
-        by_vendor.agg(
-            _count(F.col("n")).alias("total_transactions"),
-            total("spend").alias("total_spend"),
-            F.count("vendor_id").alias("distinct_vendors"),
-        ),
-        counts.agg(*(_issues_of(check).alias(kpi) for check, kpi in KPI_OF_CHECK.items())),
-        conformity.select(F.col("mad").alias("benford_mad"), F.col("conformity").alias("benford_conformity")),
-    ]
-    stacked = union_by_name(parts)
-    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
-
-
-def scorecard(counts: DataFrame, conformity: DataFrame) -> DataFrame:
-    """Verdict and issue count per check, then the total of ``exceptions`` and the ``benford`` band."""
-    lines = {check: _issues_of(check) for check in KPI_OF_CHECK} | {"exceptions": _count(F.col("n_issues"))}
-    entries = [F.struct(F.lit(name).alias("check_name"), count.alias("n_issues")) for name, count in lines.items()]
-    card = union_by_name(
-        [
-            counts.agg(F.array(*entries).alias("lines")).select(F.inline("lines")),
-            conformity.select(F.lit("benford").alias("check_name"), "conformity"),
-        ]
+    One pass grouped by vendor yields every figure for which entries needn't be compared with each other.
+    """
+    by_vendor = benford.digit_counts(
+        nan_as_null(ledger),
+        ["vendor_id"],
+        F.count("*").alias("n_rows"),
+        F.sum("amount").alias("spend"),
+        F.count_if(~all_present(CRITICAL_COLUMNS)).alias("incomplete"),
+    )
+    overall = benford.pool(
+        with_in_master(by_vendor, master),
+        _count("n_rows").alias("total_transactions"),
+        total("spend").alias("total_spend"),
+        F.count("vendor_id").alias("distinct_vendors"),
+        _count("incomplete").alias(KPI_OF_CHECK[COMPLETENESS]),
+        _count(F.when(~F.col("in_master"), F.col("n_rows"))).alias(KPI_OF_CHECK[REFERENTIAL_INTEGRITY]),
+    )
+    overall = benford.conformity(overall).withColumnsRenamed({"mad": "benford_mad", "conformity": "benford_conformity"})
+    tallies = {KPI_OF_CHECK[check.name]: check.tally for check in checks}
+    parts = [overall, *(tally().toDF(kpi) for kpi, tally in tallies.items() if kpi not in overall.columns)]
+    return union_by_name(parts).agg(*(F.max(kpi).alias(kpi) for kpi in KPIS))
+
+
+def scorecard(kpi_row: DataFrame) -> DataFrame:
+    """From ``kpis``: verdict and issue count per check, the total of ``exceptions`` and the ``benford`` band."""
+    name, n_issues = F.col("check_name"), F.col("n_issues")
+    more = {"exceptions": sum(map(F.col, KPI_OF_CHECK.values())), "benford": F.lit(None)}
+    return _issue_counts(kpi_row, **more).select(
+        name,
+        F.when(name.isin(*controls.CONTROLS), n_issues == 0).alias("passed"),
+        n_issues,
+        F.when(name == "benford", F.col("benford_conformity")).alias("conformity"),
     )
-    passed = controls.verdict(F.col("check_name"), F.col("n_issues"))
-    return card.select("check_name", passed.alias("passed"), "n_issues", "conformity")
 
 
-def exception_counts(counts: DataFrame) -> DataFrame:
-    """Exceptions per ``check`` and per ``issue``, from ``issue_counts``. Breaks have a null issue."""
+def exception_counts(kpi_row: DataFrame) -> DataFrame:
+    """From ``kpis``: the exceptions per ``check`` and per ``issue``. Breaks have a null issue."""
     check = F.col("check_name")
     issue = F.coalesce(*(F.when(check == name, label) for name, label in ISSUES.items()))
-    labels = F.create_map(F.lit("check"), check, F.lit("issue"), issue)
-    return counts.where("n_issues > 0").select(
-        F.explode(labels).alias("dimension", "label"), F.col("n_issues").alias("n_exceptions")
-    )
+    labels = F.explode(F.create_map(F.lit("check"), check, F.lit("issue"), issue)).alias("dimension", "label")
+    return _issue_counts(kpi_row).where("n_issues > 0").select(labels, F.col("n_issues").alias("n_exceptions"))
 
 
 def sliced_register(
@@ -191,14 +200,13 @@ def vendor_risk_profile(ledger: DataFrame, master: DataFrame) -> DataFrame:
             total(size).alias("value"),
         )
     )
-    in_master = F.isnotnull("listed")
+    in_master = F.col("in_master")
     profile = (
-        vendors.join(flagged, "vendor_id", "left")
-        .join(known_ids(master).withColumn("listed", F.lit(True)), "vendor_id", "left")
+        with_in_master(vendors.join(flagged, "vendor_id", "left"), master)
         .fillna(0, [*count_names.values(), "n"])
         .select(
             "vendor_id",
-            in_master.alias("in_master"),
+            in_master,
             "n_rows",
             "total_spend",
             *count_names.values(),
@@ -244,9 +252,12 @@ def _flagged_rows(checks: Sequence[CheckResult]) -> list[DataFrame]:
     return concurrently(checks[0].spark, *(partial(tagged, check) for check in checks))
 
 
-def _issues_of(check: str) -> Column:
-    return _count(F.when(F.col("check_name") == check, F.col("n_issues")))
+def _issue_counts(kpi_row: DataFrame, **more: Column) -> DataFrame:
+    """The KPI row once per ``check_name``, with that check's ``n_issues``."""
+    counts = {**KPI_OF_CHECK, **more}
+    by_name = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+    return kpi_row.select("*", F.explode(by_name).alias("check_name", "n_issues"))
 
 
-def _count(counts: Column) -> Column:
+def _count(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

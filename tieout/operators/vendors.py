@@ -38,6 +38,13 @@ def known_ids(master: DataFrame) -> DataFrame:
     return trim_identifiers(master.select("vendor_id"), ["vendor_id"]).dropna().distinct()
 
 
+def with_in_master(vendors: DataFrame, master: DataFrame) -> DataFrame:
+    """Add to a table with one row per vendor whether that vendor is ``in_master``; null if its ID is."""
+    known = known_ids(master).withColumn("in_master", F.lit(True))
+    in_master = F.when(F.isnotnull("vendor_id"), F.isnotnull("in_master"))
+    return vendors.join(known, "vendor_id", "left").withColumn("in_master", in_master)
+
+
 def master_conflicts(master: DataFrame) -> DataFrame:
     """The records that cleaning discards although their name or category differs from the record it keeps."""
     records = standardize_vendors(master).dropna(subset="vendor_id")

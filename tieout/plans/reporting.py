@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import reports
-from tieout.operators import benford, findings
+from tieout.operators import findings
 from tieout.operators.controls import (
     COMPLETENESS,
     DUPLICATE_PAYMENTS,
@@ -43,7 +43,7 @@ def exception_detail(
 
 def exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of exceptions per check and per issue."""
-    return findings.exception_counts(findings.issue_counts(findings.all_checks(*_audited_tables(spark, data_dir))))
+    return findings.exception_counts(audit_kpis(spark, data_dir))
 
 
 def exception_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +59,12 @@ def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the ledger and the outcome of every check, in one row."""
     ledger, master, control_totals = _audited_tables(spark, data_dir)
-    counts = findings.issue_counts(findings.all_checks(ledger, master, control_totals))
-    return findings.kpis(ledger, counts, benford.conformity(benford.digit_counts(ledger)))
+    return findings.kpis(ledger, master, findings.all_checks(ledger, master, control_totals))
 
 
 def control_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each control passed and with how many issues, what the screens found, and the total of exceptions."""
-    ledger, master, control_totals = _audited_tables(spark, data_dir)
-    counts = findings.issue_counts(findings.all_checks(ledger, master, control_totals))
-    return findings.scorecard(counts, benford.conformity(benford.digit_counts(ledger)))
+    return findings.scorecard(audit_kpis(spark, data_dir))
 
 
 def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

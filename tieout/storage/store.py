@@ -7,11 +7,11 @@ owner's retention policy removes them. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,9 +74,12 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now. All others in it are superseded or unfinished."""
-        commits = self._commits()
-        last_whole = max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return [f"{self.folder}/{commit.name}" for commit in commits[last_whole:]]
+        in_force = {}
+        for commit in self._commits():
+            if commit.kind == "whole":
+                in_force.clear()
+            in_force[commit if commit.kind == "changes" else commit.kind] = f"{self.folder}/{commit.name}"
+        return list(in_force.values())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
@@ -90,11 +93,6 @@ class StoredTable:
         standing = null_safe_join(union_by_name(writes[:-1]), later, self.key, "left_anti", superseded)
         return union_by_name([standing, writes[-1]]).drop("_written")
 
-    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
-        """Only the rows that were appended under these batch IDs."""
-        kinds = {f"batch{batch_id}" for batch_id in batch_ids}
-        return self._scan([f"{self.folder}/{commit.name}" for commit in self._commits() if commit.kind in kinds])
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "whole")
@@ -105,11 +103,9 @@ class StoredTable:
         if len(self.current_folders()) > MAX_FOLDERS_TO_MERGE:
             self.replace(self.read())
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch of rows, unless an earlier attempt at that batch already did."""
-        kind = f"batch{batch_id}"
-        if all(commit.kind != kind for commit in self._commits()):
-            self._write(rows, kind)
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a stream's batch of rows, in place of any earlier attempt at that batch; returns them as stored."""
+        return self._reader().schema(rows.schema).load(without_wildcards(self._write(rows, f"batch{batch_id}")))
 
     def expose(self, name: str) -> DataFrame:
         """Make the current contents queryable by SQL under ``name`` in this session, and return them."""
@@ -120,20 +116,23 @@ class StoredTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-")) for name in list_names(self.spark, f"{self.folder}/_commits")]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         version = max((int(commit.version) for commit in self._commits()), default=0) + 1
         name = _Commit(f"{version:08d}", kind, uuid.uuid4().hex[:12]).name
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        return f"{self.folder}/{name}"
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             if self.schema is None:
                 raise InputError(f"Nothing has been published in {self.folder}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.load([without_wildcards(folder) for folder in folders], schema=self.schema)
+        return self._reader().load([without_wildcards(folder) for folder in folders], schema=self.schema)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
 
 
 def publish(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> StoredTable:

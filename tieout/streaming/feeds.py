@@ -1,23 +1,27 @@
 """Streaming jobs that append rows: loading exports, cleaning staged lines and raising exceptions."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import null_safe_join
 from tieout.functions.nulls import all_present
+from tieout.functions.text import FINGERPRINT, fingerprint
 from tieout.jobs.publishing import clean_exports
-from tieout.operators.cleaning import drop_exact_duplicates, load_log, standardize
+from tieout.operators.cleaning import load_log, standardize
 from tieout.operators.controls import COMPLETENESS, ISSUES, REFERENTIAL_INTEGRITY
 from tieout.operators.vendors import known_ids
-from tieout.primitives.keyed import Lookup
-from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL
+from tieout.primitives.keyed import lookup
+from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL, named
 from tieout.sources.landing import EXPORT_PREFIX, FileSet
 from tieout.storage.files import FileInfo, without_wildcards
+from tieout.storage.scratch import materialize
 from tieout.storage.store import StoredTable
 from tieout.streaming.replay import MAX_FILES_PER_BATCH, file_stream
-from tieout.streaming.runner import RunningJob, start
+from tieout.streaming.runner import LARGE_STATE, RunningJob, start
 
 _LOAD_LOG = f"source_file string, rows_in bigint, rows_out bigint, total_amount {TOTAL.simpleString()}"
 
@@ -42,8 +46,8 @@ def ingest_files(
 
     def load(files: DataFrame, batch_id: int) -> None:
         exports = FileSet(spark, [FileInfo(unquote(path), size) for path, size in files.collect()])
-        transactions.append(clean_exports(exports), batch_id)
-        loads.append(load_log(transactions.read_batches([batch_id]), exports.listing()), batch_id)
+        loaded = transactions.append(clean_exports(exports), batch_id)
+        loads.append(load_log(loaded, exports.listing()), batch_id)
 
     return RunningJob(start(arrivals, load, folder, every), loads)
 
@@ -51,21 +55,14 @@ def ingest_files(
 def clean_lines(lines: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Append each distinct cleaned line to ``cleaned`` once, however late a copy of it comes.
 
-    Remembering every line would make the stream's state as large as the table. Copies always share a file,
-    though, so an index notes which batches held lines of which files, and only those batches are compared.
+    The stream remembers only each line's fingerprint. Spark would send all copies of a line to the task that holds
+    that fingerprint, so copies that lie close together are dropped before the shuffle.
     """
-    spark, typed = lines.sparkSession, standardize(lines).drop(*ARRIVAL_COLUMNS)
-    cleaned = StoredTable(spark, f"{folder}/cleaned", typed.schema)
-    index = StoredTable(spark, f"{folder}/files_by_batch", "source_file string, batch_id bigint")
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        index.append(batch.select("source_file", F.lit(batch_id).cast("long").alias("batch_id")).distinct(), batch_id)
-        files = index.read_batches([batch_id])
-        related = index.read().join(files, "source_file", "left_semi").select("batch_id").distinct().collect()
-        seen = cleaned.read_batches([row.batch_id for row in related]).join(files, "source_file", "left_semi")
-        cleaned.append(null_safe_join(drop_exact_duplicates(batch), seen, batch.columns, "left_anti"), batch_id)
-
-    return RunningJob(start(typed, append_unseen, folder, every), cleaned)
+    typed = standardize(lines).drop(*ARRIVAL_COLUMNS)
+    marked = typed.withColumns(fingerprint(*map(named, typed.columns)))
+    unseen = marked.mapInArrow(_without_nearby_copies, marked.schema).dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
+    cleaned = StoredTable(lines.sparkSession, f"{folder}/cleaned", typed.schema)
+    return RunningJob(start(unseen, cleaned.append, folder, every, LARGE_STATE), cleaned)
 
 
 def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -73,11 +70,8 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
 
     The master is read once per start of the job.
     """
-    listed = Lookup(known_ids(master).withColumn("listed", F.lit(True)), ["vendor_id"])
-    fails = {
-        COMPLETENESS: ~all_present(CRITICAL_COLUMNS),
-        REFERENTIAL_INTEGRITY: F.isnotnull("vendor_id") & F.isnull("listed"),
-    }
+    known = materialize(known_ids(master))
+    fails = {COMPLETENESS: ~all_present(CRITICAL_COLUMNS), REFERENTIAL_INTEGRITY: F.col("_orphan")}
     labels = {check: F.struct(F.lit(check).alias("check_name"), F.lit(ISSUES[check]).alias("issue")) for check in fails}
     failures = F.array_compact(F.array(*(F.when(fails[check], labels[check]) for check in fails)))
     flagged_schema = entries.select("*", F.inline(F.array(*labels.values()))).schema
@@ -85,8 +79,16 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
     accepted = StoredTable(entries.sparkSession, f"{folder}/accepted", entries.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        checked = listed.join(batch, "left")
+        orphans = batch.select("vendor_id").dropna().distinct().join(known, "vendor_id", "left_anti")
+        checked = lookup(batch, orphans.withColumn("_orphan", F.lit(True)), ["vendor_id"], "left")
         exceptions.append(checked.select(*batch.columns, F.inline(failures)), batch_id)
         accepted.append(checked.where(F.size(failures) == 0).select(*batch.columns), batch_id)
 
     return RunningJob(start(entries, sort_out, folder, every), exceptions)
+
+
+def _without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        places = pa.table(chunk.select(FINGERPRINT)).append_column("place", pa.array(np.arange(len(chunk))))
+        firsts = places.group_by(list(FINGERPRINT), use_threads=False).aggregate([("place", "min")])
+        yield chunk.take(firsts["place_min"].combine_chunks())

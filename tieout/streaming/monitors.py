@@ -19,18 +19,7 @@ from tieout.operators.duplicates import payments
 from tieout.operators.reconciliation import ACCOUNT, reconcile, with_variance
 from tieout.schema import PAYMENT_KEY
 from tieout.storage.store import StoredTable
-from tieout.streaming.runner import RunningJob, start
-
-# State with a row per payment outgrows the executors' memory, so it is kept on their disks.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# State with a row per day or month stays tiny, and each partition of it costs a checkpoint file per batch.
-_CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
+from tieout.streaming.runner import CALENDAR_STATE, LARGE_STATE, RunningJob, start
 
 _NULL_COUNTS = {
     "transaction_id": "null_transaction_id",
@@ -47,7 +36,7 @@ def watch_duplicate_payments(entries: DataFrame, folder: str, every: str | None
         F.min("entry_id").alias("first_entry_id"),
         F.max("entry_id").alias("last_entry_id"),
     )
-    return _keep_current(groups.where("occurrences > 1"), PAYMENT_KEY, folder, "duplicate_groups", every, _LARGE_STATE)
+    return _keep_current(groups.where("occurrences > 1"), PAYMENT_KEY, folder, "duplicate_groups", every, LARGE_STATE)
 
 
 def watch_daily_completeness(
@@ -58,14 +47,15 @@ def watch_daily_completeness(
     days = entries.groupBy(F.to_date("received_at").alias("received_on")).agg(F.count("*").alias("n_rows"), *nulls)
     n_rows = F.col("n_rows")
     passed = complete_enough(n_rows - F.greatest(*_NULL_COUNTS.values()), n_rows, threshold_pct)
-    return _keep_current(days.withColumn("passed", passed), ["received_on"], folder, "days", every, _CALENDAR_STATE)
+    return _keep_current(days.withColumn("passed", passed), ["received_on"], folder, "days", every, CALENDAR_STATE)
 
 
 def watch_benford_by_month(entries: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep ``months``: the first-digit test of each posting month, revised when late entries come."""
-    counts = benford.digit_counts(entries.where(all_present(["txn_date"])), [month_label("txn_date").alias("month")])
+    amounts = entries.where("txn_date is not null and amount != 0")
+    counts = benford.digit_counts(amounts, [month_label("txn_date").alias("month")])
     months = benford.with_statistics(counts).drop("counts")
-    return _keep_current(months, ["month"], folder, "months", every, _CALENDAR_STATE)
+    return _keep_current(months, ["month"], folder, "months", every, CALENDAR_STATE)
 
 
 def watch_reconciliation(

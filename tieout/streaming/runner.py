@@ -9,6 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.session import temporary_settings
 from tieout.storage.store import StoredTable
 
+# State with a row per payment or line outgrows the executors' memory, so it is kept on their disks.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# State with a row per day or month stays tiny, and each partition of it costs a checkpoint file per batch.
+CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 
 class RunningJob(NamedTuple):
     """A started stream, and the table in which it keeps its result."""
