@@ -11,6 +11,7 @@ from tieout.cli import main, named_queries
 from tieout.jobs.audit import run_audit
 from tieout.jobs.reports import report_totals
 from tieout.schema import InputError
+from tieout.storage import store
 from tieout.storage.store import CSV, StoredTable
 
 EXPORT = """Transaction_ID,vendor_id,invoice_number,txn_date,amount,gl_account,issue
@@ -73,6 +74,22 @@ def test_rerun_replaces_every_output(spark, landing, tmp_path, capsys):
     assert_same_rows(sizes, expected)
 
 
+def test_rerun_completes_an_audit_that_stopped_midway(spark, landing, tmp_path, monkeypatch):
+    commit, output = store.create_marker, str(tmp_path / "out")
+
+    def stop_at_the_kpis(session, path):
+        if "/kpis/" in path:
+            raise OSError("stopped for the test")
+        commit(session, path)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(store, "create_marker", stop_at_the_kpis)
+        run_audit(spark, str(landing), output)
+    audit = run_audit(spark, str(landing), output)
+    assert [frame.count() for frame in (audit.transactions, audit.reports.exceptions_report)] == [4, 7]
+    assert audit.reports.kpis.count() == 1
+
+
 def test_column_that_no_export_has_stops_the_audit_before_it_writes(spark, landing, tmp_path):
     (landing / "transactions_1.csv").write_text("transaction_id,gl_account\n")
     with pytest.raises(InputError, match="invoice_number"):

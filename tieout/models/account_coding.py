@@ -52,17 +52,17 @@ class CodingModel:
         habits = Lookup(uses.where("vendor_id is not null").groupBy("vendor_id").agg(usual), ["vendor_id"])
         cases = habits.join(entries, "left").groupBy("nominal_code", "usual_code", "description", _band()).count()
         labelled = cases.withColumn("label", F.array_position(F.lit(codes), F.col("nominal_code")) - 1)
-        classifier = NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(labelled.where("label >= 0")))
-        return cls(codes, habits.table, classifier)
+        bayes = NaiveBayes(smoothing=0.1, weightCol="count", rawPredictionCol="", predictionCol="")
+        return cls(codes, habits.table, bayes.fit(_with_features(labelled.where("label >= 0"))))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add the likeliest code as ``predicted_code``, and its probability as ``confidence``."""
         described = lookup(entries, self.habits, ["vendor_id"], "left").select("*", _band())
-        return self.classifier.transform(_with_features(described)).select(
-            *entries.columns,
-            F.lit(self.codes)[F.col("prediction").cast("int")].alias("predicted_code"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
+        judged = self.classifier.transform(_with_features(described))
+        chances = judged.select(*entries.columns, vector_to_array("probability").alias("chances"))
+        best = F.array_max("chances")
+        code = F.element_at(F.lit(self.codes), F.array_position("chances", best).cast("int"))
+        return chances.withColumns({"predicted_code": code, "confidence": best}).drop("chances")
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""

@@ -99,23 +99,21 @@ def date_order_audit(lines: DataFrame) -> DataFrame:
     In a file written month first, cleaning swaps day and month on the ambiguous ones.
     """
     day_first, month_first = F.col("day_first"), F.col("month_first")
-    readings = (
-        lines.select("source_file", "line_no", "txn_date")
-        .distinct()
-        .groupBy("source_file", "txn_date")
-        .count()
-        .withColumn("day_first", parse_date(F.col("txn_date"), [DAY_FIRST]))
-        .withColumn("month_first", parse_date(F.col("txn_date"), [MONTH_FIRST]))
-    )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    counts = readings.groupBy("source_file").agg(
-        rows_where(day_first.isNotNull() & month_first.isNull()).alias("day_first_rows"),
-        rows_where(day_first.isNull() & month_first.isNotNull()).alias("month_first_rows"),
-        rows_where(day_first != month_first).alias("ambiguous_rows"),
+    readings = lines.withColumns(
+        {
+            "day_first": parse_date(F.col("txn_date"), [DAY_FIRST]),
+            "month_first": parse_date(F.col("txn_date"), [MONTH_FIRST]),
+        }
     )
+    kinds = {
+        "day_first_rows": day_first.isNotNull() & month_first.isNull(),
+        "month_first_rows": day_first.isNull() & month_first.isNotNull(),
+        "ambiguous_rows": day_first != month_first,
+    }
+    # A line that was staged twice counts once. Lines without a slashed date needn't be told apart for that.
+    line = F.when(F.coalesce(day_first, month_first).isNotNull(), F.col("line_no"))
+    once = readings.select("source_file", line, *(is_kind.alias(name) for name, is_kind in kinds.items())).distinct()
+    counts = once.groupBy("source_file").agg(*(F.count_if(name).alias(name) for name in kinds))
     by_day, by_month = F.col("day_first_rows") > 0, F.col("month_first_rows") > 0
     order = F.when(by_day & by_month, "mixed").when(by_day, "day_first").when(by_month, "month_first")
     return counts.withColumn("date_order", order.otherwise("unknown"))

@@ -16,7 +16,7 @@ from tieout.functions.text import FINGERPRINT, alphanumeric_core, fingerprint
 from tieout.operators.duplicates import merge_tallies, tally_entries
 from tieout.primitives.clusters import cluster_members
 from tieout.primitives.edits import with_gapped_spellings
-from tieout.primitives.keyed import lookup, sharing
+from tieout.primitives.keyed import lookup, sharing, spread
 from tieout.schema import BUSINESS_COLUMNS, PAYMENT_KEY
 from tieout.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ from tieout.storage.scratch import materialize
 REPOSTING_DAYS = 3
 # Transaction IDs that stand for "none yet" and tie no entries together.
 PLACEHOLDER_IDS = ("", "PENDING")
-FILES_PER_SLICE = 200
+FILES_PER_SLICE = 50
 
 _CELL = ("vendor_id", "amount", "day", "core")
 
@@ -65,9 +65,10 @@ def duplicate_cases(
     amount together with either the vendor or the invoice.
     """
     day, any_day = F.unix_date("txn_date"), F.lit(0)
+    is_real_id = ~F.col("transaction_id").isin(*placeholders)
     # For each signal, the day on which an entry shows it; null if the entry lacks a value that it needs.
     signals = {
-        ("transaction_id",): F.when(~F.col("transaction_id").isin(*placeholders), any_day),
+        ("transaction_id",): F.when(all_present(["transaction_id"]) & is_real_id, any_day),
         PAYMENT_KEY: F.when(all_present(["vendor_id", "amount"]), any_day),
         ("vendor_id", "amount"): F.when(all_present(["vendor_id", "amount"]), day),
         ("invoice_number", "amount"): F.when(all_present(["invoice_number", "amount"]), day),
@@ -78,8 +79,8 @@ def duplicate_cases(
             for number, (columns, shown_on) in enumerate(signals.items())
         ]
     )
-    # Half a fingerprint is enough to set aside the many traits that no other entry has.
     traits = traits.where(all_present(["day"])).select("entry_id", *FINGERPRINT, "day")
+    # Half a fingerprint is enough to set aside the many traits that no other entry has.
     shared = materialize(sharing(traits, FINGERPRINT[:1]))
     memberships = lookup(shared, _anchors_of_runs(shared, days), [*FINGERPRINT, "day"])
     cases = cluster_members(memberships.select(F.col("entry_id").alias("member"), "anchor"))
@@ -108,7 +109,8 @@ def file_overlap(ledger: DataFrame) -> DataFrame:
     file, slices = F.col("source_file"), F.ceil(F.col("n_files") / FILES_PER_SLICE)
     earlier = members.select("posting", "n", "value", file.alias("file_a"), F.pmod(F.hash(file), slices).alias("slice"))
     later = members.select("posting", file.alias("file_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    pairs = earlier.join(later, ["posting", "slice"]).where("file_a < file_b").groupBy("file_a", "file_b")
+    on = ["posting", "slice"]
+    pairs = spread(earlier, on).join(later, on).where("file_a < file_b").groupBy("file_a", "file_b")
     return pairs.agg(F.sum("n").alias("shared_postings"), total("value").alias("shared_amount"))
 
 

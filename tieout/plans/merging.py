@@ -6,7 +6,7 @@ from tieout.jobs import publishing
 from tieout.operators import findings, merging
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS
 from tieout.sources.tables import load_ledger, load_table
-from tieout.storage.scratch import materialize, scratch_folder
+from tieout.storage.scratch import scratch_folder
 
 
 def merge_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -26,10 +26,8 @@ def merge_vendor_updates(spark: SparkSession, data_dir: str, folder: str | None
 
 def exception_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exceptions both merges together resolve, leave standing and bring in, per check."""
-    ledger, master = merging.opening_ledger(load_ledger(spark, data_dir)), load_table(spark, data_dir, "vendor_master")
-    changes = merging.ledger_changes(ledger, load_table(spark, data_dir, "export_rows"))
-    merged = merging.with_changes(ledger, changes, "entry_id").select("entry_id", *CRITICAL_COLUMNS, "invoice_number")
+    ledger, master = load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master")
+    merged = merging.preview(ledger, load_table(spark, data_dir, "export_rows"), [*CRITICAL_COLUMNS, "invoice_number"])
     # Updates never remove a vendor, so the merged master knows the IDs of both tables.
     known = master.select("vendor_id").union(load_table(spark, data_dir, "vendor_updates").select("vendor_id"))
-    before, after = findings.entry_checks(ledger, master), findings.entry_checks(materialize(merged), known)
-    return findings.exception_changes(before, after)
+    return findings.exception_changes(findings.entry_checks(ledger, master), findings.entry_checks(merged, known))

@@ -1,5 +1,7 @@
 """Backfills: each replays a stored table through a streaming job until it has caught up, and returns its table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.ingest import landing_folder
@@ -9,7 +11,7 @@ from tieout.sources.tables import load_table
 from tieout.storage.files import list_files
 from tieout.storage.scratch import scratch_folder
 from tieout.streaming import feeds, monitors
-from tieout.streaming.replay import files_per_batch, replay
+from tieout.streaming.replay import backfill, files_per_batch
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,37 +23,33 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines cleaned as they come, with copies dropped across batches."""
-    lines = replay(spark, data_dir, "export_rows", POSTING_COLUMNS)
-    return feeds.clean_lines(lines, scratch_folder(spark, "stream")).result()
+    return backfill(feeds.clean_lines, spark, data_dir, "export_rows", POSTING_COLUMNS)
 
 
 def stream_row_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and orphan exceptions raised as entries come, while the others are passed on."""
-    entries, master = replay(spark, data_dir, "ledger_entries"), load_table(spark, data_dir, "vendor_master")
-    exceptions = feeds.raise_exceptions(entries, master, scratch_folder(spark, "stream")).result()
+    job = partial(feeds.raise_exceptions, master=load_table(spark, data_dir, "vendor_master"))
+    exceptions = backfill(job, spark, data_dir, "ledger_entries")
     return exceptions.select("entry_id", "check_name", "issue", *CRITICAL_COLUMNS, "source_file")
 
 
 def stream_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of repeated payments, whose copies may come any time apart."""
-    entries = replay(spark, data_dir, "ledger_entries", ["entry_id", *PAYMENT_KEY])
-    return monitors.watch_duplicate_payments(entries, scratch_folder(spark, "stream")).result()
+    return backfill(monitors.watch_duplicate_payments, spark, data_dir, "ledger_entries", ["entry_id", *PAYMENT_KEY])
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tie-out, kept current as entries come."""
-    entries = replay(spark, data_dir, "ledger_entries", ["gl_account", "amount"])
-    control_totals = load_table(spark, data_dir, "control_totals")
-    return monitors.watch_reconciliation(entries, control_totals, scratch_folder(spark, "stream")).result()
+    job = partial(monitors.watch_reconciliation, control_totals=load_table(spark, data_dir, "control_totals"))
+    return backfill(job, spark, data_dir, "ledger_entries", ["gl_account", "amount"])
 
 
 def stream_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the feed: each day's arrivals tested against the completeness threshold."""
-    entries = replay(spark, data_dir, "ledger_entries", ["received_at", *CRITICAL_COLUMNS])
-    return monitors.watch_daily_completeness(entries, scratch_folder(spark, "stream")).result()
+    columns = ["received_at", *CRITICAL_COLUMNS]
+    return backfill(monitors.watch_daily_completeness, spark, data_dir, "ledger_entries", columns)
 
 
 def stream_benford_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting month's Benford conformity, revised whenever entries for it come."""
-    entries = replay(spark, data_dir, "ledger_entries", ["txn_date", "amount"])
-    return monitors.watch_benford_by_month(entries, scratch_folder(spark, "stream")).result()
+    return backfill(monitors.watch_benford_by_month, spark, data_dir, "ledger_entries", ["txn_date", "amount"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import fingerprint
-from tieout.session import shuffle_partitions
+from tieout.primitives.keyed import spread
 
 
 def with_gapped_spellings(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
@@ -24,9 +24,8 @@ def with_gapped_spellings(rows: DataFrame, column: str, within: Sequence[str] =
         "hidden": F.substr(text, gap_at + 1, width),
         "_after": F.substr(text, gap_at + width + 1),
     }
-    # The rows are about to multiply, so even a few are worth spreading over all tasks.
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        spread(rows, [*within, column])
         .withColumn("_variant", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
         .withColumns(parts)
         .withColumns(fingerprint(*map(F.col, [*within, "_before", "_after"])))

@@ -15,6 +15,8 @@ from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize, materialize_measured
 
 GROUP_SIZE = "_group_size"
+# Rows are told apart by whichever of these columns they have, and failing that by all their values.
+ROW_IDS = ("entry_id", "row_id")
 
 # Session settings: the largest table to broadcast, and how many rows of one key a task should get.
 BROADCAST_BYTES = "spark.tieout.broadcastBytes"
@@ -73,7 +75,7 @@ class Lookup:
             return salted.withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_salt"))).drop("_slices", "_salt")
 
         # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
-        identity = F.hash(*map(named, ["entry_id"] if "entry_id" in rows.columns else rows.columns))
+        identity = F.hash(*map(named, [column for column in ROW_IDS if column in rows.columns] or rows.columns))
         slices = F.coalesce("_slices", F.lit(1))
         return moved(rows, F.pmod(identity, slices)), moved(table, F.explode(F.sequence(F.lit(0), slices - 1)))
 
@@ -95,6 +97,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(table, keys).join(rows, how)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that are about to multiply. Going by their size alone, Spark would leave them to few tasks."""
+    spark = rows.sparkSession
+    return rows.repartition(min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), *keys)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key with its ``GROUP_SIZE`` and any further aggregates."""
     return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(GROUP_SIZE), *aggregates)

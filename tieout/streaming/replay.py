@@ -1,18 +1,21 @@
 """Streams over stored tables: one that follows a growing table, and one that backfills a job from history."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tieout.session import shuffle_partitions, temporary_settings
 from tieout.sources.tables import load_table, table_path
-from tieout.storage.files import without_wildcards
-from tieout.storage.scratch import working_copy
+from tieout.storage.files import folder_bytes, without_wildcards
+from tieout.storage.scratch import scratch_folder, working_copy
+from tieout.streaming.runner import RunningJob
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 def file_stream(spark: SparkSession, max_files: int) -> DataStreamReader:
@@ -40,6 +43,21 @@ def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
     return follow(spark, folder, rows.schema, files_per_batch(len(rows.inputFiles()))).select(*columns)
 
 
+def backfill(
+    job: Callable[..., RunningJob], spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Replay a table through a fresh instance of a streaming job, and return the job's table once it has caught up.
+
+    Every partition of state costs a checkpoint per batch, so there are only as many as the table's size calls for.
+    """
+    stream = replay(spark, data_dir, name, columns)
+    needed = math.ceil(folder_bytes(spark, table_path(data_dir, name)) / BYTES_PER_STATE_PARTITION)
+    partitions = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        running = job(stream, folder=scratch_folder(spark, "stream"))
+    return running.result()
+
+
 def files_per_batch(n_files: int) -> int:
     """How many files to take at a time to get through a backlog in several batches of bounded size."""
     return min(max(1, round(n_files / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
