@@ -11,6 +11,7 @@ from tieout.cli import main, named_queries
 from tieout.jobs.audit import run_audit
 from tieout.jobs.reports import report_totals
 from tieout.schema import InputError
+from tieout.sources.tables import load_ledger
 from tieout.storage import store
 from tieout.storage.store import CSV, StoredTable
 
@@ -105,6 +106,14 @@ def test_practice_folder_can_be_audited(spark, small_dir, tmp_path):
         assert kpis[planted] > before[planted]
 
 
+def test_loaded_folder_serves_the_named_queries(spark, landing, tmp_path):
+    data_dir = str(tmp_path / "data")
+    assert main(["load", str(landing), data_dir]) == 0
+    entries = load_ledger(spark, data_dir).select("entry_id", "transaction_id", "vendor_id")
+    assert_same_rows(entries, [(1, "T1", "V1"), (2, "T2", "V1"), (3, "T3", "V9"), (4, "T3", "V2")])
+    assert_same_rows(named_queries()["top_vendor_spend"](spark, data_dir), [("Acme Ltd", 2000, 2), ("Birch", 30, 1)])
+
+
 def test_query_command_writes_its_result(spark, small_dir, tmp_path):
     assert main(["query", "benford_distribution", small_dir, "--output", str(tmp_path / "out"), "--format", "csv"]) == 0
     assert spark.read.options(**CSV.read_options).csv(str(tmp_path / "out")).count() == 9

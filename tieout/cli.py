@@ -15,6 +15,7 @@ from tieout.functions.draws import DEFAULT_SEED
 from tieout.functions.money import PENNY
 from tieout.jobs.audit import open_to_sql, run_audit
 from tieout.jobs.drills import write_practice_folder
+from tieout.jobs.loading import build_data_folder
 from tieout.schema import InputError
 from tieout.session import build_session
 from tieout.sources.tables import load_ledger, load_table
@@ -67,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--tolerance", type=Decimal, default=PENNY, help="largest variance that reconciles")
     watch = add("watch", _watch, "input_folder", "output_folder")
     watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
+    add("load", _load, "input_folder", "data_dir")
     practice = add("practice", _practice, "data_dir", "output_folder")
     practice.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for query in (add("sql", _sql, "output_folder", "statement"), add("query", _query, "name", "data_dir")):
@@ -86,6 +88,11 @@ def _watch(options: argparse.Namespace) -> None:
     ingest_files(build_session(), options.input_folder, options.output_folder, options.every).result()
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Turn a landing folder into a data folder for the named queries."""
+    build_data_folder(build_session(), options.input_folder, options.data_dir)
+
+
 def _practice(options: argparse.Namespace) -> None:
     """Write a landing folder with planted defects, made from the ledger in a data folder."""
     spark = build_session()

@@ -11,7 +11,7 @@ from tieout.operators.reconciliation import control_snapshot
 from tieout.schema import BUSINESS_COLUMNS, VENDOR_COLUMNS, InputError
 from tieout.session import concurrently
 from tieout.sources.landing import CONTROL_PREFIX, EXPORT_PREFIX, VENDOR_PREFIX
-from tieout.storage.files import list_names, move_file
+from tieout.storage.files import list_names, move_file, remove_on_exit
 from tieout.storage.scratch import materialize
 from tieout.storage.store import CSV, publish
 
@@ -53,6 +53,7 @@ def _deliver(rows: DataFrame, folder: str, prefix: str) -> None:
         raise InputError(f"{folder} already holds files that start with {prefix}")
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     rows.write.options(**CSV.write_options).csv(unfinished)
+    remove_on_exit(spark, unfinished)
     for part in list_names(spark, unfinished, "part-"):
         _, number, rest = part.split("-", 2)
         move_file(spark, f"{unfinished}/{part}", f"{folder}/{prefix}{int(number):08d}_{rest}")

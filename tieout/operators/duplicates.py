@@ -81,7 +81,7 @@ def match_credit_notes(ledger: DataFrame) -> DataFrame:
         "entry_id", "vendor_id", "invoice_number", "txn_date", "abs(amount) as magnitude", "amount < 0 as is_credit"
     )
     credited = entries.where(is_credit).select(*_EITHER_SIGN).distinct()
-    involved = lookup(entries, credited, _EITHER_SIGN, "left_semi")
+    involved = materialize(lookup(entries, credited, _EITHER_SIGN, "left_semi"))
     in_date_order = [F.asc_nulls_last("txn_date"), "entry_id"]
     numbered = with_running_total(involved, "turn", F.lit(1), in_date_order, per=[*_EITHER_SIGN, "is_credit"])
     pairs = numbered.groupBy(*_EITHER_SIGN, "turn").agg(

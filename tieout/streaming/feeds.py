@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.functions.nulls import all_present
 from tieout.functions.text import FINGERPRINT, fingerprint
 from tieout.jobs.publishing import clean_exports
@@ -16,6 +17,7 @@ from tieout.operators.controls import COMPLETENESS, ISSUES, REFERENTIAL_INTEGRIT
 from tieout.operators.vendors import known_ids
 from tieout.primitives.keyed import lookup
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL, named
+from tieout.session import concurrently
 from tieout.sources.landing import EXPORT_PREFIX, FileSet
 from tieout.storage.files import FileInfo, without_wildcards
 from tieout.storage.scratch import materialize
@@ -71,18 +73,23 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
     The master is read once per start of the job.
     """
     known = materialize(known_ids(master))
-    fails = {COMPLETENESS: ~all_present(CRITICAL_COLUMNS), REFERENTIAL_INTEGRITY: F.col("_orphan")}
-    labels = {check: F.struct(F.lit(check).alias("check_name"), F.lit(ISSUES[check]).alias("issue")) for check in fails}
-    failures = F.array_compact(F.array(*(F.when(fails[check], labels[check]) for check in fails)))
-    flagged_schema = entries.select("*", F.inline(F.array(*labels.values()))).schema
+    flagged_schema = entries.withColumns(dict.fromkeys(["check_name", "issue"], F.lit(""))).schema
     exceptions = StoredTable(entries.sparkSession, f"{folder}/exceptions", flagged_schema)
     accepted = StoredTable(entries.sparkSession, f"{folder}/accepted", entries.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         orphans = batch.select("vendor_id").dropna().distinct().join(known, "vendor_id", "left_anti")
         checked = lookup(batch, orphans.withColumn("_orphan", F.lit(True)), ["vendor_id"], "left")
-        exceptions.append(checked.select(*batch.columns, F.inline(failures)), batch_id)
-        accepted.append(checked.where(F.size(failures) == 0).select(*batch.columns), batch_id)
+        incomplete, orphan = ~all_present(CRITICAL_COLUMNS), F.isnotnull("_orphan")
+        flagged = [
+            checked.where(fails).select(*batch.columns, F.lit(check), F.lit(ISSUES[check])).toDF(*flagged_schema.names)
+            for check, fails in ((COMPLETENESS, incomplete), (REFERENTIAL_INTEGRITY, orphan))
+        ]
+        concurrently(
+            batch.sparkSession,
+            lambda: exceptions.append(union_by_name(flagged), batch_id),
+            lambda: accepted.append(checked.where(~incomplete & ~orphan).drop("_orphan"), batch_id),
+        )
 
     return RunningJob(start(entries, sort_out, folder, every), exceptions)
 

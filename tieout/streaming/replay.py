@@ -14,6 +14,7 @@ from tieout.storage.scratch import scratch_folder, working_copy
 from tieout.streaming.runner import RunningJob
 
 REPLAY_BATCHES = 3
+MIN_ROWS_PER_FILE = 25_000
 MAX_FILES_PER_BATCH = 10_000
 BYTES_PER_STATE_PARTITION = 64 << 20
 
@@ -38,7 +39,9 @@ def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
     """
     rows, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
     if len(rows.inputFiles()) < REPLAY_BATCHES:
-        folder = working_copy(rows.select(*columns), {"maxRecordsPerFile": math.ceil(rows.count() / REPLAY_BATCHES)})
+        per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
+        per_task = max(MIN_ROWS_PER_FILE, per_batch // spark.sparkContext.defaultParallelism)
+        folder = working_copy(rows.select(*columns), {"maxRecordsPerFile": min(per_batch, per_task)})
         rows = spark.read.schema(rows.schema).parquet(without_wildcards(folder))
     return follow(spark, folder, rows.schema, files_per_batch(len(rows.inputFiles()))).select(*columns)
 
@@ -60,4 +63,5 @@ def backfill(
 
 def files_per_batch(n_files: int) -> int:
     """How many files to take at a time to get through a backlog in several batches of bounded size."""
-    return min(max(1, round(n_files / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
+    leaving_one_for_the_last = (n_files - 1) // (REPLAY_BATCHES - 1)
+    return max(1, min(math.ceil(n_files / REPLAY_BATCHES), leaving_one_for_the_last, MAX_FILES_PER_BATCH))
