@@ -37,6 +37,10 @@ def test_whole_rows_are_not_shuffled_while_the_findings_are_few(plan_of, name):
     assert "Exchange" not in steps(plan_of(name))
 
 
+def test_register_reads_whole_rows_once(plan_of):
+    assert len(re.findall("ReadSchema: .*description", plan_of("exception_register"))) == 1
+
+
 def test_scan_reads_only_what_it_needs(plan_of):
     plan = plan_of("monthly_spend")
     assert "ReadSchema: struct<txn_date:date,amount:decimal(18,2)>" in plan

@@ -15,6 +15,11 @@ def all_present(columns: Iterable[str]) -> Column:
     return reduce(operator.and_, (named(column).isNotNull() for column in columns))
 
 
+def sum_of_counts(counts: Column | str) -> Column:
+    """Aggregate: the sum of the counts, zero rather than null if there are none."""
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Treat NaN in floating-point columns as missing, as it is in frames that come from pandas."""
     floating = [column for column, kind in rows.dtypes if kind in ("float", "double")]

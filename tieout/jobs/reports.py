@@ -45,11 +45,8 @@ def write_reports(
     """Run every control and screen once, whatever they find, and replace the reports under ``folder``."""
     spark = ledger.sparkSession
     checks = findings.entry_checks(ledger, master)
-    accounts, *_ = concurrently(
-        spark,
-        lambda: materialize(tie_out(ledger, control_totals, tolerance=tolerance)),
-        *(check.run for check in checks),
-    )
+    accounts = tie_out(ledger, control_totals, tolerance=tolerance)
+    accounts, _ = concurrently(spark, partial(materialize, accounts), partial(findings.prepare, checks))
     checks.append(check_tie_out(accounts))
     reports = {
         "exceptions_report": findings.exception_register(checks),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import month_number
 from tieout.functions.text import nominal_code, words
 from tieout.operators.vendors import with_in_master
-from tieout.primitives.keyed import lookup
+from tieout.primitives.keyed import Lookup, lookup
 from tieout.primitives.running import with_rank
 from tieout.session import concurrently
 from tieout.storage.scratch import materialize
@@ -40,14 +40,15 @@ def score_postings(ledger: DataFrame, master: DataFrame) -> DataFrame:
         lambda: _timing_surprises(entries),
         lambda: _wording_surprises(entries),
     )
+    judged = entries
     for table, keys in ((timings, ["timing"]), (wordings, ["wording"]), (vendors, ["vendor_id", "code"])):
-        entries = lookup(entries, table, keys)
+        judged = Lookup(table, keys).join(judged, like=entries)
 
     # Student's t with four degrees of freedom: its long tails keep one huge amount from drowning the other aspects.
     deviations = (_log_size() - F.col("usual_size")) / F.col("spread")
-    entries = entries.withColumn("amount_surprise", F.coalesce(2.5 * F.log1p(deviations**2 / 4), F.lit(0.0)))
+    judged = judged.withColumn("amount_surprise", F.coalesce(2.5 * F.log1p(deviations**2 / 4), F.lit(0.0)))
     surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
-    rounded = entries.select(*_SHOWN, *(_rounded(F.col(name)).alias(name) for name in surprises.values()))
+    rounded = judged.select(*_SHOWN, *(_rounded(F.col(name)).alias(name) for name in surprises.values()))
     greatest = F.greatest(*surprises.values())
     main_reason = F.coalesce(*(F.when(F.col(name) == greatest, aspect) for aspect, name in surprises.items()))
     scored = rounded.withColumns({"score": _rounded(sum(map(F.col, surprises.values()))), "main_reason": main_reason})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import DATE_FORMS, DateForm, parse_date
 from tieout.functions.frames import union_by_name
 from tieout.functions.money import parse_amount, total
+from tieout.functions.nulls import sum_of_counts
 from tieout.functions.text import null_if_missing, strip
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, column_names, named, require_columns
 
@@ -76,7 +77,7 @@ def clean_transactions(lines: DataFrame, date_forms: Sequence[DateForm] = DATE_F
 
 def cleaning_summary(counted: DataFrame) -> DataFrame:
     """One row on what cleaning took in, removed and left incomplete, from the result of ``count_copies``."""
-    rows_in, rows_out = F.coalesce(F.sum(COPIES), F.lit(0)), F.count("*")
+    rows_in, rows_out = sum_of_counts(COPIES), F.count("*")
     return counted.agg(
         rows_in.alias("rows_in"),
         (rows_in - rows_out).alias("exact_duplicates_removed"),
@@ -93,7 +94,7 @@ def load_log(counted: DataFrame, files: DataFrame) -> DataFrame:
         union_by_name([counted.select("source_file", "amount", COPIES), files.select("source_file")])
         .groupBy("source_file")
         .agg(
-            F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"),
+            sum_of_counts(COPIES).alias("rows_in"),
             F.count(COPIES).alias("rows_out"),
             total("amount").alias("total_amount"),
         )

@@ -4,16 +4,16 @@ A check flags rows and counts them; it never removes any, and failing one doesn'
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import PENNY
-from tieout.functions.nulls import all_present, nan_as_null
+from tieout.functions.nulls import all_present, nan_as_null, sum_of_counts
 from tieout.operators.reconciliation import ACCOUNT, tie_out
 from tieout.operators.vendors import known_ids
 from tieout.primitives.keyed import GROUP_SIZE, Lookup, repeated, summarize
@@ -41,41 +41,52 @@ ISSUES = {
 COMPLETENESS_THRESHOLD_PCT = 95
 
 
-@dataclass(frozen=True)
-class CheckResult:
-    """The outcome of one check. Nothing is computed until it is asked for.
+@dataclass(frozen=True, eq=False)
+class Check:
+    """One check on a ``table``. Nothing is computed until it is asked for.
 
-    ``tally`` gives one row holding ``n_issues``. It comes straight from the grouped counts, so a verdict doesn't
-    pay for fetching the flagged ``rows``.
+    A row is flagged if it meets the ``condition`` and, where the check has ``groups``, belongs to one of them.
     """
 
-    spark: SparkSession
     name: str
-    tally: Callable[[], DataFrame]
-    find_rows: Callable[[], DataFrame]
+    table: DataFrame
+    condition: Column
+    groups: Lookup | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The flagged rows with their ``issue``, which is null for accounts."""
-        return self.find_rows().withColumn("issue", F.lit(ISSUES.get(self.name)).cast("string"))
+        """The flagged rows with their ``issue``, null for accounts, and the ``occurrences`` in any group."""
+        rows = self.table.where(self.condition)
+        if self.groups:
+            rows = self.groups.join(rows).withColumnRenamed(GROUP_SIZE, "occurrences")
+        return rows.withColumn("issue", F.lit(ISSUES.get(self.name)).cast("string"))
+
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """Note in a new ``column`` whether each row is flagged. ``rows`` is the table, perhaps with other marks."""
+        if not self.groups:
+            return rows.withColumn(column, self.condition)
+        grouped = self.groups.join(rows, "left", like=self.table)
+        return grouped.withColumn(column, self.condition & F.isnotnull(GROUP_SIZE)).drop(GROUP_SIZE)
+
+    def tally(self) -> DataFrame:
+        """One row with the number of flagged rows. It comes from the sizes of the groups, without fetching them."""
+        if self.groups:
+            return self.groups.table.agg(sum_of_counts(GROUP_SIZE))
+        return self.table.where(self.condition).agg(F.count("*"))
 
     @cached_property
     def n_flagged(self) -> int:
         """The number of flagged rows; runs a job."""
-        return self.tally().first().n_issues
+        return self.tally().first()[0]
 
     @property
     def passed(self) -> bool | None:
         """Whether nothing was flagged; None for a screen."""
         return self.n_flagged == 0 if self.name in CONTROLS else None
 
-    def run(self) -> DataFrame:
-        """Work out now which groups are flagged, so that rows and counts share that work; returns the rows."""
-        return self.rows
-
     def report(self) -> DataFrame:
-        """As ``run``, and log the verdict with the number of flagged rows."""
-        rows = self.run()
+        """Log the verdict with the number of flagged rows, and return those rows."""
+        rows = self.rows
         log.info(verdict_line(self.name, self.passed, self.n_flagged))
         return rows
 
@@ -86,18 +97,18 @@ def verdict_line(check_name: str, passed: bool | None, n_issues: int) -> str:
     return f"{outcome} {check_name}: {n_issues:,} flagged"
 
 
-def check_completeness(ledger: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS) -> CheckResult:
+def check_completeness(ledger: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS) -> Check:
     """Flag each row in which a critical column is missing."""
     require_columns(ledger.columns, critical, "the ledger")
-    return _flag_rows(COMPLETENESS, nan_as_null(ledger).where(~all_present(critical)))
+    return Check(COMPLETENESS, nan_as_null(ledger), ~all_present(critical))
 
 
-def check_uniqueness(ledger: DataFrame, key: str = "transaction_id") -> CheckResult:
+def check_uniqueness(ledger: DataFrame, key: str = "transaction_id") -> Check:
     """Flag every row, the first included, whose non-null key is used again; adds ``occurrences``."""
     return _check_repeats(UNIQUENESS, ledger, [key], needed=[key])
 
 
-def screen_duplicate_payments(ledger: DataFrame, key: Sequence[str] = PAYMENT_KEY) -> CheckResult:
+def screen_duplicate_payments(ledger: DataFrame, key: Sequence[str] = PAYMENT_KEY) -> Check:
     """Flag every row that shares vendor, invoice and amount with another; adds ``occurrences``.
 
     Vendor and amount must be known. Missing invoice numbers match each other, and dates play no part.
@@ -105,25 +116,24 @@ def screen_duplicate_payments(ledger: DataFrame, key: Sequence[str] = PAYMENT_KE
     return _check_repeats(DUPLICATE_PAYMENTS, ledger, key, needed=["vendor_id", "amount"])
 
 
-def check_referential_integrity(ledger: DataFrame, master: DataFrame) -> CheckResult:
+def check_referential_integrity(ledger: DataFrame, master: DataFrame) -> Check:
     """Flag each row whose vendor is filled in but isn't in the master."""
     key = ["vendor_id"]
     require_columns(ledger.columns, key, "the ledger")
-    rows = ledger.where(all_present(key))
-    orphans = Lookup(summarize(rows, key).join(known_ids(master), key, "left_anti"), key)
-    return _flag_groups(REFERENTIAL_INTEGRITY, orphans, lambda: orphans.join(rows, "left_semi"))
+    orphans = summarize(ledger.where(all_present(key)), key).join(known_ids(master), key, "left_anti")
+    return Check(REFERENTIAL_INTEGRITY, nan_as_null(ledger), all_present(key), Lookup(orphans, key))
 
 
 def check_reconciliation(
     ledger: DataFrame, control_totals: DataFrame, tolerance: Decimal | float = PENNY, keys: Sequence[str] = ACCOUNT
-) -> CheckResult:
+) -> Check:
     """Flag each account whose total is further than the tolerance from its control total."""
     return check_tie_out(tie_out(ledger, control_totals, keys, tolerance))
 
 
-def check_tie_out(accounts: DataFrame) -> CheckResult:
+def check_tie_out(accounts: DataFrame) -> Check:
     """As ``check_reconciliation``, from accounts that have been tied out already."""
-    return _flag_rows(RECONCILIATION, accounts.where("not reconciled").drop("null_amount_rows"))
+    return Check(RECONCILIATION, accounts.drop("null_amount_rows"), ~F.col("reconciled"))
 
 
 def completeness_profile(
@@ -175,17 +185,7 @@ def complete_enough(n_filled: Column, n_rows: Column, threshold_pct: float = COM
     return (n_rows == 0) | (n_filled * 100 > n_rows * F.lit(Decimal(str(threshold_pct))))
 
 
-def _check_repeats(name: str, ledger: DataFrame, key: Sequence[str], needed: Sequence[str]) -> CheckResult:
+def _check_repeats(name: str, ledger: DataFrame, key: Sequence[str], needed: Sequence[str]) -> Check:
     require_columns(ledger.columns, [*key, *needed], "the ledger")
-    rows = nan_as_null(ledger).where(all_present(needed))
-    groups = Lookup(repeated(rows, key), key)
-    return _flag_groups(name, groups, lambda: groups.join(rows).withColumnRenamed(GROUP_SIZE, "occurrences"))
-
-
-def _flag_rows(name: str, rows: DataFrame) -> CheckResult:
-    return CheckResult(rows.sparkSession, name, lambda: rows.agg(F.count("*").alias("n_issues")), lambda: rows)
-
-
-def _flag_groups(name: str, groups: Lookup, find_rows: Callable[[], DataFrame]) -> CheckResult:
-    members = F.coalesce(F.sum(GROUP_SIZE), F.lit(0)).alias("n_issues")
-    return CheckResult(groups.table.sparkSession, name, lambda: groups.table.agg(members), find_rows)
+    ledger, comparable = nan_as_null(ledger), all_present(needed)
+    return Check(name, ledger, comparable, Lookup(repeated(ledger.where(comparable), key), key))

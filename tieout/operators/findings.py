@@ -1,16 +1,16 @@
-"""The findings of all checks together: the exception register, KPIs, the scorecard and views of them."""
+"""The findings of all checks together: the exception register, KPIs and the scorecard."""
 
-from collections.abc import Collection, Sequence
+import operator
+from collections.abc import Collection, Iterable, Sequence
 from decimal import Decimal
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import month_label
 from tieout.functions.frames import union_by_name
-from tieout.functions.money import PENNY, or_zero, total
-from tieout.functions.nulls import all_present, nan_as_null
+from tieout.functions.money import PENNY, total
+from tieout.functions.nulls import all_present, nan_as_null, sum_of_counts
 from tieout.operators import benford, controls
 from tieout.operators.controls import (
     COMPLETENESS,
@@ -19,11 +19,10 @@ from tieout.operators.controls import (
     RECONCILIATION,
     REFERENTIAL_INTEGRITY,
     UNIQUENESS,
-    CheckResult,
+    Check,
 )
 from tieout.operators.vendors import with_in_master
-from tieout.primitives.running import with_rank
-from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, named
+from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS
 from tieout.session import concurrently
 
 # The KPI under which each check's count is reported, in report order.
@@ -43,8 +42,10 @@ KPIS = (
     "benford_conformity",
 )
 
+_FLAG = "_fails_"
 
-def entry_checks(ledger: DataFrame, master: DataFrame) -> list[CheckResult]:
+
+def entry_checks(ledger: DataFrame, master: DataFrame) -> list[Check]:
     """The checks that flag single transactions."""
     return [
         controls.check_completeness(ledger),
@@ -56,22 +57,52 @@ def entry_checks(ledger: DataFrame, master: DataFrame) -> list[CheckResult]:
 
 def all_checks(
     ledger: DataFrame, master: DataFrame, control_totals: DataFrame, tolerance: Decimal | float = PENNY
-) -> list[CheckResult]:
+) -> list[Check]:
     """The four controls and the duplicate-payment screen."""
     return [*entry_checks(ledger, master), controls.check_reconciliation(ledger, control_totals, tolerance)]
 
 
-def exception_register(checks: Sequence[CheckResult]) -> DataFrame:
+def flag(check_name: str) -> Column:
+    """Whether an entry of ``with_flags`` fails that check."""
+    return F.col(_FLAG + check_name)
+
+
+def any_flag(check_names: Iterable[str]) -> Column:
+    """Whether an entry of ``with_flags`` fails any of those checks."""
+    return reduce(operator.or_, map(flag, check_names))
+
+
+def prepare(checks: Sequence[Check]) -> None:
+    """Find the flagged groups of all checks side by side, rather than one after the other as they are needed."""
+    concurrently(checks[0].table.sparkSession, *(check.groups.prepare for check in checks if check.groups))
+
+
+def with_flags(checks: Sequence[Check]) -> DataFrame:
+    """The ledger on which all these checks are, with a ``flag`` for each. Its whole rows are read only once."""
+    prepare(checks)
+    return reduce(lambda rows, check: check.mark(rows, _FLAG + check.name), checks, checks[0].table)
+
+
+def as_exceptions(flagged: DataFrame) -> DataFrame:
+    """Each entry of ``with_flags`` once for every check that it fails, with that ``issue`` and ``check_name``."""
+    names = [name for name in ISSUES if _FLAG + name in flagged.columns]
+    labels = [F.struct(F.when(flag(name), ISSUES[name]), F.lit(name)) for name in names]
+    labelled = flagged.where(any_flag(names)).select("*", F.inline(F.array(*labels)).alias("issue", "check_name"))
+    return labelled.where("issue is not null").drop(*(_FLAG + name for name in names))
+
+
+def exception_register(checks: Sequence[Check]) -> DataFrame:
     """One row per flagged transaction or account and check that it fails, tagged with ``check_name``.
 
     The columns depend only on which checks ran, never on what they found.
     """
-    register = union_by_name(_flagged_rows(checks))
-    own = [column for column in register.columns if column not in (*FINDING_COLUMNS, *DETAIL_COLUMNS)]
-    return register.select(*map(named, own), *(column for column in FINDING_COLUMNS if column in register.columns))
+    parts = [check.rows.withColumn("check_name", F.lit(check.name)) for check in checks if check.name not in ISSUES]
+    if on_entries := [check for check in checks if check.name in ISSUES]:
+        parts.insert(0, as_exceptions(with_flags(on_entries)))
+    return union_by_name(parts).drop(*DETAIL_COLUMNS)
 
 
-def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[CheckResult]) -> DataFrame:
+def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The dashboard's one row, from the ledger and ``all_checks`` on it, without building the register.
 
     One pass grouped by vendor yields every figure for which entries needn't be compared with each other.
@@ -85,11 +116,11 @@ def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[CheckResult]) ->
     )
     overall = benford.pool(
         with_in_master(by_vendor, master),
-        _count("n_rows").alias("total_transactions"),
+        sum_of_counts("n_rows").alias("total_transactions"),
         total("spend").alias("total_spend"),
         F.count("vendor_id").alias("distinct_vendors"),
-        _count("incomplete").alias(KPI_OF_CHECK[COMPLETENESS]),
-        _count(F.when(~F.col("in_master"), F.col("n_rows"))).alias(KPI_OF_CHECK[REFERENTIAL_INTEGRITY]),
+        sum_of_counts("incomplete").alias(KPI_OF_CHECK[COMPLETENESS]),
+        sum_of_counts(F.when(~F.col("in_master"), F.col("n_rows"))).alias(KPI_OF_CHECK[REFERENTIAL_INTEGRITY]),
     )
     overall = benford.conformity(overall).withColumnsRenamed({"mad": "benford_mad", "conformity": "benford_conformity"})
     tallies = {KPI_OF_CHECK[check.name]: check.tally for check in checks}
@@ -118,7 +149,7 @@ def exception_counts(kpi_row: DataFrame) -> DataFrame:
 
 
 def sliced_register(
-    checks: Sequence[CheckResult],
+    checks: Sequence[Check],
     check_names: Collection[str] | None = None,
     issues: Collection[str] | None = None,
     accounts: Collection[str] | None = None,
@@ -132,7 +163,7 @@ def sliced_register(
     def could_pass(name: str) -> bool:
         return (check_names is None or name in check_names) and (issues is None or ISSUES.get(name) in issues)
 
-    # Completeness costs nothing once it is filtered out, and gives the register its transaction columns.
+    # Completeness costs next to nothing, and gives the register its transaction columns.
     register = exception_register([check for check in checks if check.name == COMPLETENESS or could_pass(check.name)])
     slicers = {"check_name": check_names, "issue": issues, "gl_account": accounts, "source_file": files}
     for column, allowed in slicers.items():
@@ -141,123 +172,8 @@ def sliced_register(
     return register
 
 
-def exception_slices(register: DataFrame) -> DataFrame:
-    """Exceptions, distinct entries and their amount for every combination of check, account and file.
-
-    An entry has one account and one file, so it can only be counted twice across checks. Marking its first
-    check lets plain sums stand in for distinct counts.
-    """
-    of_entries = (
-        register.where(all_present(["entry_id"]))
-        .groupBy("entry_id", "gl_account", "source_file", "amount")
-        .agg(F.collect_list("check_name").alias("checks"))
-        .select("*", F.posexplode("checks").alias("position", "check_name"))
-    )
-    of_accounts = register.where(F.col("check_name") == RECONCILIATION).select("check_name", "gl_account")
-    words = {"check_name": "check", "gl_account": "account", "source_file": "file"}
-    name = F.concat_ws("+", *(F.when(F.grouping(column) == 0, word) for column, word in words.items()))
-    by_check, first_check = F.grouping("check_name") == 0, F.col("position") == 0
-    cube = union_by_name([of_entries, of_accounts]).cube(*words)
-    return cube.agg(
-        F.when(name == "", "all").otherwise(name).alias("slice"),
-        F.count("*").alias("n_exceptions"),
-        F.when(by_check, F.count("entry_id")).otherwise(F.count_if(first_check)).alias("n_entries"),
-        F.when(by_check, total("amount")).otherwise(total(F.when(first_check, F.col("amount")))).alias("entry_amount"),
-    ).select("slice", *words, "n_exceptions", "n_entries", "entry_amount")
-
-
-def exception_trend(ledger: DataFrame, master: DataFrame) -> DataFrame:
-    """Per posting month and check, the entries, how many are flagged and their share. Undated entries have no month."""
-    checks, month = entry_checks(ledger, master), month_label("txn_date").alias("month")
-    flagged = exception_register(checks).groupBy(month, "check_name").agg(F.count("*").alias("flagged"))
-    posted = ledger.groupBy(month).count().withColumn("check_name", F.explode(F.lit([check.name for check in checks])))
-    n_rows, n_flagged = F.sum("count"), _count(F.col("flagged"))
-    figures = n_rows.alias("n_rows"), n_flagged.alias("n_flagged"), (n_flagged / n_rows).alias("flagged_share")
-    return union_by_name([posted, flagged]).groupBy("month", "check_name").agg(*figures)
-
-
-def vendor_risk_profile(ledger: DataFrame, master: DataFrame) -> DataFrame:
-    """Vendors ranked by the absolute value of their flagged entries. All entries of an orphan count as flagged."""
-    size = F.abs("amount")
-    count_names = {
-        COMPLETENESS: "missing_field_rows",
-        UNIQUENESS: "duplicate_id_rows",
-        DUPLICATE_PAYMENTS: "duplicate_payment_rows",
-    }
-    vendors = (
-        ledger.where(all_present(["vendor_id"]))
-        .groupBy("vendor_id")
-        .agg(F.count("*").alias("n_rows"), total("amount").alias("total_spend"), total(size).alias("gross"))
-    )
-    register = exception_register([check for check in entry_checks(ledger, master) if check.name in count_names])
-    flagged = (
-        register.groupBy("entry_id", "vendor_id", "amount")
-        .agg(*(F.count_if(F.col("check_name") == check).alias(name) for check, name in count_names.items()))
-        .groupBy("vendor_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in count_names.values()),
-            F.count("*").alias("n"),
-            total(size).alias("value"),
-        )
-    )
-    in_master = F.col("in_master")
-    profile = (
-        with_in_master(vendors.join(flagged, "vendor_id", "left"), master)
-        .fillna(0, [*count_names.values(), "n"])
-        .select(
-            "vendor_id",
-            in_master,
-            "n_rows",
-            "total_spend",
-            *count_names.values(),
-            F.when(in_master, F.col("n")).otherwise(F.col("n_rows")).alias("flagged_rows"),
-            F.when(in_master, or_zero("value")).otherwise(F.col("gross")).alias("flagged_amount"),
-        )
-    )
-    return with_rank(profile, "risk_rank", [F.desc("flagged_amount"), "vendor_id"])
-
-
-def exception_changes(before: Sequence[CheckResult], after: Sequence[CheckResult]) -> DataFrame:
-    """Per check, how many flagged entries persist, were resolved or are new between two runs of the checks.
-
-    Entries are the same in both runs if their ``entry_id`` is; a row without one is new.
-    """
-    flagged = _flagged_rows([*before, *after])
-    runs = [
-        union_by_name(rows).select("check_name", "entry_id", F.lit(run).alias("run"))
-        for run, rows in (("before", flagged[: len(before)]), ("after", flagged[len(before) :]))
-    ]
-    every_check = before[0].spark.tvf.explode(F.lit([check.name for check in before])).toDF("check_name")
-    entries = (
-        union_by_name([*runs, every_check])
-        .groupBy("check_name", "entry_id")
-        .agg(*(F.count_if(F.col("run") == run).alias(run) for run in ("before", "after")))
-    )
-    persisting = F.count_if(F.expr("entry_id is not null and before > 0 and after > 0"))
-    return entries.groupBy("check_name").agg(
-        F.sum("before").alias("n_before"),
-        F.sum("after").alias("n_after"),
-        persisting.alias("n_persisting"),
-        (F.sum("before") - persisting).alias("n_resolved"),
-        (F.sum("after") - persisting).alias("n_new"),
-    )
-
-
-def _flagged_rows(checks: Sequence[CheckResult]) -> list[DataFrame]:
-    """The rows of each check, tagged with its name. The checks are independent, so they run side by side."""
-
-    def tagged(check: CheckResult) -> DataFrame:
-        return check.rows.withColumn("check_name", F.lit(check.name))
-
-    return concurrently(checks[0].spark, *(partial(tagged, check) for check in checks))
-
-
 def _issue_counts(kpi_row: DataFrame, **more: Column) -> DataFrame:
     """The KPI row once per ``check_name``, with that check's ``n_issues``."""
     counts = {**KPI_OF_CHECK, **more}
     by_name = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
     return kpi_row.select("*", F.explode(by_name).alias("check_name", "n_issues"))
-
-
-def _count(counts: Column | str) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))

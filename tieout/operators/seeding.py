@@ -109,11 +109,11 @@ def trace_defects(seeded: DataFrame, master: DataFrame) -> DataFrame:
     ``seeded`` has been through ``seed_duplicates`` and then ``seed_value_defects``.
     """
     checks = [check for check in findings.entry_checks(seeded, master) if check.name in CHECK_OF_DEFECT.values()]
-    flagged = findings.exception_register(checks).select(*SEEDED_KEY, "check_name", F.lit(True).alias("caught"))
     listed = F.split(F.concat_ws(",", F.when(F.col("planted"), "duplicate"), "defects"), ",")
-    planted = seeded.withColumn("defect", F.explode(listed)).where(F.col("defect").isin(*CHECK_OF_DEFECT))
-    traced = _with_check_name(planted).join(flagged, [*SEEDED_KEY, "check_name"], "left")
-    return traced.fillna({"caught": False})
+    spoiled = findings.with_flags(checks).where("planted or defects != ''").withColumn("defect", F.explode(listed))
+    caught = F.coalesce(*(F.when(F.col("check_name") == check.name, findings.flag(check.name)) for check in checks))
+    traced = _with_check_name(spoiled).where("check_name is not null")
+    return traced.select(*seeded.columns, "defect", "check_name", caught.alias("caught"))
 
 
 def recall(traced: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str, key: str = "tr
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries whose vendor isn't in the master. Logs the verdict: the control passes only without any."""
-    return _referential_integrity(spark, data_dir).report()
+    return _referential_integrity(spark, data_dir).report().drop("occurrences")
 
 
 def orphan_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -42,6 +42,6 @@ def orphan_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFra
     return orphans.orderBy("entry_id").limit(size).select("transaction_id", "vendor_id", "amount")
 
 
-def _referential_integrity(spark: SparkSession, data_dir: str) -> controls.CheckResult:
+def _referential_integrity(spark: SparkSession, data_dir: str) -> controls.Check:
     master = load_table(spark, data_dir, "vendor_master")
     return controls.check_referential_integrity(load_ledger(spark, data_dir), master)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import publishing
-from tieout.operators import findings, merging
+from tieout.operators import breakdowns, findings, merging
 from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS
 from tieout.sources.tables import load_ledger, load_table
 from tieout.storage.scratch import scratch_folder
@@ -30,4 +30,4 @@ def exception_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merging.preview(ledger, load_table(spark, data_dir, "export_rows"), [*CRITICAL_COLUMNS, "invoice_number"])
     # Updates never remove a vendor, so the merged master knows the IDs of both tables.
     known = master.select("vendor_id").union(load_table(spark, data_dir, "vendor_updates").select("vendor_id"))
-    return findings.exception_changes(findings.entry_checks(ledger, master), findings.entry_checks(merged, known))
+    return breakdowns.exception_changes(findings.entry_checks(ledger, master), findings.entry_checks(merged, known))

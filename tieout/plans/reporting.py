@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import reports
-from tieout.operators import findings
+from tieout.operators import breakdowns, findings
 from tieout.operators.controls import (
     COMPLETENESS,
     DUPLICATE_PAYMENTS,
@@ -48,12 +48,14 @@ def exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exception counts and amounts worked out in advance for every setting of the check, account and file slicers."""
-    return findings.exception_slices(exception_register(spark, data_dir))
+    *on_entries, on_accounts = findings.all_checks(*_audited_tables(spark, data_dir))
+    return breakdowns.exception_slices(on_entries, on_accounts)
 
 
 def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's entries that each check flags, which shows when a control began to fail."""
-    return findings.exception_trend(load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master"))
+    master = load_table(spark, data_dir, "vendor_master")
+    return breakdowns.exception_trend(findings.entry_checks(load_ledger(spark, data_dir), master))
 
 
 def audit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def control_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendors ranked by the value of their flagged entries, to direct audit effort."""
-    return findings.vendor_risk_profile(load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master"))
+    return breakdowns.vendor_risk_profile(load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master"))
 
 
 def write_audit_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

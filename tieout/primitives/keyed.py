@@ -33,8 +33,8 @@ MAX_SALTED_KEYS = 100_000
 class Lookup:
     """A table with one row per key, to be joined to any number of rows. Null keys match.
 
-    The first join computes the table once and measures it. A small table is then broadcast, so the rows stay
-    where they are. A large one is shuffled, with the rows of each frequent key spread over many tasks.
+    The table is computed once and measured. A small one is then broadcast, so that the rows can stay where they
+    are. A large one is shuffled, with the rows of each frequent key spread over many tasks.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -42,10 +42,18 @@ class Lookup:
         self.keys = list(keys)
         self._bytes: int | None = None
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def prepare(self) -> None:
+        """Compute and measure the table, unless that has been done. From then on ``table`` is the stored copy."""
         if self._bytes is None:
             self.table, self._bytes = materialize_measured(self.table)
+
+    def join(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        If the rows are costly to compute, pass a cheaper frame with the same keys as ``like``; frequent keys are
+        then looked for in that.
+        """
+        self.prepare()
         # Equal numbers of different types hash differently, so both sides are hashed in the rows' types.
         slot = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys))
         rows, table = rows.withColumn("_slot", slot), self.table.withColumn("_slot", slot)
@@ -54,7 +62,7 @@ class Lookup:
         if self._bytes <= limit:
             table = F.broadcast(table)
         else:
-            rows, table = self._salted(rows, table)
+            rows, table = _salted(rows, table, self._frequent_slots((like or rows).withColumn("_slot", slot)))
             if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
                 # Each task's share of the table fits in memory, so the rows need no sorting.
                 table = table.hint("shuffle_hash")
@@ -66,19 +74,6 @@ class Lookup:
         same_slot = F.col("_slot") == F.col(theirs["_slot"])
         return rows.join(table.withColumnsRenamed(theirs), same_slot & same_keys, how).drop("_slot", *theirs.values())
 
-    def _salted(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give each frequent key a range of slots: its rows are dealt over them, and its table row is in all."""
-        frequent = F.broadcast(self._frequent_slots(rows))
-
-        def moved(side: DataFrame, salt: Column) -> DataFrame:
-            salted = side.join(frequent, "_slot", "left").withColumn("_salt", salt)
-            return salted.withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_salt"))).drop("_slices", "_salt")
-
-        # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
-        identity = F.hash(*map(named, [column for column in ROW_IDS if column in rows.columns] or rows.columns))
-        slices = F.coalesce("_slices", F.lit(1))
-        return moved(rows, F.pmod(identity, slices)), moved(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-
     def _frequent_slots(self, rows: DataFrame) -> DataFrame:
         """The slices that each frequent key needs. Estimates will do: they only decide where rows are joined."""
         rows_per_slice = self._setting(ROWS_PER_SLICE)
@@ -137,6 +132,19 @@ def keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn(rank, place).where(F.col(rank) <= top)
 
 
+def _salted(rows: DataFrame, table: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each frequent key a range of slots: its rows are dealt over them, and its table row is in all."""
+
+    def moved(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(F.broadcast(frequent), "_slot", "left").withColumn("_salt", salt)
+        return salted.withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_salt"))).drop("_slices", "_salt")
+
+    # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
+    identity = F.hash(*map(named, [column for column in ROW_IDS if column in rows.columns] or rows.columns))
+    slices = F.coalesce("_slices", F.lit(1))
+    return moved(rows, F.pmod(identity, slices)), moved(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
 def _keep_one(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Sequence[str]) -> DataFrame:
     """An aggregate rather than a ranking window, so each task forwards one candidate per key."""
     others = [column for column in rows.columns if column not in keys]

@@ -8,15 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import union_by_name
-from tieout.functions.nulls import all_present
 from tieout.functions.text import FINGERPRINT, fingerprint
 from tieout.jobs.publishing import clean_exports
+from tieout.operators import findings
 from tieout.operators.cleaning import load_log, standardize
-from tieout.operators.controls import COMPLETENESS, ISSUES, REFERENTIAL_INTEGRITY
+from tieout.operators.controls import check_completeness, check_referential_integrity
 from tieout.operators.vendors import known_ids
-from tieout.primitives.keyed import lookup
-from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL, named
+from tieout.schema import ARRIVAL_COLUMNS, TOTAL, named
 from tieout.session import concurrently
 from tieout.sources.landing import EXPORT_PREFIX, FileSet
 from tieout.storage.files import FileInfo, without_wildcards
@@ -78,17 +76,13 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
     accepted = StoredTable(entries.sparkSession, f"{folder}/accepted", entries.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        orphans = batch.select("vendor_id").dropna().distinct().join(known, "vendor_id", "left_anti")
-        checked = lookup(batch, orphans.withColumn("_orphan", F.lit(True)), ["vendor_id"], "left")
-        incomplete, orphan = ~all_present(CRITICAL_COLUMNS), F.isnotnull("_orphan")
-        flagged = [
-            checked.where(fails).select(*batch.columns, F.lit(check), F.lit(ISSUES[check])).toDF(*flagged_schema.names)
-            for check, fails in ((COMPLETENESS, incomplete), (REFERENTIAL_INTEGRITY, orphan))
-        ]
+        checks = [check_completeness(batch), check_referential_integrity(batch, known)]
+        flagged = findings.with_flags(checks)
+        passed = flagged.where(~findings.any_flag(check.name for check in checks)).select(*batch.columns)
         concurrently(
             batch.sparkSession,
-            lambda: exceptions.append(union_by_name(flagged), batch_id),
-            lambda: accepted.append(checked.where(~incomplete & ~orphan).drop("_orphan"), batch_id),
+            lambda: exceptions.append(findings.as_exceptions(flagged), batch_id),
+            lambda: accepted.append(passed, batch_id),
         )
 
     return RunningJob(start(entries, sort_out, folder, every), exceptions)
