@@ -98,6 +98,12 @@ def test_block_may_begin_at_any_byte(spark, folder):
     assert in_order == [("1", '\n",\n,'), ("\n", '5"'), ("2", None), ("x\n", "\n")]
 
 
+def test_split_file_that_was_cut_off_inside_quotes_is_named(spark, folder):
+    exports = replace(find_exports(spark, folder({"transactions_1.csv": 'a,b\n1,2\n"cut o'})), block_bytes=4)
+    with pytest.raises(PySparkException, match="transactions_1.csv ends inside a quoted field"):
+        exports.rows().count()
+
+
 def test_plan_does_not_grow_with_the_number_of_layouts(spark, folder, monkeypatch):
     monkeypatch.setattr(landing, "MAX_LAYOUT_SCANS", 2)
     files = {f"transactions_{at}.csv": f"{','.join(names)}\n" * 2 for at, names in enumerate(permutations("abcde"))}

@@ -50,7 +50,7 @@ def write_reports(
     checks.append(check_tie_out(accounts))
     reports = {
         "exceptions_report": findings.exception_register(checks),
-        "kpis": findings.kpis(ledger, master, checks),
+        "kpis": findings.kpis(checks, master),
         "benford": benford.distribution(benford.digit_counts(ledger)),
         "reconciliation": accounts.drop("found_in", "null_amount_rows"),
     }

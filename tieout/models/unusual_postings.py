@@ -84,7 +84,7 @@ def _vendor_habits(entries: DataFrame, master: DataFrame) -> DataFrame:
     uses = materialize(entries.groupBy("vendor_id", "code").agg(*(F.sum(sums[name]).alias(name) for name in sums)))
 
     usual_size = F.try_divide(F.sum("sizes"), F.sum("n_sizes"))
-    squared_deviations = F.sum("squares") - F.sum("sizes") * usual_size
+    squared_deviations = F.abs(F.sum("squares") - F.sum("sizes") * usual_size)
     vendors = uses.groupBy("vendor_id").agg(
         F.sum("n").alias("vendor_n"),
         usual_size.alias("usual_size"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, total
-from tieout.functions.nulls import all_present, nan_as_null, sum_of_counts
+from tieout.functions.nulls import sum_of_counts
 from tieout.operators import benford, controls
 from tieout.operators.controls import (
     COMPLETENESS,
@@ -22,7 +22,7 @@ from tieout.operators.controls import (
     Check,
 )
 from tieout.operators.vendors import with_in_master
-from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS
+from tieout.schema import DETAIL_COLUMNS
 from tieout.session import concurrently
 
 # The KPI under which each check's count is reported, in report order.
@@ -102,17 +102,18 @@ def exception_register(checks: Sequence[Check]) -> DataFrame:
     return union_by_name(parts).drop(*DETAIL_COLUMNS)
 
 
-def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The dashboard's one row, from the ledger and ``all_checks`` on it, without building the register.
+def kpis(checks: Sequence[Check], master: DataFrame) -> DataFrame:
+    """The dashboard's one row, from ``all_checks`` and the master that they use, without building the register.
 
     One pass grouped by vendor yields every figure for which entries needn't be compared with each other.
     """
+    by_name = {check.name: check for check in checks}
     by_vendor = benford.digit_counts(
-        nan_as_null(ledger),
+        by_name[COMPLETENESS].table,
         ["vendor_id"],
         F.count("*").alias("n_rows"),
         F.sum("amount").alias("spend"),
-        F.count_if(~all_present(CRITICAL_COLUMNS)).alias("incomplete"),
+        F.count_if(by_name[COMPLETENESS].condition).alias("incomplete"),
     )
     overall = benford.pool(
         with_in_master(by_vendor, master),
@@ -123,8 +124,8 @@ def kpis(ledger: DataFrame, master: DataFrame, checks: Sequence[Check]) -> DataF
         sum_of_counts(F.when(~F.col("in_master"), F.col("n_rows"))).alias(KPI_OF_CHECK[REFERENTIAL_INTEGRITY]),
     )
     overall = benford.conformity(overall).withColumnsRenamed({"mad": "benford_mad", "conformity": "benford_conformity"})
-    tallies = {KPI_OF_CHECK[check.name]: check.tally for check in checks}
-    parts = [overall, *(tally().toDF(kpi) for kpi, tally in tallies.items() if kpi not in overall.columns)]
+    compared = (UNIQUENESS, RECONCILIATION, DUPLICATE_PAYMENTS)
+    parts = [overall, *(by_name[name].tally().toDF(KPI_OF_CHECK[name]) for name in compared)]
     return union_by_name(parts).agg(*(F.max(kpi).alias(kpi) for kpi in KPIS))
 
 

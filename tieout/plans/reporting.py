@@ -61,7 +61,7 @@ def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the ledger and the outcome of every check, in one row."""
     ledger, master, control_totals = _audited_tables(spark, data_dir)
-    return findings.kpis(ledger, master, findings.all_checks(ledger, master, control_totals))
+    return findings.kpis(findings.all_checks(ledger, master, control_totals), master)
 
 
 def control_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

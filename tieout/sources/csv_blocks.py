@@ -127,6 +127,8 @@ def _parse(source_file: str, path: str, columns: list[str], start: int, end: int
         if record.actual_columns > len(columns):
             raise InputError(f"{source_file} has a record with more fields than its header, at {record.text:.40}")
     padded = read("\n".join(record.text + "," * (len(columns) - record.actual_columns) for record in short).encode())
+    if len(padded) < len(short):
+        raise InputError(f"{source_file} ends inside a quoted field")
 
     records = pa.concat_tables([full, padded])
     places = np.delete(np.arange(len(full) + len(irregular)), [record.number - 1 for record in irregular])

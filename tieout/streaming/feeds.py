@@ -36,7 +36,7 @@ def ingest_files(
     """Clean each export that appears in the landing folder into ``transactions``, and note it in ``load_log``.
 
     The stream carries only file names; each batch of files is read just as a whole folder would be. An export must
-    get its final name only once it is complete.
+    get its final name only once it is complete, and Spark passes over one of zero bytes.
     """
     reader = file_stream(spark, max_files).format("binaryFile").option("pathGlobFilter", f"{EXPORT_PREFIX}*")
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
@@ -89,6 +89,7 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
 
 
 def _without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per fingerprint within each chunk of a task's rows."""
     for chunk in chunks:
         places = pa.table(chunk.select(FINGERPRINT)).append_column("place", pa.array(np.arange(len(chunk))))
         firsts = places.group_by(list(FINGERPRINT), use_threads=False).aggregate([("place", "min")])
