@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same_rows, column
+from tests.support.frames import assert_same_rows, column, ledger
 from tieout.functions.frames import null_safe_join
+from tieout.operators import lookalikes
 from tieout.primitives.clusters import cluster_members
 from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup
 from tieout.primitives.running import with_rank, with_running_total
@@ -64,3 +65,14 @@ def test_long_chain_large_star_and_small_groups_become_clusters(spark, finish_at
     memberships = spark.createDataFrame([(id_, min(group)) for group in groups for id_ in group], ["member", "anchor"])
     expected = [(id_, min(cluster), len(cluster)) for cluster in (chain, star, *pairs) for id_ in cluster]
     assert_same_rows(cluster_members(memberships, finish_at), expected)
+
+
+def test_posting_sent_in_many_files_counts_for_every_pair_of_them(spark):
+    files = [f"{number:03d}.csv" for number in range(3 * lookalikes.FILES_PER_SLICE)]
+    entries = ledger(spark, *({"transaction_id": "T", "invoice_number": "I", "source_file": file} for file in files))
+    assert_same_rows(lookalikes.file_overlap(entries), [(*pair, 1, 100) for pair in combinations(files, 2)])
+
+
+def test_standing_fee_with_consecutive_invoices_is_matched_in_full(spark):
+    entries = ledger(spark, *({"invoice_number": f"F{number % 1000:03d}"} for number in range(3000)))
+    assert column(lookalikes.near_duplicates(entries), "n_matches") == [3 * 27] * 3000

@@ -1,7 +1,5 @@
 """Rehearsals of the audit on spoiled copies of a real ledger. The ledger itself is only read."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,8 @@ from tieout.functions.draws import DEFAULT_SEED
 from tieout.operators import seeding
 from tieout.operators.reconciliation import control_snapshot
 from tieout.schema import BUSINESS_COLUMNS, VENDOR_COLUMNS, InputError
-from tieout.session import concurrently
 from tieout.sources.landing import CONTROL_PREFIX, EXPORT_PREFIX, VENDOR_PREFIX
-from tieout.storage.files import list_names, move_file, remove_on_exit
+from tieout.storage.files import list_names
 from tieout.storage.scratch import materialize
 from tieout.storage.store import CSV, publish
 
@@ -33,11 +30,8 @@ def write_noisy_exports(ledger: DataFrame, master: DataFrame, folder: str, seed:
     as_text = {"amount": F.col("amount_text"), "txn_date": F.col("date_text")}
     lines = seeding.with_format_noise(ledger, seed).withColumns(as_text).select(*BUSINESS_COLUMNS)
     records = seeding.with_name_noise(master, seed).orderBy("line_no").select(*VENDOR_COLUMNS)
-    concurrently(
-        ledger.sparkSession,
-        lambda: _deliver(lines, folder, EXPORT_PREFIX),
-        lambda: _deliver(records, folder, VENDOR_PREFIX),
-    )
+    _deliver(lines, folder, EXPORT_PREFIX)
+    _deliver(records, folder, VENDOR_PREFIX)
 
 
 def write_practice_folder(ledger: DataFrame, master: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> None:
@@ -47,13 +41,8 @@ def write_practice_folder(ledger: DataFrame, master: DataFrame, folder: str, see
 
 
 def _deliver(rows: DataFrame, folder: str, prefix: str) -> None:
-    """Have Spark write CSV parts, then give them the names that a landing folder calls for, in the same order."""
-    spark = rows.sparkSession
-    if list_names(spark, folder, prefix):
+    """Add the rows to a landing folder as CSV files whose names start with ``prefix`` and follow the rows' order."""
+    if list_names(rows.sparkSession, folder, prefix):
         raise InputError(f"{folder} already holds files that start with {prefix}")
-    unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-    rows.write.options(**CSV.write_options).csv(unfinished)
-    remove_on_exit(spark, unfinished)
-    for part in list_names(spark, unfinished, "part-"):
-        _, number, rest = part.split("-", 2)
-        move_file(spark, f"{unfinished}/{part}", f"{folder}/{prefix}{int(number):08d}_{rest}")
+    writer = rows.write.options(**CSV.write_options).option("mapreduce.output.basename", f"{prefix}part")
+    writer.mode("append").csv(folder)

@@ -105,12 +105,13 @@ def file_overlap(ledger: DataFrame) -> DataFrame:
         .groupBy("n_files", *FINGERPRINT)
         .agg(F.min("posting").alias("posting"), F.count("*").alias("n"), total("amount").alias("value"))
     )
-    members = lookup(sightings, file_sets, ["posting"])
+    members = spread(lookup(sightings, file_sets, ["posting"]), ["posting", "source_file"])
     file, slices = F.col("source_file"), F.ceil(F.col("n_files") / FILES_PER_SLICE)
     earlier = members.select("posting", "n", "value", file.alias("file_a"), F.pmod(F.hash(file), slices).alias("slice"))
     later = members.select("posting", file.alias("file_b"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+    # The pairs are the result itself. A set of many files is cut into slices, so that no task makes all of its pairs.
     on = ["posting", "slice"]
-    pairs = spread(earlier, on).join(later, on).where("file_a < file_b").groupBy("file_a", "file_b")
+    pairs = spread(earlier, on).join(later.hint("merge"), on).where("file_a < file_b").groupBy("file_a", "file_b")
     return pairs.agg(F.sum("n").alias("shared_postings"), total("value").alias("shared_amount"))
 
 

@@ -67,13 +67,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, failing if that is taken."""
-    (system, old), (_, new) = _hadoop(spark, source), _hadoop(spark, target)
-    if system.exists(new) or not system.rename(old, new):
-        raise OSError(f"{source} can't be moved to {target}")
-
-
 def remove_on_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this run has just written removed when the application ends."""
     system, location = _hadoop(spark, folder)
