@@ -86,6 +86,13 @@ def test_saved_coding_model_serves_new_entries(spark, tmp_path):
     assert_same_rows(predicted.select("entry_id", "predicted_code"), [(1, "7300"), (2, "7100")])
 
 
+def test_code_too_rare_for_the_classifier_is_still_proposed(spark, monkeypatch):
+    monkeypatch.setattr(account_coding, "MAX_CODES", 1)
+    entries = ledger(spark, {}, {}, {"vendor_id": "V2", "gl_account": "7300"})
+    model = account_coding.CodingModel.train(entries.withColumn("nominal_code", F.col("gl_account")))
+    assert column(model.predict(entries), "predicted_code") == ["6000", "6000", "7300"]
+
+
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
     usual = [{"amount": 90 + at % 20} for at in range(300)]
     other_vendor = [{"vendor_id": "V2", "gl_account": "7000", "description": "Diesel"}] * 300

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.frames import assert_matches_sql, assert_same_rows, column, entry, read_rows, write_rows
 from tests.support.workbooks import number, text, workbook
 from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
-from tieout.sources.tables import load_table
+from tieout.sources.tables import declared_schema, load_table
 from tieout.storage import store
 from tieout.storage.store import StoredTable
 from tieout.streaming import feeds, monitors
@@ -48,7 +48,7 @@ def inbox(tmp_path):
 @pytest.mark.parametrize("job", JOBS)
 def test_job_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp_path, inbox, job):
     followed, fixed, sql = JOBS[job]
-    rows, schema = read_rows(awkward_dir, followed), load_table(spark, awkward_dir, followed).schema
+    rows, schema = read_rows(awkward_dir, followed), declared_schema(followed)
 
     def run_with(part):
         write_rows(inbox / f"{part}.parquet", followed, rows[part::3])
@@ -88,7 +88,7 @@ def test_each_export_is_loaded_once(spark, tmp_path, inbox):
 
 
 def test_running_job_revises_its_table_as_entries_come(spark, awkward_dir, tmp_path, inbox):
-    entries = follow(spark, str(inbox), load_table(spark, awkward_dir, "ledger_entries").schema)
+    entries = follow(spark, str(inbox), declared_schema("ledger_entries"))
     job = monitors.watch_benford_by_month(entries, str(tmp_path / "job"), every="100 milliseconds")
     try:
         for n in (1, 2):

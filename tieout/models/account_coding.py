@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
 CLUE_BUCKETS = 2**13
-# The model proposes only the most used codes. With the buckets, this bounds it at 64 MB.
+# The classifier knows only the most used codes, which bounds it at 64 MB. A vendor whose usual code is a rarer
+# one is proposed that code directly.
 MAX_CODES = 1000
 
 _PROPOSALS = "entry_id bigint, nominal_code string, held_out boolean, predicted_code string, confidence double"
@@ -48,21 +49,31 @@ class CodingModel:
         if not codes:
             raise InputError("No entry has an account to learn from")
 
-        usual = F.max(F.struct("count", "nominal_code"))["nominal_code"].alias("usual_code")
-        habits = Lookup(uses.where("vendor_id is not null").groupBy("vendor_id").agg(usual), ["vendor_id"])
+        usual = uses.groupBy("vendor_id").agg(
+            F.max(F.struct("count", "nominal_code"))["nominal_code"].alias("usual_code"),
+            (F.max("count") / (F.sum("count") + 1)).alias("usual_share"),
+        )
+        habits = Lookup(usual.where("vendor_id is not null"), ["vendor_id"])
         cases = habits.join(entries, "left").groupBy("nominal_code", "usual_code", "description", _band()).count()
         labelled = cases.withColumn("label", F.array_position(F.lit(codes), F.col("nominal_code")) - 1)
         bayes = NaiveBayes(smoothing=0.1, weightCol="count", rawPredictionCol="", predictionCol="")
         return cls(codes, habits.table, bayes.fit(_with_features(labelled.where("label >= 0"))))
 
     def predict(self, entries: DataFrame) -> DataFrame:
-        """Add the likeliest code as ``predicted_code``, and its probability as ``confidence``."""
+        """Add the likeliest code as ``predicted_code``, and its probability as ``confidence``.
+
+        Naive Bayes takes clues to be independent, so confidences rank proposals well but run somewhat high.
+        """
         described = lookup(entries, self.habits, ["vendor_id"], "left").select("*", _band())
         judged = self.classifier.transform(_with_features(described))
-        chances = judged.select(*entries.columns, vector_to_array("probability").alias("chances"))
         best = F.array_max("chances")
-        code = F.element_at(F.lit(self.codes), F.array_position("chances", best).cast("int"))
-        return chances.withColumns({"predicted_code": code, "confidence": best}).drop("chances")
+        likeliest = F.element_at(F.lit(self.codes), F.array_position("chances", best).cast("int"))
+        is_rare = ~F.col("usual_code").isin(self.codes)
+        return judged.withColumn("chances", vector_to_array("probability")).select(
+            *entries.columns,
+            F.when(is_rare, F.col("usual_code")).otherwise(likeliest).alias("predicted_code"),
+            F.when(is_rare, F.col("usual_share")).otherwise(best).alias("confidence"),
+        )
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""

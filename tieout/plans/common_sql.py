@@ -16,23 +16,28 @@ _SPACE = r"[\s\v\x{85}\p{Z}]"
 
 
 def stripped(text: str) -> str:
+    """The text without outer white space of any script."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def single_spaced(text: str) -> str:
+    """The text stripped, with one space for each run of white space."""
     return f"trim(regexp_replace({text}, '{_SPACE}+', ' ', 'g'))"
 
 
 def standard_name(text: str) -> str:
+    """The text single-spaced, with each run of letters capitalised."""
     runs = rf"regexp_extract_all({single_spaced(text)}, '[\p{{Lu}}\p{{Ll}}]+|[^\p{{Lu}}\p{{Ll}}]+')"
     return f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
 
 
 def filled(text: str) -> str:
+    """The text, or null if it only spells a missing value."""
     return f"CASE WHEN {text} NOT IN ({MISSING}) THEN {text} END"
 
 
 def as_amount(text: str) -> str:
+    """The text as money, or null."""
     bare = stripped(f"regexp_replace({text}, '[£$,()]', '', 'g')")
     sign = f"CASE WHEN {stripped(text)} LIKE '(%)' THEN -1 ELSE 1 END"
     is_number = rf"regexp_full_match({bare}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
@@ -40,6 +45,7 @@ def as_amount(text: str) -> str:
 
 
 def as_date(text: str, *formats: str) -> str:
+    """The text as a date under the first format that fits, or null."""
     formats = formats or ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%d/%m/%Y", "%m/%d/%Y", "%d %b %Y")
     shapes = r"\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?|\d\d?/\d\d?/\d{4}|\d\d? [A-Za-z]{3} \d{4}"
     bare = stripped(text)
@@ -47,6 +53,7 @@ def as_date(text: str, *formats: str) -> str:
 
 
 def total(amount: str) -> str:
+    """The exact sum, zero if there is nothing to add."""
     return f"coalesce(sum({amount}), 0)::DECIMAL(28, 2)"
 
 

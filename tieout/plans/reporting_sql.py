@@ -35,12 +35,17 @@ HAVING count(*) > 0
 """
 
 EXCEPTION_TREND = f"""
-SELECT strftime(entry.txn_date, '%Y-%m') AS month, name AS check_name, count(*) AS n_rows, count(issue) AS n_flagged,
-    n_flagged / n_rows AS flagged_share
-FROM ledger_entries entry
-CROSS JOIN unnest(['completeness', 'uniqueness', 'referential_integrity', 'duplicate_payments']) checks (name)
-LEFT JOIN ({EXCEPTION_REGISTER}) register ON register.entry_id = entry.entry_id AND register.check_name = name
-GROUP BY 1, 2
+WITH posted AS (
+    SELECT strftime(txn_date, '%Y-%m') AS month, count(*) AS n_rows,
+        unnest(['completeness', 'uniqueness', 'referential_integrity', 'duplicate_payments']) AS check_name
+    FROM ledger_entries
+    GROUP BY 1
+), flagged AS (
+    SELECT strftime(txn_date, '%Y-%m') AS month, check_name, count(*) AS n FROM ({EXCEPTION_REGISTER}) GROUP BY ALL
+)
+SELECT posted.month, posted.check_name, n_rows, coalesce(n, 0) AS n_flagged, n_flagged / n_rows AS flagged_share
+FROM posted
+LEFT JOIN flagged ON flagged.check_name = posted.check_name AND flagged.month IS NOT DISTINCT FROM posted.month
 """
 
 AUDIT_KPIS = f"""

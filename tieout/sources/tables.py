@@ -2,23 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.schema import POSTING_COLUMNS, VENDOR_COLUMNS, require_columns
+from tieout.schema import MONEY, POSTING_COLUMNS, VENDOR_COLUMNS, require_columns
 from tieout.storage.files import without_wildcards
 
-# The columns that each table must have.
+_MONEY = MONEY.simpleString()
+_POSTING = dict.fromkeys(POSTING_COLUMNS, "string")
+_VENDOR = dict.fromkeys(VENDOR_COLUMNS, "string")
+
 TABLES = {
-    "ledger_entries": ("entry_id", *POSTING_COLUMNS, "received_at"),
-    "export_rows": (*POSTING_COLUMNS, "line_no", "received_at"),
-    "raw_files": ("file_name", "content"),
-    "vendor_master": ("line_no", *VENDOR_COLUMNS),
-    "vendor_updates": ("update_id", *VENDOR_COLUMNS, "changed_at"),
-    "control_totals": ("gl_account", "control_total"),
-    "period_controls": ("gl_account", "posting_month", "control_total"),
-    "export_manifest": ("source_file", "posting_month", "declared_rows", "declared_total"),
-    "duplicate_reviews": ("entry_id", "confirmed"),
+    # The posted ledger, typed but unchecked. Only entry_id is unique.
+    "ledger_entries": {
+        "entry_id": "bigint",
+        **_POSTING,
+        "txn_date": "date",
+        "amount": _MONEY,
+        "received_at": "timestamp_ntz",
+    },
+    # Lines of new exports, still as text. A line may have been staged more than once.
+    "export_rows": {**_POSTING, "line_no": "bigint", "received_at": "timestamp_ntz"},
+    # An archived landing folder, one row per file.
+    "raw_files": {"file_name": "string", "content": "binary"},
+    # The vendor master as it was read, in the order of line_no, and later changes to it.
+    "vendor_master": {"line_no": "bigint", **_VENDOR},
+    "vendor_updates": {"update_id": "bigint", **_VENDOR, "changed_at": "timestamp_ntz"},
+    # Independent figures: per account, per account and month, and per export.
+    "control_totals": {"gl_account": "string", "control_total": _MONEY},
+    "period_controls": {"gl_account": "string", "posting_month": "string", "control_total": _MONEY},
+    "export_manifest": {
+        "source_file": "string",
+        "posting_month": "string",
+        "declared_rows": "bigint",
+        "declared_total": _MONEY,
+    },
+    # Auditors' verdicts on whether an entry really was paid twice; null if undecided.
+    "duplicate_reviews": {"entry_id": "bigint", "confirmed": "boolean"},
 }
 
 
+def declared_schema(name: str) -> str:
+    """A table's columns and types as DDL, for streams, which can't infer them."""
+    return ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tieout.session import shuffle_partitions, temporary_settings
-from tieout.sources.tables import load_table, table_path
+from tieout.sources.tables import declared_schema, load_table, table_path
 from tieout.storage.files import folder_bytes, without_wildcards
 from tieout.storage.scratch import scratch_folder, working_copy
 from tieout.streaming.runner import RunningJob
@@ -43,7 +43,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
         per_task = max(MIN_ROWS_PER_FILE, per_batch // spark.sparkContext.defaultParallelism)
         folder = working_copy(rows.select(*columns), {"maxRecordsPerFile": min(per_batch, per_task)})
         rows = spark.read.schema(rows.schema).parquet(without_wildcards(folder))
-    return follow(spark, folder, rows.schema, files_per_batch(len(rows.inputFiles()))).select(*columns)
+    return follow(spark, folder, declared_schema(name), files_per_batch(len(rows.inputFiles()))).select(*columns)
 
 
 def backfill(
