@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import PENNY, pence
 from tieout.operators.duplicates import extra_copies
 from tieout.primitives.keyed import keep_top
-from tieout.primitives.running import with_running_total
+from tieout.primitives.running import with_running_total_by_id
 from tieout.schema import TOTAL
 
 SAMPLE_START = Decimal("50000.00")
@@ -33,7 +33,7 @@ def monetary_unit_sample(
         return F.when(position >= start, whole_intervals + 1).otherwise(0)
 
     amount, reached = F.col("amount"), F.col("cumulative_amount")
-    laid_out = with_running_total(ledger.where(amount > 0), "cumulative_amount", amount, ["entry_id"])
+    laid_out = with_running_total_by_id(ledger.where(amount > 0), "cumulative_amount", amount, "entry_id")
     hits = points_up_to(reached) - points_up_to(reached - amount)
     return laid_out.withColumns({"cumulative_amount": reached.cast(TOTAL), "hits": hits}).where("hits > 0")
 

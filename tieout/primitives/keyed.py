@@ -7,7 +7,7 @@ task before it shuffles, and a ``Lookup`` then brings those figures back to the
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.schema import named
@@ -58,11 +58,11 @@ class Lookup:
         slot = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys))
         rows, table = rows.withColumn("_slot", slot), self.table.withColumn("_slot", slot)
 
-        limit = self._setting(BROADCAST_BYTES)
+        limit = _setting(rows.sparkSession, BROADCAST_BYTES)
         if self._bytes <= limit:
             table = F.broadcast(table)
         else:
-            rows, table = _salted(rows, table, self._frequent_slots((like or rows).withColumn("_slot", slot)))
+            rows, table = _salted(rows, table, frequent_slots(like or rows, slot))
             if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
                 # Each task's share of the table fits in memory, so the rows need no sorting.
                 table = table.hint("shuffle_hash")
@@ -74,24 +74,25 @@ class Lookup:
         same_slot = F.col("_slot") == F.col(theirs["_slot"])
         return rows.join(table.withColumnsRenamed(theirs), same_slot & same_keys, how).drop("_slot", *theirs.values())
 
-    def _frequent_slots(self, rows: DataFrame) -> DataFrame:
-        """The slices that each frequent key needs. Estimates will do: they only decide where rows are joined."""
-        rows_per_slice = self._setting(ROWS_PER_SLICE)
-        share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-        counts = rows.sample(share, seed=0).groupBy("_slot").count()
-        slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
-        frequent = counts.select("_slot", slices.alias("_slices")).where("_slices > 1")
-        return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
-
-    def _setting(self, name: str) -> int:
-        return int(self.table.sparkSession.conf.get(name, str(DEFAULTS[name])))
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``Lookup`` that is used once."""
     return Lookup(table, keys).join(rows, how)
 
 
+def frequent_slots(rows: DataFrame, slot: Column) -> DataFrame:
+    """The values of a key hash that too many rows have for one task, as ``_slot``, and the ``_slices`` each needs.
+
+    The result has at most ``MAX_SALTED_KEYS`` rows. Estimates will do, as they only decide where work is done.
+    """
+    rows_per_slice = _setting(rows.sparkSession, ROWS_PER_SLICE)
+    share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    counts = rows.sample(share, seed=0).groupBy(slot.alias("_slot")).count()
+    slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
+    frequent = counts.select("_slot", slices.alias("_slices")).where("_slices > 1")
+    return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that are about to multiply. Going by their size alone, Spark would leave them to few tasks."""
     spark = rows.sparkSession
@@ -132,6 +133,10 @@ def keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn(rank, place).where(F.col(rank) <= top)
 
 
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(DEFAULTS[name])))
+
+
 def _salted(rows: DataFrame, table: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each frequent key a range of slots: its rows are dealt over them, and its table row is in all."""
 

@@ -1,19 +1,22 @@
 """Running totals and ranks over sequences too long for one task.
 
-A window sorts each of its partitions in a single task. Here the whole table is range-partitioned into blocks
-instead; each block works through its own rows, starting from what the blocks before it carry forward. The blocks
-are written out, because their boundaries come from a sample and must be the same for both passes over them.
+A window sorts each of its partitions in a single task. Here a long sequence is cut into blocks instead; each block
+works through its own rows, starting from what the blocks before it carry forward. Blocks that come from range
+partitioning are written out, because their boundaries are sampled and must be the same for both passes over them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.frames import null_safe_join
+from tieout.primitives.keyed import frequent_slots
 from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize
 
+ID_BITS_PER_BLOCK = 13
+
 # ``monotonically_increasing_id`` counts a partition's rows in its low bits.
 _ROW_NUMBERS_PER_BLOCK = 1 << 33
 
@@ -25,11 +28,28 @@ def with_running_total(
 
     ``order`` must leave no ties within a key.
     """
-    blocks = materialize(rows.repartitionByRange(*per, *order).withColumn("_block", F.spark_partition_id()))
-    so_far = Window.partitionBy(*per, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Hashing would deal the blocks unevenly; this gives every task exactly one.
-    dealt = _with_carried(blocks, value, per).repartitionById(shuffle_partitions(rows.sparkSession), "_block")
-    return dealt.withColumn(name, F.sum(value).over(so_far) + F.col("_carried")).drop("_block", "_carried")
+    if not per:
+        return _by_blocks(rows, name, value, order, per)
+    slot = F.xxhash64(*per)
+    long_keys = frequent_slots(rows, slot)
+
+    def part(how: str) -> DataFrame:
+        return rows.join(F.broadcast(long_keys), slot == F.col("_slot"), how)
+
+    short = part("left_anti").withColumn(name, F.sum(value).over(_so_far(per, order)))
+    return short if long_keys.isEmpty() else short.unionByName(_by_blocks(part("left_semi"), name, value, order, per))
+
+
+def with_running_total_by_id(rows: DataFrame, name: str, value: Column, unique_id: str) -> DataFrame:
+    """As ``with_running_total`` in the order of a whole-number ID, shuffling the rows only once.
+
+    Fixed ranges of IDs make blocks of bounded size, without any sampling.
+    """
+    rows = rows.withColumn("_range", F.shiftright(unique_id, ID_BITS_PER_BLOCK))
+    subtotals = rows.groupBy("_range").agg(F.sum(value).alias("_in_range"))
+    reached = with_running_total(subtotals, "_reached", F.col("_in_range"), ["_range"])
+    running = F.col("_reached") - F.col("_in_range") + F.sum(value).over(_so_far(["_range"], [unique_id]))
+    return rows.join(reached, "_range").withColumn(name, running).drop(*reached.columns)
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -41,6 +61,20 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Data
     return ranked.drop("_block", "_carried")
 
 
+def _by_blocks(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], per: Sequence[str]
+) -> DataFrame:
+    blocks = materialize(rows.repartitionByRange(*per, *order).withColumn("_block", F.spark_partition_id()))
+    # Hashing would deal the blocks unevenly; this gives every task exactly one.
+    dealt = _with_carried(blocks, value, per).repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    running = F.sum(value).over(_so_far([*per, "_block"], order)) + F.col("_carried")
+    return dealt.withColumn(name, running).drop("_block", "_carried")
+
+
+def _so_far(per: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*per).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _with_carried(blocks: DataFrame, value: Column, per: Sequence[str] = ()) -> DataFrame:
     """Only the first key of a block can have begun earlier, so the broadcast has at most one row per block."""
     stretch = [*per, "_block"]
