@@ -36,10 +36,13 @@ def test_salted_lookup_matches_keys_of_different_widths(spark, rows):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("limit", [0, 5000])
-def test_frequent_key_is_spread_over_all_tasks_even_without_a_match(spark, rows, limit):
-    with temporary_settings(spark, {ROWS_PER_SLICE: "20", BROADCAST_BYTES: str(limit)}):
-        joined = lookup(rows, spark.range(1, 1000).selectExpr("id as key", "true as found"), ["key"], "left")
+@pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (5000, "ShuffledHashJoin")])
+def test_frequent_key_is_spread_over_all_tasks_even_without_a_match(spark, rows, capsys, limit, join):
+    settings = {ROWS_PER_SLICE: "20", BROADCAST_BYTES: str(limit), "spark.sql.shuffle.partitions": "12"}
+    with temporary_settings(spark, settings):
+        joined = lookup(rows, spark.range(1, 1000, 1, 1).selectExpr("id as key", "true as found"), ["key"], "left")
+    joined.explain()
+    assert join in capsys.readouterr().out
     per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
     assert max(per_task.values()) < 4000 / 3
 

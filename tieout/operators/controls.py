@@ -5,7 +5,7 @@ A check flags rows and counts them; it never removes any, and failing one doesn'
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import cached_property
 
@@ -18,6 +18,7 @@ from tieout.operators.reconciliation import ACCOUNT, tie_out
 from tieout.operators.vendors import known_ids
 from tieout.primitives.keyed import GROUP_SIZE, Lookup, repeated, summarize
 from tieout.schema import CRITICAL_COLUMNS, PAYMENT_KEY, named, require_columns
+from tieout.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +86,10 @@ class Check:
         return self.n_flagged == 0 if self.name in CONTROLS else None
 
     def report(self) -> DataFrame:
-        """Log the verdict with the number of flagged rows, and return those rows."""
-        rows = self.rows
-        log.info(verdict_line(self.name, self.passed, self.n_flagged))
+        """Log the verdict with the number of flagged rows, and return those rows. The check is worked out once."""
+        done = self if self.groups else replace(self, table=materialize(self.table.where(self.condition)))
+        rows = done.rows
+        log.info(verdict_line(self.name, done.passed, done.n_flagged))
         return rows
 
 

@@ -21,8 +21,9 @@ ROW_IDS = ("entry_id", "row_id")
 # Session settings: the largest table to broadcast, and how many rows of one key a task should get.
 BROADCAST_BYTES = "spark.tieout.broadcastBytes"
 ROWS_PER_SLICE = "spark.tieout.rowsPerSlice"
-DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_SLICE: 50_000}
+DEFAULTS = {BROADCAST_BYTES: 64 << 20, ROWS_PER_SLICE: 50_000}
 
+TASKS_SHARING_MEMORY = 4
 SAMPLED_ROWS_PER_SLICE = 50
 MAX_SLICES = 100_000
 # Only this many of the largest keys are salted, which bounds the broadcast that names them. Any other key is
@@ -63,7 +64,7 @@ class Lookup:
             table = F.broadcast(table)
         else:
             rows, table = _salted(rows, table, frequent_slots(like or rows, slot))
-            if self._bytes <= limit * shuffle_partitions(rows.sparkSession):
+            if self._bytes / shuffle_partitions(rows.sparkSession) <= limit / TASKS_SHARING_MEMORY:
                 # Each task's share of the table fits in memory, so the rows need no sorting.
                 table = table.hint("shuffle_hash")
 

@@ -76,7 +76,11 @@ def _so_far(per: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 
 def _with_carried(blocks: DataFrame, value: Column, per: Sequence[str] = ()) -> DataFrame:
-    """Only the first key of a block can have begun earlier, so the broadcast has at most one row per block."""
+    """Add what earlier blocks carry forward for each row's key.
+
+    The window here sees one subtotal per block. Only the first key of a block can have begun earlier, so the
+    broadcast, too, has at most one row per block.
+    """
     stretch = [*per, "_block"]
     earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+_BYTES_PER_ROW = 32
+_WORTH_COUNTING_BYTES = 4 << 20
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,9 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As ``materialize``, with the copy's size in bytes. It isn't compressed, so its size is that of its values."""
+    """As ``materialize``, with roughly the bytes that the rows take in memory.
+
+    The copy isn't compressed, so its size is that of its values. Too small a copy isn't worth a job to count it.
+    """
     folder = working_copy(rows, _UNPACKED)
-    return _read_like(rows, folder), folder_bytes(rows.sparkSession, folder)
+    copy, size = _read_like(rows, folder), folder_bytes(rows.sparkSession, folder)
+    return copy, size + _BYTES_PER_ROW * copy.count() if size > _WORTH_COUNTING_BYTES else size
 
 
 def _read_like(rows: DataFrame, folder: str) -> DataFrame:
