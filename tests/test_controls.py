@@ -76,6 +76,22 @@ def test_a_penny_reconciles_and_two_do_not(spark):
     assert controls.check_reconciliation(entries, expected, tolerance=5).n_flagged == 1
 
 
+def test_worked_example_of_six_accounts_that_all_break(spark):
+    # Control total, posted total and variance of each account.
+    accounts = {
+        "6000": ("1165902.41", "2070919.53", "905017.12"),
+        "6100": ("1262797.31", "1925855.04", "663057.73"),
+        "6200": ("1150131.03", "1673087.40", "522956.37"),
+        "6300": ("1291179.77", "2263506.45", "972326.68"),
+        "6400": ("1317874.30", "2460542.70", "1142668.40"),
+        "6500": ("1226179.50", "2565140.57", "1338961.07"),
+    }
+    entries = ledger(spark, *({"gl_account": account, "amount": figures[1]} for account, figures in accounts.items()))
+    expected = totals(spark, **{account: figures[0] for account, figures in accounts.items()})
+    tied_out = [(account, *map(Decimal, figures), False) for account, figures in accounts.items()]
+    assert_same_rows(reconciliation.reconcile(entries, expected), tied_out)
+
+
 def test_account_listed_twice_fails_the_reconciliation(spark):
     twice = totals(spark, A="1").union(totals(spark, A="1"))
     with pytest.raises(PySparkException, match="A is listed more than once"):
