@@ -35,12 +35,14 @@ class Lookup:
     """A table with one row per key, to be joined to any number of rows. Null keys match.
 
     The table is computed once and measured. A small one is then broadcast, so that the rows can stay where they
-    are. A large one is shuffled, with the rows of each frequent key spread over many tasks.
+    are. A large one is shuffled, with the rows of each frequent key spread over many tasks. Turn ``broadcast`` off
+    for a table that grows with the rows and is of their order in size, where copying it everywhere saves nothing.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast: bool = True):
         self.table = table
         self.keys = list(keys)
+        self.broadcast = broadcast
         self._bytes: int | None = None
 
     def prepare(self) -> None:
@@ -60,7 +62,7 @@ class Lookup:
         rows, table = rows.withColumn("_slot", slot), self.table.withColumn("_slot", slot)
 
         limit = _setting(rows.sparkSession, BROADCAST_BYTES)
-        if self._bytes <= limit:
+        if self.broadcast and self._bytes <= limit:
             table = F.broadcast(table)
         else:
             rows, table = _salted(rows, table, frequent_slots(like or rows, slot))
@@ -76,9 +78,16 @@ class Lookup:
         return rows.join(table.withColumnsRenamed(theirs), same_slot & same_keys, how).drop("_slot", *theirs.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = True
+) -> DataFrame:
     """A ``Lookup`` that is used once."""
-    return Lookup(table, keys).join(rows, how)
+    return Lookup(table, keys, broadcast).join(rows, how)
+
+
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task should get."""
+    return _setting(spark, ROWS_PER_SLICE)
 
 
 def frequent_slots(rows: DataFrame, slot: Column) -> DataFrame:
@@ -86,10 +95,10 @@ def frequent_slots(rows: DataFrame, slot: Column) -> DataFrame:
 
     The result has at most ``MAX_SALTED_KEYS`` rows. Estimates will do, as they only decide where work is done.
     """
-    rows_per_slice = _setting(rows.sparkSession, ROWS_PER_SLICE)
-    share = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    slice_rows = rows_per_slice(rows.sparkSession)
+    share = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
     counts = rows.sample(share, seed=0).groupBy(slot.alias("_slot")).count()
-    slices = F.least(F.ceil(F.col("count") / (share * rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
+    slices = F.least(F.ceil(F.col("count") / (share * slice_rows)), F.lit(MAX_SLICES)).cast("int")
     frequent = counts.select("_slot", slices.alias("_slices")).where("_slices > 1")
     return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
 
