@@ -186,13 +186,14 @@ class _Sentences:
         return np.concatenate(numbers), np.concatenate(hashes)
 
     def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the index in ``known`` of each occurrence of a known cue."""
+        """The sentence and the index in ``known`` of each occurrence of a known cue, in the order of the text."""
         numbers, hashes = self.cues()
         screen = np.zeros(1 << _SCREEN_BITS, bool)
         screen[known >> (64 - _SCREEN_BITS)] = True
         likely = np.flatnonzero(screen[hashes >> (64 - _SCREEN_BITS)])
         places = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
-        found = known[places] == hashes[likely]
+        found = np.flatnonzero(known[places] == hashes[likely])
+        found = found[np.argsort(numbers[likely[found]], kind="stable")]
         return self.numbers[numbers[likely[found]]], places[found]
 
     def rows(self, sentences: np.ndarray) -> np.ndarray:
