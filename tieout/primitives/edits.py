@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.text import fingerprint
@@ -10,25 +10,43 @@ from tieout.primitives.keyed import spread
 
 
 def with_gapped_spellings(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """One row for each way to write a text with one gap, either in place of a character or beside one.
+    """Distinct rows, once for each way to write their text with one gap, in place of a character or beside one.
 
     Two different texts are one inserted, deleted or replaced character apart exactly when they share such a
     spelling: ``cat`` and ``cart`` share ``ca_t``. The ``FINGERPRINT`` columns stand for the spelling together with
     the ``within`` columns. ``hidden`` is the character that the gap replaces, or empty. ``starts_run`` is false
     where that character repeats the one before it, since ``1_00`` and ``10_0`` both lead from ``1000`` to ``100``.
+
+    A spelling is hashed as the XOR of its characters, each with its distance from the start if it comes before the
+    gap and from the end if after. Running totals give all of a text's spellings in one pass, however long it is.
     """
-    text, variant = F.col(column), F.col("_variant")
-    gap_at, width = F.shiftright(variant, 1), variant % 2
-    parts = {
-        "_before": F.left(text, gap_at),
-        "hidden": F.substr(text, gap_at + 1, width),
-        "_after": F.substr(text, gap_at + width + 1),
-    }
-    return (
-        spread(rows, [*within, column])
-        .withColumn("_variant", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-        .withColumns(parts)
-        .withColumns(fingerprint(*map(F.col, [*within, "_before", "_after"])))
-        .withColumn("starts_run", ~F.col("_before").endswith(F.col("hidden")))
-        .drop("_variant", "_before", "_after")
+    text = F.col(column)
+    identity = dict(zip(("_text_high", "_text_low"), fingerprint(*map(F.col, rows.columns)).values()))
+    characters = F.concat(F.array_remove(F.split(text, ""), ""), F.array(F.lit("")))
+    texts = spread(rows.withColumns({**identity, "_length": F.length(text)}), list(identity))
+    spelled = texts.select("*", F.posexplode(characters).alias("_place", "_character"))
+
+    in_order = Window.partitionBy(*identity).orderBy("_place")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, place, character = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("_place"), F.col("_character")
+
+    def hashes(seed: int) -> tuple[Column, Column]:
+        """One half of the hash with the gap in place of this character, and with the gap before it."""
+        early, late = (F.xxhash64(F.lit(seed), offset, character) for offset in (place, place - F.col("_length") - 1))
+        replacing = F.bit_xor(early.bitwiseXOR(late)).over(so_far).bitwiseXOR(F.bit_xor(late).over(whole))
+        return replacing.bitwiseXOR(early), replacing.bitwiseXOR(early).bitwiseXOR(late)
+
+    replacing, beside = zip(hashes(1), hashes(2))
+    starts_run = ~character.eqNullSafe(F.lag(character).over(in_order))
+    gaps = spelled.select(
+        *rows.columns,
+        character,
+        starts_run.alias("starts_run"),
+        *(half.alias(f"_hash_{at}") for at, half in enumerate([*replacing, *beside])),
+    ).withColumn("hidden", F.explode(F.array_distinct(F.array(F.lit(""), character))))
+    hides = F.col("hidden") != ""
+    halves = (F.when(hides, F.col(f"_hash_{at}")).otherwise(F.col(f"_hash_{at + 2}")) for at in (0, 1))
+    spelling = fingerprint(*map(F.col, within), *halves)
+    return gaps.withColumns({**spelling, "starts_run": hides & F.col("starts_run")}).select(
+        *dict.fromkeys([*rows.columns, "hidden", *spelling, "starts_run"])
     )
