@@ -86,11 +86,14 @@ def test_saved_coding_model_serves_new_entries(spark, tmp_path):
     assert_same_rows(predicted.select("entry_id", "predicted_code"), [(1, "7300"), (2, "7100")])
 
 
-def test_code_too_rare_for_the_classifier_is_still_proposed(spark, monkeypatch):
-    monkeypatch.setattr(account_coding, "MAX_CODES", 1)
-    entries = ledger(spark, {}, {}, {"vendor_id": "V2", "gl_account": "7300"})
-    model = account_coding.CodingModel.train(entries.withColumn("nominal_code", F.col("gl_account")))
-    assert column(model.predict(entries), "predicted_code") == ["6000", "6000", "7300"]
+def test_any_number_of_codes_is_learned(spark, tmp_path):
+    def posting(code):
+        word = str(code).translate(str.maketrans("0123456789", "abcdefghij"))
+        return {"vendor_id": f"V{code % 3}", "gl_account": f"{code}-1", "description": word}
+
+    entries = ledger(spark, *(posting(code) for code in range(1500) for _ in range(4)))
+    proposals = account_coding.propose_codes(entries, str(tmp_path / "model"))
+    assert account_coding.accuracy(proposals.where("held_out")) >= 0.95
 
 
 def test_planted_oddities_rank_first_for_the_right_reason(spark):

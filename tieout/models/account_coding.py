@@ -1,22 +1,20 @@
 """Which nominal code a posting belongs to, judging by its vendor, wording and amount.
 
-Vendors grow with the ledger, so they stay out of the classifier: a table holds each vendor's usual code, and that
-code is one more clue beside the words. The classifier, naive Bayes over hashed clues, is thus of bounded size.
+The model is naive Bayes kept as tables, so there may be any number of codes, words and vendors. One table holds each
+vendor's usual code, which is one more clue beside the words. The other holds what each clue says about each code
+that it was seen with. Scoring joins the distinct cases to that table.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.draws import DEFAULT_SEED
-from tieout.functions.text import nominal_code, words
+from tieout.functions.text import FINGERPRINT, fingerprint, nominal_code, words
 from tieout.models.holdout import held_out
-from tieout.primitives.keyed import Lookup, lookup
+from tieout.primitives.keyed import Lookup, lookup, spread
 from tieout.schema import InputError
 from tieout.session import concurrently
 from tieout.storage.scratch import materialize
@@ -24,78 +22,88 @@ from tieout.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
-CLUE_BUCKETS = 2**13
-# The classifier knows only the most used codes, which bounds it at 64 MB. A vendor whose usual code is a rarer
-# one is proposed that code directly.
-MAX_CODES = 1000
+SMOOTHING = 0.1
 
+# Every case has this clue. It proposes the most used code, so that a case with only new evidence gets one too.
+_LAST_RESORT = ""
 _PROPOSALS = "entry_id bigint, nominal_code string, held_out boolean, predicted_code string, confidence double"
 
 
 @dataclass(frozen=True)
 class CodingModel:
-    """The ``codes`` in the classifier's order, each vendor's ``usual_code`` in ``habits``, and the classifier."""
+    """Each vendor's ``usual_code`` in ``habits``, and a row of ``evidence`` for each ``clue`` and ``code``.
+
+    A code's log score is its ``prior``, plus ``unseen`` for each known clue of the case, plus the ``lift`` of those
+    clues that it was seen with. ``part`` adds up to one over the rows of a clue, and so counts the known clues.
+    """
 
-    codes: list[str]
     habits: DataFrame
-    classifier: NaiveBayesModel
+    evidence: DataFrame
 
     @classmethod
     def train(cls, entries: DataFrame) -> "CodingModel":
-        """Learn from entries that have a ``nominal_code``."""
-        uses = materialize(entries.groupBy("vendor_id", "nominal_code").count())
-        most_used = uses.groupBy("nominal_code").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "nominal_code")
-        codes = [row.nominal_code for row in most_used.take(MAX_CODES)]
-        if not codes:
+        """Learn from every one of these entries, which have a ``nominal_code``."""
+        entries = entries.withColumnRenamed("nominal_code", "code")
+        uses = materialize(entries.groupBy("vendor_id", "code").count())
+        if uses.isEmpty():
             raise InputError("No entry has an account to learn from")
-
-        usual = uses.groupBy("vendor_id").agg(
-            F.max(F.struct("count", "nominal_code"))["nominal_code"].alias("usual_code"),
-            (F.max("count") / (F.sum("count") + 1)).alias("usual_share"),
-        )
+        usual = uses.groupBy("vendor_id").agg(F.max(F.struct("count", "code"))["code"].alias("usual_code"))
         habits = Lookup(usual.where("vendor_id is not null"), ["vendor_id"])
-        cases = habits.join(entries, "left").groupBy("nominal_code", "usual_code", "description", _band()).count()
-        labelled = cases.withColumn("label", F.array_position(F.lit(codes), F.col("nominal_code")) - 1)
-        bayes = NaiveBayes(smoothing=0.1, weightCol="count", rawPredictionCol="", predictionCol="")
-        return cls(codes, habits.table, bayes.fit(_with_features(labelled.where("label >= 0"))))
+
+        clues = _with_clues(habits.join(entries, "left")).select("code", F.explode("clues").alias("clue"))
+        seen = materialize(clues.groupBy("clue", "code").count())
+        parts = Lookup(seen.groupBy("clue").agg((1 / F.count("*")).alias("part")), ["clue"])
+        parts.prepare()
+        unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * parts.table.count())).alias("unseen")
+        priors = uses.groupBy("code").agg(F.log(F.sum("count")).alias("prior"))
+        codes = Lookup(priors.join(seen.groupBy("code").agg(unseen), "code"), ["code"])
+
+        lifts = seen.select("clue", "code", F.log1p(F.col("count") / SMOOTHING).alias("lift"))
+        evidence = codes.join(parts.join(lifts))
+        most_used = codes.table.orderBy(F.desc("prior"), "code").limit(1)
+        last_resort = most_used.withColumns({"clue": F.lit(_LAST_RESORT), "lift": F.lit(0.0), "part": F.lit(0.0)})
+        return cls(habits.table, evidence.unionByName(last_resort))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add the likeliest code as ``predicted_code``, and its probability as ``confidence``.
 
-        Naive Bayes takes clues to be independent, so confidences rank proposals well but run somewhat high.
+        The choice is among the codes that were seen with any of the entry's clues. Naive Bayes takes clues to be
+        independent, so confidences rank proposals well but run somewhat high.
         """
-        described = lookup(entries, self.habits, ["vendor_id"], "left").select("*", _band())
-        judged = self.classifier.transform(_with_features(described))
-        best = F.array_max("chances")
-        likeliest = F.element_at(F.lit(self.codes), F.array_position("chances", best).cast("int"))
-        is_rare = ~F.col("usual_code").isin(self.codes)
-        return judged.withColumn("chances", vector_to_array("probability")).select(
-            *entries.columns,
-            F.when(is_rare, F.col("usual_code")).otherwise(likeliest).alias("predicted_code"),
-            F.when(is_rare, F.col("usual_share")).otherwise(best).alias("confidence"),
+        described = _with_clues(lookup(entries, self.habits, ["vendor_id"], "left"))
+        described = described.withColumns(fingerprint(F.to_json("clues")))
+        cases = spread(described.select(*FINGERPRINT, "clues").distinct(), FINGERPRINT)
+        clues = cases.select(*FINGERPRINT, F.explode(F.array_append("clues", _LAST_RESORT)).alias("clue"))
+        candidates = (
+            lookup(clues, self.evidence, ["clue"])
+            .groupBy(*FINGERPRINT, "code", "prior", "unseen")
+            .agg(F.sum("lift").alias("lift"), F.sum("part").alias("part"))
+        )
+        of_case = Window.partitionBy(*FINGERPRINT)
+        score = F.col("prior") + F.col("lift") + F.col("unseen") * F.sum("part").over(of_case)
+        scored = candidates.withColumn("score", F.round(score, 9))
+        verdicts = (
+            scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_case)))
+            .groupBy(*FINGERPRINT)
+            .agg(
+                F.max_by("code", F.struct("score", "code")).alias("predicted_code"),
+                (1 / F.sum("odds")).alias("confidence"),
+            )
         )
+        return lookup(described, verdicts, FINGERPRINT).select(*entries.columns, "predicted_code", "confidence")
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        spark = self.habits.sparkSession
-        codes = spark.range(1, numPartitions=1).select(F.lit(self.codes).alias("codes"))
         concurrently(
-            spark,
-            lambda: codes.write.parquet(f"{folder}/codes"),
+            self.habits.sparkSession,
             lambda: self.habits.write.parquet(f"{folder}/habits"),
-            lambda: self.classifier.save(f"{folder}/classifier"),
+            lambda: self.evidence.write.parquet(f"{folder}/evidence"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CodingModel":
         """Read a model that was saved in ``folder``."""
-        parts = concurrently(
-            spark,
-            lambda: spark.read.parquet(f"{folder}/codes").first().codes,
-            lambda: spark.read.parquet(f"{folder}/habits"),
-            lambda: NaiveBayesModel.load(f"{folder}/classifier"),
-        )
-        return cls(*parts)
+        return cls(spark.read.parquet(f"{folder}/habits"), spark.read.parquet(f"{folder}/evidence"))
 
 
 def propose_codes(ledger: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -120,13 +128,10 @@ def accuracy(proposals: DataFrame) -> float | None:
     return proposals.agg(F.avg((F.col("predicted_code") == F.col("nominal_code")).cast("int"))).first()[0]
 
 
-def _band() -> Column:
-    """The sign of the amount and its size to within a factor of two."""
+def _with_clues(entries: DataFrame) -> DataFrame:
+    """Add the ``clues``: the vendor's usual code, the amount's sign and size within a factor of two, and the words."""
     amount = F.col("amount")
-    return (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int").alias("band")
-
-
-def _with_features(cases: DataFrame) -> DataFrame:
-    facts = F.array(*(F.concat_ws("", F.lit(f"{column}="), column) for column in ("usual_code", "band")))
-    hashing = HashingTF(numFeatures=CLUE_BUCKETS, inputCol="clues", outputCol="features")
-    return hashing.transform(cases.withColumn("clues", F.concat(facts, words(F.col("description")))))
+    band = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int")
+    facts = {"usual_code": F.col("usual_code"), "band": band}
+    named_facts = F.array(*(F.concat_ws("", F.lit(f"{name}="), value) for name, value in facts.items()))
+    return entries.withColumn("clues", F.concat(named_facts, words(F.col("description"))))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.draws import DEFAULT_SEED
+from tieout.functions.frames import union_by_name
 from tieout.models.holdout import held_out
 from tieout.operators.duplicates import payments
 from tieout.primitives.keyed import GROUP_SIZE, lookup, repeated
@@ -68,11 +69,11 @@ def describe_candidates(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
         F.datediff("txn_date", "first_date"),
         *(F.col("varies")[position] for position in range(len(compared))),
     ]
-    entries = lookup(ledger, groups, PAYMENT_KEY, "left").join(
-        reviews.withColumn("reviewed", F.lit(True)), "entry_id", "left"
-    )
+    entries = ledger.select("entry_id", *PAYMENT_KEY, "txn_date")
+    found = union_by_name([lookup(payments(entries), groups, PAYMENT_KEY), lookup(entries, reviews, ["entry_id"])])
+    added = (F.max(column).alias(column) for column in found.columns if column not in entries.columns)
+    candidates = found.groupBy(*entries.columns).agg(*added)
     known = F.array(*(F.coalesce(number.cast("double"), F.lit(-1.0)) for number in evidence))
-    candidates = entries.where(F.isnotnull(GROUP_SIZE) | F.col("reviewed"))
     return candidates.select("entry_id", "confirmed", known.alias("evidence"))
 
 
