@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import assert_same_rows, column, ledger
 from tieout.functions.frames import null_safe_join
 from tieout.operators import lookalikes
-from tieout.primitives.clusters import cluster_members
+from tieout.primitives import clusters
 from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup
 from tieout.primitives.running import with_rank, with_running_total
 from tieout.session import temporary_settings
@@ -61,13 +61,14 @@ def test_rank_runs_through_all_blocks(rows):
 
 
 @pytest.mark.parametrize("finish_at", [20, 10_000])
-def test_long_chain_large_star_and_small_groups_become_clusters(spark, finish_at):
+def test_long_chain_large_star_and_small_groups_become_clusters(spark, monkeypatch, finish_at):
+    monkeypatch.setattr(clusters, "FINISH_AT_LINKS", finish_at)
     ids = random.Random(2).sample(range(10_000), 700)
     chain, star, pairs = ids[:300], ids[300:600], list(zip(ids[600:650], ids[650:]))
     groups = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *pairs]
     memberships = spark.createDataFrame([(id_, min(group)) for group in groups for id_ in group], ["member", "anchor"])
     expected = [(id_, min(cluster), len(cluster)) for cluster in (chain, star, *pairs) for id_ in cluster]
-    assert_same_rows(cluster_members(memberships, finish_at), expected)
+    assert_same_rows(clusters.cluster_members(memberships), expected)
 
 
 def test_posting_sent_in_many_files_counts_for_every_pair_of_them(spark):

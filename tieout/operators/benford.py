@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import leading_digit
-from tieout.functions.nulls import all_present
+from tieout.functions.nulls import all_present, sum_of_counts
 
 DIGITS = range(1, 10)
 
@@ -45,8 +45,8 @@ def digit_counts(rows: DataFrame, by: Sequence[Column | str] = (), *aggregates:
 
 def pool(groups: DataFrame, *aggregates: Column) -> DataFrame:
     """Add the ``digit_counts`` of all groups up into one row."""
-    counts = F.array(*(F.sum(F.col("counts")[digit - 1]) for digit in DIGITS))
-    return groups.agg(F.sum("n").alias("n"), counts.alias("counts"), *aggregates)
+    counts = F.array(*(sum_of_counts(F.col("counts")[digit - 1]) for digit in DIGITS))
+    return groups.agg(sum_of_counts("n").alias("n"), counts.alias("counts"), *aggregates)
 
 
 def with_statistics(counts: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_label
 from tieout.functions.frames import union_by_name
 from tieout.functions.money import total
-from tieout.functions.nulls import all_present
-from tieout.operators.controls import COMPLETENESS, DUPLICATE_PAYMENTS, UNIQUENESS, Check
-from tieout.operators.findings import any_flag, as_exceptions, entry_checks, flag, prepare, with_flags
+from tieout.functions.nulls import all_present, sum_of_counts
+from tieout.operators.controls import COMPLETENESS, DUPLICATE_PAYMENTS, ISSUES, REFERENTIAL_INTEGRITY, UNIQUENESS, Check
+from tieout.operators.findings import any_flag, as_exceptions, entry_checks, flag, with_flags
 from tieout.operators.vendors import with_in_master
+from tieout.primitives.keyed import Lookup, lookup
 from tieout.primitives.running import with_rank
+from tieout.schema import CRITICAL_COLUMNS, PAYMENT_KEY
+from tieout.storage.scratch import materialize
 
 _VENDOR_COUNTS = {
     COMPLETENESS: "missing_field_rows",
@@ -20,6 +23,7 @@ _VENDOR_COUNTS = {
     DUPLICATE_PAYMENTS: "duplicate_payment_rows",
 }
 _SLICERS = {"check_name": "check", "gl_account": "account", "source_file": "file"}
+_GROUP = ("check_name", "transaction_id", *PAYMENT_KEY)
 
 
 def exception_slices(on_entries: Sequence[Check], on_accounts: Check) -> DataFrame:
@@ -80,27 +84,63 @@ def vendor_risk_profile(ledger: DataFrame, master: DataFrame) -> DataFrame:
     return with_rank(profile, "risk_rank", [F.desc("flagged_amount"), "vendor_id"])
 
 
-def exception_changes(before: Sequence[Check], after: Sequence[Check]) -> DataFrame:
-    """Per check, how many flagged entries persist, were resolved or are new between two runs of the checks.
+def exception_changes(ledger: DataFrame, changes: DataFrame, master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """Per check, how many flagged entries persist, are resolved or are new once the ledger and its master change.
 
-    Entries are the same in both runs if their ``entry_id`` is; a row without one is new.
+    A row of ``changes`` replaces the entry with its ``entry_id``, or is added if it has none. Every check flags
+    whole groups of entries, so the ledger is only counted by group. Just the changed entries are followed singly.
     """
-    prepare([*before, *after])
-    runs = [
-        as_exceptions(with_flags(checks)).select("check_name", "entry_id", F.lit(1).alias(run))
-        for run, checks in (("before", before), ("after", after))
-    ]
-    every_check = runs[0].sparkSession.tvf.explode(F.lit([check.name for check in before])).toDF("check_name")
-    entries = (
-        union_by_name([*runs, every_check])
-        .groupBy("check_name", "entry_id")
-        .agg(F.count("before").alias("before"), F.count("after").alias("after"))
+    checked = ["entry_id", *CRITICAL_COLUMNS, "invoice_number"]
+    ledger, changes = ledger.select(*checked), materialize(changes.select(*checked))
+    replaced = materialize(lookup(ledger, changes.select("entry_id").dropna(), ["entry_id"], "left_semi"))
+    posted, gone, added = (
+        _memberships(entry_checks(rows, master)).withColumn("role", F.lit(role))
+        for role, rows in (("posted", ledger), ("gone", replaced), ("added", changes))
     )
-    persisting = F.count_if(F.expr("entry_id is not null and before > 0 and after > 0"))
-    return entries.groupBy("check_name").agg(
-        F.sum("before").alias("n_before"),
-        F.sum("after").alias("n_after"),
-        persisting.alias("n_persisting"),
-        (F.sum("before") - persisting).alias("n_resolved"),
-        (F.sum("after") - persisting).alias("n_new"),
+
+    n_posted, n_gone, n_added = (F.count_if(F.col("role") == role) for role in ("posted", "gone", "added"))
+    sizes = union_by_name([posted, gone, added]).groupBy(*_GROUP)
+    staying = n_posted - n_gone
+    sizes = sizes.agg(n_posted.alias("n_before"), (staying + n_added).alias("n_after"), staying.alias("n_staying"))
+    by_size = F.col("check_name").isin(UNIQUENESS, DUPLICATE_PAYMENTS)
+    sizes = materialize(sizes.where(~by_size | (F.greatest("n_before", "n_after") > 1)))
+
+    by_master = F.col("check_name") == REFERENTIAL_INTEGRITY
+    vendors = sizes.where(by_master)
+    for run, known in (("before", master), ("after", new_master)):
+        vendors = with_in_master(vendors, known).withColumn(run, ~F.col("in_master")).drop("in_master")
+    repeats = {run: ~by_size | (F.col(f"n_{run}") > 1) for run in ("before", "after")}
+    others = sizes.where(~by_master).withColumns(repeats)
+    flagged = Lookup(union_by_name([vendors, others]).where("before or after"), _GROUP)
+
+    ends = flagged.join(gone.union(added).dropna(subset="entry_id")).where("if(role = 'gone', before, after)")
+    still_flagged = ends.groupBy("check_name", "entry_id").count().where("count = 2").drop("count")
+    every_check = ledger.sparkSession.tvf.explode(F.lit(list(ISSUES))).toDF("check_name")
+
+    def entries(size: str, condition: str) -> Column:
+        return sum_of_counts(F.when(F.expr(condition), F.col(size)))
+
+    before, after = entries("n_before", "before"), entries("n_after", "after")
+    persisting = entries("n_staying", "before and after") + F.count("entry_id")
+    return (
+        union_by_name([flagged.table, still_flagged, every_check])
+        .groupBy("check_name")
+        .agg(
+            before.alias("n_before"),
+            after.alias("n_after"),
+            persisting.alias("n_persisting"),
+            (before - persisting).alias("n_resolved"),
+            (after - persisting).alias("n_new"),
+        )
     )
+
+
+def _memberships(checks: Sequence[Check]) -> DataFrame:
+    """Each entry once for every check that could flag it, with the key by which that check groups it."""
+
+    def group(check: Check) -> Column:
+        keys = check.groups.keys if check.groups else ()
+        values = (F.when(F.lit(column in keys), F.col(column)).alias(column) for column in _GROUP[1:])
+        return F.struct(F.when(check.condition, check.name).alias("check_name"), *values)
+
+    return checks[0].table.select("entry_id", F.inline(F.array(*map(group, checks)))).where("check_name is not null")

@@ -46,7 +46,8 @@ COMPLETENESS_THRESHOLD_PCT = 95
 class Check:
     """One check on a ``table``. Nothing is computed until it is asked for.
 
-    A row is flagged if it meets the ``condition`` and, where the check has ``groups``, belongs to one of them.
+    A row is flagged if it meets the ``condition`` and, where the check has ``groups``, belongs to one of them. The
+    condition may then use only the groups' keys.
     """
 
     name: str
@@ -122,10 +123,21 @@ def check_referential_integrity(ledger: DataFrame, master: DataFrame) -> Check:
     """Flag each row whose vendor is filled in but isn't in the master."""
     key = ["vendor_id"]
     require_columns(ledger.columns, key, "the ledger")
-    orphans = summarize(ledger.where(all_present(key)), key).join(known_ids(master), key, "left_anti")
+    vendors = summarize(ledger.where(all_present(key)), key)
+    return check_orphans(ledger, vendors.join(known_ids(master), key, "left_anti"))
+
+
+def check_orphans(ledger: DataFrame, orphans: DataFrame) -> Check:
+    """As ``check_referential_integrity``, from each unknown ``vendor_id`` with its ``GROUP_SIZE`` of rows."""
+    key = ["vendor_id"]
     return Check(REFERENTIAL_INTEGRITY, nan_as_null(ledger), all_present(key), Lookup(orphans, key))
 
 
+def sample_orphans(ledger: DataFrame, master: DataFrame, size: int) -> DataFrame:
+    """Any ``size`` of the rows that ``check_referential_integrity`` flags, without counting or sorting them all."""
+    return ledger.where(all_present(["vendor_id"])).join(known_ids(master), "vendor_id", "left_anti").limit(size)
+
+
 def check_reconciliation(
     ledger: DataFrame, control_totals: DataFrame, tolerance: Decimal | float = PENNY, keys: Sequence[str] = ACCOUNT
 ) -> Check:

@@ -22,7 +22,8 @@ from tieout.operators.controls import (
     Check,
 )
 from tieout.operators.vendors import with_in_master
-from tieout.schema import DETAIL_COLUMNS
+from tieout.primitives.keyed import GROUP_SIZE, ROW_ID, lookup
+from tieout.schema import DETAIL_COLUMNS, named
 from tieout.session import concurrently
 
 # The KPI under which each check's count is reported, in report order.
@@ -43,6 +44,8 @@ KPIS = (
 )
 
 _FLAG = "_fails_"
+# Narrow columns that tell the rows of a frequent key apart, so that they can be spread over tasks.
+_SPREAD_BY = (ROW_ID, "source_file", "txn_date")
 
 
 def entry_checks(ledger: DataFrame, master: DataFrame) -> list[Check]:
@@ -78,9 +81,15 @@ def prepare(checks: Sequence[Check]) -> None:
 
 
 def with_flags(checks: Sequence[Check]) -> DataFrame:
-    """The ledger on which all these checks are, with a ``flag`` for each. Its whole rows are read only once."""
+    """The ledger on which all these checks are, with a ``flag`` for each.
+
+    Its whole rows are read once, and shuffled once at most.
+    """
     prepare(checks)
-    return reduce(lambda rows, check: check.mark(rows, _FLAG + check.name), checks, checks[0].table)
+    rows, shuffling = checks[0].table, [check for check in checks if check.groups and not check.groups.is_broadcast]
+    if len(shuffling) > 1:
+        rows, checks = _marked_together(shuffling), [check for check in checks if check not in shuffling]
+    return reduce(lambda marked, check: check.mark(marked, _FLAG + check.name), checks, rows)
 
 
 def as_exceptions(flagged: DataFrame) -> DataFrame:
@@ -102,21 +111,29 @@ def exception_register(checks: Sequence[Check]) -> DataFrame:
     return union_by_name(parts).drop(*DETAIL_COLUMNS)
 
 
-def kpis(checks: Sequence[Check], master: DataFrame) -> DataFrame:
-    """The dashboard's one row, from ``all_checks`` and the master that they use, without building the register.
-
-    One pass grouped by vendor yields every figure for which entries needn't be compared with each other.
-    """
-    by_name = {check.name: check for check in checks}
+def vendor_figures(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """One pass grouped by vendor, which yields every figure for which entries needn't be compared with each other."""
+    completeness = controls.check_completeness(ledger)
     by_vendor = benford.digit_counts(
-        by_name[COMPLETENESS].table,
+        completeness.table,
         ["vendor_id"],
         F.count("*").alias("n_rows"),
         F.sum("amount").alias("spend"),
-        F.count_if(by_name[COMPLETENESS].condition).alias("incomplete"),
+        F.count_if(completeness.condition).alias("incomplete"),
     )
+    return with_in_master(by_vendor, master)
+
+
+def unknown_vendors(by_vendor: DataFrame) -> DataFrame:
+    """From ``vendor_figures``: the vendors that the master lacks, as ``check_orphans`` takes them."""
+    return by_vendor.where("not in_master").select("vendor_id", F.col("n_rows").alias(GROUP_SIZE))
+
+
+def kpis(checks: Sequence[Check], by_vendor: DataFrame) -> DataFrame:
+    """The dashboard's one row, from ``all_checks`` and ``vendor_figures``, without building the register."""
+    by_name = {check.name: check for check in checks}
     overall = benford.pool(
-        with_in_master(by_vendor, master),
+        by_vendor,
         sum_of_counts("n_rows").alias("total_transactions"),
         total("spend").alias("total_spend"),
         F.count("vendor_id").alias("distinct_vendors"),
@@ -173,6 +190,16 @@ def sliced_register(
     return register
 
 
+def _marked_together(checks: Sequence[Check]) -> DataFrame:
+    """The checks' joins are made on their keys alone, and the flagged keys then meet the whole rows in one join."""
+    rows, flags = checks[0].table, [_FLAG + check.name for check in checks]
+    keys = list(dict.fromkeys(key for check in checks for key in check.groups.keys))
+    narrow = rows.select(*(named(column) for column in rows.columns if column in (*keys, *_SPREAD_BY)))
+    marked = reduce(lambda marked, check: check.mark(marked, _FLAG + check.name), checks, narrow)
+    flagged = marked.where(any_flag(check.name for check in checks)).select(*map(named, keys), *flags).distinct()
+    return lookup(rows, flagged, keys, "left").withColumns({name: F.coalesce(name, F.lit(False)) for name in flags})
+
+
 def _issue_counts(kpi_row: DataFrame, **more: Column) -> DataFrame:
     """The KPI row once per ``check_name``, with that check's ``n_issues``."""
     counts = {**KPI_OF_CHECK, **more}

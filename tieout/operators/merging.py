@@ -4,8 +4,6 @@ Both tables note on each row its ``action`` (``kept``, ``updated`` or ``inserted
 A delivery that is repeated, or that comes after a newer one, therefore yields no changes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +66,3 @@ def master_changes(vendors: DataFrame, updates: DataFrame) -> DataFrame:
     newer = latest.join(stored, "vendor_id", "left").where(F.isnull("stored") | (F.struct(*order) > F.col("stored")))
     action = F.when(F.col("stored_action") != "inserted", "updated").otherwise("inserted")
     return newer.withColumn("action", action).select(*(F.col(column).cast(kind) for column, kind in vendors.dtypes))
-
-
-def preview(ledger: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """These columns of the ledger as it would be after merging the lines, without touching a stored table.
-
-    Added rows have no ``entry_id``, so every row also gets a ``row_id``.
-    """
-    ledger = opening_ledger(ledger)
-    changes = materialize(ledger_changes(ledger, lines).select("entry_id", *columns))
-    unchanged = lookup(ledger, changes.select("entry_id").dropna(), ["entry_id"], "left_anti")
-    merged = unchanged.select(*changes.columns).union(changes)
-    return materialize(merged.withColumn("row_id", F.monotonically_increasing_id()))

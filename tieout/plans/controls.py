@@ -33,15 +33,11 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str, key: str = "tr
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries whose vendor isn't in the master. Logs the verdict: the control passes only without any."""
-    return _referential_integrity(spark, data_dir).report().drop("occurrences")
+    master = load_table(spark, data_dir, "vendor_master")
+    return controls.check_referential_integrity(load_ledger(spark, data_dir), master).report().drop("occurrences")
 
 
 def orphan_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """A first look at the orphans: the ten that were posted first."""
-    orphans = _referential_integrity(spark, data_dir).rows
-    return orphans.orderBy("entry_id").limit(size).select("transaction_id", "vendor_id", "amount")
-
-
-def _referential_integrity(spark: SparkSession, data_dir: str) -> controls.Check:
-    master = load_table(spark, data_dir, "vendor_master")
-    return controls.check_referential_integrity(load_ledger(spark, data_dir), master)
+    """A first look at the orphans: any ten of them."""
+    ledger, master = load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master")
+    return controls.sample_orphans(ledger, master, size).select("transaction_id", "vendor_id", "amount")

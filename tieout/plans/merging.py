@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import publishing
-from tieout.operators import breakdowns, findings, merging
-from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS
+from tieout.operators import breakdowns, merging
+from tieout.schema import ARRIVAL_COLUMNS
 from tieout.sources.tables import load_ledger, load_table
 from tieout.storage.scratch import scratch_folder
 
@@ -27,7 +27,7 @@ def merge_vendor_updates(spark: SparkSession, data_dir: str, folder: str | None
 def exception_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exceptions both merges together resolve, leave standing and bring in, per check."""
     ledger, master = load_ledger(spark, data_dir), load_table(spark, data_dir, "vendor_master")
-    merged = merging.preview(ledger, load_table(spark, data_dir, "export_rows"), [*CRITICAL_COLUMNS, "invoice_number"])
+    changes = merging.ledger_changes(merging.opening_ledger(ledger), load_table(spark, data_dir, "export_rows"))
     # Updates never remove a vendor, so the merged master knows the IDs of both tables.
     known = master.select("vendor_id").union(load_table(spark, data_dir, "vendor_updates").select("vendor_id"))
-    return breakdowns.exception_changes(findings.entry_checks(ledger, master), findings.entry_checks(merged, known))
+    return breakdowns.exception_changes(ledger, changes, master, known)

@@ -18,7 +18,7 @@ from tieout.storage.scratch import materialize
 FINISH_AT_LINKS = 100_000
 
 
-def cluster_members(memberships: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
+def cluster_members(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with its cluster's lowest member as ``cluster_id``, and ``cluster_size``.
 
     ``memberships`` has a row for each group that a ``member`` belongs to, naming that group's lowest member as
@@ -27,13 +27,13 @@ def cluster_members(memberships: DataFrame, finish_at: int = FINISH_AT_LINKS) ->
     members = materialize(memberships.groupBy("member").agg(F.collect_set("anchor").alias("anchors")))
     home = F.array_min("anchors").alias("node")
     links = members.select(home, F.explode("anchors").alias("other"))
-    placed = lookup(members.select("member", home), components(links, finish_at), ["node"], "left")
+    placed = lookup(members.select("member", home), components(links), ["node"], "left")
     placed = placed.select("member", F.coalesce("component", "node").alias("component"))
     clusters = placed.groupBy("component").agg(F.min("member").alias("cluster_id"), F.count("*").alias("cluster_size"))
     return lookup(placed, clusters, ["component"]).drop("component")
 
 
-def components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to an ``other`` with a ``component``: one node of the same component.
 
     In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first. That shrinks
@@ -42,7 +42,7 @@ def components(links: DataFrame, finish_at: int = FINISH_AT_LINKS) -> DataFrame:
     """
     links = _distinct_links(links)
     passes = []
-    while links.count() > finish_at:
+    while links.count() > FINISH_AT_LINKS:
         leaders = Lookup(_leaders(links, seed=len(passes)), ["node"])
         half_merged = materialize(leaders.join(links).selectExpr("other as node", "leader as other").distinct())
         links = _distinct_links(leaders.join(half_merged).selectExpr("leader as node", "other"))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tieout.schema import named
 from tieout.session import shuffle_partitions
-from tieout.storage.scratch import materialize, materialize_measured
+from tieout.storage.scratch import materialize_measured
 
 GROUP_SIZE = "_group_size"
-# Rows are told apart by whichever of these columns they have, and failing that by all their values.
-ROW_IDS = ("entry_id", "row_id")
+# Rows are told apart by this column if they have it, and failing that by all their values.
+ROW_ID = "entry_id"
 
 # Session settings: the largest table to broadcast, and how many rows of one key a task should get.
 BROADCAST_BYTES = "spark.tieout.broadcastBytes"
@@ -50,6 +50,12 @@ class Lookup:
         if self._bytes is None:
             self.table, self._bytes = materialize_measured(self.table)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether joining leaves the rows where they are."""
+        self.prepare()
+        return self.broadcast and self._bytes <= _setting(self.table.sparkSession, BROADCAST_BYTES)
+
     def join(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -61,12 +67,13 @@ class Lookup:
         slot = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in self.keys))
         rows, table = rows.withColumn("_slot", slot), self.table.withColumn("_slot", slot)
 
-        limit = _setting(rows.sparkSession, BROADCAST_BYTES)
-        if self.broadcast and self._bytes <= limit:
+        if self.is_broadcast:
             table = F.broadcast(table)
         else:
-            rows, table = _salted(rows, table, frequent_slots(like or rows, slot))
-            if self._bytes / shuffle_partitions(rows.sparkSession) <= limit / TASKS_SHARING_MEMORY:
+            if frequent := frequent_slots(like or rows, slot):
+                rows, table = _salted(rows, table, frequent)
+            per_task = self._bytes / shuffle_partitions(rows.sparkSession)
+            if per_task <= _setting(rows.sparkSession, BROADCAST_BYTES) / TASKS_SHARING_MEMORY:
                 # Each task's share of the table fits in memory, so the rows need no sorting.
                 table = table.hint("shuffle_hash")
 
@@ -90,17 +97,22 @@ def rows_per_slice(spark: SparkSession) -> int:
     return _setting(spark, ROWS_PER_SLICE)
 
 
-def frequent_slots(rows: DataFrame, slot: Column) -> DataFrame:
+def frequent_slots(rows: DataFrame, slot: Column) -> DataFrame | None:
     """The values of a key hash that too many rows have for one task, as ``_slot``, and the ``_slices`` each needs.
 
-    The result has at most ``MAX_SALTED_KEYS`` rows. Estimates will do, as they only decide where work is done.
+    The result has at most ``MAX_SALTED_KEYS`` rows, and is None if there are none. Estimates will do, as they only
+    decide where work is done.
     """
     slice_rows = rows_per_slice(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
     counts = rows.sample(share, seed=0).groupBy(slot.alias("_slot")).count()
     slices = F.least(F.ceil(F.col("count") / (share * slice_rows)), F.lit(MAX_SLICES)).cast("int")
     frequent = counts.select("_slot", slices.alias("_slices")).where("_slices > 1")
-    return materialize(frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS))
+    largest = frequent.orderBy(F.desc("_slices")).limit(MAX_SALTED_KEYS)
+    # The list goes into the plan itself, so that a join in every batch of a stream leaves no working copies behind.
+    listed = largest.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
+    slots = F.inline(F.from_json(F.lit(listed), "array<struct<_slot: long, _slices: int>>"))
+    return None if listed == "[]" else rows.sparkSession.range(1, numPartitions=1).select(slots)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -155,7 +167,7 @@ def _salted(rows: DataFrame, table: DataFrame, frequent: DataFrame) -> tuple[Dat
         return salted.withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_salt"))).drop("_slices", "_salt")
 
     # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
-    identity = F.hash(*map(named, [column for column in ROW_IDS if column in rows.columns] or rows.columns))
+    identity = F.hash(*map(named, [ROW_ID] if ROW_ID in rows.columns else rows.columns))
     slices = F.coalesce("_slices", F.lit(1))
     return moved(rows, F.pmod(identity, slices)), moved(table, F.explode(F.sequence(F.lit(0), slices - 1)))
 
