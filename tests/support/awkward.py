@@ -17,10 +17,12 @@ FILES = ["a.csv", "b.csv", "B.csv", "c d.xlsx", "é.csv"]
 SPECIAL_DAYS = [date(2025, 12, 31)] * 10 + [date(1970, 1, 1), date(2099, 12, 31), None]
 MONTHS = ["2025-11", "2025-12", "2026-01", "2026-02"]
 NAMES = ["acme ltd", "ACME  LTD", "acme lt", "acne lt", "ácne lt", "o'neil-SMITH 3m", "a", "b", "aa", " ", None]
+USERS = ["ann", " ANN\t", "bob", "Bob", "", None]
 
 RAW_AMOUNTS = ["10", "£10.00", "(10)", "£(10)", "2e1", " 20. ", "1,0", "0.005", "€5", "50-", "NaN", " ", "", None]
 RAW_DATES = ["2026-01-02", "2/1/2026", "01/13/2026", "13/1/2026", " 2 jan 2026", "2026-1-2 3:4:5", "31/2/2026", "n/a"]
 
+_LIMITS = [Decimal(11), Decimal(20), Decimal(25), None]
 _ARRIVALS = [datetime(2026, 3, 1, 23, 59, 59), datetime(2026, 3, 2), datetime(2026, 3, 29, 1, 30)]
 
 
@@ -52,6 +54,11 @@ def awkward_tables(seed=7):
         ],
         "duplicate_reviews": [(row["entry_id"], chance.choice([True, False, None])) for row in entries[::5]]
         + [(1, True)],
+        "entry_approvals": [_approval(chance, row["entry_id"]) for row in [*entries[20:], {"entry_id": 1}]],
+        "approval_limits": [
+            (at, chance.choice(["1", "2", "", None]), chance.choice(entries)["txn_date"], chance.choice(_LIMITS))
+            for at in chance.sample(range(100), 40)
+        ],
     }
 
 
@@ -90,6 +97,12 @@ def _lines(chance, entries):
     return lines + lines[::7]
 
 
+def _approval(chance, entry_id):
+    prepared_by, approver, second = chance.choices([*USERS * 20, "cy", "di"], k=3)
+    keyed = chance.choice([datetime(2025, 12, 31, 23, 59), datetime(2026, 1, 1), None])
+    return entry_id, prepared_by, approver, second, chance.choice([True, False, None]), keyed
+
+
 def _vendor(chance, n_ids):
     vendor_id = chance.choice([f"V{chance.randrange(10, n_ids)}"] * 6 + ["V1", " V2　", "V3", "V4", "\t", None])
     return vendor_id, chance.choice(NAMES[:2] * 3 + NAMES), chance.choice(["IT", "it", "", None])

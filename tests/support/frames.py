@@ -12,12 +12,12 @@ from tieout.sources.tables import TABLES
 
 _MONEY = pa.decimal128(18, 2)
 _TYPES = {
-    **dict.fromkeys(["entry_id", "line_no", "update_id", "declared_rows"], pa.int64()),
-    **dict.fromkeys(["amount", "control_total", "declared_total"], _MONEY),
-    **dict.fromkeys(["received_at", "changed_at"], pa.timestamp("us")),
-    "txn_date": pa.date32(),
+    **dict.fromkeys(["entry_id", "line_no", "update_id", "declared_rows", "limit_id"], pa.int64()),
+    **dict.fromkeys(["amount", "control_total", "declared_total", "approval_limit"], _MONEY),
+    **dict.fromkeys(["received_at", "changed_at", "entered_at"], pa.timestamp("us")),
+    **dict.fromkeys(["txn_date", "valid_from"], pa.date32()),
+    **dict.fromkeys(["confirmed", "is_manual"], pa.bool_()),
     "content": pa.binary(),
-    "confirmed": pa.bool_(),
 }
 _STAGED_TYPES = {**_TYPES, "amount": pa.string(), "txn_date": pa.string()}
 

@@ -12,8 +12,9 @@ from tieout.jobs.audit import run_audit
 from tieout.jobs.reports import report_totals
 from tieout.schema import InputError
 from tieout.sources.tables import load_ledger
-from tieout.storage import store
-from tieout.storage.store import CSV, StoredTable
+from tieout.storage import outputs
+from tieout.storage.outputs import CSV
+from tieout.storage.store import StoredTable
 
 EXPORT = """Transaction_ID,vendor_id,invoice_number,txn_date,amount,gl_account,issue
 T1,V1,I1,05/03/2026,"£1,000.00",6000,first
@@ -56,6 +57,7 @@ def test_audit_reports_every_finding(spark, landing, tmp_path, caplog):
     assert_same_rows(audit.load_log, [("transactions_1.csv", 4, 3, 1980), ("transactions_2.xlsx", 1, 1, 30)])
     assert_same_rows(audit.cleaning_summary, [(5, 1, 4, 0, 1, 0)])
     assert {"FAIL reconciliation: 1 flagged", "INFO exceptions: 7 flagged"} <= set(caplog.messages)
+    assert "chi-square 2.74" in caplog.text and "copies" not in audit.transactions.columns
 
     spend = spark.sql("select vendor_name, sum(amount) from transactions join vendors using (vendor_id) group by 1")
     assert_same_rows(spend, [("Acme Ltd", 2000), ("Birch", 30)])
@@ -67,7 +69,7 @@ def test_rerun_replaces_every_output(spark, landing, tmp_path, capsys):
     (landing / "transactions_1.csv").write_text("".join(EXPORT.splitlines(keepends=True)[:2]), encoding="utf-8")
     assert main(["audit", str(landing), output, "--tolerance", "25"]) == 0
 
-    spark.catalog.dropTempView("transactions")
+    spark.sql("drop view transactions")
     assert main(["sql", output, "select sort_array(collect_list(transaction_id)) from transactions"]) == 0
     assert "[T1, T3]" in capsys.readouterr().out
     sizes = report_totals(spark, f"{output}/reports").select("report", "n_rows", "n_columns")
@@ -76,19 +78,19 @@ def test_rerun_replaces_every_output(spark, landing, tmp_path, capsys):
 
 
 def test_rerun_completes_an_audit_that_stopped_midway(spark, landing, tmp_path, monkeypatch):
-    commit, output = store.create_marker, str(tmp_path / "out")
+    commit, output = outputs.create_marker, str(tmp_path / "out")
 
     def stop_at_the_kpis(session, path):
-        if "/kpis/" in path:
+        if "/kpis-" in path:
             raise OSError("stopped for the test")
         commit(session, path)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
-        patched.setattr(store, "create_marker", stop_at_the_kpis)
+        patched.setattr(outputs, "create_marker", stop_at_the_kpis)
         run_audit(spark, str(landing), output)
     audit = run_audit(spark, str(landing), output)
     assert [frame.count() for frame in (audit.transactions, audit.reports.exceptions_report)] == [4, 7]
-    assert audit.reports.kpis.count() == 1
+    assert spark.read.csv(f"{output}/reports/kpis", header=True, recursiveFileLookup=True).count() == 1
 
 
 def test_column_that_no_export_has_stops_the_audit_before_it_writes(spark, landing, tmp_path):

@@ -1,8 +1,12 @@
 """Reading CSV files, whole or split among tasks. The malformed files are made up for these tests."""
 
+import bz2
 import csv
+import gzip
 import io
+import lzma
 import random
+import zipfile
 from dataclasses import replace
 from decimal import Decimal
 from itertools import permutations
@@ -12,9 +16,8 @@ from pyspark.errors import PySparkException
 
 from tests.support import plain
 from tests.support.frames import assert_same_rows
-from tieout.operators.export_quality import header_drift, ingest_counts
+from tieout.operators.export_quality import field_mapping, header_drift, ingest_counts
 from tieout.schema import InputError
-from tieout.sources import landing
 from tieout.sources.landing import find_csv_exports, find_exports, read_control_totals, read_vendor_master
 
 
@@ -24,22 +27,21 @@ def folder(tmp_path):
 
     def write(files):
         for name, content in files.items():
-            (tmp_path / name).write_bytes(content.encode())
+            (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
         return str(tmp_path)
 
     return write
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, folder, monkeypatch):
+def read(request, spark, folder):
     """Reads files as exports, either one task per file or in about a dozen blocks that cut through records."""
 
     def rows(files):
         exports = find_exports(spark, folder(files))
         if request.param == "whole":
             return exports.rows()
-        monkeypatch.setattr(landing, "MAX_BLOCKS_UNSPLIT", 0)
-        return replace(exports, block_bytes=sum(file.size for file in exports.files) // 12 + 1).rows()
+        return replace(exports, block_bytes=sum(map(len, files.values())) // 12 + 1).rows()
 
     return rows
 
@@ -82,15 +84,57 @@ def test_quoting_blank_lines_and_short_records(read, newline):
     assert_same_rows(rows.select("amount", "currency", "description"), records.values())
 
 
-@pytest.mark.parametrize(
-    "read",
-    ["split", pytest.param("whole", marks=pytest.mark.xfail(reason="Spark's reader hides quoting", strict=True))],
-    indirect=True,
-)
 def test_quoted_carriage_return_at_the_very_end_of_a_record(read):
     assert_same_rows(read({"transactions_1.csv": 'amount\n"1\r"\n'}).select("amount"), [("1\r",)])
 
 
+def test_lone_carriage_returns_and_stray_quotes_are_text(read):
+    rows = read({"transactions_1.csv": 'a,b\n1,"x\r"\n2,x\ry\n3,"big" box\n4\r"\n'})
+    assert_same_rows(rows.select("a", "b"), [("1", "x\r"), ("2", "x\ry"), ("3", "big box"), ('4\r"', None)])
+
+
+@pytest.mark.parametrize("content", ['a,b\n"1,x\n2,y\n3,z\n', 'a,b\n1,"x\n2,y\n3,z\n', 'a,"b\n1,x\n'])
+def test_unclosed_quote_fails_and_names_its_file(read, content):
+    with pytest.raises(PySparkException, match="transactions_1.csv ends inside a quoted field"):
+        read({"transactions_1.csv": content}).count()
+
+
+def test_plain_text_is_read_under_any_name(read):
+    names = ["transactions_1.csv._COPYING_", "transactions_2.csv.gz", "transactions_2026-07-01T10:00.csv"]
+    rows = read(dict.fromkeys(names, "amount\n1\n"))
+    assert_same_rows(rows.select("source_file", "amount"), [(name, "1") for name in names])
+
+
+def zipped(*contents):
+    with zipfile.ZipFile(archive := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as members:
+        for number, content in enumerate(contents):
+            members.writestr(f"{number}.csv", content)
+    return archive.getvalue()
+
+
+PACKERS = {"gz": gzip.compress, "bz2": bz2.compress, "xz": lzma.compress, "zip": zipped}
+
+
+def test_compressed_files_follow_the_same_rules(read):
+    files = {f"transactions_1.{suffix}": pack(b'\xef\xbb\xbf A,b\r\n1,"x\n"\r\nNA') for suffix, pack in PACKERS.items()}
+    expected = [(name, *values) for name in files for values in (("1", "x\n"), (None, None))]
+    assert_same_rows(read(files).select("source_file", "a", "b"), expected)
+
+
+@pytest.mark.parametrize(
+    ("suffix", "content"),
+    [
+        *((suffix, pack(b"a\n" + b"1\n" * 9999)[:-6]) for suffix, pack in PACKERS.items()),
+        ("gz", b"xx" + gzip.compress(b"a\n")[2:]),
+        ("zip", zipped(b"a\n", b"a\n")),
+    ],
+    ids=len,
+)
+def test_damaged_or_ambiguous_archive_fails_and_is_named(spark, folder, suffix, content):
+    with pytest.raises(PySparkException, match=f"transactions_1.{suffix} can't be unpacked"):
+        find_exports(spark, folder({f"transactions_1.{suffix}": content})).rows().count()
+
+
 def test_block_may_begin_at_any_byte(spark, folder):
     content = 'a,b\n1,"\n"",\n,"\n"\n",5"\n \n2\n"x\n","\n"'
     rows = replace(find_exports(spark, folder({"transactions_1.csv": content})), block_bytes=1).rows()
@@ -104,11 +148,10 @@ def test_split_file_that_was_cut_off_inside_quotes_is_named(spark, folder):
         exports.rows().count()
 
 
-def test_plan_does_not_grow_with_the_number_of_layouts(spark, folder, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_LAYOUT_SCANS", 2)
+def test_plan_does_not_grow_with_the_number_of_layouts(spark, folder):
     files = {f"transactions_{at}.csv": f"{','.join(names)}\n" * 2 for at, names in enumerate(permutations("abcde"))}
     rows = find_exports(spark, folder({**files, "transactions_empty.csv": "z"})).rows()
-    assert len(rows.inputFiles()) == 2
+    assert "Union" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(rows.select("source_file", *"abcde"), [(name, *"abcde") for name in files])
 
 
@@ -160,10 +203,10 @@ def test_folder_without_exports_fails(spark, folder):
 def test_file_with_only_a_header_is_counted_and_described(spark, folder):
     files = {"transactions_1.csv": 'amount\n1\n"2\n3"\n', "transactions_2.csv": "Amount,z,vendor_id,a"}
     exports = find_exports(spark, folder(files))
-    counts = ingest_counts(exports.rows(), exports.listing())
+    counts = ingest_counts(exports.rows(), exports.layouts)
     assert_same_rows(counts, [("transactions_1.csv", 2), ("transactions_2.csv", 0), ("TOTAL", 2)])
     missing = "currency,description,gl_account,invoice_number,transaction_id,txn_date"
-    drift = header_drift(exports.headers()).where("source_file = 'transactions_2.csv'")
+    drift = header_drift(exports.layouts).where("source_file = 'transactions_2.csv'")
     assert_same_rows(drift, [("transactions_2.csv", missing, "a,z", True, True, False)])
 
 
@@ -184,6 +227,18 @@ def test_faulty_control_totals_fail(spark, folder, records, complaint):
         read_control_totals(spark, folder({"control_totals.csv": f"gl_account,control_total\n{records}\n"})).count()
 
 
+def test_fields_are_mapped_to_the_columns_they_load_into(spark, folder):
+    exports = find_exports(spark, folder({"transactions_1.csv": "amount,Amount,source_file\n"}))
+    expected = [(1, "amount", True), (2, "amount_2", False), (3, "source_file_2", False)]
+    assert_same_rows(field_mapping(exports.layouts).select("position", "column_name", "expected"), expected)
+
+
+def test_master_file_without_ids_is_named_even_beside_a_sound_one(spark, folder):
+    files = {"vendors_1.csv": "vendor_id,vendor_name\nV1,Acme\n", "vendors_2.csv": "supplier_id,vendor_name\nV2,Oak\n"}
+    with pytest.raises(InputError, match="vendors_2.csv: vendor_id"):
+        read_vendor_master(spark, folder(files))
+
+
 def test_vendor_master_needs_ids_and_names(spark, folder):
     with pytest.raises(InputError, match="vendor_name"):
         read_vendor_master(spark, folder({"vendors_1.csv": "vendor_id,category\nV1,IT\n"}))

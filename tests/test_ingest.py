@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -109,7 +110,7 @@ def test_approver_profile(spark, sample_dir, lines):
 
 def test_publish_ledger(spark, sample_dir, lines):
     assert_same_rows(ingest.publish_ledger(spark, sample_dir), values(plain.cleaned(lines), POSTING_COLUMNS))
-    assert set(spark.table("transactions").columns) >= set().union(*lines)
+    assert set(spark.newSession().table("transactions").columns) == set().union(*lines)
 
 
 def test_publish_vendor_master(spark, sample_dir, vendors):
@@ -141,6 +142,23 @@ def test_audit_run(spark, sample_dir, lines, vendors, control_totals, tmp_path):
     assert_matches_sql(ingest.audit_run(spark, sample_dir), write_tables(tmp_path, tables), reporting_sql.AUDIT_KPIS)
 
 
+def test_audit_handover(spark, sample_dir, lines, vendors):
+    receipt = {(row.section, row.item): row for row in ingest.audit_handover(spark, sample_dir).collect()}
+    cleaned, first_digits = plain.cleaned(lines), receipt.pop(("check", "benford"))
+    checks = [row for row in receipt.values() if row.section == "check"]
+    sizes = {item: row.n_rows for (section, item), row in receipt.items() if section != "check"}
+    assert sizes.pop("reconciliation") > 0 and [row.passed for row in checks].count(None) == 1
+    n_exceptions = sum(row.n_rows for row in checks)
+    tables = {"transactions": len(cleaned), "vendors": len(vendors)}
+    assert sizes == {**tables, "exceptions_report": n_exceptions, "kpis": 1, "benford": 9}
+    assert first_digits.n_rows == sum(bool(row["amount"]) for row in cleaned) and first_digits.chi_square > 0
+
+
+def test_only_the_files_that_a_query_needs_are_restored(spark, sample_dir):
+    folder = Path(ingest.landing_folder(spark, sample_dir, "control_totals_").removeprefix("file:"))
+    assert {path.name[:14] for path in folder.iterdir()} == {"control_totals"}
+
+
 def test_archived_name_cannot_leave_the_folder(spark, tmp_path):
     # A hostile file name, made up for the test.
     archive = table(spark, "raw_files", [("../outside.csv", b"")])

@@ -20,9 +20,7 @@ def steps(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize(
-    "name", ["scan_csv_exports", "clean_transactions", "clean_vendors", "exception_register", "audit_kpis"]
-)
+@pytest.mark.parametrize("name", ["clean_transactions", "clean_vendors", "exception_register", "audit_kpis"])
 def test_core_work_stays_in_the_jvm_without_windows_or_pairing(plan_of, name):
     assert not [step for step in steps(plan_of(name)) if re.search("Python|Pandas|Arrow|Cartesian|Loop|Window", step)]
 
@@ -41,6 +39,16 @@ def test_register_reads_whole_rows_once(plan_of):
     assert len(re.findall("ReadSchema: .*description", plan_of("exception_register"))) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_register_of_a_large_ledger_shuffles_whole_rows_once(plan_of):
+    assert len(re.findall(r"\) Exchange\nInput .*description", plan_of("exception_register"))) == 1
+
+
+def test_all_exports_are_read_in_one_step_and_no_record_is_shuffled(plan_of):
+    order = steps(plan_of("union_exports"))
+    assert order.count("MapInArrow") == 1 and "Exchange" not in order[order.index("MapInArrow") :]
+
+
 def test_scan_reads_only_what_it_needs(plan_of):
     plan = plan_of("monthly_spend")
     assert "ReadSchema: struct<txn_date:date,amount:decimal(18,2)>" in plan

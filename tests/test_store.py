@@ -1,6 +1,3 @@
-import csv
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +5,13 @@ from tests.support.frames import assert_same_rows, column
 from tieout.schema import InputError
 from tieout.storage import store
 from tieout.storage.scratch import materialize
-from tieout.storage.store import CSV, StoredTable, publish
+from tieout.storage.store import StoredTable
+
 
-TEXTS = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r", "\r\n", " pad ", "\t", "#é紙", "NA", "", None]
+def publish(rows, folder):
+    table = StoredTable(rows.sparkSession, folder, rows.schema)
+    table.replace(rows)
+    return table
 
 
 def test_publishing_again_replaces_without_disturbing_a_reader(spark, tmp_path):
@@ -31,8 +32,17 @@ def test_failed_write_leaves_the_old_contents(spark, tmp_path):
 def test_batch_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "odd [name] *"))
     for batch_id in (0, 1, 1):
-        stored = table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert (column(table.read(), "id"), column(stored, "id")) == ([0, 1], [1])
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert column(table.read(), "id") == [0, 1]
+
+
+def test_batch_may_be_repeated_right_after_earlier_ones_were_combined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_TO_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path), "id long")
+    for batch_id in sorted([*range(9)] * 2):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(list((tmp_path / "_commits").glob("0*"))) <= 3
+    assert column(table.read(), "id") == list(range(9))
 
 
 def test_upserts_supersede_by_key_also_across_a_compaction(spark, tmp_path, monkeypatch):
@@ -51,16 +61,6 @@ def test_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
-def test_csv_keeps_text_intact_for_spark_and_for_other_readers(spark, tmp_path):
-    rows = [(text, at, text) for at, text in enumerate(TEXTS)]
-    report = publish(spark.createDataFrame(rows, "first string, at int, last string").coalesce(1), str(tmp_path), CSV)
-    assert_same_rows(report.read(), rows)
-
-    (part,) = Path(*report.current_folders()).glob("*.csv")
-    with part.open(encoding="utf-8", newline="") as content:
-        assert [record["last"] for record in csv.DictReader(content)] == [text or "" for text in TEXTS]
-
-
 def test_working_copies_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(1)).inputFiles()

@@ -1,19 +1,22 @@
 """Each job is run on part of its input, made to fail in the middle of a batch, and resumed on the rest."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.frames import assert_matches_sql, assert_same_rows, column, entry, read_rows, write_rows
+from tests.support.frames import assert_matches_sql, assert_same_rows, column, entry, master, read_rows, write_rows
 from tests.support.workbooks import number, text, workbook
 from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
+from tieout.schema import InputError
 from tieout.sources.tables import declared_schema, load_table
 from tieout.storage import store
 from tieout.storage.store import StoredTable
 from tieout.streaming import feeds, monitors
 from tieout.streaming.replay import follow, replay
 
+HEADER = "amount,transaction_id,vendor_id,txn_date"
 # Each job with the table it follows, the fixed tables it needs, and its expected result.
 JOBS = {
     feeds.clean_lines: ("export_rows", [], cleaning_sql.CLEAN_TRANSACTIONS),
@@ -72,7 +75,7 @@ def test_each_export_is_loaded_once(spark, tmp_path, inbox):
     def run():
         return feeds.ingest_files(spark, str(inbox), str(tmp_path / "job")).result()
 
-    (inbox / "transactions_a%20 é.csv").write_text("amount\n1\n£1.00\n", encoding="utf-8")
+    (inbox / "transactions_a%20 é.csv").write_text(f"{HEADER}\n1\n£1.00\n", encoding="utf-8")
     (inbox / "notes.csv").write_text("amount\n99\n")
     run()
     sheet = [[text("approver"), text("Amount")], [text("kim"), number(2)]]
@@ -87,6 +90,33 @@ def test_each_export_is_loaded_once(spark, tmp_path, inbox):
     assert_same_rows(transactions.select("amount", "approver"), [(1, None), (2, "kim")])
 
 
+@pytest.mark.parametrize(
+    ("files", "complaint"),
+    [
+        ({"transactions_1.csv": HEADER, "transactions_2.csv": ""}, "transactions_2.csv has no header"),
+        ({"transactions_1.csv": "foo\n1\n"}, "missing from every file: amount"),
+        ({"transactions_10:00.csv": HEADER, "transactions_2._COPYING_": HEADER}, "2._COPYING_ wasn't loaded"),
+    ],
+)
+def test_no_export_is_passed_over_in_silence(spark, tmp_path, inbox, files, complaint):
+    for name, content in files.items():
+        (inbox / name).write_text(content)
+    with pytest.raises(InputError, match=complaint):
+        feeds.ingest_files(spark, str(inbox), str(tmp_path / "job")).result()
+
+
+def test_fifty_batches_leave_few_live_folders_and_one_working_copy(spark, tmp_path, inbox):
+    def working_copies():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*")))
+
+    for n in range(50):
+        write_rows(inbox / f"{n}.parquet", "ledger_entries", [entry(n, vendor_id="V9")])
+    before, entries = working_copies(), follow(spark, str(inbox), declared_schema("ledger_entries"), max_files=1)
+    job = feeds.raise_exceptions(entries, master(spark, "V1"), str(tmp_path / "job"))
+    assert column(job.result(), "entry_id") == list(range(50))
+    assert len(job.table.current_folders()) <= store.MAX_FOLDERS_TO_MERGE and working_copies() == before + 1
+
+
 def test_running_job_revises_its_table_as_entries_come(spark, awkward_dir, tmp_path, inbox):
     entries = follow(spark, str(inbox), declared_schema("ledger_entries"))
     job = monitors.watch_benford_by_month(entries, str(tmp_path / "job"), every="100 milliseconds")

@@ -19,7 +19,7 @@ from tieout.jobs.loading import build_data_folder
 from tieout.schema import InputError
 from tieout.session import build_session
 from tieout.sources.tables import load_ledger, load_table
-from tieout.storage.store import CSV, PARQUET
+from tieout.storage.outputs import CSV, PARQUET
 from tieout.streaming.feeds import ingest_files
 
 log = logging.getLogger("tieout")

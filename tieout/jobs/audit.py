@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.functions.dates import DATE_FORMS, DateForm
+from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY
-from tieout.jobs.publishing import publish_transactions, publish_vendors
-from tieout.jobs.reports import Reports, write_reports
+from tieout.jobs.publishing import clean_exports, publish_vendors
+from tieout.jobs.reports import CHECK_COLUMNS, Reports, write_reports
 from tieout.operators import cleaning, findings
 from tieout.operators.controls import verdict_line
 from tieout.schema import CRITICAL_COLUMNS, DETAIL_COLUMNS, FINDING_COLUMNS, InputError
 from tieout.session import concurrently
 from tieout.sources.landing import find_exports, read_control_totals, read_vendor_master
-from tieout.storage.files import list_names
+from tieout.storage.files import exists, list_names
+from tieout.storage.outputs import CSV, MARKER, expose, publish, publish_table
 from tieout.storage.scratch import materialize
-from tieout.storage.store import StoredTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ class Audit:
     cleaning_summary: DataFrame
     scorecard: DataFrame
     reports: Reports
+    summary: DataFrame
 
 
 def run_audit(
@@ -47,9 +50,9 @@ def run_audit(
 ) -> Audit:
     """Ingest, clean, publish, check and report, replacing the outputs of any earlier run.
 
-    The CSV reports go to ``reports`` under the output folder. The cleaned data goes to ``tables``, with the
-    evidence of the run: the rows read from each file, what cleaning did, and each control's verdict. Input that
-    can't be read stops the run; a failed control doesn't.
+    The CSV reports and the run's ``summary`` go to ``reports`` under the output folder. The cleaned data goes to
+    ``tables``, with the evidence of the run: the rows read from each file, what cleaning did, and each control's
+    verdict. Input that can't be read stops the run; a failed control doesn't.
     """
     tables = f"{output_folder}/tables"
     exports, master, control_totals = concurrently(
@@ -58,34 +61,58 @@ def run_audit(
         lambda: read_vendor_master(spark, input_folder),
         lambda: materialize(read_control_totals(spark, input_folder)),
     )
-    transactions, vendors = concurrently(
-        spark, lambda: publish_transactions(exports, tables, date_forms), lambda: publish_vendors(master, tables)
+    counted, vendors = concurrently(
+        spark, lambda: materialize(clean_exports(exports, date_forms)), lambda: publish_vendors(master, tables)
     )
     # An export's extra columns go into the exceptions report, where some names mean something else.
     clashes = {name: f"export_{name}" for name in (*FINDING_COLUMNS, *DETAIL_COLUMNS)}
-    ledger = transactions.drop(cleaning.COPIES).withColumnsRenamed(clashes)
-
-    def keep(name: str, evidence: DataFrame) -> DataFrame:
-        return publish(evidence, f"{tables}/{name}").expose(name)
-
-    load_log, summary, reports = concurrently(
+    ledger = counted.drop(cleaning.COPIES).withColumnsRenamed(clashes)
+    transactions, load_log, cleaned, reports = concurrently(
         spark,
-        lambda: keep("load_log", cleaning.load_log(transactions, exports.listing())),
-        lambda: keep("cleaning_summary", cleaning.cleaning_summary(transactions)),
+        lambda: publish_table(counted.drop(cleaning.COPIES), tables, "transactions"),
+        lambda: publish_table(cleaning.load_log(counted, exports.layouts), tables, "load_log"),
+        lambda: publish_table(cleaning.cleaning_summary(counted), tables, "cleaning_summary"),
         lambda: write_reports(ledger, vendors, control_totals, f"{output_folder}/reports", tolerance),
     )
-    scorecard = keep("scorecard", findings.scorecard(reports.kpis))
+    scorecard, summary = concurrently(
+        spark,
+        lambda: publish_table(findings.scorecard(reports.kpis), tables, "scorecard"),
+        lambda: publish(reports.summary().coalesce(1), f"{output_folder}/reports", "summary", CSV),
+    )
+
+    log.info("Cleaned %d exports: %s", exports.n_files, cleaned.first().asDict())
+    *checks, first_digits = summary.collect()
+    for check in checks:
+        log.info(verdict_line(check.check_name, check.passed, check.n_rows))
+    log.info(verdict_line("exceptions", None, sum(check.n_rows for check in checks)))
+    log.info("INFO benford: %(conformity)s, deviation %(mad)s, chi-square %(chi_square)s", first_digits.asDict())
+    return Audit(transactions, vendors, load_log, cleaned, scorecard, reports, summary)
 
-    log.info("Cleaned %d exports: %s", len(exports.files), summary.first().asDict())
-    for name, passed, n_issues, conformity in scorecard.collect():
-        log.info(f"INFO {name}: {conformity}" if n_issues is None else verdict_line(name, passed, n_issues))
-    return Audit(transactions, vendors, load_log, summary, scorecard, reports)
+
+def handover_receipt(audit: Audit, output_folder: str) -> DataFrame:
+    """What the audit's recipients find: its tables by name in a new session, its reports by path, and its summary."""
+    spark = audit.summary.sparkSession
+    analyst = spark.newSession()
+
+    def line(section: str, item: str, count: DataFrame) -> DataFrame:
+        return count.toDF("n_rows").select(F.lit(section).alias("section"), F.lit(item).alias("item"), "n_rows")
+
+    def table_rows(name: str) -> DataFrame:
+        n_rows = analyst.table(f"`{spark.catalog.currentDatabase()}`.{name}").count()
+        return spark.range(1, numPartitions=1).select(F.lit(n_rows).cast("long"))
+
+    tables = [line("table", name, table_rows(name)) for name in ("transactions", "vendors")]
+    files = {name: CSV.read(spark, f"{output_folder}/reports/{name}") for name in CHECK_COLUMNS}
+    reports = [line("report", name, rows.groupBy().count()) for name, rows in files.items()]
+    checks = audit.summary.withColumnRenamed("check_name", "item").withColumn("section", F.lit("check"))
+    return union_by_name([*tables, *reports, checks])
 
 
 def open_to_sql(spark: SparkSession, output_folder: str) -> None:
-    """Make the tables of an earlier audit queryable in this session, each under its own name."""
-    names = list_names(spark, f"{output_folder}/tables")
+    """Enter the tables of an earlier audit in a catalog that doesn't know them, each under its own name."""
+    tables = f"{output_folder}/tables"
+    names = [name for name in list_names(spark, tables) if exists(spark, f"{tables}/{name}/{MARKER}")]
     if not names:
         raise InputError(f"No audit has been published in {output_folder}")
     for name in names:
-        StoredTable(spark, f"{output_folder}/tables/{name}").expose(name)
+        expose(spark, tables, name)

@@ -9,8 +9,8 @@ from tieout.operators.reconciliation import control_snapshot
 from tieout.schema import BUSINESS_COLUMNS, VENDOR_COLUMNS, InputError
 from tieout.sources.landing import CONTROL_PREFIX, EXPORT_PREFIX, VENDOR_PREFIX
 from tieout.storage.files import list_names
+from tieout.storage.outputs import CSV, publish
 from tieout.storage.scratch import materialize
-from tieout.storage.store import CSV, publish
 
 
 def plant_defects(ledger: DataFrame, master: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -19,9 +19,9 @@ def plant_defects(ledger: DataFrame, master: DataFrame, seed: int = DEFAULT_SEED
 
 
 def measure_recall(ledger: DataFrame, master: DataFrame, missed_folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Plant defects, run the checks, and count how many of each kind they catch. The misses are written out."""
+    """Plant defects, run the checks, and count how many of each kind they catch. The misses go to ``missed``."""
     traced = materialize(seeding.trace_defects(plant_defects(ledger, master, seed), master))
-    publish(traced.where("not caught").drop("caught"), missed_folder)
+    publish(traced.where("not caught").drop("caught"), missed_folder, "missed")
     return seeding.recall(traced)
 
 

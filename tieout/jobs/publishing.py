@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.dates import DATE_FORMS, DateForm
 from tieout.operators import merging
-from tieout.operators.cleaning import count_copies, parse_values
+from tieout.operators.cleaning import count_copies, drop_exact_duplicates, parse_values
 from tieout.operators.vendors import clean_vendors
 from tieout.schema import CRITICAL_COLUMNS
 from tieout.sources.landing import FileSet
-from tieout.storage.store import StoredTable, publish
+from tieout.storage.outputs import publish_table
+from tieout.storage.store import StoredTable
 
 
 def clean_exports(exports: FileSet, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:
@@ -20,14 +21,14 @@ def clean_exports(exports: FileSet, date_forms: Sequence[DateForm] = DATE_FORMS)
 
 def publish_transactions(exports: FileSet, folder: str, date_forms: Sequence[DateForm] = DATE_FORMS) -> DataFrame:
     """Replace the table ``transactions`` under ``folder`` with the cleaned exports, and open it to SQL."""
-    rows = clean_exports(exports.requiring(CRITICAL_COLUMNS), date_forms)
-    return publish(rows, f"{folder}/transactions").expose("transactions")
+    rows = parse_values(exports.requiring(CRITICAL_COLUMNS).rows(), date_forms)
+    return publish_table(drop_exact_duplicates(rows), folder, "transactions")
 
 
 def publish_vendors(records: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``vendors`` under ``folder`` with the cleaned master files' records, and open it to SQL."""
     vendors = clean_vendors(records, order=["source_file", "line_no"])
-    return publish(vendors, f"{folder}/vendors").expose("vendors")
+    return publish_table(vendors, folder, "vendors")
 
 
 def open_ledger(ledger: DataFrame, folder: str) -> StoredTable:

@@ -1,4 +1,4 @@
-"""The four CSV reports that feed the audit dashboard."""
+"""The four CSV reports that feed the audit dashboard, and the summary of the run that wrote them."""
 
 import logging
 from dataclasses import dataclass
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.frames import union_by_name
 from tieout.functions.money import PENNY, total
-from tieout.operators import benford, findings
-from tieout.operators.controls import check_tie_out
+from tieout.operators import benford, controls, findings
 from tieout.operators.reconciliation import tie_out
 from tieout.schema import TOTAL
 from tieout.session import concurrently
+from tieout.storage.outputs import CSV, publish
 from tieout.storage.scratch import materialize
-from tieout.storage.store import CSV, StoredTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +30,20 @@ CHECK_COLUMNS = {
 
 @dataclass(frozen=True)
 class Reports:
-    """The reports as read back from their files."""
+    """The reports as read back from their files, and the one row of ``benford_statistics`` behind them."""
 
     exceptions_report: DataFrame
     kpis: DataFrame
     benford: DataFrame
     reconciliation: DataFrame
+    benford_statistics: DataFrame
+
+    def summary(self) -> DataFrame:
+        """Each check's verdict and count of exceptions, and for ``benford`` the amounts tested and the statistics."""
+        verdicts = findings.scorecard(self.kpis).where(F.col("check_name").isin(*findings.KPI_OF_CHECK))
+        first_digits = ("'benford' as check_name", "n as n_rows", "chi_square", "mad", "conformity")
+        checks = verdicts.selectExpr("check_name", "n_issues as n_rows", "passed")
+        return union_by_name([checks, self.benford_statistics.selectExpr(*first_digits)])
 
 
 def write_reports(
@@ -44,31 +51,36 @@ def write_reports(
 ) -> Reports:
     """Run every control and screen once, whatever they find, and replace the reports under ``folder``."""
     spark = ledger.sparkSession
-    checks = findings.entry_checks(ledger, master)
-    accounts = tie_out(ledger, control_totals, tolerance=tolerance)
-    accounts, _ = concurrently(spark, partial(materialize, accounts), partial(findings.prepare, checks))
-    checks.append(check_tie_out(accounts))
+    uniqueness, repeats = controls.check_uniqueness(ledger), controls.screen_duplicate_payments(ledger)
+    accounts, by_vendor, _ = concurrently(
+        spark,
+        lambda: materialize(tie_out(ledger, control_totals, tolerance=tolerance)),
+        lambda: materialize(findings.vendor_figures(ledger, master)),
+        lambda: findings.prepare([uniqueness, repeats]),
+    )
+    orphans = controls.check_orphans(ledger, findings.unknown_vendors(by_vendor))
+    checks = [controls.check_completeness(ledger), uniqueness, orphans, repeats, controls.check_tie_out(accounts)]
+    digits = benford.pool(by_vendor)
     reports = {
-        "exceptions_report": findings.exception_register(checks),
-        "kpis": findings.kpis(checks, master),
-        "benford": benford.distribution(benford.digit_counts(ledger)),
-        "reconciliation": accounts.drop("found_in", "null_amount_rows"),
+        "exceptions_report": lambda: findings.exception_register(checks),
+        "kpis": lambda: findings.kpis(checks, by_vendor),
+        "benford": lambda: benford.distribution(digits),
+        "reconciliation": lambda: accounts.drop("found_in", "null_amount_rows"),
     }
 
     def write(name: str) -> DataFrame:
-        report = publish(reports[name], f"{folder}/{name}", CSV)
-        log.info("Wrote %s", *report.current_folders())
-        return report.read()
+        report = publish(reports[name](), folder, name, CSV)
+        log.info("Wrote %s/%s", folder, name)
+        return report
 
-    written = concurrently(spark, *(partial(write, name) for name in reports))
-    return Reports(**dict(zip(reports, written)))
+    return Reports(*concurrently(spark, *(partial(write, name) for name in reports)), benford.conformity(digits))
 
 
 def report_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The records, columns and check total of each report under ``folder``, worked out from its files alone."""
 
     def totals(name: str) -> DataFrame:
-        rows = StoredTable(spark, f"{folder}/{name}", file_format=CSV).read()
+        rows = CSV.read(spark, f"{folder}/{name}")
         return rows.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("n_rows"),

@@ -41,8 +41,8 @@ def header_drift(
 
 def field_mapping(headers: DataFrame, expected: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Each field of each file: its ``position``, its name ``as_written`` and the column that it is read as."""
-    fields = headers.select("source_file", F.posexplode(F.arrays_zip("header", "names")).alias("index", "field"))
-    name = F.col("field")["names"]
+    fields = headers.select("source_file", F.posexplode(F.arrays_zip("header", "columns")).alias("index", "field"))
+    name = F.col("field")["columns"]
     return fields.select(
         "source_file",
         (F.col("index") + 1).alias("position"),

@@ -8,8 +8,8 @@ from tieout.functions.text import null_if_missing, strip
 from tieout.operators import cleaning, export_quality
 from tieout.schema import BUSINESS_COLUMNS
 from tieout.sources.tables import load_table
+from tieout.storage.outputs import publish
 from tieout.storage.scratch import scratch_folder
-from tieout.storage.store import publish
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rejects(spark: SparkSession, data_dir: str, quarantine_folder: str | None = None) -> DataFrame:
     """Quarantine the amounts and dates that can't be read, for their senders to correct, and return them."""
     rejects = export_quality.parse_rejects(load_table(spark, data_dir, "export_rows"))
-    return publish(rejects, quarantine_folder or scratch_folder(spark, "quarantine")).read()
+    return publish(rejects, quarantine_folder or scratch_folder(spark, "quarantine"), "rejects")
 
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.functions.money import PENNY
 from tieout.operators import controls, reconciliation, variances
 from tieout.sources.tables import load_ledger, load_table
+from tieout.storage.outputs import CSV, publish
 from tieout.storage.scratch import scratch_folder
-from tieout.storage.store import CSV, publish
 
 
 def control_totals_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save each account's total as CSV for later runs to reconcile against, and return it as saved."""
     snapshot = reconciliation.control_snapshot(load_ledger(spark, data_dir))
-    return publish(snapshot, folder or scratch_folder(spark, "snapshot"), CSV).read()
+    return publish(snapshot, folder or scratch_folder(spark, "snapshot"), "control_totals", CSV)
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str, tolerance: Decimal = PENNY) -> DataFrame:

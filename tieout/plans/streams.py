@@ -16,8 +16,8 @@ from tieout.streaming.replay import backfill, files_per_batch
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each export of the landing folder once, and return the log of rows read, rows kept and totals."""
-    source = landing_folder(spark, data_dir)
-    batch_size = files_per_batch(len(list_files(spark, source, EXPORT_PREFIX)))
+    source = landing_folder(spark, data_dir, EXPORT_PREFIX)
+    batch_size = files_per_batch(list_files(spark, source, EXPORT_PREFIX).count())
     return feeds.ingest_files(spark, source, scratch_folder(spark, "stream"), max_files=batch_size).result()
 
 

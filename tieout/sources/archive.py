@@ -7,7 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.schema import InputError
-from tieout.storage.files import arrow_file_system, qualified
+from tieout.storage.files import arrow_file_system, qualified, remove_on_exit
+from tieout.storage.scratch import scratch_folder
+
+
+def working_folder(archive: DataFrame) -> str:
+    """Restore the files to a new folder that lasts as long as the application, and return the folder."""
+    folder = restore_folder(archive, scratch_folder(archive.sparkSession, "landing"))
+    remove_on_exit(archive.sparkSession, folder)
+    return folder
 
 
 def restore_folder(archive: DataFrame, folder: str) -> str:

@@ -1,71 +1,38 @@
-"""CSV files of any size and any mix of layouts as text rows, shared among tasks block by block.
+"""Sharing a large CSV file among tasks although its quoted fields may hold line breaks.
 
-Spark's reader can't split a file whose quoted fields may hold line breaks, because a task that starts in the middle
-doesn't know whether it is inside quotes. Here each task first works out how its block would end in either case.
-Chaining these outcomes gives every block its first record, and the blocks are then parsed independently. Only one
-small row per block is ever shuffled.
+A task that starts in the middle of a file doesn't know whether it is inside quotes. So each first works out how its
+block would end in either case, and a window chains these outcomes to give every block its first record. This only
+decides which task reads which records, never what they are. One small row per block is shuffled.
 """
 
-import io
-import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from tieout.schema import InputError, text_schema
-from tieout.sources.layouts import Layout
-from tieout.storage.files import open_file
+from tieout.sources.delimited import end_of_open_record, ends_inside_quotes
+from tieout.sources.packing import unpacked
 
 BLOCK_BYTES = 32 << 20
-FILES_PER_TASK = 32
-
-# A quote opens a field only at its start; inside the field, quotes are doubled.
-_UP_TO_CLOSING_QUOTE = rb'(?:[^"]++|"")*+"'
-_QUOTES = rb'(?<=[^,\n])"|"' + _UP_TO_CLOSING_QUOTE
-_REST_OF_RECORD = re.compile(_UP_TO_CLOSING_QUOTE + rb'(?:[^"\n]++|' + _QUOTES + rb")*+\n")
-_UP_TO_UNCLOSED_QUOTE = re.compile(rb'(?:[^"]++|' + _QUOTES + rb")*+")
 
 _OUTCOME = pa.struct({"first_record": pa.int64(), "ends_inside": pa.bool_()})
 _IF_BEGUN = pa.struct({"outside": _OUTCOME, "inside": _OUTCOME})
 
 
-def scan_csv_blocks(
-    spark: SparkSession, layouts: Sequence[Layout], columns: Sequence[str], block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The records of the files as ``columns``, plus ``source_file`` and ``line_no``."""
-    files = [{**layout._asdict(), "source_file": layout.file.name, "file": layout.file._asdict()} for layout in layouts]
-    tasks = math.ceil(sum(layout.file.size / block_bytes + 1 / FILES_PER_TASK for layout in layouts))
-    blocks = (
-        spark.createDataFrame(pa.Table.from_pylist(files))
-        .select("*", "file.*", F.explode(F.sequence("records_at", "file.size", F.lit(block_bytes))).alias("block"))
-        .repartition(tasks)
-    )
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stretch in batch.to_pylist():
-                yield from _parse(**stretch, wanted=columns).to_batches(max_chunksize=50_000)
-
-    stretches = _whole_records(blocks, block_bytes).select("source_file", "path", "columns", "start", "end")
-    return stretches.repartition(tasks).mapInArrow(parse, text_schema([*columns, "source_file"]).add("line_no", "long"))
-
-
-def _whole_records(blocks: DataFrame, block_bytes: int) -> DataFrame:
-    """The bytes from ``start`` to ``end`` that hold the records which begin in each block."""
+def split_at_records(layouts: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
+    """Each plain file's layout once per block, with the bytes from ``start`` to ``end`` of the records begun there."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outcomes = [_outcomes(*_lines(block, block_bytes)) for block in batch.to_pylist()]
             yield batch.append_column("begun", pa.array(outcomes, _IF_BEGUN))
 
-    blocks = blocks.mapInArrow(look, StructType([*blocks.schema, StructField("begun", from_arrow_type(_IF_BEGUN))]))
+    blocks = layouts.withColumn("block", F.explode(F.sequence("records_at", "size", F.lit(block_bytes))))
+    looked_at = StructType([*blocks.schema, StructField("begun", from_arrow_type(_IF_BEGUN))])
+    blocks = blocks.repartition(tasks).mapInArrow(look, looked_at)
 
     # A block keeps the state, flips it or forces it. So the state is the last one forced, after any flips since.
     in_file = Window.partitionBy("path").orderBy("block")
@@ -79,15 +46,13 @@ def _whole_records(blocks: DataFrame, block_bytes: int) -> DataFrame:
         .where("start is not null")
         .withColumn("end", F.coalesce(F.lead("start").over(in_file), "size"))
         .where("start < end")
+        .select(*layouts.columns, "start", "end")
     )
 
 
 def _lines(block: dict, block_bytes: int) -> tuple[int, bytes]:
     """The lines that begin in a block, and where the first of them does."""
-    if block["size"] - block["records_at"] < block_bytes:
-        # A file's only block begins outside quotes, and how it ends doesn't matter.
-        return block["records_at"], b""
-    with io.BufferedReader(open_file(block["path"])) as stream:
+    with unpacked(block["source_file"], block["path"], None) as stream:
         stream.seek(block["block"] - 1)
         first_line = block["block"] - 1 + len(stream.readline())
         lines = stream.read(max(0, block["block"] + block_bytes - first_line))
@@ -97,41 +62,7 @@ def _lines(block: dict, block_bytes: int) -> tuple[int, bytes]:
 def _outcomes(first_line: int, lines: bytes) -> tuple[tuple, tuple]:
     """Where the first record is and whether the lines end inside quotes, if they begin outside them and if inside."""
 
-    def outcome(record_at: int) -> tuple[int, bool]:
-        return first_line + record_at, _UP_TO_UNCLOSED_QUOTE.match(lines, record_at).end() < len(lines)
-
-    rest_of_record = _REST_OF_RECORD.match(lines)
-    return outcome(0), outcome(rest_of_record.end()) if rest_of_record else (None, True)
-
-
-def _parse(source_file: str, path: str, columns: list[str], start: int, end: int, wanted: Sequence[str]) -> pa.Table:
-    """Whole records as the ``wanted`` columns. Arrow takes only full records, so short ones are padded and reread."""
-    irregular = []
-
-    def set_aside(record: csv.InvalidRow) -> str:
-        irregular.append(record)
-        return "skip"
-
-    def read(records: bytes) -> pa.Table:
-        return csv.read_csv(
-            pa.BufferReader(b"\n" + records),
-            csv.ReadOptions(column_names=columns, use_threads=False, block_size=len(records) + 2),
-            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-            csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string())),
-        )
-
-    with open_file(path) as stream:
-        full = read(stream.read_at(end - start, start).decode(errors="replace").encode())
-    short = [record for record in irregular if record.text.strip(" \t")]
-    for record in short:
-        if record.actual_columns > len(columns):
-            raise InputError(f"{source_file} has a record with more fields than its header, at {record.text:.40}")
-    padded = read("\n".join(record.text + "," * (len(columns) - record.actual_columns) for record in short).encode())
-    if len(padded) < len(short):
-        raise InputError(f"{source_file} ends inside a quoted field")
-
-    records = pa.concat_tables([full, padded])
-    places = np.delete(np.arange(len(full) + len(irregular)), [record.number - 1 for record in irregular])
-    places = np.append(places, np.array([record.number - 1 for record in short], int))
-    values = {name: records[name] if name in columns else pa.nulls(len(records), pa.string()) for name in wanted}
-    return pa.table({**values, "source_file": pa.repeat(source_file, len(records)), "line_no": start + places})
+    def outcome(record_at: int | None) -> tuple[int | None, bool]:
+        return (None, True) if record_at is None else (first_line + record_at, ends_inside_quotes(lines, record_at))
+
+    return outcome(0), outcome(end_of_open_record(lines))

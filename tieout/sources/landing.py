@@ -1,83 +1,84 @@
 """The landing folder: transaction exports, the vendor master and control totals, as CSV and Excel files.
 
-Senders reorder, re-case, add and drop columns, while one Spark scan over many files aligns them by position. So
-the executors first look at each file's header, and files are then scanned together per distinct layout.
+Senders reorder, re-case, add and drop columns, so the executors first look at each file's header. Files and their
+layouts stay in a table, from which one scan reads all of them; only the distinct layouts are ever collected.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+import io
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import union_by_name
 from tieout.operators.cleaning import normalize_nulls
-from tieout.schema import BUSINESS_COLUMNS, MONEY, VENDOR_COLUMNS, InputError, named, require_columns, text_schema
-from tieout.sources.csv_blocks import BLOCK_BYTES, scan_csv_blocks
-from tieout.sources.delimited import scan_csv
-from tieout.sources.layouts import Layout, read_headers
-from tieout.sources.workbooks import is_workbook, scan_workbooks
-from tieout.storage.files import FileInfo, list_files
+from tieout.schema import BUSINESS_COLUMNS, MONEY, VENDOR_COLUMNS, InputError, require_columns, text_schema
+from tieout.sources.csv_blocks import BLOCK_BYTES, split_at_records
+from tieout.sources.delimited import read_records
+from tieout.sources.layouts import read_layouts
+from tieout.sources.packing import unpacked
+from tieout.sources.workbooks import WORKBOOK, sheet_batches
+from tieout.storage.files import list_files, open_file
+from tieout.storage.scratch import materialize
 
 EXPORT_PREFIX = "transactions_"
 VENDOR_PREFIX = "vendors_"
 CONTROL_PREFIX = "control_totals_"
-
-# Spark's reader gets the CSV files of a few blocks at most that have one of the commonest layouts. The others
-# are read block by block in one scan, so that neither a task nor the plan grows with the folder.
-MAX_BLOCKS_UNSPLIT = 2
-MAX_LAYOUT_SCANS = 16
+FILES_PER_TASK = 32
 
 _PLAIN_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """CSV and Excel files that together hold one table.
+    """CSV and Excel files that together hold one table, given as rows of ``source_file``, ``path`` and ``size``.
 
-    ``expected`` columns are always returned, as nulls where a file lacks them. Like Spark's own file index,
-    this holds one small entry per file; contents are only ever read by executors.
+    ``expected`` columns are always returned, as nulls where a file lacks them. The layouts are ``stored`` when first
+    needed, so that a folder is listed once; that isn't necessary for a list of files that can't change.
     """
 
-    spark: SparkSession
-    files: Sequence[FileInfo]
+    files: DataFrame
     expected: Sequence[str] = BUSINESS_COLUMNS
     block_bytes: int = BLOCK_BYTES
+    stored: bool = True
+
+    @cached_property
+    def layouts(self) -> DataFrame:
+        """One row per file, as ``read_layouts`` gives it."""
+        layouts = read_layouts(self.files)
+        return materialize(layouts) if self.stored else layouts
 
     @cached_property
-    def layouts(self) -> list[Layout]:
-        """The layout of each file, in name order. A file without a header is an error."""
-        files = {file.name: file for file in self.files}
-        found = sorted(self.headers().select("source_file", "columns", "header_at", "records_at").collect())
-        for name, columns, *_ in found:
-            if not columns:
-                raise InputError(f"{name} has no header")
-        return [Layout(files[name], tuple(columns), *offsets) for name, columns, *offsets in found]
+    def distinct_layouts(self) -> list[Row]:
+        """Each list of ``columns`` with its ``first_file`` and the sizes of its files. No header is an error."""
+        sizes = F.count("*").alias("n_files"), F.sum("size").alias("size"), F.max("size").alias("largest")
+        found = self.layouts.groupBy("columns").agg(F.min("source_file").alias("first_file"), *sizes).collect()
+        for layout in found:
+            if not layout.columns:
+                raise InputError(f"{layout.first_file} has no header")
+        return sorted(found, key=lambda layout: layout.first_file)
+
+    @property
+    def n_files(self) -> int:
+        return sum(layout.n_files for layout in self.distinct_layouts)
 
     def present_columns(self) -> list[str]:
         """Every column that at least one file has."""
-        return list(dict.fromkeys(column for layout in self.layouts for column in layout.columns))
+        return list(dict.fromkeys(column for layout in self.distinct_layouts for column in layout.columns))
 
     def requiring(self, columns: Sequence[str]) -> "FileSet":
         """This set, after checking that each of the columns is in at least one file."""
         require_columns(self.present_columns(), columns, "every file")
         return self
 
-    def listing(self) -> DataFrame:
-        """One row per file: ``source_file``, ``path`` and ``size``."""
-        listing = {
-            "source_file": pa.array([file.name for file in self.files], pa.string()),
-            "path": pa.array([file.path for file in self.files], pa.string()),
-            "size": pa.array([file.size for file in self.files], pa.int64()),
-        }
-        return self.spark.createDataFrame(pa.table(listing))
-
-    def headers(self) -> DataFrame:
-        """One row per file with its ``header`` as written and its ``names`` as compared; reads only the top."""
-        return read_headers(self.listing())
+    def requiring_in_each(self, columns: Sequence[str]) -> "FileSet":
+        """This set, after checking that every file has all of the columns."""
+        for layout in self.distinct_layouts:
+            require_columns(layout.columns, columns, layout.first_file)
+        return self
 
     def rows(self) -> DataFrame:
         """All records as text, aligned by column name, with null tokens turned into nulls.
@@ -85,51 +86,54 @@ class FileSet:
         ``source_file`` names each record's file and ``line_no`` grows with its place there.
         """
         columns = list(dict.fromkeys([*self.expected, *self.present_columns()]))
-        rows = union_by_name(self._scans(columns))
-        absent = {column: F.lit(None).cast("string") for column in columns if column not in rows.columns}
-        return normalize_nulls(rows.withColumns(absent), columns).select(*map(named, columns), "source_file", "line_no")
-
-    def _scans(self, columns: list[str]) -> list[DataFrame]:
-        delimited = [layout for layout in self.layouts if not is_workbook(layout.file)]
-        commonest = dict(Counter(layout.columns for layout in delimited).most_common(MAX_LAYOUT_SCANS))
-        alike, others = defaultdict(list), []
-        for layout in delimited:
-            is_small = layout.file.size <= MAX_BLOCKS_UNSPLIT * self.block_bytes
-            if is_small and layout.columns in commonest and layout.header_at == 0:
-                alike[layout.columns].append(layout.file)
-            else:
-                others.append(layout)
-
-        scans = [scan_csv(self.spark, files, names) for names, files in alike.items()]
-        if others:
-            scans.append(scan_csv_blocks(self.spark, others, columns, self.block_bytes))
-        if workbooks := list(filter(is_workbook, self.files)):
-            scans.append(scan_workbooks(self.spark, workbooks, columns))
-        return scans or [self.spark.createDataFrame([], text_schema(["source_file"]).add("line_no", "long"))]
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stretch in batch.to_pylist():
+                    yield from _read_stretch(stretch, columns)
+
+        records = self._stretches().mapInArrow(read, text_schema([*columns, "source_file"]).add("line_no", "long"))
+        return normalize_nulls(records, columns)
+
+    def _stretches(self) -> DataFrame:
+        """The work dealt out to tasks: whole files, and blocks of the large plain ones."""
+        n_bytes = sum(layout.size for layout in self.distinct_layouts)
+        by_size = n_bytes / self.block_bytes + self.n_files / FILES_PER_TASK
+        tasks = max(math.ceil(by_size), min(self.n_files, self.files.sparkSession.sparkContext.defaultParallelism), 1)
+        files = self.layouts.drop("header", "names")
+        stretches = files.withColumns({"start": F.col("records_at"), "end": F.lit(None).cast("long")})
+        if any(layout.largest > self.block_bytes for layout in self.distinct_layouts):
+            is_split = F.isnull("packing") & (F.col("size") > self.block_bytes)
+            blocks = split_at_records(files.where(is_split), self.block_bytes, tasks)
+            stretches = stretches.where(~is_split).union(blocks)
+        return stretches.repartition(tasks)
 
 
 def find_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX) -> FileSet:
     """The transaction exports in a folder; it is an error if there are none."""
-    return FileSet(spark, _find(spark, folder, prefix))
+    return _find(spark, folder, prefix, BUSINESS_COLUMNS)
 
 
 def find_csv_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX) -> FileSet:
-    """Just the CSV exports in a folder; it is an error if there are none."""
-    files = [file for file in _find(spark, folder, prefix) if not is_workbook(file)]
-    if not files:
+    """Just the CSV exports in a folder, plain or compressed; it is an error if there are none."""
+    exports = FileSet(list_files(spark, folder, prefix).where(~_is_workbook()))
+    if not exports.n_files:
         raise InputError(f"No CSV file in {folder} has a name starting with {prefix}")
-    return FileSet(spark, files)
+    return exports
 
 
 def find_workbook_exports(spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX) -> FileSet:
     """Just the Excel exports in a folder, of which there need not be any."""
-    return FileSet(spark, list(filter(is_workbook, list_files(spark, folder, prefix))))
+    return FileSet(list_files(spark, folder, prefix).where(_is_workbook()))
 
 
 def read_vendor_master(spark: SparkSession, folder: str, prefix: str = VENDOR_PREFIX) -> DataFrame:
-    """The master's records as text, in the order of ``source_file`` and then ``line_no``."""
-    files = FileSet(spark, _find(spark, folder, prefix, "vendors.csv"), VENDOR_COLUMNS)
-    return files.requiring(["vendor_id", "vendor_name"]).rows()
+    """The master's records as text, in the order of ``source_file`` and then ``line_no``.
+
+    Every file must have IDs and names, since the postings of vendors that went missing would all seem to be orphans.
+    """
+    files = _find(spark, folder, prefix, VENDOR_COLUMNS, "vendors.csv")
+    return files.requiring_in_each(["vendor_id", "vendor_name"]).rows()
 
 
 def read_control_totals(spark: SparkSession, folder: str, prefix: str = CONTROL_PREFIX) -> DataFrame:
@@ -139,7 +143,7 @@ def read_control_totals(spark: SparkSession, folder: str, prefix: str = CONTROL_
     a plain number, fails whichever job reads the result.
     """
     columns = ["gl_account", "control_total"]
-    records = FileSet(spark, _find(spark, folder, prefix, "control_totals.csv"), columns).requiring(columns).rows()
+    records = _find(spark, folder, prefix, columns, "control_totals.csv").requiring_in_each(columns).rows()
     accounts = records.groupBy("gl_account").agg(F.count("*").alias("listings"), F.max("control_total").alias("text"))
     account, text = F.col("gl_account"), F.col("text")
     value = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
@@ -150,11 +154,32 @@ def read_control_totals(spark: SparkSession, folder: str, prefix: str = CONTROL_
     return checked.select(account, value.alias("control_total"))
 
 
-def _find(spark: SparkSession, folder: str, prefix: str, single_file: str | None = None) -> list[FileInfo]:
+def _find(
+    spark: SparkSession, folder: str, prefix: str, expected: Sequence[str], single_file: str | None = None
+) -> FileSet:
     """The files whose names start with ``prefix``, or failing that the one named ``single_file``."""
-    files = list_files(spark, folder, prefix)
-    if not files and single_file:
-        files = [file for file in list_files(spark, folder, single_file) if file.name == single_file]
-    if not files:
+    found = FileSet(list_files(spark, folder, prefix), expected)
+    if not found.n_files and single_file:
+        found = FileSet(list_files(spark, folder, single_file).where(F.col("source_file") == single_file), expected)
+    if not found.n_files:
         raise InputError(f"No file in {folder} has a name starting with {prefix}")
-    return files
+    return found
+
+
+def _is_workbook() -> Column:
+    return F.col("source_file").endswith(f".{WORKBOOK}")
+
+
+def _read_stretch(stretch: dict, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    name, present = stretch["source_file"], stretch["columns"]
+    if stretch["packing"] == WORKBOOK:
+        with open_file(stretch["path"]) as stream:
+            yield from sheet_batches(name, io.BytesIO(stream.read()), wanted)
+        return
+    with unpacked(name, stretch["path"], stretch["packing"]) as stream:
+        stream.seek(stretch["start"])
+        for records in read_records(name, stream, present, stretch["end"]):
+            absent = pa.nulls(len(records), pa.string())
+            values = {column: records[column] if column in present else absent for column in wanted}
+            lineage = {"source_file": pa.repeat(name, len(records)), "line_no": records["line_no"]}
+            yield from pa.table(values | lineage).to_batches()

@@ -1,69 +1,56 @@
 """Finding out which columns each file has, by having the executors read just its top."""
 
-import csv
-import io
 from collections.abc import Iterator
-from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tieout.schema import InputError, column_names, normalize_header
-from tieout.sources.workbooks import header_of, is_workbook, sheet_rows
-from tieout.storage.files import FileInfo, open_file
+from tieout.schema import column_names, normalize_header
+from tieout.sources.delimited import read_header
+from tieout.sources.packing import packing_of, unpacked
+from tieout.sources.workbooks import WORKBOOK, header_of, sheet_rows
+from tieout.storage.files import open_file
 
 _NAMES = pa.list_(pa.string())
-_HEADERS = pa.schema(
+_LAYOUT = pa.schema(
     {
         "source_file": pa.string(),
+        "path": pa.string(),
+        "size": pa.int64(),
+        "packing": pa.string(),
         "header": _NAMES,
         "names": _NAMES,
         "columns": _NAMES,
-        "header_at": pa.int64(),
         "records_at": pa.int64(),
     }
 )
 
 
-class Layout(NamedTuple):
-    """A file, its columns in order and, for CSV, the bytes at which its header and its records begin."""
+def read_layouts(listing: DataFrame) -> DataFrame:
+    """Each listed file with its ``header`` as written, its ``names`` as compared and the ``columns`` they load into.
 
-    file: FileInfo
-    columns: tuple[str, ...]
-    header_at: int
-    records_at: int
-
-
-def read_headers(listing: DataFrame) -> DataFrame:
-    """For each ``path``, the ``header`` as written, its ``names`` as compared and the rest of its ``Layout``."""
+    ``packing`` is the suffix of a workbook or a compressed file, and null for plain CSV. ``records_at`` is the byte
+    at which CSV records begin.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = map(FileInfo, batch["path"].to_pylist(), batch["size"].to_pylist())
-            yield pa.RecordBatch.from_pylist(list(map(_describe, files)), _HEADERS)
-
-    return listing.mapInArrow(read, from_arrow_schema(_HEADERS))
-
-
-def _describe(file: FileInfo) -> dict:
-    with open_file(file.path) as stream:
-        if is_workbook(file):
-            header, header_at, records_at = header_of(sheet_rows(file.name, stream)), 0, 0
-        else:
-            header, header_at, records_at = _first_record(file.name, io.BufferedReader(stream))
-    values = file.name, header, list(map(normalize_header, header)), column_names(header), header_at, records_at
-    return dict(zip(_HEADERS.names, values))
-
-
-def _first_record(name: str, stream: IO[bytes]) -> tuple[list[str], int, int]:
-    """The first record that isn't blank, and where it begins and ends."""
-    begins = 0
-    try:
-        for record in csv.reader(line.decode("utf-8-sig", "replace") for line in stream):
-            if ",".join(record).strip(" \t"):
-                return record, begins, stream.tell()
-            begins = stream.tell()
-    except csv.Error as error:
-        raise InputError(f"The header of {name} can't be read: {error}") from error
-    return [], begins, begins
+            yield pa.RecordBatch.from_pylist([_describe(**file) for file in batch.to_pylist()], _LAYOUT)
+
+    files = listing.select("source_file", "path", "size")
+    return files.repartition(listing.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        read, from_arrow_schema(_LAYOUT)
+    )
+
+
+def _describe(source_file: str, path: str, size: int) -> dict:
+    if source_file.endswith(f".{WORKBOOK}"):
+        with open_file(path) as stream:
+            packing, header, records_at = WORKBOOK, header_of(sheet_rows(source_file, stream)), 0
+    else:
+        packing = packing_of(source_file, path)
+        with unpacked(source_file, path, packing) as stream:
+            header, records_at = read_header(source_file, stream), stream.tell()
+    names = list(map(normalize_header, header))
+    return dict(zip(_LAYOUT.names, (source_file, path, size, packing, header, names, column_names(header), records_at)))

@@ -36,6 +36,19 @@ TABLES = {
     },
     # Auditors' verdicts on whether an entry really was paid twice; null if undecided.
     "duplicate_reviews": {"entry_id": "bigint", "confirmed": "boolean"},
+    # Who keyed and who approved each entry, and from what size each business unit needs a second approver.
+    "entry_approvals": {
+        "entry_id": "bigint",
+        **dict.fromkeys(["prepared_by", "approver", "second_approver"], "string"),
+        "is_manual": "boolean",
+        "entered_at": "timestamp_ntz",
+    },
+    "approval_limits": {
+        "limit_id": "bigint",
+        "business_unit": "string",
+        "valid_from": "date",
+        "approval_limit": _MONEY,
+    },
 }
 
 

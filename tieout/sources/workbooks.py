@@ -4,7 +4,6 @@ Spark has no reader for the format. A sheet holds about a million rows at most,
 workbook, and each is streamed in bounded batches.
 """
 
-import io
 import posixpath
 import re
 import zipfile
@@ -17,11 +16,11 @@ from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 
-from tieout.schema import InputError, column_names, text_schema
-from tieout.storage.files import FileInfo, scan_files
+from tieout.schema import InputError, column_names
 
+# Excel files are known by this suffix; any other file is taken for CSV.
+WORKBOOK = "xlsx"
 ROWS_PER_BATCH = 10_000
 
 # The built-in number formats that ECMA-376 defines as dates or times.
@@ -32,23 +31,6 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, OverflowError, OSError)
 
 
-def is_workbook(file: FileInfo) -> bool:
-    """Excel files are known by their suffix; any other file is taken for CSV."""
-    return file.name.endswith(".xlsx")
-
-
-def scan_workbooks(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
-    """The rows under each workbook's header as ``columns``, plus ``source_file`` and ``line_no``."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-                yield from _aligned_batches(name, io.BytesIO(content.as_py()), columns)
-
-    contents = scan_files(spark, spark.read.format("binaryFile"), files).select("source_file", "content")
-    return contents.mapInArrow(decode, text_schema([*columns, "source_file"]).add("line_no", "long"))
-
-
 def sheet_rows(name: str, stream: IO[bytes]) -> Iterator[dict[int, str]]:
     """Each row of the first tab as its non-empty cells by position, up to the last row that has any."""
     try:
@@ -64,7 +46,8 @@ def header_of(rows: Iterator[dict[int, str]]) -> list[str]:
     return [cells.get(position, "") for position in range(max(cells, default=-1) + 1)]
 
 
-def _aligned_batches(name: str, stream: IO[bytes], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sheet_batches(name: str, stream: IO[bytes], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows under a workbook's header as ``columns``, plus ``source_file`` and ``line_no``."""
     rows = sheet_rows(name, stream)
     position_of = {column: position for position, column in enumerate(column_names(header_of(rows)))}
     positions = [position_of.get(column) for column in columns]

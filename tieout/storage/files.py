@@ -1,27 +1,12 @@
 """File-system access for any storage that Spark can reach."""
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow import NativeFile
+import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-
-from tieout.session import temporary_settings
-
-
-class FileInfo(NamedTuple):
-    """A file's full path, with its scheme, and its size in bytes."""
-
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -36,13 +21,35 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.globStatus(pattern) or [])
 
 
-def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
-    """As ``list_names``, for files only and with their sizes; suits folders with very many of them."""
+def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """The files whose names start with ``prefix``, as ``source_file``, ``path`` and ``size``.
+
+    An executor lists them, so there may be very many, and no name is hidden or refused as some are by Hadoop.
+    """
     folder = qualified(spark, folder)
-    system, path = arrow_file_system(folder)
-    entries = system.get_file_info(FileSelector(path, allow_not_found=True))
-    matching = (entry for entry in entries if entry.is_file and entry.base_name.startswith(prefix))
-    return sorted(FileInfo(f"{folder}/{entry.base_name}", entry.size) for entry in matching)
+
+    def listed(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = arrow_file_system(folder)
+        entries = system.get_file_info(FileSelector(path, allow_not_found=True))
+        sizes = {file.base_name: file.size for file in entries if file.is_file and file.base_name.startswith(prefix)}
+        files = {"source_file": list(sizes), "path": [f"{folder}/{name}" for name in sizes], "size": [*sizes.values()]}
+        yield from pa.table(files).to_batches(max_chunksize=10_000) if sizes else ()
+
+    return spark.range(1, numPartitions=1).mapInArrow(listed, "source_file string, path string, size long")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _hadoop(spark, path)
+    return system.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path that isn't taken yet."""
+    (system, location), (_, new_location) = _hadoop(spark, path), _hadoop(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"{path} can't be moved to {new_path}")
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -51,16 +58,6 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def scan_files(spark: SparkSession, reader: DataFrameReader, files: Sequence[FileInfo]) -> DataFrame:
-    """Load exactly these files, tagging each row with its file's name in ``source_file``."""
-    # Left alone, Spark would start one task per path just to look it up.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, lookups):
-        rows = reader.load([without_wildcards(file.path) for file in files])
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return rows.withColumn("source_file", F.url_decode(encoded_name))
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it already exists."""
     system, location = _hadoop(spark, path)
@@ -83,7 +80,7 @@ def arrow_file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def open_file(path: str) -> NativeFile:
+def open_file(path: str) -> pa.NativeFile:
     """Open a qualified path for reading at any position; usable inside Python tasks."""
     system, location = arrow_file_system(path)
     return system.open_input_file(location)

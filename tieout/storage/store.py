@@ -1,49 +1,33 @@
-"""Published tables and reports that change all at once or not at all.
+"""Tables that merges and streams keep current, and that change all at once or not at all.
 
 Every write goes to a new folder and takes effect when an empty marker of the same name appears in ``_commits``.
 A job that stops midway therefore leaves the previous contents in force, a table can be rebuilt from itself, and
-running readers are never disturbed. Nothing is deleted: superseded folders stay as the audit trail until the
-owner's retention policy removes them. A table has one writer at a time.
+running readers are never disturbed. Nothing is deleted: a folder that no longer counts has its marker moved to
+``_superseded``, and stays until the owner's retention policy removes it. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.functions.frames import null_safe_join, union_by_name
 from tieout.schema import InputError
-from tieout.storage.files import create_marker, list_names, without_wildcards
+from tieout.storage.files import create_marker, list_names, move, without_wildcards
 
-# A keyed table is written out whole once this many folders would have to be merged on every read.
+# Folders are combined once a read would have to open more than this many.
 MAX_FOLDERS_TO_MERGE = 24
 
 
-class FileFormat(NamedTuple):
-    """A Spark data source and the options with which it round-trips."""
-
-    name: str
-    write_options: Mapping[str, object]
-    read_options: Mapping[str, object]
-
-
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-
-PARQUET = FileFormat("parquet", {}, {"mergeSchema": True})
-CSV = FileFormat(
-    "csv",
-    {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    # Naming a null value that never occurs keeps quoted empty text apart from an absent value.
-    {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0absent\0"},
-)
-
-
 class _Commit(NamedTuple):
-    """One finished write, as spelled in its folder name. Its ``kind`` is ``whole``, ``changes`` or ``batch<id>``."""
+    """One finished write, as spelled in its folder name.
+
+    Its ``kind`` is ``whole``, ``changes``, ``batch<id>``, or ``since<version>`` for all batches from that version on.
+    """
 
     version: str
     kind: str
@@ -53,20 +37,28 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return "-".join(self)
 
+    @property
+    def covered(self) -> range:
+        """The versions whose rows this write stands for."""
+        first = 0 if self.kind == "whole" else self.kind[5:] if self.kind.startswith("since") else self.version
+        return range(int(first), int(self.version) + 1)
+
+    def supersedes(self, earlier: "_Commit") -> bool:
+        return int(earlier.version) in self.covered or (self.kind.startswith("batch") and self.kind == earlier.kind)
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept in ``folder``.
 
     With a ``key``, later rows supersede earlier ones with the same key, unless that key is entirely null. With a
-    ``schema``, a table that was never written reads as empty; CSV needs one to read back typed.
+    ``schema``, a table that was never written reads as empty.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str | None = None
     key: Sequence[str] = ()
-    file_format: FileFormat = PARQUET
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -74,12 +66,7 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now. All others in it are superseded or unfinished."""
-        in_force = {}
-        for commit in self._commits():
-            if commit.kind == "whole":
-                in_force.clear()
-            in_force[commit if commit.kind == "changes" else commit.kind] = f"{self.folder}/{commit.name}"
-        return list(in_force.values())
+        return [f"{self.folder}/{commit.name}" for commit in _in_force(self._commits())]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
@@ -103,40 +90,43 @@ class StoredTable:
         if len(self.current_folders()) > MAX_FOLDERS_TO_MERGE:
             self.replace(self.read())
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's batch of rows, in place of any earlier attempt at that batch; returns them as stored."""
-        return self._reader().schema(rows.schema).load(without_wildcards(self._write(rows, f"batch{batch_id}")))
-
-    def expose(self, name: str) -> DataFrame:
-        """Make the current contents queryable by SQL under ``name`` in this session, and return them."""
-        rows = self.read()
-        rows.createOrReplaceTempView(name)
-        return rows
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch of rows, in place of any earlier attempt at that batch."""
+        commits, kind = _in_force(self._commits()), f"batch{batch_id}"
+        # A stream only ever repeats its last batch, so all stored ones are final once a new one comes.
+        if len(commits) >= MAX_FOLDERS_TO_MERGE and commits[-1].kind != kind:
+            self._combine_latest(commits)
+        self._write(rows, kind)
+
+    def _combine_latest(self, commits: list[_Commit]) -> None:
+        """A folder is rewritten only with at least as many later batches as it holds, so each row rarely is."""
+        latest = [commits.pop(), commits.pop()]
+        while commits and len(commits[-1].covered) <= sum(len(commit.covered) for commit in latest):
+            latest.append(commits.pop())
+        rows = self._scan([f"{self.folder}/{commit.name}" for commit in reversed(latest)])
+        self._write(rows, f"since{latest[-1].covered.start}")
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-")) for name in list_names(self.spark, f"{self.folder}/_commits")]
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        version = max((int(commit.version) for commit in self._commits()), default=0) + 1
-        name = _Commit(f"{version:08d}", kind, uuid.uuid4().hex[:12]).name
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.save(f"{self.folder}/{name}")
-        create_marker(self.spark, f"{self.folder}/_commits/{name}")
-        return f"{self.folder}/{name}"
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        earlier = self._commits()
+        commit = _Commit(f"{int(earlier[-1].version) + 1 if earlier else 1:08d}", kind, uuid.uuid4().hex[:12])
+        rows.write.parquet(f"{self.folder}/{commit.name}")
+        create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
+        for superseded in sorted(set(earlier) - set(_in_force([*earlier, commit]))):
+            move(self.spark, *(f"{self.folder}/{markers}/{superseded.name}" for markers in ("_commits", "_superseded")))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             if self.schema is None:
                 raise InputError(f"Nothing has been published in {self.folder}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._reader().load([without_wildcards(folder) for folder in folders], schema=self.schema)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
+        return self.spark.read.load(list(map(without_wildcards, folders)), "parquet", self.schema, mergeSchema=True)
 
 
-def publish(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> StoredTable:
-    """Replace the table in ``folder`` with ``rows``."""
-    table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)
-    table.replace(rows)
-    return table
+def _in_force(commits: list[_Commit]) -> list[_Commit]:
+    standing = []
+    for commit in commits:
+        standing = [*(earlier for earlier in standing if not commit.supersedes(earlier)), commit]
+    return standing

@@ -1,7 +1,6 @@
 """Streaming jobs that append rows: loading exports, cleaning staged lines and raising exceptions."""
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 from tieout.functions.text import FINGERPRINT, fingerprint
 from tieout.jobs.publishing import clean_exports
 from tieout.operators import findings
-from tieout.operators.cleaning import load_log, standardize
-from tieout.operators.controls import check_completeness, check_referential_integrity
+from tieout.operators.cleaning import COPIES, load_log, standardize
+from tieout.operators.controls import REFERENTIAL_INTEGRITY, Check, check_completeness
 from tieout.operators.vendors import known_ids
-from tieout.schema import ARRIVAL_COLUMNS, TOTAL, named
+from tieout.primitives.keyed import Lookup
+from tieout.schema import ARRIVAL_COLUMNS, CRITICAL_COLUMNS, TOTAL, InputError, named
 from tieout.session import concurrently
 from tieout.sources.landing import EXPORT_PREFIX, FileSet
-from tieout.storage.files import FileInfo, without_wildcards
+from tieout.storage.files import list_files, without_wildcards
 from tieout.storage.scratch import materialize
 from tieout.storage.store import StoredTable
 from tieout.streaming.replay import MAX_FILES_PER_BATCH, file_stream
@@ -36,20 +36,33 @@ def ingest_files(
     """Clean each export that appears in the landing folder into ``transactions``, and note it in ``load_log``.
 
     The stream carries only file names; each batch of files is read just as a whole folder would be. An export must
-    get its final name only once it is complete, and Spark passes over one of zero bytes.
+    get its final name only once it is complete.
+
+    Spark's stream passes over some files, such as those of zero bytes, and one batch can't tell that a required
+    column is in no export. So a run that ends by catching up is then held against the files that it found at its start.
     """
     reader = file_stream(spark, max_files).format("binaryFile").option("pathGlobFilter", f"{EXPORT_PREFIX}*")
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    arrivals = reader.load(without_wildcards(landing_folder)).select("_metadata.file_path", "length")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    arrivals = reader.load(without_wildcards(landing_folder)).select(
+        F.substring_index(path, "/", -1).alias("source_file"), path.alias("path"), F.col("length").alias("size")
+    )
     transactions = StoredTable(spark, f"{folder}/transactions")
     loads = StoredTable(spark, f"{folder}/load_log", _LOAD_LOG)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        exports = FileSet(spark, [FileInfo(unquote(path), size) for path, size in files.collect()])
-        loaded = transactions.append(clean_exports(exports), batch_id)
-        loads.append(load_log(loaded, exports.listing()), batch_id)
+        exports = FileSet(files, stored=False)
+        counted = clean_exports(exports).persist()
+        try:
+            transactions.append(counted.drop(COPIES), batch_id)
+            loads.append(load_log(counted, files), batch_id)
+        finally:
+            counted.unpersist()
 
-    return RunningJob(start(arrivals, load, folder, every), loads)
+    if every:
+        return RunningJob(start(arrivals, load, folder, every), loads)
+    present = materialize(list_files(spark, landing_folder, EXPORT_PREFIX))
+    return RunningJob(start(arrivals, load, folder, None), loads, lambda: _check_all_loaded(present, loads.read()))
 
 
 def clean_lines(lines: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -70,14 +83,16 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
 
     The master is read once per start of the job.
     """
-    known = materialize(known_ids(master))
+    known = Lookup(known_ids(master).withColumn("_known", F.lit(True)), ["vendor_id"])
+    known.prepare()
     flagged_schema = entries.withColumns(dict.fromkeys(["check_name", "issue"], F.lit(""))).schema
     exceptions = StoredTable(entries.sparkSession, f"{folder}/exceptions", flagged_schema)
     accepted = StoredTable(entries.sparkSession, f"{folder}/accepted", entries.schema)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        checks = [check_completeness(batch), check_referential_integrity(batch, known)]
-        flagged = findings.with_flags(checks)
+        rows, is_orphan = known.join(batch, "left"), F.isnotnull("vendor_id") & F.isnull("_known")
+        checks = [check_completeness(rows), Check(REFERENTIAL_INTEGRITY, rows, is_orphan)]
+        flagged = findings.with_flags(checks).drop("_known")
         passed = flagged.where(~findings.any_flag(check.name for check in checks)).select(*batch.columns)
         concurrently(
             batch.sparkSession,
@@ -88,6 +103,14 @@ def raise_exceptions(entries: DataFrame, master: DataFrame, folder: str, every:
     return RunningJob(start(entries, sort_out, folder, every), exceptions)
 
 
+def _check_all_loaded(files: DataFrame, log: DataFrame) -> None:
+    exports = FileSet(files, stored=False)
+    if exports.n_files:
+        exports.requiring(CRITICAL_COLUMNS)
+    if missed := files.join(log, "source_file", "left_anti").first():
+        raise InputError(f"{missed.source_file} wasn't loaded, because a stream passes over a file of that name")
+
+
 def _without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per fingerprint within each chunk of a task's rows."""
     for chunk in chunks:

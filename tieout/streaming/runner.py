@@ -22,14 +22,17 @@ CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 class RunningJob(NamedTuple):
-    """A started stream, and the table in which it keeps its result."""
+    """A started stream, the table in which it keeps its result, and any check that only the whole result allows."""
 
     query: StreamingQuery
     table: StoredTable
+    final_check: Callable[[], None] | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, and return its table."""
         self.query.awaitTermination()
+        if self.final_check:
+            self.final_check()
         return self.table.read()
 
 
