@@ -8,6 +8,7 @@ import pytest
 from tests.support.frames import assert_matches_sql, run_sql
 from tieout.cli import named_queries
 from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
+from tieout.primitives import clusters
 from tieout.session import concurrently
 
 QUERIES = named_queries()
@@ -29,6 +30,7 @@ SIZE_DEPENDENT = [
     "cutoff_exceptions",
     "duplicate_cases",
     "duplicate_review_sample",
+    "exception_changes",
     "exception_register",
     "file_overlap",
     "merge_exports",
@@ -64,6 +66,12 @@ def test_plan_for_large_tables_gives_the_same_rows(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement(name))
 
 
+@pytest.mark.parametrize("name", ["duplicate_cases", "vendor_name_clusters"])
+def test_clusters_are_the_same_when_contracted_to_the_last_link(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(clusters, "FINISH_AT_LINKS", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement(name))
+
+
 @pytest.mark.parametrize("name", SORTED)
 def test_sorted_query_has_the_order_of_its_statement(spark, awkward_dir, name):
     expected = run_sql(awkward_dir, statement(name)).to_pylist()

@@ -85,6 +85,11 @@ def nominal_code(account: Column) -> Column:
     return F.substring_index(account, "-", 1)
 
 
+def business_unit(account: Column) -> Column:
+    """The part of an account after its first hyphen; null if it has none."""
+    return F.get(F.split(account, "-", 2), 1)
+
+
 def fingerprint(*values: Column) -> dict[str, Column]:
     """A 128-bit digest of several values, nulls included, as the two columns named in ``FINGERPRINT``.
 

@@ -88,20 +88,6 @@ def round_amount_screen(ledger: DataFrame, unit: int = ROUND_UNIT) -> DataFrame:
     return vendors.where("n_round > 0").withColumns({"round_share": share, "lift": F.try_divide(share, overall)})
 
 
-def split_payments(ledger: DataFrame, approval_limit: Decimal | int = APPROVAL_LIMIT) -> DataFrame:
-    """Days on which an account paid a vendor several invoices below the approval limit that together reach it.
-
-    An invoice that was posted more than once for the same amount counts once: that is a duplicate, not a split.
-    """
-    occasion = ["vendor_id", "gl_account", "txn_date"]
-    small = ledger.where(all_present(occasion) & (F.col("amount") > 0) & (F.col("amount") < approval_limit))
-    invoices = small.select(*occasion, "invoice_number", "amount").distinct().groupBy(*occasion)
-    days = invoices.agg(
-        F.count("*").alias("n_invoices"), F.max("amount").alias("largest_amount"), total("amount").alias("total_amount")
-    )
-    return days.where(F.col("total_amount") >= approval_limit)
-
-
 def approver_profile(transactions: DataFrame, approval_limit: Decimal | int = APPROVAL_LIMIT) -> DataFrame:
     """Per ``approver``, null included, what they passed and how much of it is incomplete, round or near the limit."""
     amount = F.col("amount")

@@ -48,13 +48,6 @@ def round_amount_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.round_amount_screen(load_ledger(spark, data_dir))
 
 
-def split_payment_screen(
-    spark: SparkSession, data_dir: str, approval_limit: Decimal | int = profiles.APPROVAL_LIMIT
-) -> DataFrame:
-    """Purchases that may have been split into several invoices on one day to stay below the approval limit."""
-    return profiles.split_payments(load_ledger(spark, data_dir), approval_limit)
-
-
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts far from their vendor's usual ones, tested repeatedly so that large outliers can't mask smaller."""
     return outliers.amount_outliers(load_ledger(spark, data_dir))

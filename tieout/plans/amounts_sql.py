@@ -77,15 +77,6 @@ FROM vendors
 WHERE n_round > 0
 """
 
-SPLIT_PAYMENT_SCREEN = f"""
-SELECT vendor_id, gl_account, txn_date, count(*) AS n_invoices, max(amount) AS largest_amount,
-    {total("amount")} AS total_amount
-FROM (SELECT DISTINCT vendor_id, gl_account, txn_date, invoice_number, amount FROM ledger_entries)
-WHERE vendor_id IS NOT NULL AND gl_account IS NOT NULL AND txn_date IS NOT NULL AND amount > 0 AND amount < 5000
-GROUP BY ALL
-HAVING total_amount >= 5000
-"""
-
 MONETARY_UNIT_SAMPLE = """
 WITH laid_out AS (
     SELECT entry_id, transaction_id, vendor_id, amount,

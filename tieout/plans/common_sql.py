@@ -10,6 +10,7 @@ PAYMENT = "vendor_id, invoice_number, amount"
 MISSING = ", ".join(f"'{token}'" for token in ("", *NULL_TOKENS))
 IS_INCOMPLETE = "(transaction_id IS NULL OR vendor_id IS NULL OR txn_date IS NULL OR amount IS NULL)"
 IS_PAYMENT = "vendor_id IS NOT NULL AND amount IS NOT NULL"
+BUSINESS_UNIT = "CASE WHEN contains(gl_account, '-') THEN gl_account[instr(gl_account, '-') + 1 :] END"
 DIGIT = "TRY_CAST(regexp_extract(amount::VARCHAR, '[1-9]') AS INTEGER)"
 
 _SPACE = r"[\s\v\x{85}\p{Z}]"

@@ -38,5 +38,3 @@ SELECT {ENTRY}, 'orphan_vendor_id' AS issue
 FROM ledger_entries
 WHERE vendor_id IS NOT NULL AND vendor_id NOT IN {KNOWN_IDS}
 """
-
-ORPHAN_SAMPLE = f"SELECT transaction_id, vendor_id, amount FROM ({ORPHAN_REFERENCES}) ORDER BY entry_id LIMIT 10"

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs import reports
+from tieout.jobs import escalation, reports
 from tieout.operators import breakdowns, findings
 from tieout.operators.controls import (
     COMPLETENESS,
@@ -61,7 +61,7 @@ def exception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the ledger and the outcome of every check, in one row."""
     ledger, master, control_totals = _audited_tables(spark, data_dir)
-    return findings.kpis(findings.all_checks(ledger, master, control_totals), master)
+    return findings.kpis(findings.all_checks(ledger, master, control_totals), findings.vendor_figures(ledger, master))
 
 
 def control_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,13 @@ def write_audit_reports(spark: SparkSession, data_dir: str, folder: str | None =
     return reports.report_totals(spark, folder)
 
 
+def escalation_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each business unit's outstanding exceptions, and return what is settled and still at risk per check."""
+    reviews, updates = (load_table(spark, data_dir, name) for name in ("duplicate_reviews", "vendor_updates"))
+    register = exception_register(spark, data_dir)
+    return escalation.escalate(register, reviews, updates, folder or scratch_folder(spark, "escalation"))
+
+
 def _audited_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     master, control_totals = (load_table(spark, data_dir, name) for name in ("vendor_master", "control_totals"))
     return load_ledger(spark, data_dir), master, control_totals

@@ -1,7 +1,7 @@
 """The results of the reporting queries, stated in DuckDB SQL."""
 
 from tieout.plans.amounts_sql import BENFORD_CONFORMITY, BENFORD_DISTRIBUTION
-from tieout.plans.common_sql import IS_INCOMPLETE, KNOWN_IDS, PAYMENT, flagged_entries, total
+from tieout.plans.common_sql import BUSINESS_UNIT, IS_INCOMPLETE, KNOWN_IDS, PAYMENT, flagged_entries, stripped, total
 from tieout.plans.reconciliation_sql import RECONCILE_TOTALS
 
 EXCEPTION_REGISTER = f"""
@@ -10,6 +10,24 @@ UNION ALL BY NAME
 SELECT 'reconciliation' AS check_name, * FROM ({RECONCILE_TOTALS}) WHERE NOT reconciled
 """
 
+ESCALATION_REPORT = f"""
+WITH routed AS (
+    SELECT {BUSINESS_UNIT} AS business_unit, check_name, abs(coalesce(variance, amount)) AS value,
+        CASE WHEN check_name = 'duplicate_payments' AND confirmed THEN 'confirmed'
+            WHEN check_name = 'duplicate_payments' AND NOT confirmed THEN 'cleared'
+            WHEN check_name = 'referential_integrity'
+                AND vendor_id IN (SELECT {stripped("vendor_id")} FROM vendor_updates) THEN 'remediated'
+            ELSE 'open' END AS status
+    FROM ({EXCEPTION_REGISTER}) LEFT JOIN duplicate_reviews USING (entry_id)
+)
+SELECT business_unit, check_name, count(*) AS n_exceptions,
+    count(*) FILTER (status = 'confirmed') AS n_confirmed, count(*) FILTER (status = 'cleared') AS n_cleared,
+    count(*) FILTER (status = 'remediated') AS n_remediated, count(*) FILTER (status = 'open') AS n_open,
+    {total("CASE WHEN status IN ('confirmed', 'open') THEN value END")} AS residual_value
+FROM routed
+GROUP BY ALL
+"""
+
 EXCEPTION_DETAIL = f"""
 SELECT entry_id, transaction_id, vendor_id, invoice_number, txn_date, amount, source_file, check_name, issue
 FROM ({EXCEPTION_REGISTER})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.text import normalize_name
-from tieout.operators import export_quality, vendors
+from tieout.operators import cleaning, export_quality, vendor_history, vendors
 from tieout.sources.tables import load_table
 
 
@@ -32,3 +32,10 @@ def orphan_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work list of the vendor IDs that the master lacks: since onboarded, probably miskeyed, or still open."""
     tables = (load_table(spark, data_dir, name) for name in ("ledger_entries", "vendor_master", "vendor_updates"))
     return vendors.orphan_remediation(*tables)
+
+
+def vendor_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every vendor with what the new exports post under it, also before it was onboarded."""
+    master, updates = (load_table(spark, data_dir, name) for name in ("vendor_master", "vendor_updates"))
+    postings = cleaning.clean_transactions(load_table(spark, data_dir, "export_rows"))
+    return vendor_history.change_history(master, updates, postings)

@@ -1,5 +1,6 @@
 """The results of the vendor queries, stated in DuckDB SQL."""
 
+from tieout.plans.cleaning_sql import CLEAN_TRANSACTIONS
 from tieout.plans.common_sql import KNOWN_IDS, VENDOR_RECORDS, VENDORS, single_spaced, standard_name, stripped, total
 
 CLEAN_VENDORS = f"SELECT vendor_id, vendor_name, category FROM {VENDORS}"
@@ -60,3 +61,32 @@ FROM orphans
 LEFT JOIN onboarding USING (vendor_id)
 LEFT JOIN suggestions ON core = nullif(upper(regexp_replace(vendor_id, '[^A-Za-z0-9]', '', 'g')), '')
 """
+
+VENDOR_CHANGE_HISTORY = f"""
+WITH updates AS (
+    SELECT DISTINCT update_id, changed_at, {stripped("vendor_id")} AS vendor_id,
+        {standard_name("vendor_name")} AS vendor_name, category, true AS known
+    FROM vendor_updates
+), records AS (
+    SELECT vendor_id, vendor_name, category, line_no IS NOT NULL AS known
+    FROM {VENDORS} FULL JOIN (SELECT DISTINCT vendor_id FROM updates) USING (vendor_id)
+    UNION ALL BY NAME FROM updates
+), compared AS (
+    SELECT *, changed_at::DATE AS valid_from,
+        CASE WHEN update_id IS NULL THEN if(known, 'listed', 'unlisted')
+            WHEN NOT lag(known) OVER history THEN 'onboarded'
+            WHEN vendor_name IS DISTINCT FROM lag(vendor_name) OVER history THEN 'renamed'
+            WHEN category IS DISTINCT FROM lag(category) OVER history THEN 'recategorised' END AS change_type
+    FROM records WHERE vendor_id IS NOT NULL
+    WINDOW history AS (PARTITION BY vendor_id ORDER BY changed_at NULLS FIRST, update_id)
+), versions AS (
+    SELECT vendor_id, (row_number() OVER history - 1)::INTEGER AS version, change_type, vendor_name, category,
+        valid_from, lead(valid_from) OVER history AS valid_to
+    FROM compared WHERE change_type IS NOT NULL
+    WINDOW history AS (PARTITION BY vendor_id ORDER BY changed_at NULLS FIRST, update_id)
+)
+SELECT versions.*, count(txn_date) AS n_postings, {total("amount")} AS total_amount
+FROM versions LEFT JOIN ({CLEAN_TRANSACTIONS}) postings ON postings.vendor_id = versions.vendor_id
+    AND txn_date >= coalesce(valid_from, txn_date) AND txn_date < coalesce(valid_to, txn_date + 1)
+GROUP BY ALL
+"""
