@@ -27,9 +27,10 @@ MAX_CUES = 20_000
 THRESHOLD = 0.5
 STEM_BYTES = (5, 6)
 
-_MIN_CUE_DOCS = 3
+_MIN_CUE_DOCS = 2
+_MAX_DOUBT = 6.0
 _SENTENCE_BIAS = -4.0
-_LASSO, _RIDGE = 0.2, 0.02
+_LASSO, _RIDGE = 0.2, 0.2
 _STEPS, _RATE = 300, 0.3
 _SCREEN_BITS = 20
 _SENTENCE_MARKS = bytes(chr(byte) in ".!?" for byte in range(256))
@@ -73,7 +74,7 @@ def fit_toxicity(
     examples = examples.join(F.broadcast(bounded_sample(labels, "doc_id", max_docs)), "doc_id")
     one_text_each = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     examples = materialize(one_text_each.select("text", "toxic").distinct())
-    cues = _telling_cues(examples, max_cues)
+    cues, doubts = _telling_cues(examples, max_cues)
 
     def bag(texts: pa.Array) -> pa.Array:
         sentences = _Sentences(texts)
@@ -83,7 +84,7 @@ def fit_toxicity(
 
     bagged = text_function(bag, "array<array<int>>")("text").alias("sentences")
     bags = examples.select("toxic", bagged, F.xxhash64("text", "toxic").alias("order")).toArrow().sort_by("order")
-    return _fit_noisy_or(cues, bags["sentences"].combine_chunks(), bags["toxic"].to_numpy())
+    return _fit_noisy_or(cues, doubts, bags["sentences"].combine_chunks(), bags["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,11 +108,15 @@ def _verdict(model: ToxicityModel) -> Column:
     return text_function(model.judge, _VERDICT)("text")
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The words and stems that are commoner in toxic documents than chance would make any of so many."""
+def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words and stems that are commoner in toxic documents, and the doubt about each.
+
+    Among so many, some look telling by chance. The doubt is by how much a cue's log likelihood ratio falls short of
+    the best that chance would give.
+    """
     n_docs, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if n_toxic in (0, n_docs):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0)
     counts = examples.mapInArrow(_count_documents, "cue long, docs long, toxic long").groupBy("cue")
     counts = counts.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     counts = materialize(counts.where(F.col("docs") >= _MIN_CUE_DOCS))
@@ -122,9 +127,11 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     share = n_toxic / n_docs
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("docs") - F.col("toxic"), 1 - share)
     at_double_odds = F.col("toxic") / F.col("docs") >= 2 * share / (1 + share)
-    telling = counts.where(at_double_odds & (evidence >= log(counts.count() + 1)))
-    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue").toArrow()
-    return np.sort(best["cue"].to_numpy().view(np.uint64))
+    doubt = F.greatest(log(counts.count() + 1) - evidence, F.lit(0.0))
+    best = counts.where(at_double_odds & (doubt <= _MAX_DOUBT)).orderBy(evidence.desc(), "cue").limit(max_cues)
+    cues, doubts = (column.to_numpy() for column in best.select("cue", doubt).toArrow())
+    order = np.argsort(cues.view(np.uint64))
+    return cues.view(np.uint64)[order], doubts[order]
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +147,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield from pa.table(columns).to_batches()
 
 
-def _fit_noisy_or(cues: np.ndarray, bags: pa.ListArray, toxic: np.ndarray) -> ToxicityModel:
+def _fit_noisy_or(cues: np.ndarray, doubts: np.ndarray, bags: pa.ListArray, toxic: np.ndarray) -> ToxicityModel:
     """Maximize the penalized likelihood of the labels. The last parameter is the negated log odds of the leak."""
     sentences = bags.flatten()
     bag_of, sentence_of = pc.list_parent_indices(bags).to_numpy(), pc.list_parent_indices(sentences).to_numpy()
@@ -152,7 +159,7 @@ def _fit_noisy_or(cues: np.ndarray, bags: pa.ListArray, toxic: np.ndarray) -> To
         hazards = softplus(leak_odds) + np.bincount(bag_of, _hazards(sums), len(bags))
         by_bag = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_bag[bag_of] * sigmoid(_SENTENCE_BIAS + sums)
-        by_cue = np.bincount(cue_of, by_sentence[sentence_of], len(cues)) + _LASSO + _RIDGE * weights
+        by_cue = np.bincount(cue_of, by_sentence[sentence_of], len(cues)) + _LASSO * (1 + doubts) + _RIDGE * weights
         # The prior on the leak is worth one toxic and two clean documents.
         return np.append(by_cue, 1 - (by_bag.sum() + 3) * sigmoid(leak_odds))
 
