@@ -36,7 +36,8 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(frame):
-    return frame.select("*", *(F.lit(None if name == "kept" else "extra").cast("string").alias(name) for name in CLASHING))
+    extras = (F.lit(None if name == "kept" else "extra").cast("string").alias(name) for name in CLASHING)
+    return frame.select("*", *extras)
 
 
 def bag(rows):

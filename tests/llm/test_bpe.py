@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tieout.llm import bpe
 
-SCRAPS = [*"aAsé'. \n1Σ漢😀̖́가 \x1c", "the", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+SCRAPS = [*"aAsé'. \n1Σ漢😀\u0301\u0316\u1100\u1161\xa0\x1c", "the", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 RUNS = st.lists(st.tuples(st.sampled_from(SCRAPS), st.sampled_from([1, 1, 1, 2, 3, 70, 300])), max_size=120)
 
 

@@ -20,7 +20,8 @@ DOCS = [*TOXIC, *CLEAN, *FIRSTS, (101, f"{SHORTENED[1]}\n{FOOTER}"), *NEAR_COPIE
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(*row, None, "web", None if row[1] is None else len(row[1])) for row in rows], COLUMNS)
+    whole = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in rows]
+    return spark.createDataFrame(whole, COLUMNS)
 
 
 @pytest.fixture(scope="module")

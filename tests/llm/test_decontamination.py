@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, lowered, prose, words
 from tieout.llm.decontamination import BenchmarkSearch, drop_contaminated, find_contamination
 from tieout.llm.texts import LETTERS_AND_DIGITS, Words
 
-ITEMS = [(2, prose(1, 30)), (10, prose(1, 14)), (3, "Two, words"), (3, "two words"), (None, "nameless"), (4, None), (5, "?")]
+ODD_ITEMS = [(None, "nameless"), (4, None), (5, "?")]
+ITEMS = [(2, prose(1, 30)), (10, prose(1, 14)), (3, "Two, words"), (3, "two words"), *ODD_ITEMS]
 DOCS = [
     (1, f"{prose(2, 20)} {', '.join(words(1, 30)).replace('a', 'A')}!"),
     (2, f"{prose(1, 13)} {prose(3, 247)}"),
@@ -44,10 +45,15 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab  ", max_size=900), min_size=1, max_size=4), st.lists(st.text("ab  ", max_size=30)), st.integers(1, 7))
+@given(
+    st.lists(st.text("ab  ", max_size=900), min_size=1, max_size=4),
+    st.lists(st.text("ab  ", max_size=30)),
+    st.integers(1, 7),
+)
 def test_search_finds_what_brute_force_finds(texts, items, window):
     search = BenchmarkSearch([Row(item_id=str(at), text=item) for at, item in enumerate(items)], window)
-    found = [(row["n_words"], row["hit_words"], sorted(row["items"])) for row in search.find(pa.array(texts)).to_pylist()]
+    rows = search.find(pa.array(texts)).to_pylist()
+    found = [(row["n_words"], row["hit_words"], sorted(row["items"])) for row in rows]
     assert found == [brute_force(text, list(enumerate(items)), window) for text in texts]
 
 

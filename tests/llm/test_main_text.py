@@ -15,6 +15,7 @@ from tieout.llm.page_features import PageNodes, levels
 from tieout.schema import InputError
 
 SCRAPS = "<p> </p> <div> </div> <li> <a href=x> </a> <b> <svg> </svg> <script> </script> <!-- --> < > & x <h1>".split()
+MARKUP = st.lists(st.sampled_from([*SCRAPS, "<p hidden>", " "]), max_size=30).map("".join)
 
 
 def page(seed):
@@ -28,7 +29,8 @@ def page(seed):
         return f"<{name}>{inner}</{name}>" if random.random() < 0.5 else f'<div class="{name}">{inner}</div>'
 
     article = paragraphs(8)
-    parts = [boxed("article", article), "<ul>" + "".join(f'<li><a href="/">{prose(at, 1)}</a>' for at in range(5)) + "</ul>"]
+    menu = "".join(f'<li><a href="/">{prose(at, 1)}</a>' for at in range(5))
+    parts = [boxed("article", article), f"<ul>{menu}</ul>"]
     parts += [boxed(name, paragraphs(6)) for name in ("aside", "comments", "footer", "ad") if random.random() < 0.7]
     random.shuffle(parts)
     return "".join(parts), " ".join(article)
@@ -53,7 +55,8 @@ def weights(spark):
         ("<title>T</title><style>p{}</style><script>a='</p>'</script><!-- <p>c -->x", ["x"]),
         ("<p><b>un</b>bro<i>ken<br>line<p> a \n &amp;&nbsp;b &lt;c&gt; &#233;", ["unbroken line", "a & b <c> é"]),
         ("<div>a<p title='x>y'>b</p>c</span></div>1 < 2<p cla", ["a", "b", "c", "1 < 2"]),
-        ("<p>a<svg><text>icon</text></svg>b<span hidden><span>c</span>d</span></p><DIV style='display: none'>e", ["ab"]),
+        ("<p>a<svg><text>icon</text></svg>b<span hidden><span>c</span>d</span></p>", ["ab"]),
+        ("a<DIV style='display: none'>b", ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![if x]><?php ?>", ["a", "b", "c"]),
     ],
 )
@@ -62,7 +65,7 @@ def test_blocks_are_the_text_that_a_reader_sees(html, expected):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*SCRAPS, "<p hidden>", " "]), max_size=30).map("".join), min_size=1, max_size=3))
+@given(st.lists(MARKUP, min_size=1, max_size=3))
 def test_any_markup_gives_a_sound_tree(pages):
     nodes = PageNodes(pages)
     assert (nodes.depth == np.where(nodes.depth > 0, nodes.depth[nodes.parent] + 1, 0)).all()

@@ -67,7 +67,7 @@ def test_groups_match_brute_force(spark):
 def test_exact_search_alone_finds_every_component(spark):
     random = Random(1)
     sets = [set(random.sample(range(17), random.randint(4, 11))) for _ in range(250)]
-    stored = spark.createDataFrame([(at, sorted(own)) for at, own in enumerate(sets)], "node long, elements array<long>")
+    stored = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node long, elements array<long>")
     graph = SimilarityGraph(stored, 80)
     graph.complete(stored)
     labels = {row.node: row.component for row in graph.placed(stored).collect()}

@@ -43,8 +43,10 @@ def test_monotonous_text_is_still_cut():
 
 @pytest.mark.usefixtures("as_if_large")
 def test_passages_stay_only_where_they_first_occur(spark):
-    rows = [(at, f"{prose(at, at % 70)} {prose(f'passage {at % 100}', 51)} {prose(-at - 0.5, 40)}") for at in range(300)]
-    clean = [(at, f"{prose(at, 100)} a short phrase that every text has {prose(at + 0.5, 9)}") for at in range(300, 350)]
+    passages = [prose(f"passage {at % 100}", 51) for at in range(300)]
+    rows = [(at, f"{prose(at, at % 70)} {passage} {prose(-at - 0.5, 40)}") for at, passage in enumerate(passages)]
+    phrase = "a short phrase that every text has"
+    clean = [(at, f"{prose(at, 100)} {phrase} {prose(at + 0.5, 9)}") for at in range(300, 350)]
     found = {row.doc_id: row for row in dedup_substrings(documents(spark, rows + clean)).collect()}
     for doc_id, text in clean:
         assert tuple(found[doc_id]) == (doc_id, [], [], text)
@@ -52,7 +54,7 @@ def test_passages_stay_only_where_they_first_occur(spark):
         assert len(found[doc_id].repeated) == 1 and found[doc_id].text == text
     for doc_id, text in rows[100:]:
         ((start, end),) = found[doc_id].removed
-        assert f" {text[start:end].strip()} " in f" {prose(f'passage {doc_id % 100}', 51)} "
+        assert f" {text[start:end].strip()} " in f" {passages[doc_id]} "
         assert found[doc_id].text == text[:start] + text[end:]
 
 

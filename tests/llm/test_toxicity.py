@@ -18,7 +18,8 @@ def example(seed):
     place, toxic = random.randrange(len(sentences)), seed % 5 == 0
     if toxic:
         sentences[place] += f", {random.choice(INSULTS).upper()}"
-    return "".join(sentence + random.choice([". ", "! ", "\n"]) for sentence in sentences), sentences[place] if toxic else None
+    text = "".join(sentence + random.choice([". ", "! ", "\n"]) for sentence in sentences)
+    return text, sentences[place] if toxic else None
 
 
 def labels(spark, rows):

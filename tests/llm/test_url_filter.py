@@ -21,7 +21,8 @@ def entries(spark, rows):
 
 def captures(spark, rows):
     numbered = [(at, url, hour(fetched)) for at, (url, fetched) in enumerate(rows)]
-    return with_clashing_columns(spark.createDataFrame(numbered, "n long, url string, fetched_at timestamp").coalesce(2))
+    schema = "n long, url string, fetched_at timestamp"
+    return with_clashing_columns(spark.createDataFrame(numbered, schema).coalesce(2))
 
 
 def test_entries_last_until_replaced_removed_or_expired(spark):
@@ -35,7 +36,8 @@ def test_entries_last_until_replaced_removed_or_expired(spark):
         *[("spam", "example.com", "block", None, None), ("spam", None, "block", 1, None)],
         *[("spam", "example.com", None, 1, None), ("spam", "example.org", "block", 9, 8)],
     ]
-    expected = [("spam", "block", 0, 5), ("spam", "block", 100, 110), ("spam", "allow", 900, None), (None, "block", 3, None)]
+    expected = [("spam", "block", 0, 5), ("spam", "block", 100, 110), ("spam", "allow", 900, None)]
+    expected += [(None, "block", 3, None)]
     assert bag(validity_intervals(entries(spark, history)).collect()) == bag(
         (name, "example.com", action, hour(start), hour(end)) for name, action, start, end in expected
     )

@@ -31,7 +31,7 @@ class TwiceSeen:
     """The twice-seen filter over a column of arrays of 64-bit ``hashes``, of which there are about ``expected``.
 
     It is broadcast, so it is kept within ``max_bytes`` by laying shards over one another. That costs precision but
-    never hides a repeat: at the default size, one lone hash in twelve passes when 100 million others repeat.
+    never hides a repeat. At the default size, most lone hashes are still held back among a billion.
     """
 
     def __init__(self, hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES):

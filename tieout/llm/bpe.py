@@ -194,7 +194,7 @@ def _spliced(left: Piece, right: Piece, reach: int, codec: Codec) -> np.ndarray
     Encoding the window with and without the join shows which tokens the join changes. A side agrees if it ends in
     exactly those tokens and in several unchanged ones beyond them, or if the window holds all of it.
     """
-    before = left.text[_character_boundary(left.text, len(left.text) - reach) :] if reach < len(left.text) else left.text
+    before = left.text[_character_boundary(left.text, len(left.text) - reach) if reach < len(left.text) else 0 :]
     after = right.text[: _character_boundary(right.text, reach)]
     head, tail, window = codec.encode(before), codec.encode(after), codec.encode(before + after)
     same_head = _common_prefix(window, head)

@@ -35,7 +35,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
 _FRAME = frozenset(("html", "head", "body"))
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_ENDED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _ENDS_SIBLINGS = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -101,7 +101,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self.unseen_from:
-            self.pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self.pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self.link_chars += len(text) if self.link_from else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -113,8 +113,7 @@ class _Builder:
         if tag not in _INLINE or hidden or cues & CUE_BITS["advert"] or self.open_tags[tag]:
             unseen = hidden or tag in _UNSEEN
             if tag not in _INLINE and tag not in _UNSEEN:
-                while (last := self._innermost().tag) == "p" or last in _HEADINGS or last in _ENDS_SIBLINGS.get(tag, ()):
-                    self._pop()
+                self._close_implied(tag)
             if not unseen:
                 self._end_text()
             self.nodes.append(Node(tag, self.path[-1], len(self.path), cues | _BIT_OF_WORD.get(tag, 0)))
@@ -139,8 +138,9 @@ class _Builder:
             self._pop()
         return self.nodes
 
-    def _innermost(self) -> Node:
-        return self.nodes[self.path[-1]]
+    def _close_implied(self, tag: str) -> None:
+        while (last := self.nodes[self.path[-1]].tag) in _ENDED_BY_BLOCKS or last in _ENDS_SIBLINGS.get(tag, ()):
+            self._pop()
 
     def _end_text(self) -> None:
         if self.pieces and not self.unseen_from:

@@ -58,7 +58,7 @@ class Forest:
         return needed
 
     def _leaf_order(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees, best first. One queue ranks branches by the squared margins crossed to reach them."""
+        """The leaves of all trees, best first. One queue ranks all branches by the squared margins crossed."""
         projections = (self.directions @ _on_sphere(query[None])[0]).tolist()
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
         while queue:

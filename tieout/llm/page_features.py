@@ -7,11 +7,12 @@ import numpy as np
 from tieout.llm.dom import CUE_BITS, TEXT, outline
 
 # Elements that play the same part in a page's layout. All others form one more group.
-_TAG_GROUPS = (TEXT, "p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "td th", "blockquote pre", "ul ol dl table tbody tr", "div")
+_TAG_GROUPS = (TEXT, "p", "div", "h1", "h2 h3 h4 h5 h6", "li dt dd", "td th", "blockquote pre", "ul ol dl table tr")
 _GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _ONE_HOT = np.eye(len(_TAG_GROUPS) + 1, dtype=np.float32)
 _ALL_CUES = np.array(list(CUE_BITS.values()))
 _CONTENT_CUES = CUE_BITS["main"] | CUE_BITS["article"] | CUE_BITS["content"]
+_TOP_CUES = CUE_BITS["header"] | CUE_BITS["menu"]
 _NUMBERS = attrgetter("parent", "depth", "cues", "chars", "link_chars", "end")
 
 
@@ -75,13 +76,13 @@ class PageNodes:
     def _cues(self) -> tuple[np.ndarray, np.ndarray]:
         """Each node's own cues, and those with all its ancestors'.
 
-        ``comment-body`` is a comment and no content. But what holds the main element, or is a form around the whole
-        page, is a mere wrapper whatever it is called.
+        ``comment-body`` is a comment and no content. But what holds the main element, or a headline and most of the
+        page's text, is a mere wrapper whatever it is called.
         """
         holds_main = self.sum_below(self.cues & ~CUE_BITS["content"] == CUE_BITS["main"]) > 0
-        whole_form = (self.cues == CUE_BITS["form"]) & (self.chars == self.chars[self.root])
-        whole_form &= self.sum_below(self.group == _GROUP_OF_TAG["h1"]) > 0
-        furnishing = np.where(holds_main | whole_form, 0, self.cues & ~_CONTENT_CUES)
+        holds_most = (2 * self.chars > self.chars[self.root]) & (self.cues & _TOP_CUES == 0)
+        holds_most &= self.sum_below(self.group == _GROUP_OF_TAG["h1"]) > 0
+        furnishing = np.where(holds_main | holds_most, 0, self.cues & ~_CONTENT_CUES)
         own = np.where(furnishing, furnishing, self.cues & _CONTENT_CUES)
         inherited = own.copy()
         for level in levels(self.depth)[1:]:

@@ -38,7 +38,7 @@ _FORMS = {
 }
 # What could be an identifier: digits in groups, or a token that holds a digit or an at sign.
 _CANDIDATE = re.compile(
-    r"(?<![\w.@+/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\w@])|(?=[\w.+/-]*?[0-9@])[\w@+][\w.@+/-]*\w)"
+    r"(?<![\w.@+/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)+(?![\w@])|(?=[\w.+/-]*?[0-9@])[\w@+][\w.@+/-]*\w)"
 )
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _MIN_IDENTIFIER_CHARS = 5

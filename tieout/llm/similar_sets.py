@@ -83,12 +83,14 @@ class SimilarityGraph:
         held = sets.select(holder, part, "elements").select("holder", "part", F.explode("elements").alias("element"))
         lists = held.groupBy("element", "part").agg(F.collect_list("holder").alias("holders"))
         counted = lists.withColumn("frequency", F.sum(F.size("holders")).over(Window.partitionBy("element")))
-        shared = counted.where("frequency > 1").select(F.struct("frequency", "element").alias("entry"), F.inline("holders"))
+        entry = F.struct("frequency", "element").alias("entry")
+        shared = counted.where("frequency > 1").select(entry, F.inline("holders"))
         ordered = shared.groupBy("node", "size").agg(F.sort_array(F.collect_list("entry"))["element"].alias("shared"))
 
-        n_early = F.expr(f"size(shared) - (size * {self.percent} + 99) div 100 + 1").cast("int")
-        early = ordered.select("node", "size", F.size("shared").alias("n_shared"), F.slice("shared", 1, F.greatest(n_early, F.lit(0))).alias("early"))
-        return early.select("node", "size", "n_shared", F.posexplode("early").alias("place", "element")).selectExpr(
+        # The elements that no other set has come first in the order, and use up part of the prefix.
+        n_early = f"greatest(int(size(shared) - (size * {self.percent} + 99) div 100 + 1), 0)"
+        early = f"posexplode(slice(shared, 1, {n_early})) as (place, element)"
+        return ordered.selectExpr("node", "size", "size(shared) as n_shared", early).selectExpr(
             "element",
             "node",
             "size",
