@@ -8,7 +8,6 @@ from tieout.operators.vendors import clean_vendors
 from tieout.plans.cleaning import parse_rejects
 from tieout.schema import InputError
 from tieout.sources.tables import load_table
-from tieout.storage.store import StoredTable
 
 
 def test_duplicates_are_judged_after_parsing_and_within_a_file(spark):
@@ -60,4 +59,4 @@ def test_cleaning_vendors_ignores_physical_order_and_is_final(spark, awkward_dir
 
 def test_rejects_are_quarantined(spark, awkward_dir, tmp_path):
     rejects = parse_rejects(spark, awkward_dir, str(tmp_path)).collect()
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), rejects)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")), rejects)

@@ -14,7 +14,6 @@ from tieout.plans import seeding as queries
 from tieout.schema import InputError
 from tieout.sources.landing import find_exports, read_vendor_master
 from tieout.sources.tables import load_ledger, load_table
-from tieout.storage.store import StoredTable
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -131,7 +130,7 @@ def test_checks_catch_the_planted_defects(spark, sample_dir, tmp_path):
     assert {defect: row.check_name for defect, row in found.items()} == seeding.CHECK_OF_DEFECT
 
     n_rows = load_ledger(spark, sample_dir).count() + found["duplicate"].n_planted
-    missed = Counter(column(StoredTable(spark, str(tmp_path)).read(), "defect"))
+    missed = Counter(column(spark.read.parquet(str(tmp_path / "missed")), "defect"))
     assert missed["null_vendor"] == missed["null_date"] == 0
     for defect, row in found.items():
         assert row.n_planted - missed[defect] == row.n_caught >= 0.85 * row.n_planted

@@ -81,7 +81,7 @@ def run_audit(
     )
 
     log.info("Cleaned %d exports: %s", exports.n_files, cleaned.first().asDict())
-    *checks, first_digits = summary.collect()
+    *checks, first_digits = sorted(summary.collect(), key=lambda check: check.check_name == "benford")
     for check in checks:
         log.info(verdict_line(check.check_name, check.passed, check.n_rows))
     log.info(verdict_line("exceptions", None, sum(check.n_rows for check in checks)))

@@ -22,7 +22,7 @@ from tieout.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
-SMOOTHING = 0.1
+SMOOTHING = 0.01
 
 # Every case has this clue. It proposes the most used code, so that a case with only new evidence gets one too.
 _LAST_RESORT = ""
