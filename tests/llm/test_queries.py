@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.test_personal_data import PLAIN_FORMS, plain_spans
 from tests.support.frames import assert_same_rows, read_rows
 from tieout.llm import queries, queries_sql
+from tieout.llm.substring_dedup import MIN_PASSAGE_CHARS
 
 
 def digest(text):
@@ -64,7 +65,7 @@ def test_later_copies_of_a_text_are_removed_whole(spark, sample_dir):
     for doc in sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         row = left[doc["doc_id"]]
         assert len(row.text) + row.n_removed_chars == len(doc["text"])
-        assert row.text == "" or doc["text"] not in seen or len(doc["text"]) < 100
+        assert row.text == "" or doc["text"] not in seen or len(doc["text"]) < MIN_PASSAGE_CHARS
         seen.add(doc["text"])
 
 

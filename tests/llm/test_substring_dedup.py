@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
-from tieout.llm.chunking import GEAR, MAX_RADII, chunk, gear_hashes
+from tieout.llm.chunking import GEAR, chunk, gear_hashes
 from tieout.llm.substring_dedup import RADIUS_BYTES, dedup_substrings
 
 
@@ -37,8 +37,13 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(digests(text)) - set(digests(f"x{text[:5000]} inserted {text[5000:]}"))) <= 6
 
 
-def test_monotonous_text_is_still_cut():
-    assert np.diff(chunk(pa.array(["ab" * 5000]), RADIUS_BYTES).ends).max() <= MAX_RADII * RADIUS_BYTES
+def test_monotonous_text_is_cut_into_the_same_chunks_wherever_it_starts():
+    first, second = (digests(prose(seed, 20) + " again" * 200)[-20:-3] for seed in (1, 2))
+    assert len(first) == 17 and len({*first, *second}) == 1
+
+
+def test_case_and_kind_of_white_space_play_no_part():
+    assert digests(prose(1, 99)) == digests(prose(1, 99).replace("a", "A").replace(" t", "\nt"))
 
 
 @pytest.mark.usefixtures("as_if_large")

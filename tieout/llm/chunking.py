@@ -3,6 +3,8 @@
 The hash is ``h = (h << 1) + GEAR[byte]`` in 16 bits, so it depends on the last 16 bytes only. A chunk ends where the
 hash is the least within a radius. That rule looks neither at offsets nor at the previous cut, so an insertion moves
 only the cuts next to it, and a passage is cut the same way in every text that holds it.
+
+All ASCII white space is read as a space and A-Z as lower case, so a copy still matches if its lines were wrapped anew.
 """
 
 from typing import NamedTuple
@@ -11,14 +13,16 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tieout.llm.texts import TextRun, expand_ranges, mix
+from tieout.llm.texts import WHITE_SPACE, TextRun, expand_ranges, mix
 
 # Zero maps to zero, so a gap of zero bytes between texts starts the hash afresh.
 GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 WINDOW_BYTES = 16
-# Text that repeats within the radius has no least hash, and is cut after this many radii.
+# No chunk is longer than this many radii.
 MAX_RADII = 16
 
+_FOLDED = bytes(ord(" ") if chr(byte) in WHITE_SPACE else byte for byte in range(256)).lower()
+
 
 class Chunks(NamedTuple):
     """For each chunk in order: its text's row, where it ends in code points, and the digest of its bytes."""
@@ -31,9 +35,13 @@ class Chunks(NamedTuple):
 def chunk(texts: pa.Array, radius: int) -> Chunks:
     """Cut texts into chunks of about twice the radius in bytes. Empty texts have none."""
     run = TextRun(texts, gap=bytes(WINDOW_BYTES + radius))
-    cuts = np.union1d(_local_minima(gear_hashes(run.data), radius) + 1, [*run.offsets[:-1], *run.text_ends])
+    folded = run.raw.translate(_FOLDED)
+    minima = _local_minima(gear_hashes(np.frombuffer(folded, np.uint8)), radius)
+    text_ends = np.append(run.text_ends, 0)
+    cuts = _spaced_out(minima[minima < text_ends[run.rows_at(minima)]], radius) + 1
+    cuts = np.union1d(cuts, [*run.offsets[:-1], *run.text_ends])
     starts, ends = cuts[:-1], cuts[1:]
-    in_text = ends <= np.append(run.text_ends, 0)[run.rows_at(starts)]
+    in_text = ends <= text_ends[run.rows_at(starts)]
     starts, ends = starts[in_text], ends[in_text]
 
     longest = MAX_RADII * radius
@@ -41,7 +49,7 @@ def chunk(texts: pa.Array, radius: int) -> Chunks:
     starts = starts[whole] + piece * longest
     ends = np.minimum(starts + longest, ends[whole])
 
-    pieces = map(run.raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    pieces = map(folded.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts))
     return Chunks(run.rows_at(starts), run.code_points(ends), digests.view(np.int64))
 
@@ -55,10 +63,17 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
-    """The places whose value is below the ``radius`` before it, and not above any of as many after it."""
+    """The places with no lower value within the radius."""
     # The run ends in a gap, so the first text gets the same neighbours as all later ones.
     least, width = np.concatenate([values[-radius:], values, values[-radius:]]), 1
     while width < radius:
         step = min(width, radius - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    return np.flatnonzero((values < least[: len(values)]) & (values <= least[radius + 1 :]))
+    return np.flatnonzero((values <= least[: len(values)]) & (values <= least[radius + 1 :]))
+
+
+def _spaced_out(minima: np.ndarray, radius: int) -> np.ndarray:
+    """Text that repeats within the radius has a minimum in every period. It is cut every few whole periods."""
+    gaps, numbers = np.diff(minima, prepend=-radius - 1), np.arange(len(minima))
+    place_in_run = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))
+    return minima[place_in_run % (radius // gaps + 1) == 0]

@@ -19,7 +19,7 @@ from tieout.primitives.keyed import lookup, repeated
 from tieout.storage.scratch import materialize
 
 RADIUS_BYTES = 22
-MIN_PASSAGE_CHARS = 100
+MIN_PASSAGE_CHARS = 120
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
