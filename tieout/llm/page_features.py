@@ -13,6 +13,7 @@ _ONE_HOT = np.eye(len(_TAG_GROUPS) + 1, dtype=np.float32)
 _ALL_CUES = np.array(list(CUE_BITS.values()))
 _CONTENT_CUES = CUE_BITS["main"] | CUE_BITS["article"] | CUE_BITS["content"]
 _TOP_CUES = CUE_BITS["header"] | CUE_BITS["menu"]
+_STORY_CHARS = 60
 _NUMBERS = attrgetter("parent", "depth", "cues", "chars", "link_chars", "end")
 
 
@@ -40,18 +41,6 @@ class PageNodes:
         prose_below = self.sum_below(prose)
         link_share = self.link_chars / np.maximum(self.chars, 1)
 
-        # Landmarks: the element with most prose in its own paragraphs, the marked article, and the headline's element.
-        grandparent = self.parent[self.parent]
-        container = np.where(self.group[self.parent] == _GROUP_OF_TAG["td"], self.parent, grandparent)
-        densest = self._best(np.bincount(container, prose, len(prose)))
-        article = self._best(np.where(own & CUE_BITS["article"], prose_below, 0))
-        in_header = inherited & CUE_BITS["header"] != 0
-        is_headline = (self.group == _GROUP_OF_TAG["h1"]) & (inherited & ~(_CONTENT_CUES | CUE_BITS["header"]) == 0)
-        is_headline &= ~in_header | (inherited & _CONTENT_CUES != 0)
-        scope = np.where(in_header, grandparent, self.parent)
-        headline = self._best(np.where(is_headline, (prose_below[scope] + 1) * (self.depth[scope] + 1), 0))
-        headed = np.where(headline >= 0, scope[headline], -1)
-
         columns = [
             np.ones(len(own)),
             _ONE_HOT[self.group],
@@ -62,9 +51,9 @@ class PageNodes:
             np.minimum(np.log1p(self.chars), 7) / 4,
             link_share,
             link_share > 0.8,
-            link_share[grandparent],
+            link_share[self.parent[self.parent]],
             prose_below / np.maximum(prose_below[self.root], 1),
-            *(side for landmark in (densest, article, headed, headline) for side in self._sides(landmark)),
+            *(side for landmark in self._landmarks(own, inherited, prose) for side in self._sides(landmark)),
         ]
         return np.hstack([column.reshape(len(own), -1) for column in columns], dtype=np.float32)
 
@@ -89,6 +78,26 @@ class PageNodes:
             inherited[level] |= inherited[self.parent[level]]
         return own, inherited
 
+    def _landmarks(self, own: np.ndarray, inherited: np.ndarray, prose: np.ndarray) -> list[np.ndarray]:
+        """Places on each node's page that hint at where its article is.
+
+        They are the element with most prose in its own paragraphs, the marked article, the headline, the element
+        that it heads, and that element again if the headline is followed by prose there.
+        """
+        prose_below, grandparent = self.sum_below(prose), self.parent[self.parent]
+        container = np.where(self.group[self.parent] == _GROUP_OF_TAG["td"], self.parent, grandparent)
+        densest = self._best(np.bincount(container, prose, len(prose)))
+        article = self._best(np.where(own & CUE_BITS["article"], prose_below, 0))
+
+        in_header = inherited & CUE_BITS["header"] != 0
+        is_headline = (self.group == _GROUP_OF_TAG["h1"]) & (inherited & ~(_CONTENT_CUES | CUE_BITS["header"]) == 0)
+        is_headline &= ~in_header | (inherited & _CONTENT_CUES != 0)
+        scope = np.where(in_header, grandparent, self.parent)
+        headline = self._best(np.where(is_headline, (prose_below[scope] + 1) * (self.depth[scope] + 1), 0))
+        headed = np.where(headline >= 0, scope[headline], -1)
+        has_story = prose_below[headed] - prose_below[headline] > _STORY_CHARS + self.link_chars[headed]
+        return [densest, article, headline, headed, np.where(has_story, headed, -1)]
+
     def _best(self, merits: np.ndarray) -> np.ndarray:
         """For each node, the last node of its page with the highest merit; -1 if none has any."""
         best = np.lexsort((merits, self.page))[self.end[self.root] - 1]
