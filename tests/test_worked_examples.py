@@ -56,6 +56,21 @@ def test_drilldown_takes_the_digit_with_the_largest_excess_and_not_the_commonest
     assert_same_rows(run("benford_drilldown", entries).select("entry_id"), [(4,), (5,)])
 
 
+def test_breaks_get_the_first_cause_that_applies(run):
+    entries = [{"gl_account": "A"}, {"gl_account": "B", "amount": 7}, {"gl_account": "D", "amount": 9}]
+    expected_totals = [("A", "2026-04", 100), ("C", "2026-03", 7), ("E", "2026-03", 5)]
+    periods = [(account, month, Decimal(total)) for account, month, total in expected_totals]
+    causes = run("classify_variances", entries, period_controls=periods).drop("posting_month")
+    moved = [("A", 100, "timing"), ("A", -100, "timing"), ("B", 7, "mapping"), ("C", -7, "mapping")]
+    assert_same_rows(causes, [*moved, ("D", 9, "posting"), ("E", -5, "completeness")])
+
+
+def test_a_line_that_only_resends_an_entry_is_no_second_payment(run):
+    lines = [line(1, invoice_number="I1"), line(4, amount="7"), *[line(9, invoice_number="I1", amount="£100")] * 2]
+    paid_before = run("screen_new_payments", FINDINGS, export_rows=lines)
+    assert_same_rows(paid_before.select("line_no", "n_prior", "first_entry_id"), [(1, 1, 2), (9, 2, 1)])
+
+
 def test_slices_count_an_entry_once_however_many_checks_it_fails(run):
     slices = run("exception_slices", FINDINGS).where("slice in ('all', 'account')")
     expected = [(None, 6, 3, 170), ("6000-1", 3, 2, 200), ("6000", 3, 1, -30)]
