@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,7 +26,7 @@ def codec(vocabulary):
 
 def leaves(text, leaf_chars, codec):
     texts = bpe.halves(text, leaf_chars)
-    return [bpe.Piece(*leaf) for leaf in zip(texts, codec.encode_all(texts))]
+    return [bpe.Piece(leaf, ids.values.to_numpy()) for leaf, ids in zip(texts, codec.encode_all(pa.array(texts)))]
 
 
 @settings(deadline=None, database=None, max_examples=150)
@@ -35,6 +36,11 @@ def test_joined_halves_equal_the_text_encoded_whole(codec, runs, leaf_chars):
     assert bpe.concatenate(leaves(text, leaf_chars, codec), codec).ids.tolist() == codec.encode(text).tolist()
 
 
+def test_words_merged_in_bulk_get_the_ids_of_the_tokenizer(codec):
+    texts = [f"{sign} Ab{sign}{sign}'S{sign}1." for sign in map(chr, range(0x2100))]
+    assert codec.encode_all(pa.array(texts)).to_pylist() == [codec.encode(text).tolist() for text in texts]
+
+
 def test_joins_in_unsplit_text_encode_little_of_it_again(codec, monkeypatch):
     text = prose(1, 20_000).replace(" ", "")
     pieces, whole, encode, windows = leaves(text, 10_000, codec), codec.encode(text), codec.encode, []

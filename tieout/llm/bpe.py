@@ -5,14 +5,12 @@ cluster and encoded apart. They are then joined pairwise up the tree. Tokens nex
 around it is encoded afresh, and doubled until its tokens agree exactly with both sides. At worst it covers both.
 A short text is a tree of one leaf and is encoded where it is read.
 
-The vocabulary is a file of the ``tokenizers`` library, which also applies the merges.
+The vocabulary is a file of the ``tokenizers`` library.
 """
 
 import unicodedata
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tieout.llm.merges import WordMerger, joined_lists
 from tieout.llm.texts import slices
 from tieout.session import shuffle_partitions
 
@@ -30,9 +29,7 @@ LEAF_CHARS = 32_768
 
 _FIRST_WINDOW_CHARS = 64
 _AGREEING_TOKENS = 8
-_REMEMBERED_BYTES = 80 << 20
-_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 256
+_SLICE_BYTES = 3 << 20
 _TOKENS_PER_SLICE = 1 << 18
 _IDS = pa.list_(pa.int32())
 
@@ -44,18 +41,16 @@ def encode(docs: DataFrame, vocabulary_file: str, leaf_chars: int = LEAF_CHARS)
     padding. Null and empty texts have no tokens. Repeated rows and null IDs each get their row. Other columns are
     ignored, and an empty table gives an empty result. The file is read only where the job is submitted.
     """
-    definition = Path(vocabulary_file).read_text(encoding="utf-8")
+    codec = Codec(Path(vocabulary_file).read_text(encoding="utf-8"))
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     doc_id = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
 
     def encoded(rows: DataFrame, kept: list[str]) -> DataFrame:
         def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = Codec(definition)
             for batch in batches:
-                for part in slices(batch["text"]):
-                    ids = codec.encode_all(batch["text"][part].to_pylist())
-                    yield batch[part].select(kept).append_column("ids", pa.array(ids, _IDS))
+                for part in slices(batch["text"], _SLICE_BYTES):
+                    yield batch[part].select(kept).append_column("ids", codec.encode_all(batch["text"][part]))
 
         return rows.mapInArrow(encode_rows, f"{rows.select(*kept).schema.toDDL()}, ids array<int>")
 
@@ -64,7 +59,6 @@ def encode(docs: DataFrame, vocabulary_file: str, leaf_chars: int = LEAF_CHARS)
         return pa.array([halves(text.as_py(), leaf_chars) for text in long_texts], pa.list_(pa.string()))
 
     def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition)
         for batch in batches:
             for row, leaves in enumerate(batch["leaves"]):
                 pieces = [Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
@@ -87,11 +81,10 @@ def decoded(ids: Column | str, vocabulary_file: str) -> Column:
 
     A null or empty array gives empty text. Null and unknown IDs are passed over.
     """
-    definition = Path(vocabulary_file).read_text(encoding="utf-8")
+    codec = Codec(Path(vocabulary_file).read_text(encoding="utf-8"))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition)
         for batch in batches:
             step = max(1, len(batch) * _TOKENS_PER_SLICE // (len(batch.values) + 1))
             for done in range(0, len(batch), step):
@@ -101,46 +94,40 @@ def decoded(ids: Column | str, vocabulary_file: str) -> Column:
 
 
 class Codec:
-    """One task's tokenizer. Where white space only separates words, each distinct word is encoded just once."""
+    """A vocabulary as tasks get it. The tokenizer itself is slow to load, so a task does that only if it must."""
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.remembered: dict[bytes, bytes] = {}
-        self.remembered_bytes = 0
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
+        self.definition = tokenizer.to_str()
+        self.merger = WordMerger.of(self.definition)
+        self.tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+        self.has_decoder = tokenizer.decoder is not None
 
     @cached_property
-    def drops_white_space(self) -> bool:
-        spaced = (len(token.content.split()) != 1 for token in self.tokenizer.get_added_tokens_decoder().values())
-        sample = " it's\ta \n\v(1)\f\r2.  "
-        by_word = np.concatenate([self.encode(word) for word in sample.split()])
-        return not any(spaced) and np.array_equal(self.encode(sample), by_word)
-
-    @cached_property
-    def tokens(self) -> pa.Array:
-        return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
 
     def encode(self, text: str) -> np.ndarray:
         """The IDs of one text."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The IDs of each text."""
-        if not self.drops_white_space:
-            return [self.encode(text) for text in texts]
-        if self.remembered_bytes > _REMEMBERED_BYTES:
-            self.remembered, self.remembered_bytes = {}, 0
-        worded = [text.encode().split() for text in texts]
-        unknown = list(set(chain.from_iterable(worded)).difference(self.remembered))
-        for done in range(0, len(unknown), _WORDS_PER_CALL):
-            self._remember(unknown[done : done + _WORDS_PER_CALL])
-        return [np.frombuffer(b"".join(map(self.remembered.get, words)), np.int32) for words in worded]
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The IDs of each text.
+
+        Where white space only separates words, each distinct word is encoded once: the plain ones in bulk, and the
+        few others by the tokenizer.
+        """
+        if self.merger is None:
+            return pa.array(map(self.encode, texts.to_pylist()), _IDS)
+        worded = pc.ascii_split_whitespace(texts)
+        words = worded.flatten().dictionary_encode()
+        plain = self.merger.accepts(words.dictionary)
+        others = pa.array(map(self.encode, words.dictionary.filter(~plain).to_pylist()), _IDS)
+        ids = pa.concat_arrays([self.merger.encode(words.dictionary.filter(plain)), others])
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return joined_lists(ids.take(places[words.indices.to_numpy()]), worded.offsets.to_numpy())
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of IDs. Without a decoder, the tokenizer joins tokens by spaces."""
@@ -148,19 +135,11 @@ class Codec:
         unknown = np.flatnonzero((flat < 0) | (flat >= len(self.tokens)))
         offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
         offsets, flat = (offsets - np.searchsorted(unknown, offsets)).astype(np.int32), np.delete(flat, unknown)
-        if self.tokenizer.decoder is None:
+        if not self.has_decoder:
             return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(flat)), " ")
         rows = pa.ListArray.from_arrays(offsets, flat).to_pylist()
         return pa.array([self.tokenizer.decode(row, skip_special_tokens=False) for row in rows], pa.string())
 
-    def _remember(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoding = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        packed = array("i", encoding.ids).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self.remembered.update(zip(words, (packed[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self.remembered_bytes += len(packed) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
-
 
 class Piece(NamedTuple):
     """A stretch of text and the IDs that it has when encoded alone."""

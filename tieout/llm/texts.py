@@ -37,10 +37,10 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return lambda column: over_slices(F.col(column).cast("string"))
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive ranges of rows that hold about ``SLICE_BYTES`` each, or one longer text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive ranges of rows that hold about ``size`` bytes each, or one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
