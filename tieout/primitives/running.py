@@ -31,13 +31,15 @@ def with_running_total(
     if not per:
         return _by_blocks(rows, name, value, order, per)
     slot = F.xxhash64(*per)
-    long_keys = frequent_slots(rows, slot)
+    long_keys, running = frequent_slots(rows, slot), F.sum(value).over(_so_far(per, order))
+    if long_keys is None:
+        return rows.withColumn(name, running)
 
     def part(how: str) -> DataFrame:
         return rows.join(F.broadcast(long_keys), slot == F.col("_slot"), how)
 
-    short = part("left_anti").withColumn(name, F.sum(value).over(_so_far(per, order)))
-    return short if long_keys.isEmpty() else short.unionByName(_by_blocks(part("left_semi"), name, value, order, per))
+    short = part("left_anti").withColumn(name, running)
+    return short.unionByName(_by_blocks(part("left_semi"), name, value, order, per))
 
 
 def with_running_total_by_id(rows: DataFrame, name: str, value: Column, unique_id: str) -> DataFrame:
