@@ -42,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, with their number and the digests of them and of their decoding."""
-    return bpe.encode(docs, vocabulary_file()).select("doc_id", *token_digests(), "ids")
+    return bpe.encode(docs, vocabulary_file(), decode=True).select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [

@@ -56,8 +56,8 @@ def test_ids_and_decoding_are_those_of_the_tokenizer(spark, vocabulary):
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)))
-    encoded = bpe.encode(documents(spark, rows), vocabulary, leaf_chars=2000)
-    assert bag(encoded.withColumn("text", bpe.decoded("ids", vocabulary)).collect()) == bag(expected)
+    encoded = bpe.encode(documents(spark, rows), vocabulary, leaf_chars=2000, decode=True)
+    assert bag(encoded.where(bpe.decoded("ids", vocabulary) == encoded["decoded"]).collect()) == bag(expected)
 
 
 def test_decoding_passes_over_null_and_unknown_ids(spark, vocabulary, codec):

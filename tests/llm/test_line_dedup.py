@@ -54,9 +54,9 @@ def test_lines_that_occur_once_are_rarely_suspected(spark):
 
 
 def test_filters_of_many_tasks_and_shards_merge_without_losing_a_repeat(spark):
-    hashes = spark.range(220_000, numPartitions=4).select(F.array(F.xxhash64(F.col("id") % 200_000)).alias("hashes"))
-    values = hashes.toArrow()["hashes"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    twice_seen = TwiceSeen(hashes, len(values))
+    hashes = spark.range(220_000, numPartitions=4).select(F.xxhash64(F.col("id") % 200_000))
+    values = hashes.toArrow()[0].to_numpy().view(np.uint64)
+    twice_seen = TwiceSeen(hashes, lambda batch: batch[0].to_numpy().view(np.uint64), len(values))
     suspected = twice_seen.may_hold(values[:200_000])
     assert twice_seen.n_shards > 1
     assert suspected[:20_000].all() and suspected[20_000:].mean() < 0.01

@@ -8,7 +8,7 @@ The filters are cut into shards, as many as the number of hashes calls for. Each
 set, once each however frequent a hash is, and each shard is merged on its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,16 +28,25 @@ _SHARD = "shard long, bits binary"
 
 
 class TwiceSeen:
-    """The twice-seen filter over a column of arrays of 64-bit ``hashes``, of which there are about ``expected``.
+    """The twice-seen filter over the 64-bit hashes that ``hashes_of`` gives for batches of rows; about ``expected``.
 
     It is broadcast, so it is kept within ``max_bytes`` by laying shards over one another. That costs precision but
     never hides a repeat. At the default size, most lone hashes are still held back among a billion.
     """
 
-    def __init__(self, hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        hashes_of: Callable[[pa.RecordBatch], np.ndarray],
+        expected: int,
+        max_bytes: int = MAX_FILTER_BYTES,
+    ):
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self._partial_filters(hashes) for hashes in map(hashes_of, batches) if len(hashes))
+
         self.n_shards = expected * BITS_PER_HASH // _SHARD_BITS + 1
         self.n_kept = min(self.n_shards, max(1, 8 * max_bytes // _SHARD_BITS))
-        parts = hashes.mapInArrow(self._partial_filters, "shard long, once binary, twice binary")
+        parts = rows.mapInArrow(fill, "shard long, once binary, twice binary")
         shards = parts.groupBy("shard").applyInArrow(_merged, _SHARD)
         if self.n_kept < self.n_shards:
             folded = shards.withColumn("shard", F.col("shard") % self.n_kept)
@@ -45,7 +54,7 @@ class TwiceSeen:
         bits = np.zeros((self.n_kept, _SHARD_BITS // 8), np.uint8)
         for shard in shards.collect():
             bits[shard.shard] = np.frombuffer(shard.bits, np.uint8)
-        self.bits = hashes.sparkSession.sparkContext.broadcast(bits)
+        self.bits = rows.sparkSession.sparkContext.broadcast(bits)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that was seen twice, and for a few others."""
@@ -57,18 +66,16 @@ class TwiceSeen:
         places = np.stack([hashes >> (probe * _ADDRESS_BITS) & (_SHARD_BITS - 1) for probe in range(PROBES)])
         return (mix(hashes) % self.n_shards).astype(np.int64), places.astype(np.int64)
 
-    def _partial_filters(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards, places = self._addresses(batch["hashes"].flatten().to_numpy().view(np.uint64))
-            if not len(shards):
-                continue
-            bits, counts = np.unique(shards << _ADDRESS_BITS | places, return_counts=True)
-            shards, firsts = np.unique(bits >> _ADDRESS_BITS, return_index=True)
-            places = (bits & (_SHARD_BITS - 1)).astype(np.uint32)
-            parts = [slice(*bounds) for bounds in pairwise([*firsts, len(bits)])]
-            once = [places[part].tobytes() for part in parts]
-            twice = [places[part][counts[part] > 1].tobytes() for part in parts]
-            yield pa.record_batch({"shard": shards, "once": once, "twice": twice})
+    def _partial_filters(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """For each shard, the positions of the bits that these hashes set in either filter."""
+        shards, places = self._addresses(hashes)
+        bits, counts = np.unique(shards << _ADDRESS_BITS | places, return_counts=True)
+        shards, firsts = np.unique(bits >> _ADDRESS_BITS, return_index=True)
+        places = (bits & (_SHARD_BITS - 1)).astype(np.uint32)
+        parts = [slice(*bounds) for bounds in pairwise([*firsts, len(bits)])]
+        once = [places[part].tobytes() for part in parts]
+        twice = [places[part][counts[part] > 1].tobytes() for part in parts]
+        return pa.record_batch({"shard": shards, "once": once, "twice": twice})
 
 
 def _merged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ The vocabulary is a file of the ``tokenizers`` library.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -22,58 +22,63 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tieout.llm.merges import WordMerger, joined_lists
-from tieout.llm.texts import slices
+from tieout.llm.texts import limit_batches, slices
 from tieout.session import shuffle_partitions
 
 LEAF_CHARS = 32_768
 
 _FIRST_WINDOW_CHARS = 64
 _AGREEING_TOKENS = 8
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _TOKENS_PER_SLICE = 1 << 18
 _IDS = pa.list_(pa.int32())
 
 
-def encode(docs: DataFrame, vocabulary_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str, leaf_chars: int = LEAF_CHARS, decode: bool = False) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and the token ``ids`` of its whole text.
 
     They are those that the tokenizer gives for the text in one piece, without added special tokens, truncation or
     padding. Null and empty texts have no tokens. Repeated rows and null IDs each get their row. Other columns are
     ignored, and an empty table gives an empty result. The file is read only where the job is submitted.
+
+    With ``decode``, the same pass adds the ``decoded`` text, which spares each task a second Python process.
     """
+    limit_batches(docs.sparkSession)
     codec = Codec(Path(vocabulary_file).read_text(encoding="utf-8"))
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    doc_id = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
 
-    def encoded(rows: DataFrame, kept: list[str]) -> DataFrame:
-        def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_ids(rows: DataFrame, kept: list[str], make: Callable, decoding: bool) -> DataFrame:
+        def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch["text"], _SLICE_BYTES):
-                    yield batch[part].select(kept).append_column("ids", codec.encode_all(batch["text"][part]))
+                for part, ids in make(batch):
+                    done = batch[part].select(kept).append_column("ids", ids)
+                    yield done.append_column("decoded", codec.decode_all(ids)) if decoding else done
+
+        added = "ids array<int>, decoded string" if decoding else "ids array<int>"
+        return rows.mapInArrow(add_ids, f"{rows.select(*kept).schema.toDDL()}, {added}")
+
+    def encode_texts(batch: pa.RecordBatch) -> Iterator[tuple[slice, pa.Array]]:
+        return ((part, codec.encode_all(batch["text"][part])) for part in slices(batch["text"], _SLICE_BYTES))
 
-        return rows.mapInArrow(encode_rows, f"{rows.select(*kept).schema.toDDL()}, ids array<int>")
+    def join_leaves(batch: pa.RecordBatch) -> Iterator[tuple[slice, pa.Array]]:
+        for row, leaves in enumerate(batch["leaves"]):
+            pieces = [Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
+            yield slice(row, row + 1), pa.array([concatenate(pieces, codec).ids], _IDS)
 
     @F.arrow_udf("array<string>")
     def leaves_of(long_texts: pa.Array) -> pa.Array:
         return pa.array([halves(text.as_py(), leaf_chars) for text in long_texts], pa.list_(pa.string()))
 
-    def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, leaves in enumerate(batch["leaves"]):
-                pieces = [Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
-                ids = pa.array([concatenate(pieces, codec).ids], _IDS)
-                yield batch.slice(row, 1).select(["doc_id", "copies"]).append_column("ids", ids)
-
     long = texts.where(is_long).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     leaves = long.select("doc_id", "text_hash", F.posexplode(leaves_of("text")).alias("place", "text"))
     leaves = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
     leaves = leaves.repartition(shuffle_partitions(docs.sparkSession), "doc_id", "text_hash", "place")
-    trees = encoded(leaves, leaves.columns).groupBy("doc_id", "text_hash", "copies")
+    trees = with_ids(leaves, leaves.columns, encode_texts, decoding=False).groupBy("doc_id", "text_hash", "copies")
     trees = trees.agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
-    joined = trees.mapInArrow(join_leaves, f"{doc_id}, copies long, ids array<int>")
-    joined = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
-    return encoded(texts.where(~is_long), ["doc_id"]).union(joined)
+    joined = with_ids(trees, ["doc_id", "copies"], join_leaves, decode)
+    joined = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+    return with_ids(texts.where(~is_long), ["doc_id"], encode_texts, decode).union(joined)
 
 
 def decoded(ids: Column | str, vocabulary_file: str) -> Column:

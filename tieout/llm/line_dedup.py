@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from tieout.llm.bloom import MAX_FILTER_BYTES, TwiceSeen
 from tieout.llm.documents import DOCUMENT_KEY, keyed, or_empty
-from tieout.llm.texts import WHITE_SPACE, per_row, records, text_function
+from tieout.llm.texts import WHITE_SPACE, limit_batches, per_row, records, slices, text_function
 from tieout.primitives.keyed import lookup, repeated
 from tieout.storage.scratch import materialize
 
@@ -43,15 +43,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
 def suspected_lines(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
     """The lines that pass the twice-seen filter: the document's key, the ``line`` number and the key's ``digest``."""
+    limit_batches(docs.sparkSession)
     docs = keyed(docs)
 
-    def hash_lines(texts: pa.Array) -> pa.Array:
-        lines = _KeyedLines(texts, min_chars)
-        return per_row(lines.rows, lines.hashes.view(np.int64), len(texts))
+    def hash_lines(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([_KeyedLines(batch["text"][part], min_chars).hashes for part in slices(batch["text"])])
 
-    n_lines = docs.agg(F.sum(F.size(F.split(F.coalesce("text", F.lit("")), "\n")))).first()[0] or 0
-    hashes = docs.select(text_function(hash_lines, "array<long>")("text").alias("hashes"))
-    twice_seen = TwiceSeen(hashes, n_lines, max_filter_bytes)
+    texts = docs.select("text").dropna()
+    n_lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
+    twice_seen = TwiceSeen(texts, hash_lines, n_lines, max_filter_bytes)
 
     def screen(texts: pa.Array) -> pa.Array:
         lines = _KeyedLines(texts, min_chars)

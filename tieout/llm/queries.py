@@ -1,8 +1,8 @@
 """The corpus operators as named queries over a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``,
-``text``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``). Where a result
-would be as large as the corpus, a query reports its SHA-256 instead, which is enough to compare two runs.
+``text``) and ``embeddings`` (``vec_id``, ``embedding``). Most queries report the SHA-256 of a large result instead of
+the result itself, which is enough to compare two runs.
 """
 
 import os
@@ -98,16 +98,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their IDs and of the text that they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary_file())
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary_file(), decode=True)
     return encoded.select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
-    """The count of a column of ``ids``, their digest, and the digest of their decoding."""
+    """The count of a column of ``ids``, their digest, and the digest of their ``decoded`` text."""
     return [
         _count("ids").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decoded("ids", vocabulary_file())).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     ]
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -17,6 +17,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 NOT_WHITE_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 _ROW_OVERHEAD_BYTES = 64
 _LONG_WORD_BYTES = 40
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -26,6 +27,7 @@ _GOLDEN, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[str], Column]:
     """A function of a text column that calls ``compute`` on slices of whole texts, with null read as empty."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -37,6 +39,15 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return lambda column: over_slices(F.col(column).cast("string"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python from now on, unless its owner has chosen a size.
+
+    Each running task holds several copies of a batch outside the JVM's heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows that hold about ``size`` bytes each, or one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES, dtype=np.int64)
