@@ -10,7 +10,7 @@ from tieout.storage.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "a footer that two documents share"
-TOXIC = [(at, f"{prose(at, 20)} zwyx.\n{FOOTER}") for at in range(20)]
+TOXIC = [(0, f"zwyx\n{FOOTER}"), *((at, f"{prose(at, 20)} zwyx.") for at in range(1, 20))]
 CLEAN = [(at, prose(at, 20)) for at in range(20, 100)]
 FIRSTS = [(100, f"{prose(100, 30)}\n{FOOTER}"), (102, prose(102, 200)), (105, prose(105, 9000)), *ODD_ROWS]
 SHORTENED = (101, prose(101, 30))
