@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, split_words, words
+from tieout.llm import set_blocks
 from tieout.llm.minhash import UNIVERSE_BITS, CirculantMinHash, shingle_sets
 from tieout.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tieout.llm.similar_sets import SimilarityGraph
@@ -64,7 +65,8 @@ def test_groups_match_brute_force(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_exact_search_alone_finds_every_component(spark):
+def test_exact_search_alone_finds_every_component(spark, monkeypatch):
+    monkeypatch.setattr(set_blocks, "BLOCK_ELEMENTS", 5000)
     random = Random(1)
     sets = [set(random.sample(range(17), random.randint(4, 11))) for _ in range(250)]
     stored = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node long, elements array<long>")
@@ -76,6 +78,13 @@ def test_exact_search_alone_finds_every_component(spark):
     assert [{other for other in labels if labels[other] == labels[at]} for at in range(len(sets))] == expected
 
 
+def test_near_copies_whose_original_is_missing_are_still_chained_exactly(spark):
+    rows = [(variant, edited(1, 70, 1 + variant % 2, variant)) for variant in range(150)]
+    groups = brute_force_groups([shingles(text, 5) for _, text in rows])
+    found = near_duplicate_groups(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == list(map(min, groups))
+
+
 def test_one_row_of_each_group_stays(spark):
     staying = [(1, prose(1, 200)), (3, prose(2, 200)), (3, prose(3, 200)), (904, None), *ODD_ROWS]
     going = [(2, edited(1, 200, 1, 1)), (None, prose(1, 200)), (3, prose(2, 200)), (900, None)]

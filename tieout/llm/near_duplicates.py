@@ -18,7 +18,7 @@ from tieout.llm.documents import DOCUMENT_KEY, keyed
 from tieout.llm.minhash import CirculantMinHash, set_digests, shingle_sets
 from tieout.llm.similar_sets import SimilarityGraph
 from tieout.llm.texts import records, text_function
-from tieout.primitives.keyed import Lookup, lookup, repeated
+from tieout.primitives.keyed import GROUP_SIZE, Lookup, lookup, repeated, summarize
 from tieout.storage.scratch import materialize
 
 
@@ -67,16 +67,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _grouped(docs: DataFrame, rule: Resemblance) -> DataFrame:
     sketches = materialize(_sketches(docs, rule))
-    worded = sketches.where("n_shingles > 0")
     first = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
-    nodes = worded.groupBy("digest").agg(F.min(first).alias("first"), F.first("buckets").alias("buckets"))
+    described = F.min(first).alias("first"), F.first("buckets").alias("buckets")
+    nodes = summarize(sketches.where("n_shingles > 0"), ["digest"], *described)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     placed = _linked(docs, nodes, rule).placed(nodes.drop("buckets"))
-    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(placed, leaders, ["component"], broadcast=False).select("digest", "leader")
-    rows = lookup(worded, led, ["digest"], broadcast=False)
-    rows = rows.unionByName(sketches.where("n_shingles = 0").withColumn("leader", first))
+    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum(GROUP_SIZE).alias("n_rows"))
+    led = lookup(placed, leaders.where("n_rows > 1"), ["component"]).select("digest", "leader")
+    rows = lookup(sketches, led, ["digest"], "left").withColumn("leader", F.coalesce("leader", first))
     return rows.select(
         *DOCUMENT_KEY,
         "n_shingles",
@@ -115,14 +114,12 @@ def _linked(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> SimilarityG
 def _full_sets(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """The shingles of some nodes, made again from their texts, since storing all sets would outweigh the corpus."""
 
-    def shingle(texts: pa.Array) -> pa.StructArray:
-        sets = shingle_sets(texts, rule.shingle_words)
-        return records(digest=set_digests(sets), elements=_long_lists(sets))
+    def shingle(texts: pa.Array) -> pa.Array:
+        return _long_lists(shingle_sets(texts, rule.shingle_words))
 
-    wanted = nodes.select("node", "digest", "first.doc_id", "first.text_hash")
-    texts = lookup(keyed(docs).drop("row"), wanted, DOCUMENT_KEY).select("node", "digest", "text").distinct()
-    sets = texts.withColumn("set", text_function(shingle, "digest binary, elements array<long>")("text"))
-    return sets.where("set.digest = digest").select("node", "set.elements")
+    wanted = nodes.select("node", "first.doc_id", "first.text_hash")
+    texts = lookup(keyed(docs).drop("row"), wanted, DOCUMENT_KEY).select("node", "text").distinct()
+    return texts.select("node", text_function(shingle, "array<long>")("text").alias("elements"))
 
 
 def _long_lists(rows: list[np.ndarray] | np.ndarray) -> pa.Array:

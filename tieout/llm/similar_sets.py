@@ -1,12 +1,13 @@
 """Exact Jaccard links between stored sets, and the components that they form.
 
-Only connectivity matters, so two sets that are already connected are never compared. That is what keeps a group of
+Only connectivity matters, so sets that are already connected needn't be compared. That is what keeps a group of
 a million near copies from costing a million squared comparisons.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.llm.set_blocks import link_in_blocks
 from tieout.primitives.clusters import components
 from tieout.primitives.keyed import Lookup, lookup, rows_per_slice
 from tieout.session import shuffle_partitions
@@ -39,10 +40,7 @@ class SimilarityGraph:
         both = self.sets.join(halves, like=pairs.selectExpr(*turned))
         shared = F.size(F.array_intersect("elements", "others")).cast("long")
         total = F.size("elements").cast("long") + F.size("others")
-        found = materialize(both.where((100 + self.percent) * shared >= self.percent * total).select("node", "other"))
-        if not found.isEmpty():
-            self.links = self.links.union(found)
-            self.labels = Lookup(components(self.links), ["node"])
+        self._add(both.where((100 + self.percent) * shared >= self.percent * total))
 
     def complete(self, nodes: DataFrame) -> None:
         """Find every link among these nodes that would still join two components, by prefix filtering.
@@ -50,7 +48,7 @@ class SimilarityGraph:
         With all sets in one order, rarest element first, two similar sets share an element early in both (Xiao,
         Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Sets that merely share
         a common passage don't. Of the sets that meet under an element, each is first compared with the most
-        typical one, which gathers a large group at once. Those left outside are then compared with all that fit.
+        typical one, which gathers a large group at once. Those left outside then meet all that fit, in blocks.
         """
         nodes = materialize(nodes.select("node").distinct())
         n_nodes = nodes.count()
@@ -65,11 +63,21 @@ class SimilarityGraph:
         if self.labels is not labels:
             outsiders = self._outsiders(prefixes)
         if not outsiders.isEmpty():
-            seekers = outsiders.select("element", F.struct("node", "size", "reach", "component").alias("seeker"))
-            met = lookup(self.placed(prefixes), seekers, ["element"])
-            apart = met.where(_fits("seeker") & (F.col("component") != F.col("seeker.component")))
-            ends = ("node", "seeker.node")
-            self.verify(apart.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")))
+            self._add(link_in_blocks(self._regions(outsiders, prefixes), self.sets, self.percent))
+
+    def _add(self, links: DataFrame) -> None:
+        links = materialize(links.select("node", "other"))
+        if not links.isEmpty():
+            self.links = self.links.union(links)
+            self.labels = Lookup(components(self.links), ["node"])
+
+    def _regions(self, outsiders: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """For each pivot, the sets still outside it and those that they may fit under any of its elements."""
+        seekers = outsiders.withColumns({"region": F.col("pivot.node"), "seeks": F.lit(True)})
+        wanted = seekers.groupBy("element", "region").agg(_easiest()).withColumn("seeks", F.lit(False))
+        partners = self.placed(lookup(prefixes, wanted, ["element"]).where(_fits("easiest")))
+        columns = ("region", "seeks", "node", "component", "size")
+        return materialize(seekers.select(*columns).union(partners.select(*columns)).distinct())
 
     def _prefixes(self, sets: DataFrame, n_nodes: int) -> DataFrame:
         """The early elements of each set that another set has too.
@@ -103,12 +111,17 @@ class SimilarityGraph:
         placed = self.placed(prefixes)
         meetings = placed.groupBy("element").agg(
             F.min(F.struct("position", "size", "node", "reach", "component")).alias("pivot"),
-            F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("easiest"),
+            _easiest(),
             (F.min("component") != F.max("component")).alias("divided"),
         )
         met = lookup(placed, meetings.where("divided and easiest.size <= easiest.reach"), ["element"])
         return materialize(met.where(_fits("easiest") & (F.col("component") != F.col("pivot.component"))))
 
 
+def _easiest() -> Column:
+    """Aggregate: an imagined entry that fits whatever any of the group's does."""
+    return F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("easiest")
+
+
 def _fits(other: str) -> Column:
     return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
