@@ -105,6 +105,24 @@ def test_no_export_is_passed_over_in_silence(spark, tmp_path, inbox, files, comp
         feeds.ingest_files(spark, str(inbox), str(tmp_path / "job")).result()
 
 
+def test_running_stream_stops_at_an_empty_export_and_loads_it_once_it_is_sent_again(spark, tmp_path, inbox):
+    def catch_up():
+        job = feeds.ingest_files(spark, str(inbox), str(tmp_path / "job"), every="100 milliseconds")
+        try:
+            job.query.processAllAvailable()
+        finally:
+            job.query.stop()
+        return job.table.read()
+
+    (inbox / "transactions_1.csv").write_text(f"{HEADER}\n1\n")
+    catch_up()
+    (inbox / "transactions_2.csv").write_text("")
+    with pytest.raises(StreamingQueryException, match="transactions_2.csv has no header"):
+        catch_up()
+    (inbox / "transactions_2.csv").write_text(f"{HEADER}\n2\n")
+    assert_same_rows(catch_up(), [("transactions_1.csv", 1, 1, 1), ("transactions_2.csv", 1, 1, 2)])
+
+
 def test_fifty_batches_leave_few_live_folders_and_one_working_copy(spark, tmp_path, inbox):
     def working_copies():
         return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*")))

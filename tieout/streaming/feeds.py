@@ -40,6 +40,7 @@ def ingest_files(
 
     Spark's stream passes over some files, such as those of zero bytes, and one batch can't tell that a required
     column is in no export. So a run that ends by catching up is then held against the files that it found at its start.
+    A stream that keeps running looks for exports of zero bytes before each batch, and stops with the name of the first.
     """
     reader = file_stream(spark, max_files).format("binaryFile").option("pathGlobFilter", f"{EXPORT_PREFIX}*")
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
@@ -59,8 +60,12 @@ def ingest_files(
         finally:
             counted.unpersist()
 
+    def check_and_load(files: DataFrame, batch_id: int) -> None:
+        _check_none_empty(list_files(spark, landing_folder, EXPORT_PREFIX))
+        load(files, batch_id)
+
     if every:
-        return RunningJob(start(arrivals, load, folder, every), loads)
+        return RunningJob(start(arrivals, check_and_load, folder, every), loads)
     present = materialize(list_files(spark, landing_folder, EXPORT_PREFIX))
     return RunningJob(start(arrivals, load, folder, None), loads, lambda: _check_all_loaded(present, loads.read()))
 
@@ -111,6 +116,11 @@ def _check_all_loaded(files: DataFrame, log: DataFrame) -> None:
         raise InputError(f"{missed.source_file} wasn't loaded, because a stream passes over a file of that name")
 
 
+def _check_none_empty(files: DataFrame) -> None:
+    if name := files.where("size = 0").agg(F.min("source_file")).first()[0]:
+        raise InputError(f"{name} has no header")
+
+
 def _without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per fingerprint within each chunk of a task's rows."""
     for chunk in chunks:
