@@ -64,6 +64,20 @@ def test_trusted_contexts_reveal_new_identifiers_step_by_step(spark):
     assert discovered(spark, rows) == first_step | {(0, "zed_99")}
 
 
+def test_a_handle_needs_no_digit(spark):
+    seeded = [f"reach me at user{at}@example.org" for at in range(30)]
+    rows = list(enumerate(["reach me at ann_lee", "reach me at weekends", "call read_table", *seeded]))
+    assert discovered(spark, rows) == {(0, "ann_lee")}
+
+
+def test_examples_reveal_other_identifiers_of_their_sort(spark):
+    numbers = [f"KD-{at:05}" for at in range(24)]
+    rows = list(enumerate([*(f"customer number {number}" for number in numbers), "see RFC-9110", "KD-00023 rang"]))
+    examples = spark.createDataFrame(zip([*numbers[:21], numbers[0], "KD-99999", None]), "instance string").coalesce(1)
+    assert discovered(spark, rows) == set()
+    assert discovered(spark, rows, examples=examples) == {*enumerate(numbers), (25, "KD-00023")}
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     docs = documents(spark, [(1, "é 1.2.3.4@example.org or 10.0.0.1!"), *ODD_ROWS])
     assert bag(redact(docs).collect()) == bag(documents(spark, [(1, "é [email] or [ip]!"), *ODD_ROWS]).collect())

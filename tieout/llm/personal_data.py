@@ -4,7 +4,8 @@ Addresses, card and phone numbers in their standard forms are the seeds. Every m
 identifier has lexical patterns around it, such as ``reach me at _``. Patterns and instances form a graph, which Spark
 scores in turns: a pattern is as good as the share of its distinct instances that are known to be of one kind, and an
 instance is as good as its best pattern (after Pantel and Pennacchiotti, "Espresso", 2006). Instances under good
-patterns are personal data too, wherever else they occur, although no rule describes their form.
+patterns are personal data too, wherever else they occur, although no rule describes their form. A caller who knows
+some identifiers of another sort, such as customer numbers, can give them as further seeds to find the rest.
 
 The corpus is scanned once. All later steps work on mentions, and no text is shuffled.
 """
@@ -36,9 +37,9 @@ _FORMS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-# What could be an identifier: digits in groups, or a token that holds a digit or an at sign.
+# What could be an identifier: digits in groups, or a token that holds a digit, an at sign or an underscore.
 _CANDIDATE = re.compile(
-    r"(?<![\w.@+/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)+(?![\w@])|(?=[\w.+/-]*?[0-9@])[\w@+][\w.@+/-]*\w)"
+    r"(?<![\w.@+/-])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)+(?![\w@])|(?=[\w.+/-]*?[0-9@_])[\w@+][\w.@+/-]*\w)"
 )
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _MIN_IDENTIFIER_CHARS = 5
@@ -59,27 +60,39 @@ _MENTION = pa.struct(
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = ITERATIONS, min_confidence: float = MIN_CONFIDENCE
+    docs: DataFrame,
+    iterations: int = ITERATIONS,
+    min_confidence: float = MIN_CONFIDENCE,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``) in code points.
 
     Spans are ordered by kind and then by start: first those of the ``SEED_KINDS``, which may overlap one another,
     then the ``DISCOVERED`` ones, which overlap none.
 
+    ``examples`` has known identifiers of one sort as ``instance``, and may be of any size. They seed patterns and
+    are reported as ``DISCOVERED``. One is passed over if it is null, has fewer than five characters, or has no
+    digit, at sign or underscore.
+
     Null and empty texts have no spans. Repeated rows and null IDs each get their row, and copies of a text add no
     confidence. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _spans(docs, iterations, min_confidence).select("doc_id", "spans")
+    return _spans(docs, iterations, min_confidence, examples).select("doc_id", "spans")
 
 
-def redact(docs: DataFrame, iterations: int = ITERATIONS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def redact(
+    docs: DataFrame,
+    iterations: int = ITERATIONS,
+    min_confidence: float = MIN_CONFIDENCE,
+    examples: DataFrame | None = None,
+) -> DataFrame:
     """All rows and columns of ``docs``, with each span replaced by its kind, as in ``[email]``."""
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_mask, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    found = _spans(docs, iterations, min_confidence).where("size(spans) > 0").distinct()
+    found = _spans(docs, iterations, min_confidence, examples).where("size(spans) > 0").distinct()
     rows = lookup(keyed(docs), found, DOCUMENT_KEY, "left")
     return rows.select(F.col("row").withField("text", masked("text", "spans")).alias("row")).select("row.*")
 
@@ -111,11 +124,11 @@ def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield from ((kind, *match.span()) for match in form.finditer(text) if _is_valid(kind, match[0]))
 
 
-def _spans(docs: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
+def _spans(docs: DataFrame, iterations: int, min_confidence: float, examples: DataFrame | None) -> DataFrame:
     scanned = keyed(docs).select(*DOCUMENT_KEY, text_function(_all_mentions, _MENTIONS)("text").alias("mentions"))
     scanned = materialize(scanned)
     mentions = scanned.select(*DOCUMENT_KEY, F.inline("mentions"))
-    discovered = bootstrap(mentions, iterations, min_confidence)
+    discovered = _identifiers(mentions, iterations, min_confidence, examples)
 
     added = lookup(mentions.where("kind is null"), discovered, ["instance"], "left_semi").groupBy(*DOCUMENT_KEY)
     added = added.agg(F.collect_set(F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")).alias("added"))
@@ -125,9 +138,20 @@ def _spans(docs: DataFrame, iterations: int, min_confidence: float) -> DataFrame
     return lookup(scanned, added, DOCUMENT_KEY, "left").select(*DOCUMENT_KEY, spans.alias("spans"))
 
 
+def _identifiers(mentions: DataFrame, iterations: int, min_confidence: float, examples: DataFrame | None) -> DataFrame:
+    """Each ``instance`` that is personal data without being in a standard form."""
+    if examples is None:
+        return bootstrap(mentions, iterations, min_confidence)
+    examples = examples.select(F.col("instance").cast("string")).distinct()
+    marked = lookup(mentions, examples.withColumn("given", F.lit(DISCOVERED)), ["instance"], "left")
+    discovered = bootstrap(marked.withColumn("kind", F.coalesce("kind", "given")), iterations, min_confidence)
+    return discovered.select("instance").union(examples)
+
+
 def _pattern_scores(edges: DataFrame) -> DataFrame:
     """Each pattern's ``best`` kind, scored by the lower Wilson bound of its share, so that luck earns little."""
-    support = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0)).alias(kind) for kind in SEED_KINDS)
+    kinds = (*SEED_KINDS, DISCOVERED)
+    support = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0)).alias(kind) for kind in kinds)
     total = F.col("instances")
 
     def scored(kind: str) -> Column:
@@ -136,11 +160,11 @@ def _pattern_scores(edges: DataFrame) -> DataFrame:
         return F.struct(bound.alias("score"), F.lit(kind).alias("kind"))
 
     counted = edges.groupBy("pattern").agg(F.count("*").alias("instances"), *support)
-    return counted.select("pattern", F.greatest(*map(scored, SEED_KINDS)).alias("best"))
+    return counted.select("pattern", F.greatest(*map(scored, kinds)).alias("best"))
 
 
 def _all_mentions(texts: pa.Array) -> pa.Array:
-    worth_reading = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, "")
+    worth_reading = pc.if_else(pc.match_substring_regex(texts, "[0-9@_]"), texts, "")
     return pa.array([_mentions(text) if text else [] for text in worth_reading.to_pylist()], pa.list_(_MENTION))
 
 
