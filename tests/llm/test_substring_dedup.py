@@ -59,16 +59,33 @@ def test_passages_stay_only_where_they_first_occur(spark):
         assert len(found[doc_id].repeated) == 1 and found[doc_id].text == text
     for doc_id, text in rows[100:]:
         ((start, end),) = found[doc_id].removed
-        assert f" {text[start:end].strip()} " in f" {passages[doc_id]} "
+        assert text[start:end].strip() == passages[doc_id]
         assert found[doc_id].text == text[:start] + text[end:]
 
 
+def test_a_passage_goes_to_its_last_word_and_no_further(spark):
+    passage, alone = prose("passage", 70), prose("alone", 70)
+    rewrapped = passage.replace("a", "A").replace(" t", "\nt")
+    texts_and_rests = [
+        (f"Reading {passage} ending", f"Reading {passage} ending"),
+        (f"Heading {passage} endings", "Heading endings"),
+        (f"😀 {rewrapped} 漢字", "😀 漢字"),
+        (f"{passage} between {passage}", "between "),
+        (alone, alone),
+        (f"before {alone} {passage} after", "before after"),
+    ]
+    docs = documents(spark, [(at, text) for at, (text, _) in enumerate(texts_and_rests)])
+    found = sorted(dedup_substrings(docs).collect())
+    assert [row.text for row in found] == [rest for _, rest in texts_and_rests]
+    assert all(row.repeated == row.removed for row in found if row.removed)
+
+
 def test_copies_repeats_within_a_text_and_odd_rows(spark):
     text, long = prose(1, 100), prose(2, 100_000)
     rows = [(1, text), (1, text), (2, text), (None, text), (3, f"{long} {long}"), *ODD_ROWS]
     found = dedup_substrings(documents(spark, rows)).select("doc_id", "text").collect()
     (halved,) = (row.text for row in found if row.doc_id == 3)
-    assert halved.startswith(long) and len(halved) < len(long) + 200
+    assert halved == f"{long} "
     assert bag(row for row in found if row.doc_id != 3) == bag([(1, text), (1, text), (2, ""), (None, ""), *ODD_ROWS])
 
 

@@ -1,12 +1,10 @@
 """Removing passages that repeat anywhere in a corpus, by the digests of content-defined chunks.
 
 Texts stay where they are while their digests are counted. A single repeated chunk may be a common phrase, so only
-runs of repeated chunks count as passages. The first occurrence of each chunk stays.
+runs of repeated chunks count as passages. The first occurrence of each chunk stays. Later runs are widened to the
+true ends of their passage before they go.
 """
 
-import re
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,51 +12,80 @@ from pyspark.sql import functions as F
 
 from tieout.llm.chunking import chunk
 from tieout.llm.documents import DOCUMENT_KEY, keyed, or_empty
+from tieout.llm.passage_edges import between_words, margins, merged, widened
 from tieout.llm.texts import per_row, records, text_function
 from tieout.primitives.keyed import lookup, repeated
 from tieout.storage.scratch import materialize
 
 RADIUS_BYTES = 22
 MIN_PASSAGE_CHARS = 120
+# A run grows by at most this many radii at each end, which is about four chunks.
+MARGIN_RADII = 8
 
 _SPANS = "array<struct<start: int, end: int>>"
-_SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_LONGEST_WORD = 30
-_SPACE = re.compile(r"\s")
+_PASSAGES = (
+    f"repeated {_SPANS}, later array<struct<start: int, end: int, first: long, last: long>>, "
+    "edges array<long>, originals array<struct<start: int, end: int, digest: long>>"
+)
+_SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32()}
+_SPANS_IN_ARROW = pa.list_(pa.struct(_SPAN_FIELDS))
+_PASSAGES_IN_ARROW = pa.struct(
+    {
+        "repeated": _SPANS_IN_ARROW,
+        "later": pa.list_(pa.struct({**_SPAN_FIELDS, "first": pa.int64(), "last": pa.int64()})),
+        "edges": pa.list_(pa.int64()),
+        "originals": pa.list_(pa.struct({**_SPAN_FIELDS, "digest": pa.int64()})),
+    }
+)
 
 
 def dedup_substrings(docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, its ``repeated`` and ``removed`` spans, and the ``text`` that is left.
 
-    Spans have a ``start`` and an ``end`` in code points. ``repeated`` are the runs of at least ``min_chars`` whose
-    chunks all occur elsewhere too. ``removed`` are such runs whose chunks all occur under a smaller ID or earlier
-    in the same text, narrowed so that no word is cut in two. About one chunk at each end of a passage escapes, so
-    the defaults suit passages of 50 words or more.
+    Spans have a ``start`` and an ``end`` in code points. ``removed`` are the runs of at least ``min_chars`` whose
+    chunks all occur under a smaller ID or earlier in the same text, with the whole words on both sides that stand
+    there too. ``repeated`` covers those, and every such run whose chunks occur anywhere else. A run lacks about one
+    chunk at each end of its passage, so the defaults suit passages of 50 words or more.
 
     Null and empty texts stay as they are. Repeated rows each get the same row, and aren't removed in favour of one
     another; nor are other rows that share an ID. A row without an ID comes after all that have one. Other columns
     are ignored, and an empty table gives an empty result.
     """
 
-    def cut(texts: pa.Array) -> pa.Array:
-        rows, ends, digests = chunk(texts, radius)
+    @F.arrow_udf(f"repeated {_SPANS}, removed {_SPANS}, text string")
+    def without(texts: pa.Array, runs: pa.Array, later: pa.Array, lent: pa.Array) -> pa.Array:
+        left = map(_without, *(column.to_pylist() for column in (texts, runs, later, lent)))
+        return pa.array(left, pa.struct({"repeated": _SPANS_IN_ARROW, "removed": _SPANS_IN_ARROW, "text": pa.string()}))
+
+    texts = keyed(docs).drop("row")
+    found = materialize(_runs(texts, radius, min_chars))
+    wanted = found.select(*DOCUMENT_KEY, F.explode("edges").alias("edge"))
+    lent = margins(texts, wanted, found.select(*DOCUMENT_KEY, F.inline("originals")), MARGIN_RADII * radius)
+    affected = found.where("size(repeated) > 0").select(*DOCUMENT_KEY, "repeated", "later")
+
+    rows = lookup(texts, lookup(affected, lent, DOCUMENT_KEY, "left", broadcast=False), DOCUMENT_KEY, "left")
+    to_cut = F.when(F.size("later") > 0, F.col("text"))
+    rows = rows.withColumn("left", without(to_cut, *map(or_empty, ("repeated", "later", "margins"))))
+    return rows.select("doc_id", "left.repeated", "left.removed", F.coalesce("left.text", "text").alias("text"))
+
+
+def _runs(texts: DataFrame, radius: int, min_chars: int) -> DataFrame:
+    """The key of each document that has a repeated chunk, and what ``_passages`` makes of it."""
+
+    def cut(whole: pa.Array) -> pa.Array:
+        rows, ends, digests = chunk(whole, radius)
         starts = np.where(np.diff(rows, prepend=-1) == 0, np.roll(ends, 1), 0)
         return records(
-            digests=per_row(rows, digests, len(texts)),
-            lengths=per_row(rows, (ends - starts).astype(np.int32), len(texts)),
+            digests=per_row(rows, digests, len(whole)),
+            lengths=per_row(rows, (ends - starts).astype(np.int32), len(whole)),
         )
 
-    @F.arrow_udf(f"repeated {_SPANS}, later {_SPANS}")
+    @F.arrow_udf(_PASSAGES)
     def passages(lengths: pa.Array, repeats: pa.Array) -> pa.Array:
-        found = [_passages(row.values.to_numpy(), chunks.values, min_chars) for row, chunks in zip(lengths, repeats)]
-        return pa.array(found, pa.struct({"repeated": _SPANS_IN_ARROW, "later": _SPANS_IN_ARROW}))
+        found = (_passages(row.values.to_numpy(), chunks.values, min_chars) for row, chunks in zip(lengths, repeats))
+        return pa.array(found, _PASSAGES_IN_ARROW)
 
-    @F.arrow_udf(f"removed {_SPANS}, text string")
-    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        left = map(_without, texts.to_pylist(), spans.to_pylist())
-        return pa.array(left, pa.struct({"removed": _SPANS_IN_ARROW, "text": pa.string()}))
-
-    chunked = keyed(docs).withColumn("chunks", text_function(cut, "digests array<long>, lengths array<int>")("text"))
+    chunked = texts.withColumn("chunks", text_function(cut, "digests array<long>, lengths array<int>")("text"))
     chunked = materialize(chunked.select(*DOCUMENT_KEY, "chunks.*").dropDuplicates(list(DOCUMENT_KEY)))
     chunks = chunked.select(*DOCUMENT_KEY, F.posexplode("digests").alias("place", "digest"))
     owners = repeated(chunks, ["digest"], F.min("doc_id").alias("owner")).select("digest", "owner")
@@ -67,43 +94,43 @@ def dedup_substrings(docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int
     repeats = lookup(chunks, owners, ["digest"], broadcast=False).groupBy(*DOCUMENT_KEY)
     repeats = repeats.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
     found = lookup(chunked.drop("digests"), repeats, DOCUMENT_KEY, broadcast=False)
-    found = found.withColumn("found", passages("lengths", "repeats")).select(*DOCUMENT_KEY, "found.*")
+    return found.withColumn("found", passages("lengths", "repeats")).select(*DOCUMENT_KEY, "found.*")
 
-    rows = lookup(keyed(docs), found, DOCUMENT_KEY, "left")
-    rows = rows.withColumn("left", without(F.when(F.size("later") > 0, F.col("text")), or_empty("later")))
-    text = F.coalesce("left.text", "text").alias("text")
-    return rows.select("doc_id", or_empty("repeated").alias("repeated"), "left.removed", text)
 
+def _passages(lengths: np.ndarray, repeats: pa.StructArray, min_chars: int) -> dict[str, list]:
+    """One document's long runs of ``repeated`` chunks, and of ``later`` ones, which aren't first occurrences.
 
-def _passages(lengths: np.ndarray, repeats: pa.StructArray, min_chars: int) -> tuple[list, list]:
-    """One document's long runs of repeated chunks, and its long runs of chunks that aren't first occurrences."""
+    ``edges`` are where the later runs have room to grow, and ``originals`` are the first occurrences.
+    """
     places, digests, owned = (field.to_numpy(zero_copy_only=False) for field in repeats.flatten())
-    first_here = np.zeros(len(places), bool)
-    first_here[np.unique(digests, return_index=True)[1]] = True
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    original = np.zeros(len(places), bool)
+    original[np.unique(digests, return_index=True)[1]] = True
+    original &= owned
+    bounds, digest_at = [0, *np.cumsum(lengths).tolist()], dict(zip(places.tolist(), digests.tolist()))
 
     def long_runs(chosen: np.ndarray) -> list[tuple[int, int]]:
         marked = np.zeros(len(lengths) + 2, bool)
         marked[chosen + 1] = True
-        runs = bounds[np.flatnonzero(marked[1:] != marked[:-1])].reshape(-1, 2).tolist()
-        return [(start, end) for start, end in runs if end - start >= min_chars]
-
-    return long_runs(places), long_runs(places[~(owned & first_here)])
-
-
-def _without(text: str | None, spans: Iterable[dict]) -> tuple[list[tuple[int, int]], str | None]:
+        runs = np.flatnonzero(marked[1:] != marked[:-1]).reshape(-1, 2).tolist()
+        return [(first, end) for first, end in runs if bounds[end] - bounds[first] >= min_chars]
+
+    later = long_runs(places[~original])
+    openings = {digest_at[first] for first, _ in later if first > 0}
+    closings = {~digest_at[end - 1] for _, end in later if end < len(lengths)}
+    return {
+        "repeated": [(bounds[first], bounds[end]) for first, end in long_runs(places)],
+        "later": [(bounds[first], bounds[end], digest_at[first], digest_at[end - 1]) for first, end in later],
+        "edges": sorted(openings | closings),
+        "originals": [(bounds[place], bounds[place + 1], digest_at[place]) for place in places[original].tolist()],
+    }
+
+
+def _without(text: str | None, runs: list[dict], later: list[dict], lent: list[dict]) -> tuple[list, list, str | None]:
+    """The repeated spans, the removed spans and the text that is left; no text is given if nothing goes."""
+    spans = [(run["start"], run["end"]) for run in runs]
     if text is None:
-        return [], None
-    removed = [_between_words(text, span["start"], span["end"]) for span in spans]
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    return removed, "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
-
-
-def _between_words(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span narrowed to begin and end just after white space, where there is some nearby."""
-    reach = min(_LONGEST_WORD, (end - start) // 2)
-    if start > 0 and (space := _SPACE.search(text, start - 1, start + reach)):
-        start = space.end()
-    if end < len(text) and (space := _SPACE.search(text[end - reach : end][::-1])):
-        end -= space.start()
-    return start, end
+        return spans, [], None
+    margin_at = {side["edge"]: side["margin"] for side in lent}
+    removed = [between_words(text, *span) for span in merged(widened(text, run, margin_at) for run in later)]
+    cuts = [0, *(place for span in removed for place in span), len(text)]
+    return merged(spans + removed), removed, "".join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
