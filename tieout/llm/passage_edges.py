@@ -43,10 +43,11 @@ def margins(texts: DataFrame, wanted: DataFrame, originals: DataFrame, reach: in
     # A chunk may end inside its last character, so the margin after it starts with that character.
     both = F.array(side(F.col("digest"), F.col("start") - reach), side(F.bitwise_not("digest"), F.col("end") - 1))
     offered = originals.select(*DOCUMENT_KEY, F.inline(both))
-    asked = lookup(offered, wanted.select("edge").distinct(), ["edge"], "left_semi").groupBy(*DOCUMENT_KEY)
-    lenders = lookup(texts, asked.agg(F.collect_list(F.struct("edge", "start")).alias("sides")), DOCUMENT_KEY)
+    asked = lookup(offered, wanted.select("edge").distinct(), ["edge"], "left_semi", broadcast=False)
+    asked = asked.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("edge", "start")).alias("sides"))
+    lenders = lookup(texts, asked, DOCUMENT_KEY)
     lent = lenders.select(F.inline(cut("text", "sides"))).groupBy("edge").agg(F.min("margin").alias("margin"))
-    received = lookup(wanted, lent, ["edge"]).groupBy(*DOCUMENT_KEY)
+    received = lookup(wanted, lent, ["edge"], broadcast=False).groupBy(*DOCUMENT_KEY)
     return received.agg(F.collect_list(F.struct("edge", "margin")).alias("margins"))
 
 
