@@ -1,10 +1,13 @@
+from random import Random
+from string import ascii_lowercase, digits
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, split_words
 from tieout.llm.chunking import GEAR, chunk, gear_hashes
 from tieout.llm.substring_dedup import RADIUS_BYTES, dedup_substrings
 
@@ -80,6 +83,55 @@ def test_a_passage_goes_to_its_last_word_and_no_further(spark):
     assert all(row.repeated == row.removed for row in found if row.removed)
 
 
+def test_passages_of_short_words_go_from_51_words_on(spark):
+    random, rows, expected = Random(0), [], []
+    for alphabet, letters, count in [(digits, 1, 50), *[(digits, 1, 51), (ascii_lowercase, 2, 51), ("é漢😀", 1, 59)] * 9]:
+        passage = " ".join("".join(random.choices(alphabet, k=letters)) for _ in range(count))
+        for is_copy in (False, True):
+            at = len(rows)
+            before, after = f"{prose(at, at)} <{at} ", f"{at}> {prose(at + 0.5, 30)}"
+            spans = [(len(before), len(before) + len(passage) + 1)] if count > 50 else []
+            removed, text = spans if is_copy else [], f"{before}{passage} {after}"
+            rows.append((at, text))
+            expected.append((at, spans, removed, before + after if removed else text))
+    assert sorted(dedup_substrings(documents(spark, rows)).collect()) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_overlapping_passages_go_as_by_brute_force(spark):
+    random = Random(1)
+    sources = [random.choices("01é", k=150), random.choices("ab", k=150), ["x", "y", "z"] * 50]
+
+    def spliced():
+        pieces = (random.choice(sources)[random.randrange(90) :][: random.randint(30, 70)] for _ in range(3))
+        return "".join(word + random.choice([" ", "\n", " \t"]) for piece in pieces for word in piece)
+
+    def windows(text):
+        own = split_words(text)
+        return [tuple(own[at : at + 51]) for at in range(len(own) - 50)]
+
+    def outside(text, starts):
+        return [word for at, word in enumerate(split_words(text)) if not any(0 <= at - start < 51 for start in starts)]
+
+    rows = [(doc_id, spliced()) for doc_id in [*range(20), 0, 1, None, None]]
+    found = dedup_substrings(documents(spark, rows + rows[:8]), min_chars=10_000).collect()
+    expected = []
+    for doc_id, text in rows + rows[:8]:
+        own, others = windows(text), [(at, window) for at, other in rows if other != text for window in windows(other)]
+        earlier = {window for at, window in others if at is not None and (doc_id is None or at < doc_id)}
+        elsewhere = {window for _, window in others}
+        later = [at for at, window in enumerate(own) if window in earlier or window in own[:at]]
+        repeated = [at for at, window in enumerate(own) if window in elsewhere or own.count(window) > 1]
+        expected.append((doc_id, len(text), outside(text, later), outside(text, repeated)))
+
+    texts, actual = {(doc_id, len(text)): text for doc_id, text in rows}, []
+    for row in found:
+        text = texts[row.doc_id, len(row.text) + sum(end - start for start, end in row.removed)]
+        unique = "".join(char for at, char in enumerate(text) if not any(at in range(*span) for span in row.repeated))
+        actual.append((row.doc_id, len(text), split_words(row.text), split_words(unique)))
+    assert bag(actual) == bag(expected)
+
+
 def test_copies_repeats_within_a_text_and_odd_rows(spark):
     text, long = prose(1, 100), prose(2, 100_000)
     rows = [(1, text), (1, text), (2, text), (None, text), (3, f"{long} {long}"), *ODD_ROWS]

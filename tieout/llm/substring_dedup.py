@@ -3,6 +3,9 @@
 Texts stay where they are while their digests are counted. A single repeated chunk may be a common phrase, so only
 runs of repeated chunks count as passages. The first occurrence of each chunk stays. Later runs are widened to the
 true ends of their passage before they go.
+
+A passage of many words may still hold few whole chunks, or none. So windows of words are compared as well, which finds
+every such passage wherever the cuts fall.
 """
 
 import numpy as np
@@ -10,15 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.frames import union_by_name
 from tieout.llm.chunking import chunk
 from tieout.llm.documents import DOCUMENT_KEY, keyed, or_empty
 from tieout.llm.passage_edges import between_words, margins, merged, widened
 from tieout.llm.texts import per_row, records, text_function
+from tieout.llm.word_windows import repeated_words, word_spans
 from tieout.primitives.keyed import lookup, repeated
 from tieout.storage.scratch import materialize
 
 RADIUS_BYTES = 22
 MIN_PASSAGE_CHARS = 120
+MIN_PASSAGE_WORDS = 51
 # A run grows by at most this many radii at each end, which is about four chunks.
 MARGIN_RADII = 8
 
@@ -39,13 +45,16 @@ _PASSAGES_IN_ARROW = pa.struct(
 )
 
 
-def dedup_substrings(docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int = MIN_PASSAGE_CHARS, min_words: int = MIN_PASSAGE_WORDS
+) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, its ``repeated`` and ``removed`` spans, and the ``text`` that is left.
 
-    Spans have a ``start`` and an ``end`` in code points. ``removed`` are the runs of at least ``min_chars`` whose
-    chunks all occur under a smaller ID or earlier in the same text, with the whole words on both sides that stand
-    there too. ``repeated`` covers those, and every such run whose chunks occur anywhere else. A run lacks about one
-    chunk at each end of its passage, so the defaults suit passages of 50 words or more.
+    Spans have a ``start`` and an ``end`` in code points. ``removed`` covers every passage of at least ``min_words``
+    that also occurs under a smaller ID or begins earlier in the same text, whatever its ASCII case and white space.
+    It also covers the runs of at least ``min_chars`` whose chunks all occur there, with the whole words on both sides
+    that stand there too; that serves text without spaces, and takes some repeats of fewer words. ``repeated`` covers
+    what is removed, and every such passage or run that occurs anywhere else.
 
     Null and empty texts stay as they are. Repeated rows each get the same row, and aren't removed in favour of one
     another; nor are other rows that share an ID. A row without an ID comes after all that have one. Other columns
@@ -53,8 +62,8 @@ def dedup_substrings(docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int
     """
 
     @F.arrow_udf(f"repeated {_SPANS}, removed {_SPANS}, text string")
-    def without(texts: pa.Array, runs: pa.Array, later: pa.Array, lent: pa.Array) -> pa.Array:
-        left = map(_without, *(column.to_pylist() for column in (texts, runs, later, lent)))
+    def without(texts: pa.Array, runs: pa.Array, later: pa.Array, lent: pa.Array, ranges: pa.Array) -> pa.Array:
+        left = map(_without, *(column.to_pylist() for column in (texts, runs, later, lent, ranges)))
         return pa.array(left, pa.struct({"repeated": _SPANS_IN_ARROW, "removed": _SPANS_IN_ARROW, "text": pa.string()}))
 
     texts = keyed(docs).drop("row")
@@ -62,10 +71,13 @@ def dedup_substrings(docs: DataFrame, radius: int = RADIUS_BYTES, min_chars: int
     wanted = found.select(*DOCUMENT_KEY, F.explode("edges").alias("edge"))
     lent = margins(texts, wanted, found.select(*DOCUMENT_KEY, F.inline("originals")), MARGIN_RADII * radius)
     affected = found.where("size(repeated) > 0").select(*DOCUMENT_KEY, "repeated", "later")
+    parts = ("repeated", "later", "margins", "word_ranges")
+    decided = union_by_name([affected, lent, repeated_words(texts, min_words)]).groupBy(*DOCUMENT_KEY)
+    decided = decided.agg(*(F.first(part, ignorenulls=True).alias(part) for part in parts))
 
-    rows = lookup(texts, lookup(affected, lent, DOCUMENT_KEY, "left", broadcast=False), DOCUMENT_KEY, "left")
-    to_cut = F.when(F.size("later") > 0, F.col("text"))
-    rows = rows.withColumn("left", without(to_cut, *map(or_empty, ("repeated", "later", "margins"))))
+    rows = lookup(texts, decided, DOCUMENT_KEY, "left")
+    to_read = F.when((F.size("later") > 0) | F.isnotnull("word_ranges"), F.col("text"))
+    rows = rows.withColumn("left", without(to_read, *map(or_empty, parts)))
     return rows.select("doc_id", "left.repeated", "left.removed", F.coalesce("left.text", "text").alias("text"))
 
 
@@ -125,12 +137,17 @@ def _passages(lengths: np.ndarray, repeats: pa.StructArray, min_chars: int) -> d
     }
 
 
-def _without(text: str | None, runs: list[dict], later: list[dict], lent: list[dict]) -> tuple[list, list, str | None]:
-    """The repeated spans, the removed spans and the text that is left; no text is given if nothing goes."""
+def _without(
+    text: str | None, runs: list[dict], later: list[dict], lent: list[dict], ranges: list[dict]
+) -> tuple[list, list, str | None]:
+    """The repeated spans, the removed spans and the text that is left; no text is given if ``runs`` says it all."""
     spans = [(run["start"], run["end"]) for run in runs]
     if text is None:
         return spans, [], None
     margin_at = {side["edge"]: side["margin"] for side in lent}
     removed = [between_words(text, *span) for span in merged(widened(text, run, margin_at) for run in later)]
+    passages = word_spans(text, ranges)
+    removed = merged(removed + [span for span, words in zip(passages, ranges) if words["later"]])
     cuts = [0, *(place for span in removed for place in span), len(text)]
-    return merged(spans + removed), removed, "".join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
+    left = "".join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
+    return merged(spans + passages + removed), removed, left
