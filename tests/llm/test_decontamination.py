@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import Row
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, lowered, prose, words
@@ -72,6 +73,25 @@ def test_every_row_is_judged_alike_however_the_benchmark_is_sharded(spark, shard
     assert bag(found.collect()) == bag(expected)
 
 
+def test_only_tasks_read_the_benchmark_and_build_its_tables(spark, monkeypatch):
+    def only_in_tasks(method):
+        def guarded(*arguments):
+            if TaskContext.get() is None:
+                raise AssertionError("The benchmark was handled outside the tasks")
+            return method(*arguments)
+
+        return guarded
+
+    items = [(at, prose(at, 70)) for at in range(3)]
+    rows = [(at, f"{prose(at, 20)} {prose(at + 1, 13)}") for at in range(4)]
+    table = benchmark(spark, items)
+    monkeypatch.setattr(type(table), "toLocalIterator", only_in_tasks(type(table).toLocalIterator))
+    monkeypatch.setattr(BenchmarkSearch, "__init__", only_in_tasks(BenchmarkSearch.__init__))
+    found = find_contamination(documents(spark, rows), table, shard_chars=100)
+    expected = [(doc_id, *brute_force(text, items, 13)) for doc_id, text in rows]
+    assert bag(found.select("doc_id", "n_words", "hit_words", "items").collect()) == bag(expected)
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))

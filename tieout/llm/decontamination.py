@@ -5,23 +5,27 @@ a possible occurrence. A shift table, indexed by the hash of the block of words
 jump without passing one. Only where that is zero does the block's bucket name patterns to compare with the text
 (Wu and Manber, "A fast algorithm for multi-pattern searching", 1994).
 
-The tables travel to the documents, so the corpus isn't shuffled. A benchmark too large for that is searched for in
-shards, one scan each.
+Tasks build the tables and leave them in working storage, where those that hold the documents load them. So the corpus
+isn't shuffled. A benchmark too large for one set of tables is searched for in shards, one scan each.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import math
+from collections.abc import Iterable, Iterator
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tieout.llm.documents import DOCUMENT_KEY, keyed, or_empty
 from tieout.llm.texts import LETTERS_AND_DIGITS, Words, expand_ranges, hash_sequences, per_row, records, text_function
 from tieout.primitives.keyed import lookup
-from tieout.storage.scratch import materialize
+from tieout.storage.files import list_names, open_file, qualified
+from tieout.storage.scratch import materialize, working_copy
 
 SHARD_CHARS = 4 << 20
 
@@ -30,6 +34,8 @@ _MAX_BLOCK_WORDS = 3
 _MAX_SLOT_BITS = 24
 # Many cursors advance together, each through its own lane of this many words.
 _LANE_WORDS = 128
+# A task's last shard is only partly full but still costs a scan of the corpus, so each task builds several.
+_SHARDS_PER_TASK = 8
 
 
 def find_contamination(
@@ -56,11 +62,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, shard_chars: int) -> DataFrame:
-    def searched(items: list[Row]) -> DataFrame:
-        search = text_function(BenchmarkSearch(items, window).find, _FOUND)
+    def searched(path: str) -> DataFrame:
+        search = text_function(_StoredSearch(path, window).find, _FOUND)
         return keyed(docs).withColumn("found", search("text")).select(*DOCUMENT_KEY, "row", "found.*")
 
-    scans = map(searched, _shards(benchmark, shard_chars))
+    scans = map(searched, _store_searches(benchmark, window, shard_chars))
     found, earlier = next(scans), []
     for following in scans:
         earlier.append(materialize(found.where("size(hit_words) > 0").select(*DOCUMENT_KEY, "hit_words", "items")))
@@ -74,17 +80,33 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int
     return found.withColumns({"n_hit": n_hit, "items": items, "contaminated": contaminated})
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[Row]]:
-    """The items in lists of bounded size; at least one list."""
+def _store_searches(benchmark: DataFrame, window: int, shard_chars: int) -> list[str]:
+    """Have tasks shard the benchmark and build each shard's search. Returns a file for each, and at least one."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards((Row(**item) for batch in batches for item in batch.to_pylist()), shard_chars):
+            yield pa.record_batch({"search": [cloudpickle.dumps(BenchmarkSearch(shard, window))]})
+
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    tasks = math.ceil(chars / (_SHARDS_PER_TASK * shard_chars))
+    searches = items.repartition(tasks).mapInArrow(build, "search binary")
+    folder = qualified(spark, working_copy(searches, {"maxRecordsPerFile": 1}))
+    return [f"{folder}/{name}" for name in list_names(spark, folder, "part-")]
+
+
+def _shards(items: Iterable[Row], shard_chars: int) -> Iterator[list[Row]]:
+    """The items in lists of bounded size."""
     shard, chars = [], 0
-    for item in items.toLocalIterator():
+    for item in items:
         if shard and chars + len(item.text) > shard_chars:
             yield shard
             shard, chars = [], 0
         shard.append(item)
         chars += len(item.text)
-    yield shard
+    if shard:
+        yield shard
 
 
 def _with_earlier_hits(found: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -96,6 +118,22 @@ def _with_earlier_hits(found: DataFrame, earlier: DataFrame) -> DataFrame:
     return lookup(found, gathered, DOCUMENT_KEY, "left").withColumns({name: merged(name) for name in lists})
 
 
+class _StoredSearch:
+    """The search in a file, which each task loads once. A file without one finds nothing."""
+
+    def __init__(self, path: str, window: int):
+        self.path, self.window = path, window
+
+    @cached_property
+    def search(self) -> "BenchmarkSearch":
+        with open_file(self.path) as stream:
+            stored = pq.ParquetFile(stream).read(use_threads=False)["search"]
+        return cloudpickle.loads(stored[0].as_buffer()) if len(stored) else BenchmarkSearch([], self.window)
+
+    def find(self, texts: pa.Array) -> pa.StructArray:
+        return self.search.find(texts)
+
+
 class BenchmarkSearch:
     """Searches for the windows of some items.
 
