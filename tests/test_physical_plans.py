@@ -1,10 +1,17 @@
 """What Spark makes of the queries: the properties of their plans that matter on a large ledger."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tests.support.frames import assert_same_rows, column, entry, write_tables
 from tieout.cli import named_queries
+from tieout.primitives.keyed import BROADCAST_BYTES, sharing
+from tieout.session import temporary_settings
+from tieout.storage import scratch
+
+SMALL_BROADCASTS = {BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -44,6 +51,33 @@ def test_register_of_a_large_ledger_shuffles_whole_rows_once(plan_of):
     assert len(re.findall(r"\) Exchange\nInput .*description", plan_of("exception_register"))) == 1
 
 
+def test_rows_are_shuffled_once_when_their_repeated_keys_are_too_many_to_broadcast(spark, capsys):
+    rows = spark.range(6000).selectExpr("id as entry_id", "id % 4000 as key")
+    with temporary_settings(spark, SMALL_BROADCASTS):
+        shared = sharing(rows, ["key"])
+        shared.explain("formatted")
+    assert steps(capsys.readouterr().out).count("Exchange") == 1
+    assert column(shared, "entry_id") == [*range(2000), *range(4000, 6000)]
+
+
+def test_cases_among_many_instalments_take_one_shuffle_of_the_ledger(spark, tmp_path, monkeypatch, capsys):
+    instalments = [entry(at, amount=at // 2, txn_date=date(2026, 1 + at % 2, 10)) for at in range(4000)]
+    reposted = entry(4000, amount=0, txn_date=date(2026, 2, 13))
+    data_dir = write_tables(tmp_path, {"ledger_entries": [*instalments, reposted]})
+    plans, working_copy = [], scratch.working_copy
+
+    def explained_copy(rows, *options):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return working_copy(rows, *options)
+
+    monkeypatch.setattr(scratch, "working_copy", explained_copy)
+    with temporary_settings(spark, SMALL_BROADCASTS):
+        assert_same_rows(named_queries()["duplicate_cases"](spark, data_dir), [(1, 1, 2), (4000, 1, 2)])
+    whole_passes = [steps(plan) for plan in plans if "transaction_id" in plan and "Sample" not in steps(plan)]
+    assert [order.count("Exchange") for order in whole_passes] == [1]
+
+
 def test_all_exports_are_read_in_one_step_and_no_record_is_shuffled(plan_of):
     order = steps(plan_of("union_exports"))
     assert order.count("MapInArrow") == 1 and "Exchange" not in order[order.index("MapInArrow") :]

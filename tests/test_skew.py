@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import accumulate, combinations
 
 import pytest
@@ -11,7 +12,7 @@ from tests.support.frames import assert_same_rows, column, ledger
 from tieout.functions.frames import null_safe_join
 from tieout.operators import lookalikes
 from tieout.primitives import clusters
-from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup
+from tieout.primitives.keyed import BROADCAST_BYTES, ROWS_PER_SLICE, lookup, sharing
 from tieout.primitives.running import with_rank, with_running_total
 from tieout.session import temporary_settings
 
@@ -47,6 +48,23 @@ def test_frequent_key_is_spread_over_all_tasks_even_without_a_match(spark, rows,
     assert max(per_task.values()) < 4000 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_share_a_frequent_key_are_all_kept_and_spread_over_tasks(spark, rows):
+    with temporary_settings(spark, {ROWS_PER_SLICE: "100", "spark.sql.shuffle.partitions": "12"}):
+        shared = sharing(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.entry_id for row in shared) == [at for at in range(4000) if at % 4 != 1]
+    assert max(Counter(row.task for row in shared).values()) < 3000 / 3
+
+
+@pytest.mark.parametrize("slice_rows", [2, 50_000])
+def test_standing_fee_makes_a_case_of_each_run_of_days_however_it_is_sliced(spark, slice_rows):
+    days = [*range(87, -1, -3), 91, *range(95, 125)]
+    entries = ledger(spark, *({"txn_date": date(2026, 1, 1) + timedelta(day)} for day in days))
+    expected = [*((at, 1, 30) for at in range(1, 31)), *((at, 32, 30) for at in range(32, 62))]
+    with temporary_settings(spark, {ROWS_PER_SLICE: str(slice_rows)}):
+        assert_same_rows(lookalikes.duplicate_cases(entries), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_total_carries_a_key_across_blocks(rows):
     totals = with_running_total(rows, "total", F.col("entry_id"), ["entry_id"], per=["key"])

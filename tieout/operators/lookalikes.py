@@ -16,7 +16,7 @@ from tieout.functions.text import FINGERPRINT, alphanumeric_core, fingerprint
 from tieout.operators.duplicates import merge_tallies, tally_entries
 from tieout.primitives.clusters import cluster_members
 from tieout.primitives.edits import with_gapped_spellings
-from tieout.primitives.keyed import lookup, sharing, spread
+from tieout.primitives.keyed import SLICE, lookup, sharing, sliced, spread
 from tieout.schema import BUSINESS_COLUMNS, PAYMENT_KEY
 from tieout.storage.scratch import materialize
 
@@ -80,10 +80,7 @@ def duplicate_cases(
         ]
     )
     traits = traits.where(all_present(["day"])).select("entry_id", *FINGERPRINT, "day")
-    # Half a fingerprint is enough to set aside the many traits that no other entry has.
-    shared = materialize(sharing(traits, FINGERPRINT[:1]))
-    memberships = lookup(shared, _anchors_of_runs(shared, days), [*FINGERPRINT, "day"])
-    cases = cluster_members(memberships.select(F.col("entry_id").alias("member"), "anchor"))
+    cases = cluster_members(_members_of_runs(traits, days).select(F.col("entry_id").alias("member"), "anchor"))
     return cases.withColumnsRenamed({"member": "entry_id", "cluster_id": "case_id", "cluster_size": "case_size"})
 
 
@@ -170,14 +167,35 @@ def _within_one_edit(cells: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _with_runs(rows: DataFrame, alike: Sequence[str], days: int) -> DataFrame:
+    """Number each ``run`` among rows that are alike: the days that follow each other within ``days``."""
+    in_order = Window.partitionBy(*alike).orderBy("day")
+    gaps = rows.withColumn("gap", F.col("day") - F.lag("day").over(in_order))
+    return gaps.withColumn("run", F.count_if(F.col("gap") > days).over(in_order))
+
+
+def _members_of_runs(traits: DataFrame, days: int) -> DataFrame:
+    """The traits that are in a run of several entries, with the lowest of those as ``anchor``.
+
+    One shuffle settles all but the frequent traits. Their runs reach across slices and are found from daily tallies.
+    """
+    alike, is_frequent, day = [*FINGERPRINT, SLICE], F.col(SLICE).isNotNull(), F.col("day")
+    in_order = Window.partitionBy(*alike).orderBy("day")
+    is_close = F.least(day - F.lag(day).over(in_order), F.lead(day).over(in_order) - day) <= days
+    close = sliced(traits, FINGERPRINT).withColumn("kept", is_frequent | is_close).where("kept")
+    anchor = F.min("entry_id").over(Window.partitionBy(*alike, "run"))
+    members = materialize(_with_runs(close, alike, days).select(*traits.columns, SLICE, anchor.alias("anchor")))
+
+    frequent = members.where(is_frequent).drop("anchor")
+    across_slices = lookup(frequent, _anchors_of_runs(frequent, days), [*FINGERPRINT, "day"])
+    return members.where(~is_frequent).unionByName(across_slices)
+
+
 def _anchors_of_runs(traits: DataFrame, days: int) -> DataFrame:
-    """For each trait and day, the lowest entry of its run: the days that follow each other within ``days``."""
-    in_order = Window.partitionBy(*FINGERPRINT).orderBy("day")
+    """For each trait and day, the lowest entry of its run, if that has several."""
     run = Window.partitionBy(*FINGERPRINT, "run")
     return (
-        tally_entries(traits, [*FINGERPRINT, "day"])
-        .withColumn("gap", F.col("day") - F.lag("day").over(in_order))
-        .withColumn("run", F.count_if(F.col("gap") > days).over(in_order))
+        _with_runs(tally_entries(traits, [*FINGERPRINT, "day"]), FINGERPRINT, days)
         .select(*FINGERPRINT, "day", F.min("first").over(run).alias("anchor"), F.sum("n").over(run).alias("n"))
         .where("n > 1")
         .drop("n")
