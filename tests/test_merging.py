@@ -4,7 +4,10 @@ import pytest
 
 from tests.support.frames import assert_same_rows, ledger, line, master, table
 from tieout.jobs import publishing
+from tieout.operators.breakdowns import exception_changes
 from tieout.plans import merging
+from tieout.primitives.keyed import ROWS_PER_SLICE
+from tieout.session import temporary_settings
 from tieout.storage import store
 
 EARLIER, LATER = datetime(2026, 5, 1), datetime(2026, 6, 1)
@@ -53,3 +56,21 @@ def test_vendor_updates_give_the_same_master_in_any_delivery(spark, tmp_path):
         publishing.post_vendor_updates(stored, table(spark, "vendor_updates", updates))
     expected = [("V1", "Newest", None, 1, "updated"), ("V2", "Second", "IT", 4, "inserted")]
     assert_same_rows(stored.read().drop("changed_at"), expected)
+
+
+@pytest.mark.parametrize("slice_rows", [2, 50_000])
+def test_changes_in_exceptions_with_null_keys_repeated_entries_and_a_standing_fee(spark, slice_rows):
+    fee = {"transaction_id": "FEE", "invoice_number": None}
+    blank = dict.fromkeys(["transaction_id", "vendor_id", "invoice_number", "txn_date", "amount"])
+    entries = ledger(spark, *[fee] * 5, blank, blank, {"vendor_id": "V9"}, {"transaction_id": ""})
+    entries = entries.union(entries.where("entry_id = 8"))
+    added = ledger(spark, fee, fee, blank, {"transaction_id": ""}).drop("entry_id")
+    changes = ledger(spark, {}).unionByName(added, allowMissingColumns=True)
+    expected = [
+        ("completeness", 2, 3, 2, 0, 1),
+        ("uniqueness", 7, 10, 6, 1, 4),
+        ("referential_integrity", 2, 0, 0, 2, 0),
+        ("duplicate_payments", 7, 8, 6, 1, 2),
+    ]
+    with temporary_settings(spark, {ROWS_PER_SLICE: str(slice_rows)}):
+        assert_same_rows(exception_changes(entries, changes, master(spark, "V1"), master(spark, "V1", "V9")), expected)

@@ -78,6 +78,22 @@ def test_cases_among_many_instalments_take_one_shuffle_of_the_ledger(spark, tmp_
     assert [order.count("Exchange") for order in whole_passes] == [1]
 
 
+def test_changes_in_exceptions_count_only_the_ids_and_payments_that_repeat(spark, small_dir, monkeypatch, capsys):
+    plans, working_copy = [], scratch.working_copy
+
+    def explained_copy(rows, *options):
+        if "n_staying" in rows.columns:
+            rows.explain("formatted")
+            plans.append(capsys.readouterr().out)
+        return working_copy(rows, *options)
+
+    monkeypatch.setattr(scratch, "working_copy", explained_copy)
+    named_queries()["exception_changes"](spark, small_dir)
+    by_id_or_payment = r"^\(\d+\) (Window|HashAggregate(?=\n.*\nKeys .*(?:transaction_id|invoice_number)))"
+    assert re.findall(by_id_or_payment, plans[0], re.MULTILINE) == ["Window", "HashAggregate", "HashAggregate"] * 2
+    assert not re.search(r"\) Exchange\nInput .*entry_id", plans[0])
+
+
 def test_all_exports_are_read_in_one_step_and_no_record_is_shuffled(plan_of):
     order = steps(plan_of("union_exports"))
     assert order.count("MapInArrow") == 1 and "Exchange" not in order[order.index("MapInArrow") :]

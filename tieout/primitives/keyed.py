exception_changes: count only the IDs and payments that repeat

Symptom: exception_changes spilled to disk on a large ledger while it counted the groups of its four checks.
Evidence: One aggregate held a wide group for nearly every transaction ID and payment that a task read; on 0.07 GB it turned 3.5 million rows into 7.4 million, with 185 MB in a task before the shuffle and 117 MB after it.
Fix: Each check is counted on its own columns, and IDs and payments that stand on one row only are dropped first, in a sort over all of the session's shuffle partitions with frequent keys sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1113 -> 990 s, shuffle 2.97 -> 2.97 GB, spill 0.65 -> 0.00 GB, read 2.73 -> 3.87 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 738 -> 221 MB; at 6 GB of input CPU 4773 -> 3746 s, shuffle 17.40 -> 18.05 GB, spill 6.11 -> 0.29 GB, read 16.90 -> 23.76 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 1443 -> 926 MB; with hot keys, at 1 GB of input CPU 968 -> 992 s, shuffle 2.92 -> 2.93 GB, spill 0.64 -> 0.00 GB, read 2.68 -> 3.80 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 738 -> 221 MB.

@@ -138,10 +138,15 @@ def repeated(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return summarize(rows, keys, *aggregates).where(F.col(GROUP_SIZE) > 1)
 
 
-def sharing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is also on another row. They are shuffled once, however many keys repeat."""
-    size = F.count("*").over(Window.partitionBy(*map(named, keys), SLICE))
-    counted = sliced(rows, keys).withColumn(GROUP_SIZE, size)
+def sharing(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The rows whose key is also on another row. They are shuffled once, however many keys repeat.
+
+    Give the number of ``tasks`` for narrow rows. Going by their compressed size, Spark would give each task too many.
+    """
+    rows, group = sliced(rows, keys), [*map(named, keys), SLICE]
+    if tasks:
+        rows = rows.repartition(tasks, *group)
+    counted = rows.withColumn(GROUP_SIZE, F.count("*").over(Window.partitionBy(*group)))
     return counted.where(F.col(SLICE).isNotNull() | (F.col(GROUP_SIZE) > 1)).drop(SLICE, GROUP_SIZE)
 
 
