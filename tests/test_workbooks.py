@@ -1,9 +1,11 @@
 import io
+import tracemalloc
 
 import pytest
 
 from tests.support.frames import assert_same_rows
 from tests.support.workbooks import BUILT_IN_DATE, CUSTOM_DATE, MONEY, number, shared, text, workbook
+from tieout.schema import InputError
 from tieout.sources.landing import find_workbook_exports
 from tieout.sources.workbooks import ROWS_PER_BATCH, sheet_rows
 
@@ -67,6 +69,32 @@ def test_long_sheet_keeps_its_row_numbers(spark, tmp_path):
     assert find_workbook_exports(spark, str(tmp_path)).rows().where("amount = line_no").count() == len(rows) - 1
 
 
+def test_rows_that_have_been_read_are_not_held():
+    stream = io.BytesIO(workbook([[number(at)] for at in range(20_000)]))
+    tracemalloc.start()
+    try:
+        held = [tracemalloc.get_traced_memory()[0] for row in sheet_rows("test.xlsx", stream) if row[0].endswith("500")]
+    finally:
+        tracemalloc.stop()
+    assert len(held) == 20 and held[-1] - held[0] < 500_000
+
+
+def test_empty_repeated_and_very_long_rows_come_whole_and_in_order():
+    long, runs = "é" * 9000, "<r><t>ab</t></r>" * 2000
+    rows = [[shared(1)], [], [text(long), None, shared(0)], [text("")], [number(7)], [number(7)]] * 20
+    expected = [{0: "last"}, {}, {0: long, 2: "ab" * 2000}, {}, {0: "7"}, {0: "7"}] * 20
+    assert list(sheet_rows("test.xlsx", io.BytesIO(workbook(rows, [runs, "<t>last</t>"])))) == expected
+
+
+def test_rows_before_broken_markup_are_read_and_the_broken_one_is_not():
+    # The mismatched tags are made up for the test.
+    content = workbook([[shared(0)], [number(1)], [number(2), "><v>3</wrong>"]], ["<t>amount</t>", "<t>unused"])
+    rows = sheet_rows("test.xlsx", io.BytesIO(content))
+    assert [next(rows), next(rows)] == [{0: "amount"}, {0: "1"}]
+    with pytest.raises(InputError, match="Workbook test.xlsx can't be read"):
+        next(rows)
+
+
 def test_folder_without_workbooks_gives_no_rows(spark, tmp_path):
     assert find_workbook_exports(spark, str(tmp_path)).rows().select("amount").count() == 0
 
