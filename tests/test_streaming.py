@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.frames import assert_matches_sql, assert_same_rows, column, entry, master, read_rows, write_rows
 from tests.support.workbooks import number, text, workbook
-from tieout.plans import cleaning_sql, reconciliation_sql, streams_sql
+from tieout.plans import cleaning_sql, reconciliation_sql, streams, streams_sql
 from tieout.schema import InputError
+from tieout.session import shuffle_partitions, temporary_settings
 from tieout.sources.tables import declared_schema, load_table
 from tieout.storage import store
 from tieout.storage.store import StoredTable
@@ -156,3 +157,29 @@ def test_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, aw
     assert sum(column(job.result(), "n_rows")) == entries.count()
     assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) >= 3
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("own_buffer_mb", "buffer_mb"), [("-1", "32"), ("16", "8")])
+def test_payments_of_a_large_ledger_get_more_partitions_in_the_same_memory(
+    spark, tmp_path, monkeypatch, own_buffer_mb, buffer_mb
+):
+    rocksdb, cores = "spark.sql.streaming.stateStore.rocksdb.", spark.sparkContext.defaultParallelism
+    seen, watch = [], monitors.watch_duplicate_payments
+
+    def noting_settings(entries, folder):
+        memory = (spark.conf.get(rocksdb + name, None) for name in ("writeBufferSizeMB", "blockCacheSizeMB"))
+        seen.extend([shuffle_partitions(spark), *memory])
+        return watch(entries, folder)
+
+    odd = [{"invoice_number": None}, {"vendor_id": None}, {"amount": None}, {"vendor_id": "", "amount": 0}]
+    rows = [entry(at, **{"invoice_number": "I", **values}) for at, values in enumerate(odd * 2)]
+    write_rows(tmp_path / "ledger_entries.parquet", "ledger_entries", [entry(8), *rows, entry(8), entry(9)])
+    monkeypatch.setattr(monitors, "watch_duplicate_payments", noting_settings)
+    monkeypatch.setattr("tieout.streaming.replay.folder_bytes", lambda *_: cores * (64 << 20))
+    own = {"spark.sql.shuffle.partitions": str(2 * cores), rocksdb + "writeBufferSizeMB": own_buffer_mb}
+    with temporary_settings(spark, own):
+        settings = spark.conf.getAll
+        groups = streams.stream_duplicate_payments(spark, str(tmp_path))
+        assert spark.conf.getAll == settings
+    assert_same_rows(groups, [("V1", None, 100, 2, 0, 4), ("", "I", 0, 2, 3, 7), ("V1", "INV-8", 100, 2, 8, 8)])
+    assert seen == [2 * cores, buffer_mb, "4"]

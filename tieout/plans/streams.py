@@ -11,7 +11,7 @@ from tieout.sources.tables import load_table
 from tieout.storage.files import list_files
 from tieout.storage.scratch import scratch_folder
 from tieout.streaming import feeds, monitors
-from tieout.streaming.replay import backfill, files_per_batch
+from tieout.streaming.replay import BYTES_PER_DENSE_STATE_PARTITION, backfill, files_per_batch
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def stream_row_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of repeated payments, whose copies may come any time apart."""
-    return backfill(monitors.watch_duplicate_payments, spark, data_dir, "ledger_entries", ["entry_id", *PAYMENT_KEY])
+    job = monitors.watch_duplicate_payments
+    return backfill(job, spark, data_dir, "ledger_entries", ["entry_id", *PAYMENT_KEY], BYTES_PER_DENSE_STATE_PARTITION)
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

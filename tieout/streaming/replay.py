@@ -11,12 +11,15 @@ from tieout.session import shuffle_partitions, temporary_settings
 from tieout.sources.tables import declared_schema, load_table, table_path
 from tieout.storage.files import folder_bytes, without_wildcards
 from tieout.storage.scratch import scratch_folder, working_copy
-from tieout.streaming.runner import RunningJob
+from tieout.streaming.runner import RunningJob, smaller_state
 
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 25_000
 MAX_FILES_PER_BATCH = 10_000
 BYTES_PER_STATE_PARTITION = 64 << 20
+# For jobs that keep figures for nearly every row. These take many times the size of the compressed table, and each
+# costs more to find and update the more of them a partition holds.
+BYTES_PER_DENSE_STATE_PARTITION = 4 << 20
 
 
 def file_stream(spark: SparkSession, max_files: int) -> DataStreamReader:
@@ -47,16 +50,26 @@ def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
 
 
 def backfill(
-    job: Callable[..., RunningJob], spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+    job: Callable[..., RunningJob],
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] = ("*",),
+    partition_bytes: int = BYTES_PER_STATE_PARTITION,
 ) -> DataFrame:
     """Replay a table through a fresh instance of a streaming job, and return the job's table once it has caught up.
 
     Every partition of state costs a checkpoint per batch, so there are only as many as the table's size calls for.
+    A smaller ``partition_bytes`` makes more of them, which then share the memory of the usual number.
     """
     stream = replay(spark, data_dir, name, columns)
-    needed = math.ceil(folder_bytes(spark, table_path(data_dir, name)) / BYTES_PER_STATE_PARTITION)
-    partitions = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    size = folder_bytes(spark, table_path(data_dir, name))
+    usual, partitions = (
+        min(shuffle_partitions(spark), max(math.ceil(size / each), spark.sparkContext.defaultParallelism))
+        for each in (BYTES_PER_STATE_PARTITION, partition_bytes)
+    )
+    limits = smaller_state(spark, usual / partitions) if partitions > usual else {}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **limits}):
         running = job(stream, folder=scratch_folder(spark, "stream"))
     return running.result()
 
